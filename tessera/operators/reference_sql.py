@@ -1,0 +1,168 @@
+"""Reference SQL (DuckDB dialect) for the reply, decode and bulk-file jobs.
+
+These state the same rules as the Spark jobs in plain SQL over views named
+like the tables. Tests run them with DuckDB on small folders and compare row
+for row; they are not used by the jobs themselves.
+"""
+
+from __future__ import annotations
+
+
+def _replies(table: str) -> str:
+    """CTEs: r (distinct replies), st (reply status), el (marks elements of valid replies)."""
+    return f"""
+r as (select distinct * from {table}),
+js as (select reply_id, try_cast(body as json) as j from r where body is not null),
+shaped as (select reply_id, j from js
+           where j is not null and json_type(j) = 'OBJECT' and json_type(j, '$.marks') = 'ARRAY'),
+el0 as (select s.reply_id, cast(e.key as integer) + 1 as pos, e.type as etype, e.value as m
+        from shaped s, json_each(s.j, '$.marks') e),
+badel as (select distinct reply_id from el0
+          where etype <> 'OBJECT' or exists (select 1 from json_each(el0.m) f where f.type <> 'VARCHAR')),
+st as (select r.reply_id, r.cycle_id, r.request_gtin, r.received_at, r.error,
+              case when r.body is null then 'transport_error'
+                   when s.reply_id is null or b.reply_id is not null then 'bad_json' else 'ok' end as status
+       from r left join shaped s on s.reply_id = r.reply_id left join badel b on b.reply_id = r.reply_id),
+el as (select st.reply_id, st.cycle_id, st.request_gtin, st.received_at, el0.pos, el0.m,
+              json_extract_string(el0.m, '$.code') as code, json_extract_string(el0.m, '$.result') as result,
+              json_exists(el0.m, '$.code') as has_code, json_exists(el0.m, '$.result') as has_result
+       from el0 join st on st.reply_id = el0.reply_id where st.status = 'ok')"""
+
+
+_LAYOUT = r"01(\p{Nd}{14})21([^\n]{6})([^\n])93([^\n]{4})"
+
+
+def _decode(src: str) -> str:
+    """CTE dec: rows of ``src`` with reason and decoded parts."""
+    return f"""
+dec0 as (select *, try(from_base64(code)) as raw from {src}),
+dec1 as (select *, coalesce(try(to_base64(raw)) = code, false) as canon, try(decode(raw)) as txt from dec0),
+dec as (select *,
+  case when code is null then 'missing_field'
+       when raw is null or not canon then 'bad_base64'
+       when txt is null then 'bad_utf8'
+       when not regexp_full_match(txt, '{_LAYOUT}') then 'bad_layout' end as reason,
+  regexp_extract(txt, '^{_LAYOUT}$', 1) as gtin,
+  regexp_extract(txt, '^{_LAYOUT}$', 2) as serial,
+  regexp_extract(txt, '^{_LAYOUT}$', 4) as crypto
+  from dec1)"""
+
+
+PARSE_ISSUE_REPLIES_SQL = "with " + _replies("issue_replies") + """
+select reply_id, cycle_id, request_gtin, pos, code from el where has_code
+"""
+
+ISSUE_REPLY_REJECTS_SQL = "with " + _replies("issue_replies") + """
+select reply_id, 0 as pos, status as reason, case when status = 'transport_error' then error end as detail
+from st where status <> 'ok'
+union all
+select reply_id, pos, 'missing_field', 'code' from el where not has_code
+"""
+
+DECODE_MARKS_SQL = "with " + _replies("issue_replies") + ", p as (select * from el where has_code)," + _decode("p") + """
+select reply_id, pos, gtin, serial, crypto from dec where reason is null
+"""
+
+DECODE_MARK_REJECTS_SQL = "with " + _replies("issue_replies") + ", p as (select * from el where has_code)," + _decode("p") + """
+select reply_id, pos, code, reason from dec where reason is not null
+"""
+
+RESOLVE_PRODUCTS_SQL = "with " + _replies("issue_replies") + ", p as (select * from el where has_code)," + _decode("p") + """
+select d.reply_id, d.pos, d.gtin, g.good_id, case when g.good_id is null then 'unknown_gtin' else 'resolved' end as outcome
+from dec d left join goods g on g.gtin = d.gtin where d.reason is null
+"""
+
+MISROUTED_MARKS_SQL = "with " + _replies("issue_replies") + ", p as (select * from el where has_code)," + _decode("p") + """
+select d.reply_id, d.pos, d.request_gtin, d.gtin as mark_gtin, g.good_id
+from dec d left join goods g on g.gtin = d.gtin where d.reason is null and d.gtin <> d.request_gtin
+"""
+
+REISSUED_MARKS_SQL = "with " + _replies("issue_replies") + ", p as (select * from el where has_code)," + _decode("p") + """,
+ledger as (select distinct code_id, good_id, serial, crypto from codes where good_id is not null)
+select d.reply_id, d.pos, g.good_id, d.serial, d.crypto, count(*) as n_existing
+from dec d join goods g on g.gtin = d.gtin
+join ledger l on l.good_id = g.good_id and l.serial = d.serial and l.crypto = d.crypto
+where d.reason is null
+group by all
+"""
+
+INGEST_ISSUE_REPLIES_SQL = "with " + _replies("issue_replies") + ", p as (select * from el)," + _decode("p") + """,
+res as (select d.reply_id, count(*) as n_marks,
+               count(*) filter (where d.reason is null and g.good_id is not null) as n_appended
+        from dec d left join goods g on g.gtin = d.gtin group by d.reply_id)
+select st.reply_id, st.cycle_id, st.request_gtin, st.status as outcome,
+       coalesce(res.n_marks, 0) as n_marks, coalesce(res.n_appended, 0) as n_appended,
+       coalesce(res.n_marks, 0) - coalesce(res.n_appended, 0) as n_rejected
+from st left join res on res.reply_id = st.reply_id
+"""
+
+PARSE_ACK_REPLIES_SQL = "with " + _replies("upload_replies") + """
+select reply_id, cycle_id, request_gtin, pos, code, result from el where has_code and has_result
+"""
+
+ACK_REPLY_REJECTS_SQL = "with " + _replies("upload_replies") + """
+select reply_id, 0 as pos, status as reason, case when status = 'transport_error' then error end as detail
+from st where status <> 'ok'
+union all
+select reply_id, pos, 'missing_field', case when not has_code then 'code' else 'result' end
+from el where not (has_code and has_result)
+"""
+
+SPLIT_ACKS_SQL = "with " + _replies("upload_replies") + """
+select reply_id, pos, result, result = 'ok' as accepted from el where has_code and has_result
+"""
+
+ACK_RESULT_SUMMARY_SQL = "with " + _replies("upload_replies") + """
+select request_gtin, result, result = 'ok' as accepted, count(*) as n
+from el where has_code and has_result group by request_gtin, result
+"""
+
+_ACCEPTED = "with " + _replies("upload_replies") + """,
+acc as (select * from el where has_code and has_result and result = 'ok'),""" + _decode("acc") + """,
+ledger as (select distinct code_id, good_id, serial, crypto from codes where good_id is not null),
+rd as (select d.*, g.good_id from dec d left join goods g on g.gtin = d.gtin)
+"""
+
+MATCH_ACKS_SQL = _ACCEPTED + """
+select rd.reply_id, rd.pos, l.code_id, l.good_id
+from rd join ledger l on l.good_id = rd.good_id and l.serial = rd.serial and l.crypto = rd.crypto
+where rd.reason is null
+"""
+
+UNMATCHED_ACKS_SQL = _ACCEPTED + """
+select reply_id, pos, code,
+  case when reason is not null then reason when good_id is null then 'unknown_gtin' else 'unmatched_ack' end as reason
+from rd
+where reason is not null or good_id is null
+   or not exists (select 1 from ledger l where l.good_id = rd.good_id and l.serial = rd.serial and l.crypto = rd.crypto)
+"""
+
+STAMP_UPLOADED_SQL = MATCH_ACKS_SQL.replace(
+    "\nselect rd.reply_id, rd.pos, l.code_id, l.good_id", ", m as (select distinct l.code_id", 1
+).rstrip() + """)
+select c.code_id, c.good_id, c.serial, c.crypto, c.loaded_from_gate, c.sended_to_aw, c.prod_date, c.codetype,
+       case when m.code_id is not null then timestamp '2024-07-01 00:00:00' else c.sended_to_gate end as sended_to_gate
+from (select distinct * from codes) c left join m on m.code_id = c.code_id
+"""
+
+_LINES = """
+with lines as (select distinct * from mark_lines),""" + _decode("lines") + """,
+cl as (select d.*, g.good_id,
+  case when d.reason is not null then d.reason when g.good_id is null then 'unknown_gtin' else 'loaded' end as outcome
+  from dec d left join goods g on g.gtin = d.gtin)
+"""
+
+BULK_LOAD_MARK_FILES_SQL = _LINES + """
+select line_id, file_name, line_no, good_id, serial, crypto from cl where outcome = 'loaded'
+"""
+
+MARK_LINE_REJECTS_SQL = _LINES + """
+select line_id, file_name, line_no, outcome as reason from cl where outcome <> 'loaded'
+"""
+
+MARK_FILE_SUMMARY_SQL = _LINES + """
+select file_name, count(*) as n_lines, count(*) filter (where outcome = 'loaded') as n_loaded,
+       count(*) filter (where outcome <> 'loaded') as n_rejected,
+       min(received_at) as first_received_at, max(received_at) as last_received_at
+from cl group by file_name
+"""
