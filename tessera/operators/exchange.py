@@ -162,7 +162,9 @@ def exchange_log(issue_parsed: DataFrame, issue_marks: DataFrame, upload_parsed:
         )
 
     def mark_level(marks, phase):
-        return marks.select("cycle_id", F.lit(phase).alias("phase"), "request_gtin", "outcome")
+        # A resolved issued mark is what the intake appends to the ledger.
+        outcome = F.when(F.col("outcome") == "resolved", F.lit("appended")).otherwise(F.col("outcome"))
+        return marks.select("cycle_id", F.lit(phase).alias("phase"), "request_gtin", outcome.alias("outcome"))
 
     rows = (
         reply_level(issue_parsed, "issue")
