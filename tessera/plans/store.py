@@ -1,6 +1,6 @@
 """Tables the jobs write: quarantine, outbox, ledger appends and ledger versions.
 
-Layout under one warehouse folder (``tessera.warehouse``, else a folder under
+Layout under one warehouse folder (``spark.tessera.warehouse``, else a folder under
 the session's ``spark.checkpoint.dir``; both must be shared storage on a
 cluster):
 

@@ -63,8 +63,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Where jobs write their tables: ``tessera.warehouse`` or a folder under the checkpoint root."""
-    explicit = spark.conf.get("tessera.warehouse", None)
+    """Where jobs write their tables: ``spark.tessera.warehouse`` or a folder under the checkpoint root."""
+    explicit = spark.conf.get("spark.tessera.warehouse", None)
     if explicit:
         return explicit
     return os.path.join(checkpoint_root(spark), "tessera-warehouse")

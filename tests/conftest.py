@@ -29,12 +29,12 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-            "tessera.warehouse": os.path.join(scratch, "warehouse"),
+            "spark.tessera.warehouse": os.path.join(scratch, "warehouse"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     # The shared session may come from an earlier builder; point it at this run's folders.
-    session.conf.set("tessera.warehouse", os.path.join(scratch, "warehouse"))
+    session.conf.set("spark.tessera.warehouse", os.path.join(scratch, "warehouse"))
     session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
