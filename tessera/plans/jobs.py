@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import bulk, exchange, goods as goods_ops, intake, ledger, reconcile, stock, upload
+from tessera.operators import bulk, exchange, forecast, goods as goods_ops, intake, ledger, reconcile, stock, upload
 from tessera.sources import Tables
 
 # Cycle time used by jobs that stamp or age codes when none is given.
@@ -314,3 +314,8 @@ def windowed_reply_outcomes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return exchange.hourly_reply_outcomes(exchange.reply_outcomes(t.issue_replies, t.upload_replies))
 
+
+
+def print_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return forecast.print_demand_forecast(t.goods, t.codes, DEFAULT_AS_OF)

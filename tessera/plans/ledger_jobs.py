@@ -47,14 +47,23 @@ def plan_requests(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse |
     return wh.read("outbox", "requests").where(F.col("cycle_id") == cycle_id)
 
 
-def upload_cycle(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse | None = None) -> DataFrame:
+def next_cycle_id(t: Tables) -> int:
+    """The cycle after the last one seen in the recorded gateway traffic."""
+    seen = t.issue_requests.select("cycle_id").unionByName(t.raw("upload_replies").select("cycle_id"))
+    top = seen.agg(F.max("cycle_id")).collect()[0][0]
+    return (top or 0) + 1
+
+
+def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
     """Select, validate, encode and package pending codes into the cycle's payload outbox.
 
     Codes with a NULL required field go to quarantine and take no batch slot.
-    Rerunning a cycle_id replaces its outbox and its quarantine rows.
+    Rerunning a cycle_id replaces its outbox and its quarantine rows. Without
+    a cycle_id, the next cycle after the recorded traffic is used.
     """
-    wh = wh or Warehouse(spark)
+    wh = wh or Warehouse.for_source(spark, base)
     t = Tables(spark, base)
+    cycle_id = next_cycle_id(t) if cycle_id is None else cycle_id
     pending = upload.pending_codes(t.goods, t.codes)
     wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
     payloads = upload.build_payloads(upload.upload_batch(upload.valid_pending(pending)))

@@ -19,6 +19,7 @@ before use, which also cuts lineage.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,12 @@ class Warehouse:
         self.spark = spark
         self.root = root or warehouse_root(spark)
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, base: str) -> "Warehouse":
+        """A warehouse of its own for one input folder, under the session's warehouse root."""
+        tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+        return cls(spark, os.path.join(warehouse_root(spark), "sources", tag))
+
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
