@@ -40,27 +40,27 @@ def products_without_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def free_stock(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return stock.free_stock(t.goods, t.codes)
+    return stock.free_stock(t.goods, t.codes_for("good_id", "sended_to_aw"))
 
 
 def replenishment_plan(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return stock.replenishment_plan(t.goods, t.codes)
+    return stock.replenishment_plan(t.goods, t.codes_for("good_id", "sended_to_aw"))
 
 
 def stock_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return stock.stock_report(t.goods, t.codes)
+    return stock.stock_report(t.goods, t.codes_for("good_id", "sended_to_aw"))
 
 
 def code_state_counts(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return stock.code_state_counts(t.goods, t.codes)
+    return stock.code_state_counts(t.goods, t.codes_for("good_id", "sended_to_aw", "prod_date", "sended_to_gate"))
 
 
 def replenishment_convergence(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return stock.replenishment_convergence(t.goods, t.codes)
+    return stock.replenishment_convergence(t.goods, t.codes_for("good_id", "sended_to_aw"))
 
 
 # -- ledger health -------------------------------------------------------------
@@ -70,12 +70,12 @@ def load_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def duplicate_marks(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.duplicate_marks(Tables(spark, base).codes)
+    return ledger.duplicate_marks(Tables(spark, base).codes_for("good_id", "serial", "crypto", "sended_to_gate"))
 
 
 def orphan_codes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return ledger.orphan_codes(t.goods, t.codes)
+    return ledger.orphan_codes(t.goods, t.codes_for("good_id", "serial", "crypto"))
 
 
 def ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -87,22 +87,22 @@ def daily_code_flow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def codetype_mix(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.codetype_mix(Tables(spark, base).codes)
+    return ledger.codetype_mix(Tables(spark, base).codes_for("good_id", "codetype"))
 
 
 def code_lifecycle_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.code_lifecycle_quantiles(Tables(spark, base).codes)
+    return ledger.code_lifecycle_quantiles(Tables(spark, base).codes_for("good_id", "loaded_from_gate", "sended_to_gate"))
 
 
 def unexportable_codes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return upload.unexportable_codes(t.goods, t.codes)
+    return upload.unexportable_codes(t.goods, t.codes_for("good_id", "serial", "crypto"))
 
 
 # -- upload side ---------------------------------------------------------------
 
 def _pending(t: Tables) -> DataFrame:
-    return upload.pending_codes(t.goods, t.codes)
+    return upload.pending_codes(t.goods, t.codes_for("good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate"))
 
 
 def _valid(t: Tables) -> DataFrame:
@@ -318,4 +318,4 @@ def windowed_reply_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def print_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return forecast.print_demand_forecast(t.goods, t.codes, DEFAULT_AS_OF)
+    return forecast.print_demand_forecast(t.goods, t.codes_for("good_id", "sended_to_aw"), DEFAULT_AS_OF)

@@ -27,16 +27,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base, name))
 
 
-def distinct_on_key(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per key; valid where rows sharing the key are identical copies."""
-    return df.dropDuplicates([key])
+def without_copies(df: DataFrame) -> DataFrame:
+    """Drop repeated deliveries, where rows sharing a key are identical copies.
+
+    ``distinct()`` over the columns in use is a hash aggregate whose grouping
+    keys are all the columns, so filters above it are pushed below the shuffle
+    and into the scan, and only the projected columns are shuffled. (A
+    ``dropDuplicates(key)`` keeps ``first()`` of each other column, which plans
+    as a sort-based aggregate and blocks filter pushdown.)
+    """
+    return df.distinct()
 
 
 class Tables:
     """The six tables of one data folder, read lazily.
 
     ``codes``, ``issue_replies``, ``upload_replies`` and ``mark_lines`` return
-    one row per key; the ``raw_*`` forms keep repeated deliveries.
+    one row per key; ``raw(name)`` keeps repeated deliveries. ``codes_for``
+    de-duplicates only the ledger columns a job reads.
     """
 
     def __init__(self, spark: SparkSession, base: str):
@@ -48,7 +56,12 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
     def _distinct(self, name: str) -> DataFrame:
-        return distinct_on_key(self.raw(name), schemas.COPY_KEYS[name])
+        return without_copies(self.raw(name))
+
+    def codes_for(self, *columns: str) -> DataFrame:
+        """The ledger reduced to ``columns`` (code_id always included), one row per code_id."""
+        cols = ["code_id"] + [c for c in columns if c != "code_id"]
+        return without_copies(self.raw("codes").select(*cols))
 
     @cached_property
     def goods(self) -> DataFrame:
