@@ -27,9 +27,13 @@ def ensure_unique_gtin(goods: DataFrame) -> DataFrame:
 
     Runs one small aggregation over ``goods`` and returns ``goods`` unchanged.
     """
+    if getattr(goods, "_gtin_checked", False):
+        return goods
     dup = duplicate_gtins(goods).limit(1).collect()
     if dup:
         raise DuplicateGtinError(f"gtin {dup[0]['gtin']!r} is held by {dup[0]['n']} products")
+    # A DataFrame is immutable, so one check per frame is enough for every step of a job.
+    goods._gtin_checked = True
     return goods
 
 

@@ -23,7 +23,12 @@ JOB_CONF = {
 
 def build_session(master: str = "local[*]", app: str = "tessera", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    builder = (
+        SparkSession.builder.master(master)
+        .appName(app)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+    )
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
