@@ -86,3 +86,33 @@ class Tables:
     @cached_property
     def mark_lines(self) -> DataFrame:
         return self._distinct("mark_lines")
+
+
+def read_ledger_jdbc(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    partitions: int,
+    codes_table: str = "codes",
+    goods_table: str = "goods",
+) -> tuple[DataFrame, DataFrame]:
+    """Read (goods, codes) from a database, the ledger split into ranges of code_id.
+
+    The id range is read first with one small query; each of ``partitions``
+    tasks then reads one slice, and filters and column choices are pushed to
+    the database. Columns are cast to the declared schemas.
+    """
+    # Quoted, so the lower-case column name is found on databases that fold case either way.
+    bounds = spark.read.jdbc(
+        url, f'(select min("code_id") as lo, max("code_id") as hi from {codes_table}) ledger_bounds', properties=properties
+    ).collect()[0]
+    lo, hi = int(bounds[0] or 0), int(bounds[1] or 0)
+    codes = spark.read.jdbc(
+        url, codes_table, column="code_id", lowerBound=lo, upperBound=hi + 1, numPartitions=partitions, properties=properties
+    )
+    goods = spark.read.jdbc(url, goods_table, properties=properties)
+
+    def typed(df: DataFrame, name: str) -> DataFrame:
+        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.TABLES[name].fields])
+
+    return typed(goods, "goods"), typed(codes, "codes")
