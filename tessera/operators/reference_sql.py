@@ -8,36 +8,36 @@ for row; they are not used by the jobs themselves.
 from __future__ import annotations
 
 
-def _replies(table: str) -> str:
-    """CTEs: r (distinct replies), st (reply status), el (marks elements of valid replies)."""
+def _replies(table: str, p: str = "") -> str:
+    """CTEs {p}r (distinct replies), {p}st (reply status), {p}el (marks elements of valid replies)."""
     return f"""
-r as (select distinct * from {table}),
-js as (select reply_id, try_cast(body as json) as j from r where body is not null),
-shaped as (select reply_id, j from js
+{p}r as (select distinct * from {table}),
+{p}js as (select reply_id, try_cast(body as json) as j from {p}r where body is not null),
+{p}shaped as (select reply_id, j from {p}js
            where j is not null and json_type(j) = 'OBJECT' and json_type(j, '$.marks') = 'ARRAY'),
-el0 as (select s.reply_id, cast(e.key as integer) + 1 as pos, e.type as etype, e.value as m
-        from shaped s, json_each(s.j, '$.marks') e),
-badel as (select distinct reply_id from el0
-          where etype <> 'OBJECT' or exists (select 1 from json_each(el0.m) f where f.type <> 'VARCHAR')),
-st as (select r.reply_id, r.cycle_id, r.request_gtin, r.received_at, r.error,
+{p}el0 as (select s.reply_id, cast(e.key as integer) + 1 as pos, e.type as etype, e.value as m
+        from {p}shaped s, json_each(s.j, '$.marks') e),
+{p}badel as (select distinct reply_id from {p}el0
+          where etype <> 'OBJECT' or exists (select 1 from json_each({p}el0.m) f where f.type <> 'VARCHAR')),
+{p}st as (select r.reply_id, r.cycle_id, r.request_gtin, r.received_at, r.error,
               case when r.body is null then 'transport_error'
                    when s.reply_id is null or b.reply_id is not null then 'bad_json' else 'ok' end as status
-       from r left join shaped s on s.reply_id = r.reply_id left join badel b on b.reply_id = r.reply_id),
-el as (select st.reply_id, st.cycle_id, st.request_gtin, st.received_at, el0.pos, el0.m,
-              json_extract_string(el0.m, '$.code') as code, json_extract_string(el0.m, '$.result') as result,
-              json_exists(el0.m, '$.code') as has_code, json_exists(el0.m, '$.result') as has_result
-       from el0 join st on st.reply_id = el0.reply_id where st.status = 'ok')"""
+       from {p}r r left join {p}shaped s on s.reply_id = r.reply_id left join {p}badel b on b.reply_id = r.reply_id),
+{p}el as (select st.reply_id, st.cycle_id, st.request_gtin, st.received_at, e.pos, e.m,
+              json_extract_string(e.m, '$.code') as code, json_extract_string(e.m, '$.result') as result,
+              json_exists(e.m, '$.code') as has_code, json_exists(e.m, '$.result') as has_result
+       from {p}el0 e join {p}st st on st.reply_id = e.reply_id where st.status = 'ok')"""
 
 
 _LAYOUT = r"01(\p{Nd}{14})21([^\n]{6})([^\n])93([^\n]{4})"
 
 
-def _decode(src: str) -> str:
-    """CTE dec: rows of ``src`` with reason and decoded parts."""
+def _decode(src: str, p: str = "") -> str:
+    """CTE {p}dec: rows of ``src`` with reason and decoded parts."""
     return f"""
-dec0 as (select *, try(from_base64(code)) as raw from {src}),
-dec1 as (select *, coalesce(try(to_base64(raw)) = code, false) as canon, try(decode(raw)) as txt from dec0),
-dec as (select *,
+{p}dec0 as (select *, try(from_base64(code)) as raw from {src}),
+{p}dec1 as (select *, coalesce(try(to_base64(raw)) = code, false) as canon, try(decode(raw)) as txt from {p}dec0),
+{p}dec as (select *,
   case when code is null then 'missing_field'
        when raw is null or not canon then 'bad_base64'
        when txt is null then 'bad_utf8'
@@ -45,7 +45,7 @@ dec as (select *,
   regexp_extract(txt, '^{_LAYOUT}$', 1) as gtin,
   regexp_extract(txt, '^{_LAYOUT}$', 2) as serial,
   regexp_extract(txt, '^{_LAYOUT}$', 4) as crypto
-  from dec1)"""
+  from {p}dec1)"""
 
 
 PARSE_ISSUE_REPLIES_SQL = "with " + _replies("issue_replies") + """
@@ -166,3 +166,175 @@ select file_name, count(*) as n_lines, count(*) filter (where outcome = 'loaded'
        min(received_at) as first_received_at, max(received_at) as last_received_at
 from cl group by file_name
 """
+
+CHECK_GOODS_SQL = """
+with d as (select gtin from goods where gtin is not null group by gtin having count(*) > 1)
+select good_id, gtin, 'duplicate_gtin' as reason from goods where gtin in (select gtin from d)
+union all
+select good_id, gtin, 'bad_gtin' from goods where gtin is null or not regexp_full_match(gtin, '[0-9]{14}')
+union all
+select good_id, gtin, 'null_target' from goods where get_codes and how_many_code_store is null
+"""
+
+GOODS_TO_REPLENISH_SQL = "select good_id, gtin, description, how_many_code_store from goods where get_codes"
+
+GOODS_TO_UPLOAD_SQL = "select good_id, gtin, description from goods where upload_codes"
+
+PRODUCTS_WITHOUT_CODES_SQL = """
+select good_id, gtin, get_codes, upload_codes from goods g
+where not exists (select 1 from codes c where c.good_id = g.good_id)
+"""
+
+_ISSUE_DECODED = "with " + _replies("issue_replies", "i_") + ", i_p as (select * from i_el)," + _decode("i_p", "i_") + """,
+i_out as (select d.reply_id, d.cycle_id, d.request_gtin, d.received_at, d.pos, d.code, d.serial, d.crypto, g.good_id,
+  case when d.reason is not null then d.reason when g.good_id is null then 'unknown_gtin' else 'appended' end as outcome
+  from i_dec d left join goods g on g.gtin = d.gtin)"""
+
+_UPLOAD_DECODED = _replies("upload_replies", "u_") + """,
+u_acc as (select * from u_el where has_code and has_result and result = 'ok'),""" + _decode("u_acc", "u_") + """,
+u_ledger as (select distinct code_id, good_id, serial, crypto, sended_to_gate from codes where good_id is not null),
+u_rd as (select d.*, g.good_id from u_dec d left join goods g on g.gtin = d.gtin),
+u_match as (select rd.reply_id, rd.pos, rd.received_at, l.code_id, l.good_id, l.sended_to_gate
+            from u_rd rd join u_ledger l on l.good_id = rd.good_id and l.serial = rd.serial and l.crypto = rd.crypto
+            where rd.reason is null),
+u_out as (
+  select e.reply_id, e.cycle_id, e.request_gtin, e.pos,
+    case when not (e.has_code and e.has_result) then 'missing_field'
+         when e.result <> 'ok' then 'refused'
+         when rd.reason is not null then rd.reason
+         when rd.good_id is null then 'unknown_gtin'
+         when not exists (select 1 from u_match m where m.reply_id = e.reply_id and m.pos = e.pos) then 'unmatched_ack'
+         else 'accepted' end as outcome
+  from u_el e left join u_rd rd on rd.reply_id = e.reply_id and rd.pos = e.pos)"""
+
+REQUEST_FULFILMENT_SQL = _ISSUE_DECODED + """,
+res as (select reply_id, count(*) as n from i_out where outcome = 'appended' group by reply_id),
+per as (select st.cycle_id, st.request_gtin as gtin, count(*) as n_replies,
+               max(case when st.status = 'ok' then 1 else 0 end) as any_valid, coalesce(sum(res.n), 0) as n_valid
+        from i_st st left join res on res.reply_id = st.reply_id group by 1, 2)
+select r.request_id, r.cycle_id, r.gtin, r.qty, coalesce(per.n_replies, 0) as n_replies,
+       cast(coalesce(per.n_valid, 0) as bigint) as n_valid,
+       case when per.n_replies is null then 'unanswered' when per.any_valid = 0 then 'failed'
+            when coalesce(per.n_valid, 0) < r.qty then 'short' when per.n_valid = r.qty then 'full' else 'over' end as status
+from issue_requests r left join per on per.cycle_id = r.cycle_id and per.gtin = r.gtin
+"""
+
+DAILY_EXCHANGE_VOLUME_SQL = _ISSUE_DECODED + "," + _UPLOAD_DECODED + """,
+ev as (
+  select cast(requested_at as date) as day, qty as rq, 0 as iss, 0 as acc, 0 as ref from issue_requests
+  union all select cast(received_at as date), 0, 1, 0, 0 from i_out where outcome = 'appended'
+  union all select cast(received_at as date), 0, 0, case when result = 'ok' then 1 else 0 end,
+                   case when result = 'ok' then 0 else 1 end
+            from u_el where has_code and has_result
+)
+select day, cast(sum(rq) as bigint) as n_requested, cast(sum(iss) as bigint) as n_issued,
+       cast(sum(acc) as bigint) as n_accepted, cast(sum(ref) as bigint) as n_refused
+from ev group by day
+having sum(rq) > 0 or sum(iss) > 0 or sum(acc) > 0 or sum(ref) > 0
+"""
+
+EXCHANGE_LOG_SQL = _ISSUE_DECODED + "," + _UPLOAD_DECODED + """,
+rows as (
+  select cycle_id, 'issue' as phase, request_gtin, status as outcome from i_st where status <> 'ok'
+  union all select cycle_id, 'issue', request_gtin, outcome from i_out
+  union all select cycle_id, 'upload', request_gtin, status from u_st where status <> 'ok'
+  union all select cycle_id, 'upload', request_gtin, outcome from u_out
+)
+select cycle_id, phase, request_gtin, outcome, count(*) as n from rows group by all
+"""
+
+RECONCILE_ACKS_SQL = "with " + _UPLOAD_DECODED + """,
+per as (select reply_id, count(*) as n_acks,
+               count(*) filter (where has_code and has_result and result = 'ok') as n_accepted,
+               count(*) filter (where has_code and has_result and result <> 'ok') as n_refused
+        from u_el group by reply_id),
+stamped as (select reply_id, count(distinct code_id) as n_stamped from u_match group by reply_id),
+rej as (select reply_id, count(*) as n_rejected from u_out
+        where outcome in ('missing_field', 'bad_base64', 'bad_utf8', 'bad_layout', 'unknown_gtin', 'unmatched_ack')
+        group by reply_id)
+select st.reply_id, st.request_gtin, st.status as outcome,
+       coalesce(per.n_acks, 0) as n_acks, coalesce(per.n_accepted, 0) as n_accepted,
+       coalesce(per.n_refused, 0) as n_refused, coalesce(stamped.n_stamped, 0) as n_stamped,
+       coalesce(rej.n_rejected, 0) as n_rejected
+from u_st st left join per on per.reply_id = st.reply_id left join stamped on stamped.reply_id = st.reply_id
+left join rej on rej.reply_id = st.reply_id
+"""
+
+STAMP_OVERWRITES_SQL = "with " + _UPLOAD_DECODED + """
+select reply_id, pos, code_id, good_id, sended_to_gate as previous_stamp from u_match where sended_to_gate is not null
+"""
+
+_ALL_ACK_MATCHES = _replies("upload_replies", "a_") + """,
+a_all as (select * from a_el where has_code and has_result),""" + _decode("a_all", "a_") + """,
+a_ledger as (select distinct code_id, good_id, serial, crypto from codes where good_id is not null),
+a_match as (select d.reply_id, d.pos, d.result, d.received_at, l.code_id, l.good_id
+            from a_dec d join goods g on g.gtin = d.gtin
+            join a_ledger l on l.good_id = g.good_id and l.serial = d.serial and l.crypto = d.crypto
+            where d.reason is null),
+refused as (select code_id, good_id, count(*) filter (where result <> 'ok') as n_refusals,
+                   first(result order by received_at desc, result asc) filter (where result <> 'ok') as last_result
+            from a_match group by code_id, good_id
+            having count(*) filter (where result = 'ok') = 0 and count(*) filter (where result <> 'ok') > 0)"""
+
+REFUSED_CODES_SQL = "with " + _ALL_ACK_MATCHES + """
+select code_id, good_id, n_refusals, last_result from refused
+"""
+
+_VALID_PENDING = """
+valid as (select distinct c.code_id, c.good_id, g.gtin, c.serial, c.crypto, c.prod_date, c.codetype
+          from codes c join goods g on g.good_id = c.good_id
+          where c.prod_date is not null and c.sended_to_gate is null and g.upload_codes
+            and g.gtin is not null and c.codetype is not null)"""
+
+STUCK_PRODUCTS_SQL = "with " + _ALL_ACK_MATCHES + "," + _VALID_PENDING + """
+select v.good_id, v.gtin, count(*) as n_pending
+from valid v left join refused r on r.code_id = v.code_id
+group by v.good_id, v.gtin having count(*) = count(r.code_id)
+"""
+
+UPLOAD_BATCH_SQL = "with " + _VALID_PENDING + """
+select code_id, good_id, gtin, serial, crypto, prod_date, codetype from (
+  select *, row_number() over (partition by good_id order by code_id) as rn from valid
+) where rn <= 300
+"""
+
+BUILD_PAYLOADS_SQL = "with " + _VALID_PENDING + """,
+batch as (select * from (select *, row_number() over (partition by good_id order by code_id) as rn from valid) where rn <= 300)
+select good_id, gtin, count(*) as page_size,
+  to_json({'marks': list({'proddate': strftime(prod_date, '%Y%m%d'),
+                          'code': to_base64(encode('01' || gtin || '21' || serial || chr(29) || '93' || crypto)),
+                          'type': codetype} order by code_id),
+           'page_size': count(*)})::varchar as body
+from batch group by good_id, gtin
+"""
+
+APPEND_CODES_SQL = "with " + _ISSUE_DECODED.removeprefix("with ") + """
+select reply_id, pos,
+       (select max(code_id) from codes) + row_number() over (order by reply_id, pos) as code_id,
+       good_id, serial, crypto, timestamp '2024-07-01 00:00:00' as loaded_from_gate
+from i_out where outcome = 'appended'
+"""
+
+STREAM_ISSUE_INGEST_SQL = "with " + _ISSUE_DECODED.removeprefix("with ") + """
+select reply_id, pos,
+       (select max(code_id) + 1 from codes) + reply_id * 2097152 + pos - 1 as code_id,
+       good_id, serial, crypto, received_at as loaded_from_gate
+from i_out where outcome = 'appended'
+"""
+
+STREAM_ACK_RECONCILE_SQL = "with " + _UPLOAD_DECODED + """,
+latest as (select code_id, max(received_at) as s from u_match group by code_id)
+select c.code_id, c.good_id, c.serial, c.crypto, c.loaded_from_gate, c.sended_to_aw, c.prod_date, c.codetype,
+       coalesce(latest.s, c.sended_to_gate) as sended_to_gate
+from (select distinct * from codes) c left join latest on latest.code_id = c.code_id
+"""
+
+WINDOWED_REPLY_OUTCOMES_SQL = "with " + _replies("issue_replies", "i_") + "," + _replies("upload_replies", "u_") + """,
+ev as (select 'issue' as phase, s.status as outcome, s.received_at from i_st s
+       union all select 'upload', s.status, s.received_at from u_st s)
+select time_bucket(interval 1 hour, received_at) as window_start,
+       time_bucket(interval 1 hour, received_at) + interval 1 hour as window_end,
+       phase, outcome, count(*) as n
+from ev group by all
+"""
+

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import bulk, exchange, forecast, goods as goods_ops, intake, ledger, reconcile, stock, upload
 from tessera.sources import Tables
@@ -292,7 +293,8 @@ def reply_latency_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def request_fulfilment(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return exchange.request_fulfilment(t.issue_requests, t.issue_replies, _resolved(t))
+    usable = _resolved(t).where(F.col("outcome") == intake.RESOLVED)
+    return exchange.request_fulfilment(t.issue_requests, t.issue_replies, usable)
 
 
 def daily_exchange_volume(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from tessera.operators import exchange, ledger, reference_sql, stock, upload
 from tessera.plans import jobs
+from tessera.streaming import jobs as streaming
 
 from conftest import assert_same_rows
 
@@ -49,6 +50,20 @@ PAIRS = {
     "bulk_load_mark_files": reference_sql.BULK_LOAD_MARK_FILES_SQL,
     "mark_line_rejects": reference_sql.MARK_LINE_REJECTS_SQL,
     "mark_file_summary": reference_sql.MARK_FILE_SUMMARY_SQL,
+    "check_goods": reference_sql.CHECK_GOODS_SQL,
+    "goods_to_replenish": reference_sql.GOODS_TO_REPLENISH_SQL,
+    "goods_to_upload": reference_sql.GOODS_TO_UPLOAD_SQL,
+    "products_without_codes": reference_sql.PRODUCTS_WITHOUT_CODES_SQL,
+    "request_fulfilment": reference_sql.REQUEST_FULFILMENT_SQL,
+    "daily_exchange_volume": reference_sql.DAILY_EXCHANGE_VOLUME_SQL,
+    "exchange_log": reference_sql.EXCHANGE_LOG_SQL,
+    "reconcile_acks": reference_sql.RECONCILE_ACKS_SQL,
+    "stamp_overwrites": reference_sql.STAMP_OVERWRITES_SQL,
+    "refused_codes": reference_sql.REFUSED_CODES_SQL,
+    "stuck_products": reference_sql.STUCK_PRODUCTS_SQL,
+    "upload_batch": reference_sql.UPLOAD_BATCH_SQL,
+    "build_payloads": reference_sql.BUILD_PAYLOADS_SQL,
+    "append_codes": reference_sql.APPEND_CODES_SQL,
 }
 
 # The odd folder repeats gtins on purpose only through NULLs, so every job runs there too.
@@ -60,3 +75,18 @@ FOLDERS = ["sf0.001", "odd"]
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
     assert_same_rows(getattr(jobs, name)(spark, base), base, PAIRS[name])
+
+
+STREAM_PAIRS = {
+    "stream_issue_ingest": (streaming.stream_issue_ingest, reference_sql.STREAM_ISSUE_INGEST_SQL),
+    "stream_ack_reconcile": (streaming.stream_ack_reconcile, reference_sql.STREAM_ACK_RECONCILE_SQL),
+    "windowed_reply_outcomes": (streaming.windowed_reply_outcomes, reference_sql.WINDOWED_REPLY_OUTCOMES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(STREAM_PAIRS))
+def test_stream_matches_reference_sql(spark, data_root, folder, name):
+    base = f"{data_root}/{folder}"
+    job, sql = STREAM_PAIRS[name]
+    assert_same_rows(job(spark, base), base, sql)
