@@ -21,6 +21,23 @@ from pyspark.sql import functions as F
 DEFAULT_WINDOW_DAYS = 28
 DEFAULT_COVER_DAYS = 2
 
+# Reference SQL (DuckDB) with as_of 2024-07-01, a 28-day window and 2 days of cover.
+PRINT_DEMAND_FORECAST_SQL = """
+with printed as (
+  select distinct code_id, good_id, cast(sended_to_aw as date) as day from codes
+  where good_id is not null and sended_to_aw is not null
+    and cast(sended_to_aw as date) >= date '2024-06-03' and cast(sended_to_aw as date) < date '2024-07-01'
+),
+daily as (select good_id, day, count(*) as n from printed group by good_id, day),
+per as (select good_id, sum(n) as printed, max(n) as peak from daily group by good_id)
+select g.good_id, g.gtin, g.how_many_code_store as current_target, 28 as window_days,
+       cast(coalesce(p.printed, 0) as bigint) as printed_in_window,
+       coalesce(p.printed, 0) / 28.0 as daily_mean,
+       cast(coalesce(p.peak, 0) as bigint) as daily_peak,
+       cast(greatest(ceil(coalesce(p.printed, 0) * 2 / 28.0), coalesce(p.peak, 0)) as bigint) as suggested_target
+from goods g left join per p on p.good_id = g.good_id
+"""
+
 
 def print_demand_forecast(
     goods: DataFrame,

@@ -338,3 +338,10 @@ select time_bucket(interval 1 hour, received_at) as window_start,
 from ev group by all
 """
 
+
+UPLOAD_CYCLE_SQL = """
+with cyc as (select max(cycle_id) + 1 as cycle_id
+             from (select cycle_id from issue_requests union all select cycle_id from upload_replies)),
+payloads as (""" + BUILD_PAYLOADS_SQL + """)
+select cyc.cycle_id, p.good_id, p.gtin, p.page_size, p.body from payloads p, cyc
+"""

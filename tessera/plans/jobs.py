@@ -80,11 +80,15 @@ def orphan_codes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.ledger_anomalies(Tables(spark, base).codes)
+    return ledger.ledger_anomalies(
+        Tables(spark, base).codes_for("good_id", "loaded_from_gate", "sended_to_aw", "prod_date", "sended_to_gate")
+    )
 
 
 def daily_code_flow(spark: SparkSession, base: str) -> DataFrame:
-    return ledger.daily_code_flow(Tables(spark, base).codes)
+    return ledger.daily_code_flow(
+        Tables(spark, base).codes_for("loaded_from_gate", "sended_to_aw", "prod_date", "sended_to_gate")
+    )
 
 
 def codetype_mix(spark: SparkSession, base: str) -> DataFrame:

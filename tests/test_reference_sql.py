@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import exchange, ledger, reference_sql, stock, upload
+from tessera.operators import exchange, forecast, ledger, reference_sql, stock, upload
 from tessera.plans import jobs
 from tessera.streaming import jobs as streaming
 
@@ -64,6 +64,7 @@ PAIRS = {
     "upload_batch": reference_sql.UPLOAD_BATCH_SQL,
     "build_payloads": reference_sql.BUILD_PAYLOADS_SQL,
     "append_codes": reference_sql.APPEND_CODES_SQL,
+    "print_demand_forecast": forecast.PRINT_DEMAND_FORECAST_SQL,
 }
 
 # The odd folder repeats gtins on purpose only through NULLs, so every job runs there too.
@@ -90,3 +91,13 @@ def test_stream_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
     job, sql = STREAM_PAIRS[name]
     assert_same_rows(job(spark, base), base, sql)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_upload_cycle_matches_reference_sql(spark, data_root, folder, scratch_dir):
+    from tessera.plans import ledger_jobs
+    from tessera.plans.store import Warehouse
+
+    base = f"{data_root}/{folder}"
+    outbox = ledger_jobs.upload_cycle(spark, base, None, Warehouse(spark, scratch_dir))
+    assert_same_rows(outbox, base, reference_sql.UPLOAD_CYCLE_SQL)
