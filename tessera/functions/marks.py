@@ -17,7 +17,7 @@ Decoding is strict and reports the first failure:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Group separator written between serial and the '93' tag.
@@ -86,3 +86,45 @@ def is_exportable_part(value: Column, length: int) -> Column:
 def is_plain_gtin(gtin: Column) -> Column:
     """True when a stored gtin is exactly 14 ASCII digits (no spaces, no other digits)."""
     return F.coalesce(gtin.rlike(r"\A[0-9]{14}\z"), F.lit(False))
+
+
+def with_decoded(df: DataFrame, code: str = "code") -> DataFrame:
+    """Add ``reason``, ``gtin``, ``serial`` and ``crypto`` decoded from column ``code``.
+
+    Same rules as :func:`decode_mark`, staged so that the base64 decode, the
+    UTF-8 check and the layout match run once per row: each stage is
+    referenced several times by the next, and Spark does not merge projections
+    when that would repeat a costly expression.
+    """
+    keep = list(df.columns)
+    c = F.col(code)
+    raw = df.select(*keep, F.try_to_binary(c, F.lit("base64")).alias("_raw"))
+    text = raw.select(
+        *keep,
+        (F.col("_raw").isNotNull() & (base64_text(F.col("_raw")) == c)).alias("_canonical"),
+        F.col("_raw").cast("string").alias("_text"),
+    )
+    checked = text.select(
+        *keep,
+        "_canonical",
+        "_text",
+        F.is_valid_utf8(F.col("_text")).alias("_utf8"),
+        F.col("_text").rlike(MARK_LAYOUT).alias("_layout"),
+    )
+    reason = (
+        F.when(c.isNull(), F.lit(MISSING_FIELD))
+        .when(~F.col("_canonical"), F.lit(BAD_BASE64))
+        .when(~F.col("_utf8"), F.lit(BAD_UTF8))
+        .when(~F.col("_layout"), F.lit(BAD_LAYOUT))
+    )
+    # A text that matches the layout has its parts at fixed code-point offsets.
+    staged = checked.select(*keep, reason.alias("reason"), "_text")
+    text_col = F.col("_text")
+    ok = F.col("reason").isNull()
+    return staged.select(
+        *keep,
+        "reason",
+        F.when(ok, F.substring(text_col, 3, 14)).alias("gtin"),
+        F.when(ok, F.substring(text_col, 19, 6)).alias("serial"),
+        F.when(ok, F.substring(text_col, 28, 4)).alias("crypto"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ids import attach_dense_ids
-from tessera.functions.marks import decode_mark
+from tessera.functions.marks import with_decoded
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
 from tessera.operators.intake import next_code_id
 
@@ -24,13 +24,7 @@ LOADED = "loaded"
 def classify_lines(lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Every line (one per line_id) with ``outcome`` = loaded or its reject reason."""
     ensure_unique_gtin(goods)
-    decoded = lines.withColumn("_dec", decode_mark(F.col("code"))).select(
-        *lines.columns,
-        F.col("_dec.reason").alias("reason"),
-        F.col("_dec.gtin").alias("gtin"),
-        F.col("_dec.serial").alias("serial"),
-        F.col("_dec.crypto").alias("crypto"),
-    )
+    decoded = with_decoded(lines)
     resolved = resolve_gtin(decoded, goods)
     outcome = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.replies import OK, parse_body
+from tessera.functions.replies import OK, failed_replies, with_parsed_body
 
 # Start of cycle 1 and the spacing of cycles.
 CYCLE_EPOCH = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -99,7 +99,9 @@ def request_fulfilment(requests: DataFrame, replies: DataFrame, resolved_marks:
     status: unanswered (no reply), failed (no reply has a valid body), else
     short / full / over as the usable codes fall below, meet or exceed qty.
     """
-    valid = replies.select("reply_id", "cycle_id", "request_gtin", (parse_body(F.col("body"))["status"] == OK).alias("_valid"))
+    valid = with_parsed_body(replies.select("reply_id", "cycle_id", "request_gtin", "body")).select(
+        "reply_id", "cycle_id", "request_gtin", (F.col("status") == OK).alias("_valid")
+    )
     usable = resolved_marks.groupBy("reply_id").agg(F.count(F.lit(1)).alias("_n_valid"))
     per_key = (
         valid.join(usable, "reply_id", "left")
@@ -157,7 +159,7 @@ def exchange_log(issue_parsed: DataFrame, issue_marks: DataFrame, upload_parsed:
     from the intake and reconcile outcomes.
     """
     def reply_level(parsed, phase):
-        return parsed.where(F.col("status") != OK).select(
+        return failed_replies(parsed, ["cycle_id", "request_gtin"]).select(
             "cycle_id", F.lit(phase).alias("phase"), "request_gtin", F.col("status").alias("outcome")
         )
 
@@ -177,8 +179,8 @@ def exchange_log(issue_parsed: DataFrame, issue_marks: DataFrame, upload_parsed:
 
 def reply_outcomes(issue_replies: DataFrame, upload_replies: DataFrame) -> DataFrame:
     """Each reply with phase, outcome (transport_error / bad_json / ok) and arrival time."""
-    both = with_phase(issue_replies, upload_replies)
-    return both.select("phase", "reply_id", "received_at", parse_body(F.col("body"))["status"].alias("outcome"))
+    both = with_phase(issue_replies, upload_replies).select("phase", "reply_id", "received_at", "body")
+    return with_parsed_body(both).select("phase", "reply_id", "received_at", F.col("status").alias("outcome"))
 
 
 def hourly_reply_outcomes(outcomes: DataFrame) -> DataFrame:

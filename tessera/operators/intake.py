@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.ids import attach_dense_ids
-from tessera.functions.marks import MISSING_FIELD, decode_mark
-from tessera.functions.replies import OK, parse_body
+from tessera.functions.frames import where_flag
+from tessera.functions.marks import MISSING_FIELD, with_decoded
+from tessera.functions.replies import failed_replies, with_parsed_body
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
 
 RESOLVED = "resolved"
@@ -26,21 +27,22 @@ UNKNOWN_GTIN = "unknown_gtin"
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Reply-level view: ``status`` (transport_error / bad_json / ok) and ``marks``.
 
-    ``replies`` must hold one row per reply_id.
+    ``replies`` must hold one row per reply_id. Each body is parsed once.
     """
-    parsed = replies.withColumn("_parsed", parse_body(F.col("body")))
-    return parsed.select(
-        *[c for c in replies.columns if c != "body"],
-        F.col("_parsed.status").alias("status"),
-        F.col("_parsed.marks").alias("marks"),
-    )
+    return with_parsed_body(replies)
 
 
 def explode_marks(parsed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per marks element of a valid reply, with 1-based ``pos`` and the element map."""
-    return parsed.where(F.col("status") == OK).select(
-        *keep, F.posexplode("marks").alias("_pos0", "mark")
-    ).select(*keep, (F.col("_pos0") + 1).cast("int").alias("pos"), "mark")
+    """One row per marks element of a valid reply, with 1-based ``pos`` and the element map.
+
+    ``marks`` is NULL for invalid replies, so they yield no element. The
+    outer explode plus a filter on its output keeps Spark from inferring a
+    filter on ``marks`` that would re-run the parse below the explode.
+    """
+    exploded = parsed.select(*keep, F.posexplode_outer("marks").alias("_pos0", "mark"))
+    return exploded.where(F.col("_pos0").isNotNull()).select(
+        *keep, (F.col("_pos0") + 1).cast("int").alias("pos"), "mark"
+    )
 
 
 def reply_rejects(parsed: DataFrame, elements: DataFrame, required: list[str]) -> DataFrame:
@@ -49,7 +51,7 @@ def reply_rejects(parsed: DataFrame, elements: DataFrame, required: list[str]) -
     ``detail`` is the transport error text, NULL for bad JSON, or the first
     missing key among ``required``.
     """
-    whole = parsed.where(F.col("status") != OK).select(
+    whole = failed_replies(parsed, ["reply_id", "error"]).select(
         "reply_id",
         F.lit(0).alias("pos"),
         F.col("status").alias("reason"),
@@ -82,24 +84,19 @@ def issue_reply_rejects(replies: DataFrame) -> DataFrame:
 
 def decode_codes(marks: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when valid), ``gtin``, ``serial`` and ``crypto`` from ``code``."""
-    decoded = marks.withColumn("_dec", decode_mark(F.col("code")))
-    return decoded.select(
-        *marks.columns,
-        F.col("_dec.reason").alias("reason"),
-        F.col("_dec.gtin").alias("gtin"),
-        F.col("_dec.serial").alias("serial"),
-        F.col("_dec.crypto").alias("crypto"),
-    )
+    return with_decoded(marks)
 
 
 def decode_marks(marks: DataFrame) -> DataFrame:
     """Valid marks split into gtin, serial and crypto, exactly as in the text."""
-    return decode_codes(marks).where(F.col("reason").isNull()).select("reply_id", "pos", "gtin", "serial", "crypto")
+    decoded = decode_codes(marks).withColumn("_ok", F.col("reason").isNull())
+    return where_flag(decoded, "_ok").select("reply_id", "pos", "gtin", "serial", "crypto")
 
 
 def decode_mark_rejects(marks: DataFrame) -> DataFrame:
     """Marks that fail decoding, with the first reason (bad_base64, bad_utf8, bad_layout)."""
-    return decode_codes(marks).where(F.col("reason").isNotNull()).select("reply_id", "pos", "code", "reason")
+    decoded = decode_codes(marks).withColumn("_bad", F.col("reason").isNotNull())
+    return where_flag(decoded, "_bad").select("reply_id", "pos", "code", "reason")
 
 
 def resolve_products(decoded: DataFrame, goods: DataFrame) -> DataFrame:
