@@ -117,14 +117,17 @@ def with_decoded(df: DataFrame, code: str = "code") -> DataFrame:
         .when(~F.col("_utf8"), F.lit(BAD_UTF8))
         .when(~F.col("_layout"), F.lit(BAD_LAYOUT))
     )
+    staged = checked.select(*keep, "_text", reason.alias("_reason"))
     # A text that matches the layout has its parts at fixed code-point offsets.
-    staged = checked.select(*keep, reason.alias("reason"), "_text")
+    ok = F.col("_reason").isNull()
     text_col = F.col("_text")
-    ok = F.col("reason").isNull()
-    return staged.select(
-        *keep,
-        "reason",
+    decoded = F.struct(
+        F.col("_reason").alias("reason"),
         F.when(ok, F.substring(text_col, 3, 14)).alias("gtin"),
         F.when(ok, F.substring(text_col, 19, 6)).alias("serial"),
         F.when(ok, F.substring(text_col, 28, 4)).alias("crypto"),
     )
+    # The parts come out of a one-row generator: filters on them (including
+    # those Spark infers from join keys) stay above it instead of being pushed
+    # down with copies of the decode.
+    return staged.select(*keep, F.inline_outer(F.array(decoded)))
