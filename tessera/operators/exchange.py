@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.replies import OK, failed_replies, with_parsed_body
+from tessera.functions.replies import OK, with_parsed_body
 
 # Start of cycle 1 and the spacing of cycles.
 CYCLE_EPOCH = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -152,29 +152,21 @@ def daily_exchange_volume(requests: DataFrame, issued: DataFrame, acks: DataFram
     return daily.where("n_requested > 0 or n_issued > 0 or n_accepted > 0 or n_refused > 0")
 
 
-def exchange_log(issue_parsed: DataFrame, issue_marks: DataFrame, upload_parsed: DataFrame, upload_marks: DataFrame) -> DataFrame:
+def exchange_log(issue_outcomes: DataFrame, upload_outcomes: DataFrame) -> DataFrame:
     """Per (cycle_id, phase, request_gtin, outcome): how many replies and marks ended there.
 
-    Reply-level outcomes are transport_error and bad_json; mark-level ones come
-    from the intake and reconcile outcomes.
+    Inputs are the one-pass outcome frames of the intake and the reconcile:
+    failed replies carry transport_error or bad_json, elements their mark
+    outcome; a resolved issued mark is logged as appended.
     """
-    def reply_level(parsed, phase):
-        return failed_replies(parsed, ["cycle_id", "request_gtin"]).select(
-            "cycle_id", F.lit(phase).alias("phase"), "request_gtin", F.col("status").alias("outcome")
-        )
-
-    def mark_level(marks, phase):
-        # A resolved issued mark is what the intake appends to the ledger.
+    def rows(outcomes, phase):
         outcome = F.when(F.col("outcome") == "resolved", F.lit("appended")).otherwise(F.col("outcome"))
-        return marks.select("cycle_id", F.lit(phase).alias("phase"), "request_gtin", outcome.alias("outcome"))
+        return outcomes.where(F.col("outcome").isNotNull()).select(
+            "cycle_id", F.lit(phase).alias("phase"), "request_gtin", outcome.alias("outcome")
+        )
 
-    rows = (
-        reply_level(issue_parsed, "issue")
-        .unionByName(mark_level(issue_marks, "issue"))
-        .unionByName(reply_level(upload_parsed, "upload"))
-        .unionByName(mark_level(upload_marks, "upload"))
-    )
-    return rows.groupBy("cycle_id", "phase", "request_gtin", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    both = rows(issue_outcomes, "issue").unionByName(rows(upload_outcomes, "upload"))
+    return both.groupBy("cycle_id", "phase", "request_gtin", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def reply_outcomes(issue_replies: DataFrame, upload_replies: DataFrame) -> DataFrame:

@@ -45,6 +45,39 @@ def explode_marks(parsed: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def reply_elements(replies: DataFrame, keep: list[str]) -> DataFrame:
+    """Every reply as at least one row: one per marks element, or one with NULL ``pos``.
+
+    Replies that failed, are invalid, or hold an empty array keep a single row
+    with ``pos`` and ``mark`` NULL, so reply-level and mark-level outcomes come
+    out of one pass over one parse.
+    """
+    parsed = parse_replies(replies)
+    exploded = parsed.select(*keep, "status", F.posexplode_outer("marks").alias("_pos0", "mark"))
+    return exploded.select(*keep, "status", (F.col("_pos0") + 1).cast("int").alias("pos"), "mark")
+
+
+def issue_outcomes(replies: DataFrame, goods: DataFrame, keep: list[str]) -> DataFrame:
+    """Per reply element: ``outcome`` (missing_field, a decode reason, unknown_gtin or
+    resolved) with the decoded parts and good_id; rows without an element keep
+    the reply status (NULL for a valid reply with no marks)."""
+    rows = reply_elements(replies, keep)
+    with_code = rows.select(
+        *keep, "status", "pos",
+        F.when(F.map_contains_key("mark", "code"), F.col("mark")["code"]).alias("code"),
+        F.when(F.col("pos").isNotNull() & ~F.map_contains_key("mark", "code"), F.lit("code")).alias("missing_key"),
+    )
+    ensure_unique_gtin(goods)
+    resolved = resolve_gtin(decode_codes(with_code), goods)
+    outcome = (
+        F.when(F.col("pos").isNull(), F.when(F.col("status") != "ok", F.col("status")))
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("good_id").isNull(), UNKNOWN_GTIN)
+        .otherwise(RESOLVED)
+    )
+    return resolved.withColumn("outcome", outcome)
+
+
 def reply_rejects(parsed: DataFrame, elements: DataFrame, required: list[str]) -> DataFrame:
     """Quarantine rows of a reply table: whole replies (pos 0) and marks missing a key.
 
@@ -152,48 +185,43 @@ def as_ledger_rows(appended: DataFrame) -> DataFrame:
     )
 
 
-def intake_outcomes(replies: DataFrame, goods: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Shared intake steps: (reply-level parse, per-mark outcomes, resolved marks).
+REPLY_COLUMNS = ["reply_id", "cycle_id", "request_gtin", "received_at", "error"]
+# Element outcomes that are not quarantined: loaded, accepted and refused marks.
+NOT_REJECTED = (RESOLVED, "accepted", "refused")
+
+
+def outcome_rejects(outcomes: DataFrame) -> DataFrame:
+    """Quarantine rows from per-element outcomes: failed replies at pos 0, rejected marks by position.
 
-    Per-mark outcome is missing_field, a decode reason, unknown_gtin or resolved.
+    ``detail`` is the transport error text for transport failures, the first
+    missing key for a missing field, else the code as sent.
     """
-    parsed = parse_replies(replies)
-    elements = explode_marks(parsed, ["reply_id", "cycle_id", "request_gtin", "received_at"])
-    with_code = elements.withColumn(
-        "code", F.when(F.map_contains_key("mark", "code"), F.col("mark")["code"])
+    bad = outcomes.where(F.col("outcome").isNotNull() & ~F.col("outcome").isin(*NOT_REJECTED))
+    detail = (
+        F.when(F.col("outcome") == "transport_error", F.col("error"))
+        .when(F.col("outcome") == "bad_json", F.lit(None).cast("string"))
+        .when(F.col("outcome") == MISSING_FIELD, F.col("missing_key"))
+        .otherwise(F.col("code"))
     )
-    decoded = decode_codes(with_code.drop("mark"))
-    ensure_unique_gtin(goods)
-    resolved = resolve_gtin(decoded, goods)
-    # A NULL code means the element had no "code" key: decode reports missing_field.
-    outcome = (
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("good_id").isNull(), UNKNOWN_GTIN)
-        .otherwise(RESOLVED)
+    return bad.select(
+        "reply_id", F.coalesce("pos", F.lit(0)).alias("pos"), F.col("outcome").alias("reason"), detail.alias("detail")
     )
-    marks = resolved.withColumn("outcome", outcome)
-    return parsed, marks, marks.where(F.col("outcome") == RESOLVED)
 
 
-def ingest_summary(parsed: DataFrame, marks: DataFrame) -> DataFrame:
-    """One row per reply: outcome, marks in the array, rows appended and rejected."""
-    per_reply = marks.groupBy("reply_id").agg(
-        F.count(F.lit(1)).alias("_n_marks"),
-        F.count(F.when(F.col("outcome") == RESOLVED, 1)).alias("_n_appended"),
-    )
-    joined = parsed.select("reply_id", "cycle_id", "request_gtin", F.col("status").alias("outcome")).join(
-        per_reply, "reply_id", "left"
+def ingest_summary(outcomes: DataFrame) -> DataFrame:
+    """One row per reply from :func:`issue_outcomes`: outcome, marks, appended and rejected."""
+    per_reply = outcomes.groupBy("reply_id", "cycle_id", "request_gtin", F.col("status").alias("outcome")).agg(
+        F.count("pos").alias("n_marks"),
+        F.count(F.when(F.col("outcome") == RESOLVED, 1)).alias("n_appended"),
     )
-    n_marks = F.coalesce("_n_marks", F.lit(0)).cast("long")
-    n_app = F.coalesce("_n_appended", F.lit(0)).cast("long")
-    return joined.select(
+    return per_reply.select(
         "reply_id",
         "cycle_id",
         "request_gtin",
         "outcome",
-        n_marks.alias("n_marks"),
-        n_app.alias("n_appended"),
-        (n_marks - n_app).alias("n_rejected"),
+        "n_marks",
+        "n_appended",
+        (F.col("n_marks") - F.col("n_appended")).alias("n_rejected"),
     )
 
 

@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.replies import OK
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
-from tessera.operators.intake import decode_codes, explode_marks, parse_replies, reply_rejects
+from tessera.functions.marks import MISSING_FIELD
+from tessera.operators.intake import decode_codes, explode_marks, parse_replies, reply_elements, reply_rejects
 
 ACCEPTED_RESULT = "ok"
 UNMATCHED_ACK = "unmatched_ack"
 UNKNOWN_GTIN = "unknown_gtin"
+# Element outcomes that count as rejected marks of a reply.
+REJECT_OUTCOMES = (MISSING_FIELD, "bad_base64", "bad_utf8", "bad_layout", UNKNOWN_GTIN, UNMATCHED_ACK)
 
 
 def parse_ack_replies(replies: DataFrame) -> DataFrame:
@@ -160,93 +163,72 @@ def stuck_products(valid: DataFrame, refused: DataFrame) -> DataFrame:
     return per_product.where("_open = 0").select("good_id", "gtin", "n_pending")
 
 
-def reconcile_summary(parsed: DataFrame, elements: DataFrame, split: DataFrame, matches: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """One row per reply: outcome, acks, accepted, refused, stamped codes and rejects."""
-    n_acks = elements.groupBy("reply_id").agg(
-        F.count(F.lit(1)).alias("n_acks"),
-        F.count(F.when(~(F.map_contains_key("mark", "code") & F.map_contains_key("mark", "result")), 1)).alias("_missing"),
-    )
-    by_result = split.groupBy("reply_id").agg(
-        F.count(F.when(F.col("accepted"), 1)).alias("n_accepted"),
-        F.count(F.when(~F.col("accepted"), 1)).alias("n_refused"),
-    )
-    stamped = matches.groupBy("reply_id").agg(F.countDistinct("code_id").alias("n_stamped"))
-    unmatched_n = unmatched.groupBy("reply_id").agg(F.count(F.lit(1)).alias("_unmatched"))
-    joined = (
-        parsed.select("reply_id", "request_gtin", F.col("status").alias("outcome"))
-        .join(n_acks, "reply_id", "left")
-        .join(by_result, "reply_id", "left")
-        .join(stamped, "reply_id", "left")
-        .join(unmatched_n, "reply_id", "left")
-    )
+def matched_codes(outcomes: DataFrame, codes: DataFrame) -> DataFrame:
+    """(reply_id, pos, code_id, good_id) for every accepted ack and each ledger row holding its mark."""
+    accepted = outcomes.where(F.col("outcome") == "accepted").select("reply_id", "pos", "good_id", "serial", "crypto")
+    return accepted.join(_ledger_keys(codes), ["good_id", "serial", "crypto"]).select("reply_id", "pos", "code_id", "good_id")
 
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("long")
-
-    return joined.select(
-        "reply_id",
-        "request_gtin",
-        "outcome",
-        z("n_acks").alias("n_acks"),
-        z("n_accepted").alias("n_accepted"),
-        z("n_refused").alias("n_refused"),
-        z("n_stamped").alias("n_stamped"),
-        (z("_missing") + z("_unmatched")).alias("n_rejected"),
-    )
 
+def reconcile_summary(outcomes: DataFrame) -> DataFrame:
+    """One row per reply from :func:`ack_outcomes`, in one aggregation.
 
-__all__ = [
-    "OK",
-    "parse_ack_replies",
-    "ack_reply_rejects",
-    "split_acks",
-    "match_acks",
-    "unmatched_acks",
-    "stamp_uploaded",
-    "stamp_overwrites",
-    "ack_result_summary",
-    "refused_codes",
-    "stuck_products",
-    "reconcile_summary",
-]
+    n_stamped counts distinct ledger codes: each distinct mark key the reply
+    accepted contributes the number of ledger rows holding it (keys never share
+    a code), taken from a per-reply set bounded by the reply's marks.
+    """
+    matched_key = F.when(
+        F.col("outcome") == "accepted", F.struct("good_id", "serial", "crypto", F.col("n_codes"))
+    )
+    per_reply = outcomes.groupBy("reply_id", "request_gtin", F.col("status").alias("outcome")).agg(
+        F.count("pos").alias("n_acks"),
+        F.count(F.when(F.col("complete") & F.col("accepted"), 1)).alias("n_accepted"),
+        F.count(F.when(F.col("complete") & ~F.col("accepted"), 1)).alias("n_refused"),
+        F.count(F.when(F.col("pos").isNotNull() & F.col("outcome").isin(*REJECT_OUTCOMES), 1)).alias("n_rejected"),
+        F.collect_set(matched_key).alias("_keys"),
+    )
+    n_stamped = F.aggregate("_keys", F.lit(0).cast("long"), lambda acc, k: acc + k["n_codes"])
+    return per_reply.select(
+        "reply_id", "request_gtin", "outcome", "n_acks", "n_accepted", "n_refused",
+        n_stamped.alias("n_stamped"), "n_rejected",
+    )
 
 
-def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(reply-level parse, one row per ack element with its outcome).
+def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every ack reply as rows of one pass: one per element, or one with NULL ``pos``.
 
-    Outcomes: missing_field, refused, a decode reason, unknown_gtin,
-    unmatched_ack, or accepted (matched at least one ledger row).
+    ``outcome`` per element: missing_field, refused, a decode reason,
+    unknown_gtin, unmatched_ack, or accepted (matched at least one ledger
+    row); for a reply without elements it is its failure status (NULL when
+    valid). ``n_codes`` is the number of ledger rows holding the mark. The
+    ledger side is reduced to one row per mark key with its count before the
+    join, so no ack row is multiplied.
     """
-    parsed = parse_replies(replies)
-    elements = explode_marks(parsed, ["reply_id", "cycle_id", "request_gtin", "received_at"])
-    complete = F.map_contains_key("mark", "code") & F.map_contains_key("mark", "result")
-    acks = elements.select(
-        "reply_id", "cycle_id", "request_gtin", "pos",
-        F.when(complete, F.col("mark")["code"]).alias("code"),
-        F.when(complete, F.col("mark")["result"]).alias("result"),
-        complete.alias("_complete"),
+    keep = keep or ["reply_id", "cycle_id", "request_gtin", "received_at", "error"]
+    rows = reply_elements(replies, keep)
+    complete = F.coalesce(F.map_contains_key("mark", "code") & F.map_contains_key("mark", "result"), F.lit(False))
+    acks = rows.select(
+        *keep, "status", "pos",
+        complete.alias("complete"),
+        F.col("mark")["result"].alias("result"),
+        (complete & (F.col("mark")["result"] == ACCEPTED_RESULT)).alias("accepted"),
+        F.when(complete & (F.col("mark")["result"] == ACCEPTED_RESULT), F.col("mark")["code"]).alias("code"),
+        F.when(F.col("pos").isNotNull() & ~F.map_contains_key("mark", "code"), F.lit("code"))
+        .when(F.col("pos").isNotNull() & ~F.map_contains_key("mark", "result"), F.lit("result"))
+        .alias("missing_key"),
     )
-    to_decode = acks.where(F.col("_complete") & (F.col("result") == ACCEPTED_RESULT))
-    decoded = _decoded_resolved(to_decode, goods)
-    keys = _ledger_keys(codes).select("good_id", "serial", "crypto").distinct().withColumn("_hit", F.lit(True))
-    accepted_outcome = (
-        decoded.join(keys, ["good_id", "serial", "crypto"], "left")
-        .select(
-            "reply_id",
-            "pos",
-            F.when(F.col("reason").isNotNull(), F.col("reason"))
-            .when(F.col("good_id").isNull(), UNKNOWN_GTIN)
-            .when(F.col("_hit").isNull(), UNMATCHED_ACK)
-            .otherwise("accepted")
-            .alias("_accepted_outcome"),
-        )
+    ensure_unique_gtin(goods)
+    resolved = resolve_gtin(decode_codes(acks), goods)
+    key_counts = (
+        _ledger_keys(codes).groupBy("good_id", "serial", "crypto").agg(F.count(F.lit(1)).alias("n_codes"))
     )
+    joined = resolved.join(key_counts, ["good_id", "serial", "crypto"], "left")
     outcome = (
-        F.when(~F.col("_complete"), "missing_field")
-        .when(F.col("result") != ACCEPTED_RESULT, "refused")
-        .otherwise(F.col("_accepted_outcome"))
-    )
-    marks = acks.join(accepted_outcome, ["reply_id", "pos"], "left").select(
-        "reply_id", "cycle_id", "request_gtin", "pos", outcome.alias("outcome")
-    )
-    return parsed, marks
+        F.when(F.col("pos").isNull(), F.when(F.col("status") != "ok", F.col("status")))
+        .when(~F.col("complete"), F.lit(MISSING_FIELD))
+        .when(~F.col("accepted"), F.lit("refused"))
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("good_id").isNull(), F.lit(UNKNOWN_GTIN))
+        .when(F.col("n_codes").isNull(), F.lit(UNMATCHED_ACK))
+        .otherwise(F.lit("accepted"))
+    )
+    return joined.withColumn("outcome", outcome)

@@ -48,31 +48,23 @@ def ledger_before(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse)
 def _record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> DataFrame:
     """Give replies ids (dense, above earlier cycles) and write them once per cycle."""
     path = ("inbox", kind)
-    earlier = wh.read(*path).where(F.col("cycle_id") != cycle_id) if wh.exists(*path) else None
     start = 1
-    if earlier is not None:
-        top = earlier.agg(F.max("reply_id")).collect()[0][0]
-        start = (top or 0) + 1
-    with_ids = attach_dense_ids(inbox.withColumn("cycle_id", F.lit(cycle_id).cast("long")), "reply_id", start, ["request_gtin", "received_at"])
-    wh.write_partitions(with_ids, "cycle_id", *path)
-    return wh.read(*path).where(F.col("cycle_id") == cycle_id)
-
-
-def _reply_level_rejects(wh: Warehouse, cycle_id: int) -> DataFrame:
-    """Issue replies of the cycle that failed in transport or are not valid (pos 0)."""
-    inbox = wh.read("inbox", "issue").where(F.col("cycle_id") == cycle_id)
-    return intake.issue_reply_rejects(inbox).where(F.col("pos") == 0)
+    if wh.exists(*path):
+        earlier = wh.read(*path).where(F.col("cycle_id") != cycle_id)
+        start = (earlier.agg(F.max("reply_id")).collect()[0][0] or 0) + 1
+    with_ids = attach_dense_ids(inbox, "reply_id", start, ["request_gtin", "received_at"])
+    wh.write_partition(with_ids, "cycle_id", cycle_id, *path)
+    return wh.read_partition("cycle_id", cycle_id, *path)
 
 
 def replenish(spark: SparkSession, goods: DataFrame, ledger: DataFrame, cycle_id: int, as_of: dt.datetime, fetch_issue: Fetch, wh: Warehouse):
-    """Plan, request and decode issued codes; returns (parsed, marks, appended rows)."""
+    """Plan, request and decode issued codes; returns (staged intake outcomes, appended rows)."""
     plan = stock.replenishment_plan(goods, ledger).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
-    wh.outbox("requests", plan)
-    requests = wh.read("outbox", "requests").where(F.col("cycle_id") == cycle_id)
+    requests = wh.outbox("requests", plan, cycle_id)
     inbox = _record_inbox(wh, "issue", fetch_issue(requests), cycle_id)
-    parsed, marks, resolved = intake.intake_outcomes(inbox, goods)
-    appended = intake.append_codes(resolved, ledger, as_of)
-    return parsed, marks, appended
+    outcomes = wh.stage("cycle_issue_outcomes", intake.issue_outcomes(inbox, goods, intake.REPLY_COLUMNS), f"cycle-{cycle_id}")
+    appended = intake.append_codes(outcomes.where(F.col("outcome") == intake.RESOLVED), ledger, as_of)
+    return outcomes, appended
 
 
 def run_cycle(
@@ -92,33 +84,23 @@ def run_cycle(
     wh = wh or Warehouse.for_source(spark, base)
     goods = Tables(spark, base).goods
     ledger = ledger_before(spark, base, cycle_id, wh)
+    run = f"cycle-{cycle_id}"
 
-    issue_parsed, issue_marks, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
+    issue_outcomes, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
     grown = ledger.unionByName(intake.as_ledger_rows(appended))
 
     pending = upload.pending_codes(goods, ledger)
     payloads = upload.build_payloads(upload.upload_batch(upload.valid_pending(pending)))
-    wh.outbox("payloads", payloads.withColumn("cycle_id", F.lit(cycle_id).cast("long")))
-    sent = wh.read("outbox", "payloads").where(F.col("cycle_id") == cycle_id)
+    sent = wh.outbox("payloads", payloads, cycle_id)
     acks_inbox = _record_inbox(wh, "upload", fetch_upload(sent), cycle_id)
 
-    split = reconcile.split_acks(reconcile.parse_ack_replies(acks_inbox))
-    matches = reconcile.match_acks(split, goods, grown)
-    wh.write_partitions(
-        reconcile.stamp_uploaded(grown, matches, as_of).withColumn("cycle_id", F.lit(cycle_id).cast("long")),
-        "cycle_id",
-        "ledger", "cycles",
-    )
-    wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
-    wh.quarantine(
-        "issue_replies",
-        issue_marks.where(F.col("outcome") != intake.RESOLVED).select(
-            "reply_id", "pos", F.col("outcome").alias("reason"), F.col("code").alias("detail")
-        ).unionByName(_reply_level_rejects(wh, cycle_id)),
-        f"cycle-{cycle_id}",
-    )
-    upload_parsed, upload_marks = reconcile.ack_outcomes(acks_inbox, goods, grown)
-    return exchange.exchange_log(issue_parsed, issue_marks, upload_parsed, upload_marks)
+    ack_outcomes = wh.stage("cycle_ack_outcomes", reconcile.ack_outcomes(acks_inbox, goods, grown), run)
+    matches = reconcile.matched_codes(ack_outcomes, grown)
+    wh.write_partition(reconcile.stamp_uploaded(grown, matches, as_of), "cycle_id", cycle_id, "ledger", "cycles")
+    wh.quarantine("null_field", upload.null_field_rejects(pending), run)
+    wh.quarantine("issue_replies", intake.outcome_rejects(issue_outcomes), run)
+    wh.quarantine("upload_replies", intake.outcome_rejects(ack_outcomes), run)
+    return exchange.exchange_log(issue_outcomes, ack_outcomes)
 
 
 def replenish_cycle(
@@ -136,17 +118,7 @@ def replenish_cycle(
     wh = wh or Warehouse.for_source(spark, base)
     goods = Tables(spark, base).goods
     ledger = ledger_before(spark, base, cycle_id, wh)
-    parsed, marks, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
-    wh.write_partitions(
-        ledger.unionByName(intake.as_ledger_rows(appended)).withColumn("cycle_id", F.lit(cycle_id).cast("long")),
-        "cycle_id",
-        "ledger", "cycles",
-    )
-    wh.quarantine(
-        "issue_replies",
-        marks.where(F.col("outcome") != intake.RESOLVED)
-        .select("reply_id", "pos", F.col("outcome").alias("reason"), F.col("code").alias("detail"))
-        .unionByName(_reply_level_rejects(wh, cycle_id)),
-        f"cycle-{cycle_id}",
-    )
-    return intake.ingest_summary(parsed, marks)
+    outcomes, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
+    wh.write_partition(ledger.unionByName(intake.as_ledger_rows(appended)), "cycle_id", cycle_id, "ledger", "cycles")
+    wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), f"cycle-{cycle_id}")
+    return intake.ingest_summary(outcomes)

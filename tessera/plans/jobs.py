@@ -184,8 +184,7 @@ def append_codes(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_issue_replies(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    parsed, marks, _ = intake.intake_outcomes(t.issue_replies, t.goods)
-    return intake.ingest_summary(parsed, marks)
+    return intake.ingest_summary(intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS))
 
 
 def misrouted_marks(spark: SparkSession, base: str) -> DataFrame:
@@ -270,12 +269,8 @@ def stuck_products(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_acks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    parsed = intake.parse_replies(t.upload_replies)
-    elements = intake.explode_marks(parsed, ["reply_id"])
-    split = _split(t)
-    matches = reconcile.match_acks(split, t.goods, t.codes)
-    unmatched = reconcile.unmatched_acks(split, t.goods, t.codes)
-    return reconcile.reconcile_summary(parsed, elements, split, matches, unmatched)
+    outcomes = reconcile.ack_outcomes(t.upload_replies, t.goods, t.codes_for("good_id", "serial", "crypto"))
+    return reconcile.reconcile_summary(outcomes)
 
 
 # -- exchange analytics --------------------------------------------------------
@@ -303,16 +298,17 @@ def request_fulfilment(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_exchange_volume(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    _, _, resolved = intake.intake_outcomes(t.issue_replies, t.goods)
+    outcomes = intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS)
+    resolved = outcomes.where(F.col("outcome") == intake.RESOLVED)
     acks = _split(t)
     return exchange.daily_exchange_volume(t.issue_requests, resolved, acks)
 
 
 def exchange_log(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    issue_parsed, issue_marks, _ = intake.intake_outcomes(t.issue_replies, t.goods)
-    upload_parsed, upload_marks = reconcile.ack_outcomes(t.upload_replies, t.goods, t.codes)
-    return exchange.exchange_log(issue_parsed, issue_marks, upload_parsed, upload_marks)
+    issue = intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS)
+    upload = reconcile.ack_outcomes(t.upload_replies, t.goods, t.codes_for("good_id", "serial", "crypto"))
+    return exchange.exchange_log(issue, upload)
 
 
 def windowed_reply_outcomes(spark: SparkSession, base: str) -> DataFrame:

@@ -43,8 +43,7 @@ def plan_requests(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse |
     wh = wh or Warehouse.for_source(spark, base)
     t = Tables(spark, base)
     plan = stock.replenishment_plan(t.goods, t.codes).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
-    wh.outbox("requests", plan)
-    return wh.read("outbox", "requests").where(F.col("cycle_id") == cycle_id)
+    return wh.outbox("requests", plan, cycle_id)
 
 
 def next_cycle_id(t: Tables) -> int:
@@ -67,12 +66,8 @@ def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh
     pending = upload.pending_codes(t.goods, t.codes)
     wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
     payloads = upload.build_payloads(upload.upload_batch(upload.valid_pending(pending)))
-    wh.outbox("payloads", payloads.withColumn("cycle_id", F.lit(cycle_id).cast("long")))
-    return (
-        wh.read("outbox", "payloads")
-        .where(F.col("cycle_id") == cycle_id)
-        .select("cycle_id", "good_id", "gtin", "page_size", "body")
-    )
+    outbox = wh.outbox("payloads", payloads, cycle_id)
+    return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
 
 
 def _appends(wh: Warehouse) -> DataFrame:
@@ -86,11 +81,12 @@ def current_ledger(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
 
 
 def _processed(wh: Warehouse, source: str, key: str) -> DataFrame:
+    """Keys handled by earlier runs; a run whose keys are all handled writes nothing."""
     return wh.read_or_empty(f"{key} bigint, run string", "intake", "processed", source).select(key)
 
 
 def _mark_processed(wh: Warehouse, rows: DataFrame, source: str, key: str, run: str) -> None:
-    wh.write_partitions(rows.select(key).distinct().withColumn("run", F.lit(run)), "run", "intake", "processed", source)
+    wh.write_partition(rows.select(key).distinct(), "run", run, "intake", "processed", source)
 
 
 def ingest_issue_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse | None = None) -> DataFrame:
@@ -105,18 +101,15 @@ def ingest_issue_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh:
     t = Tables(spark, base)
     run = run_key(as_of)
     todo = t.issue_replies.join(_processed(wh, "issue", "reply_id"), "reply_id", "left_anti")
-    parsed, marks, resolved = intake.intake_outcomes(todo, t.goods)
+    if todo.isEmpty():
+        return intake.ingest_summary(intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS))
+    outcomes = wh.stage("issue_outcomes", intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS), run)
     appended = _appends(wh).where(F.col("source") == "issue").select("reply_id").distinct()
-    fresh = resolved.join(appended, "reply_id", "left_anti")
+    fresh = outcomes.where(F.col("outcome") == intake.RESOLVED).join(appended, "reply_id", "left_anti")
     _append_rows(wh, intake.append_codes(fresh, current_ledger(spark, base, wh), as_of), "issue")
-    rejects = intake.issue_reply_rejects(todo).where(F.col("pos") == 0).unionByName(
-        marks.where(F.col("outcome") != intake.RESOLVED).select(
-            "reply_id", "pos", F.col("outcome").alias("reason"), F.col("code").alias("detail")
-        )
-    )
-    wh.quarantine("issue_replies", rejects, run)
-    _mark_processed(wh, todo, "issue", "reply_id", run)
-    return intake.ingest_summary(parsed, marks)
+    wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), run)
+    _mark_processed(wh, outcomes, "issue", "reply_id", run)
+    return intake.ingest_summary(outcomes)
 
 
 def _append_rows(wh: Warehouse, rows: DataFrame, source: str) -> None:
@@ -143,6 +136,8 @@ def bulk_load_mark_files(spark: SparkSession, base: str, as_of: dt.datetime, wh:
     t = Tables(spark, base)
     run = run_key(as_of)
     todo = t.mark_lines.join(_processed(wh, "bulk", "line_id"), "line_id", "left_anti")
+    if todo.isEmpty():
+        return bulk.bulk_load_mark_files(bulk.classify_lines(todo, t.goods))
     classified = bulk.classify_lines(todo, t.goods)
     loaded = bulk.bulk_load_mark_files(classified)
     appended = _appends(wh).where(F.col("source") == "bulk").select("line_id").distinct()
@@ -162,14 +157,9 @@ def reconcile_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Wareh
     wh = wh or Warehouse.for_source(spark, base)
     t = Tables(spark, base)
     codes = current_ledger(spark, base, wh)
-    parsed = intake.parse_replies(t.upload_replies)
-    elements = intake.explode_marks(parsed, ["reply_id"])
-    split = reconcile.split_acks(reconcile.parse_ack_replies(t.upload_replies))
-    matches = reconcile.match_acks(split, t.goods, codes)
-    unmatched = reconcile.unmatched_acks(split, t.goods, codes)
+    run = run_key(as_of)
+    outcomes = wh.stage("ack_outcomes", reconcile.ack_outcomes(t.upload_replies, t.goods, codes), run)
+    matches = reconcile.matched_codes(outcomes, codes)
     wh.write_table(reconcile.stamp_uploaded(codes, matches, as_of), *wh.ledger_version_path(as_of))
-    rejects = reconcile.ack_reply_rejects(t.upload_replies).unionByName(
-        unmatched.select("reply_id", "pos", "reason", F.col("code").alias("detail"))
-    )
-    wh.quarantine("upload_replies", rejects, run_key(as_of))
-    return reconcile.reconcile_summary(parsed, elements, split, matches, unmatched)
+    wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), run)
+    return reconcile.reconcile_summary(outcomes)

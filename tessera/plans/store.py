@@ -10,9 +10,9 @@ cluster):
 * ``ledger/versions/as_of=<t>/`` - whole stamped ledgers, one per cycle time;
 * ``ledger/snapshot/`` and ``checks/goods/`` - published clean tables.
 
-Every write replaces exactly the partition it owns (dynamic partition
-overwrite), so rerunning a job with the same cycle id, run or ``as_of``
-rewrites the same rows instead of adding a copy. Written tables are read back
+Every write replaces exactly the partition folder it owns (``key=value``), so
+rerunning a job with the same cycle id, run or ``as_of`` rewrites the same
+rows instead of adding a copy, and an empty rerun leaves an empty partition. Written tables are read back
 before use, which also cuts lineage.
 """
 
@@ -58,14 +58,15 @@ class Warehouse:
             return self.read(*parts)
         return self.spark.createDataFrame([], schema)
 
-    def write_partitions(self, df: DataFrame, key: str, *parts: str) -> None:
-        """Replace the partitions of ``key`` present in ``df``; others stay."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(key)
-            .parquet(self.path(*parts))
-        )
+    def write_partition(self, df: DataFrame, key: str, value, *parts: str) -> None:
+        """Replace the single partition ``key=value`` of a table with ``df`` (even when empty)."""
+        rows = df.drop(key) if key in df.columns else df
+        rows.write.mode("overwrite").parquet(self.path(*parts, f"{key}={value}"))
+
+    def read_partition(self, key: str, value, *parts: str) -> DataFrame:
+        """One partition folder of a table, with its key column added back (bigint for ids)."""
+        key_value = F.lit(value).cast("long") if isinstance(value, int) else F.lit(value)
+        return self.read(*parts, f"{key}={value}").withColumn(key, key_value)
 
     def write_table(self, df: DataFrame, *parts: str) -> None:
         df.write.mode("overwrite").parquet(self.path(*parts))
@@ -74,11 +75,22 @@ class Warehouse:
 
     def quarantine(self, kind: str, rejects: DataFrame, run: str) -> None:
         """Write rejected rows of one run; a rerun of the same run replaces them."""
-        self.write_partitions(rejects.withColumn("run", F.lit(run)), "run", "quarantine", kind)
-
-    def outbox(self, kind: str, rows: DataFrame) -> None:
-        """Write outbox rows keyed by their ``cycle_id``; a rerun of a cycle replaces it."""
-        self.write_partitions(rows, "cycle_id", "outbox", kind)
+        self.write_partition(rejects, "run", run, "quarantine", kind)
+
+    def outbox(self, kind: str, rows: DataFrame, cycle_id: int) -> DataFrame:
+        """Write one cycle's outbox rows (replacing that cycle's) and read them back."""
+        self.write_partition(rows, "cycle_id", cycle_id, "outbox", kind)
+        return self.read_partition("cycle_id", cycle_id, "outbox", kind)
+
+    def stage(self, kind: str, df: DataFrame, run: str) -> DataFrame:
+        """Write an intermediate result of one run and read it back.
+
+        Later steps of the job (ledger append, quarantine, summary) then read
+        the written rows instead of recomputing them, so reply bodies are
+        parsed once per run and the lineage is cut.
+        """
+        self.write_partition(df, "run", run, "staging", kind)
+        return self.read("staging", kind, f"run={run}")
 
     def ledger_version_path(self, as_of: dt.datetime) -> tuple[str, ...]:
         return ("ledger", "versions", f"as_of={as_of:%Y%m%dT%H%M%S}")
