@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
 
-from tessera.operators import reconcile
+from tessera.operators import intake, reconcile, stock, upload
 from tessera.plans import jobs
 from tessera.sources import Tables
+from tessera.streaming import exchange
 from tessera.streaming import jobs as streaming
 
 
@@ -71,3 +72,41 @@ def test_windowed_outcomes_count_each_reply_once(spark, data_root):
     n_upload = spark.read.parquet(f"{base}/upload_replies.parquet").select("reply_id").distinct().count()
     assert got.agg(F.sum("n")).collect()[0][0] == n_issue + n_upload
     assert sorted(got.collect()) == sorted(jobs.windowed_reply_outcomes(spark, base).collect())
+
+
+def _emitted_rows(df):
+    return sorted(tuple(r) for r in df.select("kind", "good_id", "gtin", "quantity").collect())
+
+
+def test_exchange_cycles_apply_replies_and_offer_unacknowledged_codes_again(spark, data_root, scratch_dir):
+    base = f"{data_root}/odd"
+    t = Tables(spark, base)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    folders = exchange.ExchangeFolders(spark, inbox, base, os.path.join(scratch_dir, "exchange"))
+
+    # Cycle 1: only issue replies have arrived, so every pending code is offered.
+    shutil.copy(f"{base}/issue_replies.parquet", os.path.join(inbox, "issue_replies.parquet"))
+    assert exchange.run_exchange(spark, inbox, base, folders=folders) == 1
+    appended = intake.as_ledger_rows(jobs.append_codes(spark, base))
+    plan = stock.replenishment_plan(t.goods, t.codes.unionByName(appended))
+    want_requests = [("request", r.good_id, r.gtin, r.request_qty) for r in plan.collect()]
+    payloads = jobs.build_payloads(spark, base)
+    want_first = [("payload", r.good_id, r.gtin, r.page_size) for r in payloads.collect()]
+    assert _emitted_rows(exchange.emitted(folders, 1)) == sorted(want_requests + want_first)
+
+    # Cycle 2: acknowledgements arrive; accepted codes leave the payloads, the rest come back.
+    shutil.copy(f"{base}/upload_replies.parquet", os.path.join(inbox, "upload_replies.parquet"))
+    assert exchange.run_exchange(spark, inbox, base, folders=folders) == 2
+    split = reconcile.split_acks(reconcile.parse_ack_replies(t.upload_replies))
+    matched = reconcile.match_acks(split, t.goods, t.codes).select("code_id")
+    left = upload.pending_codes(t.goods, t.codes.join(matched, "code_id", "left_anti"))
+    again = upload.build_payloads(upload.upload_batch(upload.valid_pending(left)))
+    want_second = [("payload", r.good_id, r.gtin, r.page_size) for r in again.collect()]
+    assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_requests + want_second)
+    bodies = exchange.emitted(folders, 2)
+    assert bodies.where(F.col("quantity") > upload.DEFAULT_LIMIT).count() == 0
+
+    # An idle poll rewrites cycle 2 with the same rows instead of opening cycle 3.
+    assert exchange.run_exchange(spark, inbox, base, folders=folders) == 2
+    assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_requests + want_second)
