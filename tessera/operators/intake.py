@@ -196,16 +196,24 @@ def outcome_rejects(outcomes: DataFrame) -> DataFrame:
     ``detail`` is the transport error text for transport failures, the first
     missing key for a missing field, else the code as sent.
     """
-    bad = outcomes.where(F.col("outcome").isNotNull() & ~F.col("outcome").isin(*NOT_REJECTED))
-    detail = (
+    return outcomes.where(is_rejected()).select(
+        "reply_id", F.coalesce("pos", F.lit(0)).alias("pos"), F.col("outcome").alias("reason"), reject_detail().alias("detail")
+    )
+
+
+def is_rejected():
+    """True for an outcome row that goes to quarantine."""
+    return F.col("outcome").isNotNull() & ~F.col("outcome").isin(*NOT_REJECTED)
+
+
+def reject_detail():
+    """The quarantine ``detail`` of an outcome row (see :func:`outcome_rejects`)."""
+    return (
         F.when(F.col("outcome") == "transport_error", F.col("error"))
         .when(F.col("outcome") == "bad_json", F.lit(None).cast("string"))
         .when(F.col("outcome") == MISSING_FIELD, F.col("missing_key"))
         .otherwise(F.col("code"))
     )
-    return bad.select(
-        "reply_id", F.coalesce("pos", F.lit(0)).alias("pos"), F.col("outcome").alias("reason"), detail.alias("detail")
-    )
 
 
 def ingest_summary(outcomes: DataFrame) -> DataFrame:

@@ -57,8 +57,26 @@ def _decoded_resolved(acks: DataFrame, goods: DataFrame) -> DataFrame:
     return resolve_gtin(decode_codes(acks), goods)
 
 
+MARK_KEY = ["good_id", "serial", "crypto"]
+
+
 def _ledger_keys(codes: DataFrame) -> DataFrame:
-    return codes.where(F.col("good_id").isNotNull()).select("code_id", "good_id", "serial", "crypto")
+    return codes.where(F.col("good_id").isNotNull()).select("code_id", *MARK_KEY)
+
+
+def left_join_marks(acks: DataFrame, ledger: DataFrame, matchable) -> DataFrame:
+    """Left join acks to ledger rows on the mark key; only ``matchable`` acks can match.
+
+    The other acks (refused, incomplete or undecodable) mostly have NULL key
+    parts, and NULL keys all hash to one shuffle partition. Each of them gets
+    a salt of its own (a hash of reply_id and pos) as an extra key column, and
+    every ledger row gets salt 0, so they spread over all partitions and still
+    match nothing.
+    """
+    salt = F.when(matchable, F.lit(0).cast("long")).otherwise(F.xxhash64("reply_id", "pos"))
+    left = acks.withColumn("_salt", salt)
+    right = ledger.withColumn("_salt", F.lit(0).cast("long"))
+    return left.join(right, ["_salt", *MARK_KEY], "left").drop("_salt")
 
 
 def match_to_ledger(acks: DataFrame, goods: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,8 +101,8 @@ def match_acks(split: DataFrame, goods: DataFrame, codes: DataFrame) -> DataFram
 def unmatched_acks(split: DataFrame, goods: DataFrame, codes: DataFrame) -> DataFrame:
     """Accepted acks that stamp nothing: decode reason, unknown_gtin or unmatched_ack."""
     decoded = _decoded_resolved(split.where("accepted"), goods)
-    keys = _ledger_keys(codes).select("good_id", "serial", "crypto").distinct().withColumn("_hit", F.lit(True))
-    joined = decoded.join(keys, ["good_id", "serial", "crypto"], "left")
+    keys = _ledger_keys(codes).select(*MARK_KEY).distinct().withColumn("_hit", F.lit(True))
+    joined = left_join_marks(decoded, keys, F.col("reason").isNull() & F.col("good_id").isNotNull())
     reason = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("good_id").isNull(), UNKNOWN_GTIN)
@@ -218,10 +236,9 @@ def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: l
     )
     ensure_unique_gtin(goods)
     resolved = resolve_gtin(decode_codes(acks), goods)
-    key_counts = (
-        _ledger_keys(codes).groupBy("good_id", "serial", "crypto").agg(F.count(F.lit(1)).alias("n_codes"))
-    )
-    joined = resolved.join(key_counts, ["good_id", "serial", "crypto"], "left")
+    key_counts = _ledger_keys(codes).groupBy(*MARK_KEY).agg(F.count(F.lit(1)).alias("n_codes"))
+    matchable = F.col("accepted") & F.col("reason").isNull() & F.col("good_id").isNotNull()
+    joined = left_join_marks(resolved, key_counts, matchable)
     outcome = (
         F.when(F.col("pos").isNull(), F.when(F.col("status") != "ok", F.col("status")))
         .when(~F.col("complete"), F.lit(MISSING_FIELD))

@@ -41,6 +41,12 @@ def test_issue_stream_equals_batch_and_survives_restart(spark, data_root, scratc
     assert got.agg(F.min("code_id")).collect()[0][0] > top
     stamps = got.join(Tables(spark, base).issue_replies.select("reply_id", "received_at"), "reply_id")
     assert stamps.where(F.col("loaded_from_gate") != F.col("received_at")).count() == 0
+    # The same query quarantined every rejected reply and mark once, as the batch intake does.
+    t = Tables(spark, base)
+    batch_rejects = intake.outcome_rejects(intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS))
+    stream_rejects = streaming.quarantined(spark, paths, streaming.INTAKE_OUTPUT)
+    assert stream_rejects.count() > 0
+    assert sorted(stream_rejects.collect()) == sorted(batch_rejects.collect())
 
 
 def test_ack_stream_equals_batch_with_arrival_stamps(spark, data_root, scratch_dir):
@@ -63,6 +69,32 @@ def test_ack_stream_equals_batch_with_arrival_stamps(spark, data_root, scratch_d
         "sended_to_gate", F.coalesce("s", "sended_to_gate")
     ).drop("s")
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    batch_rejects = intake.outcome_rejects(reconcile.ack_outcomes(t.upload_replies, t.goods, t.codes))
+    stream_rejects = streaming.quarantined(spark, paths, streaming.RECONCILE_OUTPUT)
+    assert sorted(stream_rejects.collect()) == sorted(batch_rejects.collect())
+
+
+def test_ack_stream_quarantines_bad_replies_once(spark, data_root, scratch_dir):
+    base = f"{data_root}/odd"
+    table = pq.read_table(f"{base}/upload_replies.parquet")
+    inbox = os.path.join(scratch_dir, "acks")
+    os.makedirs(inbox)
+    pq.write_table(table, os.path.join(inbox, "upload_replies_1.parquet"))
+    paths = streaming.StreamPaths(os.path.join(scratch_dir, "stream"))
+    streaming.await_all(streaming.run_ack_reconcile(spark, inbox, base, paths))
+    # The whole table arrives again after a restart; nothing is stamped or quarantined twice.
+    pq.write_table(table, os.path.join(inbox, "upload_replies_2.parquet"))
+    streaming.await_all(streaming.run_ack_reconcile(spark, inbox, base, paths))
+    t = Tables(spark, base)
+    outcomes = reconcile.ack_outcomes(t.upload_replies, t.goods, t.codes)
+    stream_rejects = streaming.quarantined(spark, paths, streaming.RECONCILE_OUTPUT)
+    assert stream_rejects.count() > 0
+    assert sorted(stream_rejects.collect()) == sorted(intake.outcome_rejects(outcomes).collect())
+    stamps = streaming.stamp_rows(spark, paths)
+    assert stamps.count() == stamps.select("reply_id", "pos", "code_id").distinct().count()
+    assert sorted(stamps.select("code_id").distinct().collect()) == sorted(
+        reconcile.matched_codes(outcomes, t.codes).select("code_id").distinct().collect()
+    )
 
 
 def test_windowed_outcomes_count_each_reply_once(spark, data_root):
