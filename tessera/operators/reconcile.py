@@ -71,11 +71,13 @@ def left_join_marks(acks: DataFrame, ledger: DataFrame, matchable) -> DataFrame:
     parts, and NULL keys all hash to one shuffle partition. Each of them gets
     a salt of its own (a hash of reply_id and pos) as an extra key column, and
     every ledger row gets salt 0, so they spread over all partitions and still
-    match nothing.
+    match nothing. The ledger's 0 is written as ``good_id - good_id`` (good_id
+    is never NULL there): a literal would be folded into a filter after the
+    join and drop out of the shuffle key.
     """
     salt = F.when(matchable, F.lit(0).cast("long")).otherwise(F.xxhash64("reply_id", "pos"))
     left = acks.withColumn("_salt", salt)
-    right = ledger.withColumn("_salt", F.lit(0).cast("long"))
+    right = ledger.withColumn("_salt", (F.col("good_id") - F.col("good_id")).cast("long"))
     return left.join(right, ["_salt", *MARK_KEY], "left").drop("_salt")
 
 

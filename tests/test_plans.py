@@ -55,3 +55,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("name", ["unmatched_acks", "reconcile_acks"])
+def test_unmatchable_acks_are_salted_in_the_shuffle(spark, data_root, name):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    join = [line for line in text.splitlines() if "SortMergeJoin" in line and "serial" in line]
+    assert join and all("_salt" in line.split("]")[0] for line in join)
