@@ -25,7 +25,7 @@ def classify_lines(lines: DataFrame, goods: DataFrame) -> DataFrame:
     """Every line (one per line_id) with ``outcome`` = loaded or its reject reason."""
     ensure_unique_gtin(goods)
     decoded = with_decoded(lines)
-    resolved = resolve_gtin(decoded, goods)
+    resolved = resolve_gtin(decoded, goods, row_key=("line_id",))
     outcome = (
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("good_id").isNull(), "unknown_gtin")

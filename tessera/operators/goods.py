@@ -72,14 +72,28 @@ def products_without_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:
     return goods.join(used, "good_id", "left_anti").select("good_id", "gtin", "get_codes", "upload_codes")
 
 
-def resolve_gtin(rows: DataFrame, goods: DataFrame, gtin_col: str = "gtin") -> DataFrame:
+def resolve_gtin(
+    rows: DataFrame, goods: DataFrame, gtin_col: str = "gtin", row_key: tuple[str, ...] = ("reply_id", "pos")
+) -> DataFrame:
     """Add ``good_id`` of the product whose stored gtin equals ``gtin_col`` exactly.
 
     No trimming or digit normalisation: a 13-digit or padded stored gtin never
     matches. Callers must have checked that gtins are unique.
+
+    Rows without a gtin (undecodable marks, failed replies) match nothing, and
+    NULL keys would all hash to one shuffle partition when the products are
+    too many to broadcast. Each such row gets a salt of its own (a hash of
+    ``row_key``) as an extra join key; products have salt 0, written as an
+    expression over the gtin so Spark keeps it in the shuffle key instead of
+    folding it into a filter after the join.
     """
     lookup = goods.where(F.col("gtin").isNotNull()).select(
-        F.col("gtin").alias("_lookup_gtin"), F.col("good_id").alias("_lookup_good_id")
+        F.col("gtin").alias("_lookup_gtin"),
+        F.col("good_id").alias("_lookup_good_id"),
+        (F.length("gtin") - F.length("gtin")).cast("long").alias("_lookup_salt"),
     )
-    joined = rows.join(lookup, F.col(gtin_col) == F.col("_lookup_gtin"), "left")
-    return joined.drop("_lookup_gtin").withColumnRenamed("_lookup_good_id", "good_id")
+    salt = F.when(F.col(gtin_col).isNotNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(*row_key))
+    keyed = rows.withColumn("_row_salt", salt)
+    cond = (F.col("_row_salt") == F.col("_lookup_salt")) & (F.col(gtin_col) == F.col("_lookup_gtin"))
+    joined = keyed.join(lookup, cond, "left")
+    return joined.drop("_row_salt", "_lookup_salt", "_lookup_gtin").withColumnRenamed("_lookup_good_id", "good_id")

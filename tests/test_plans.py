@@ -57,8 +57,11 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
     assert one == many
 
 
-@pytest.mark.parametrize("name", ["unmatched_acks", "reconcile_acks"])
-def test_unmatchable_acks_are_salted_in_the_shuffle(spark, data_root, name):
+@pytest.mark.parametrize(
+    "name, marker",
+    [("unmatched_acks", "serial"), ("reconcile_acks", "serial"), ("resolve_products", "gtin"), ("bulk_load_mark_files", "gtin")],
+)
+def test_rows_that_cannot_match_are_salted_in_the_shuffle(spark, data_root, name, marker):
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     before = {k: spark.conf.get(k, None) for k in keys}
     try:
@@ -68,5 +71,5 @@ def test_unmatchable_acks_are_salted_in_the_shuffle(spark, data_root, name):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-    join = [line for line in text.splitlines() if "SortMergeJoin" in line and "serial" in line]
+    join = [line for line in text.splitlines() if "SortMergeJoin" in line and marker in line]
     assert join and all("_salt" in line.split("]")[0] for line in join)
