@@ -17,6 +17,7 @@ from tessera.functions.ids import attach_dense_ids
 from tessera.functions.marks import with_decoded
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
 from tessera.operators.intake import next_code_id
+from tessera.operators.sql_fragments import MARK_LINES
 
 LOADED = "loaded"
 
@@ -70,3 +71,19 @@ def bulk_ledger_rows(loaded: DataFrame, codes: DataFrame, as_of: dt.datetime) ->
         "crypto",
         F.lit(as_of).cast("timestamp_ntz").alias("loaded_from_gate"),
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+BULK_LOAD_MARK_FILES_SQL = MARK_LINES + """
+select line_id, file_name, line_no, good_id, serial, crypto from cl where outcome = 'loaded'
+"""
+MARK_LINE_REJECTS_SQL = MARK_LINES + """
+select line_id, file_name, line_no, outcome as reason from cl where outcome <> 'loaded'
+"""
+MARK_FILE_SUMMARY_SQL = MARK_LINES + """
+select file_name, count(*) as n_lines, count(*) filter (where outcome = 'loaded') as n_loaded,
+       count(*) filter (where outcome <> 'loaded') as n_rejected,
+       min(received_at) as first_received_at, max(received_at) as last_received_at
+from cl group by file_name
+"""

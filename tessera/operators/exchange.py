@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.replies import OK, with_parsed_body
+from tessera.operators.sql_fragments import ISSUE_DECODED, UPLOAD_DECODED
 
 # Start of cycle 1 and the spacing of cycles.
 CYCLE_EPOCH = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -184,3 +185,40 @@ def hourly_reply_outcomes(outcomes: DataFrame) -> DataFrame:
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "phase", "outcome", "n"
         )
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+REQUEST_FULFILMENT_SQL = ISSUE_DECODED + """,
+res as (select reply_id, count(*) as n from i_out where outcome = 'appended' group by reply_id),
+per as (select st.cycle_id, st.request_gtin as gtin, count(*) as n_replies,
+               max(case when st.status = 'ok' then 1 else 0 end) as any_valid, coalesce(sum(res.n), 0) as n_valid
+        from i_st st left join res on res.reply_id = st.reply_id group by 1, 2)
+select r.request_id, r.cycle_id, r.gtin, r.qty, coalesce(per.n_replies, 0) as n_replies,
+       cast(coalesce(per.n_valid, 0) as bigint) as n_valid,
+       case when per.n_replies is null then 'unanswered' when per.any_valid = 0 then 'failed'
+            when coalesce(per.n_valid, 0) < r.qty then 'short' when per.n_valid = r.qty then 'full' else 'over' end as status
+from issue_requests r left join per on per.cycle_id = r.cycle_id and per.gtin = r.gtin
+"""
+DAILY_EXCHANGE_VOLUME_SQL = ISSUE_DECODED + "," + UPLOAD_DECODED + """,
+ev as (
+  select cast(requested_at as date) as day, qty as rq, 0 as iss, 0 as acc, 0 as ref from issue_requests
+  union all select cast(received_at as date), 0, 1, 0, 0 from i_out where outcome = 'appended'
+  union all select cast(received_at as date), 0, 0, case when result = 'ok' then 1 else 0 end,
+                   case when result = 'ok' then 0 else 1 end
+            from u_el where has_code and has_result
+)
+select day, cast(sum(rq) as bigint) as n_requested, cast(sum(iss) as bigint) as n_issued,
+       cast(sum(acc) as bigint) as n_accepted, cast(sum(ref) as bigint) as n_refused
+from ev group by day
+having sum(rq) > 0 or sum(iss) > 0 or sum(acc) > 0 or sum(ref) > 0
+"""
+EXCHANGE_LOG_SQL = ISSUE_DECODED + "," + UPLOAD_DECODED + """,
+rows as (
+  select cycle_id, 'issue' as phase, request_gtin, status as outcome from i_st where status <> 'ok'
+  union all select cycle_id, 'issue', request_gtin, outcome from i_out
+  union all select cycle_id, 'upload', request_gtin, status from u_st where status <> 'ok'
+  union all select cycle_id, 'upload', request_gtin, outcome from u_out
+)
+select cycle_id, phase, request_gtin, outcome, count(*) as n from rows group by all
+"""

@@ -97,3 +97,21 @@ def resolve_gtin(
     cond = (F.col("_row_salt") == F.col("_lookup_salt")) & (F.col(gtin_col) == F.col("_lookup_gtin"))
     joined = keyed.join(lookup, cond, "left")
     return joined.drop("_row_salt", "_lookup_salt", "_lookup_gtin").withColumnRenamed("_lookup_good_id", "good_id")
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+CHECK_GOODS_SQL = """
+with d as (select gtin from goods where gtin is not null group by gtin having count(*) > 1)
+select good_id, gtin, 'duplicate_gtin' as reason from goods where gtin in (select gtin from d)
+union all
+select good_id, gtin, 'bad_gtin' from goods where gtin is null or not regexp_full_match(gtin, '[0-9]{14}')
+union all
+select good_id, gtin, 'null_target' from goods where get_codes and how_many_code_store is null
+"""
+GOODS_TO_REPLENISH_SQL = "select good_id, gtin, description, how_many_code_store from goods where get_codes"
+GOODS_TO_UPLOAD_SQL = "select good_id, gtin, description from goods where upload_codes"
+PRODUCTS_WITHOUT_CODES_SQL = """
+select good_id, gtin, get_codes, upload_codes from goods g
+where not exists (select 1 from codes c where c.good_id = g.good_id)
+"""

@@ -19,6 +19,7 @@ from tessera.functions.frames import where_flag
 from tessera.functions.marks import MISSING_FIELD, with_decoded
 from tessera.functions.replies import failed_replies, with_parsed_body
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
+from tessera.operators.sql_fragments import ISSUE_DECODED, decode_cte, replies_cte
 
 RESOLVED = "resolved"
 UNKNOWN_GTIN = "unknown_gtin"
@@ -258,3 +259,53 @@ def reissued_marks(resolved: DataFrame, codes: DataFrame) -> DataFrame:
     return resolved.where(F.col("outcome") == RESOLVED).join(existing, ["good_id", "serial", "crypto"]).select(
         "reply_id", "pos", "good_id", "serial", "crypto", "n_existing"
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+PARSE_ISSUE_REPLIES_SQL = "with " + replies_cte("issue_replies") + """
+select reply_id, cycle_id, request_gtin, pos, code from el where has_code
+"""
+ISSUE_REPLY_REJECTS_SQL = "with " + replies_cte("issue_replies") + """
+select reply_id, 0 as pos, status as reason, case when status = 'transport_error' then error end as detail
+from st where status <> 'ok'
+union all
+select reply_id, pos, 'missing_field', 'code' from el where not has_code
+"""
+DECODE_MARKS_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el where has_code)," + decode_cte("p") + """
+select reply_id, pos, gtin, serial, crypto from dec where reason is null
+"""
+DECODE_MARK_REJECTS_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el where has_code)," + decode_cte("p") + """
+select reply_id, pos, code, reason from dec where reason is not null
+"""
+RESOLVE_PRODUCTS_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el where has_code)," + decode_cte("p") + """
+select d.reply_id, d.pos, d.gtin, g.good_id, case when g.good_id is null then 'unknown_gtin' else 'resolved' end as outcome
+from dec d left join goods g on g.gtin = d.gtin where d.reason is null
+"""
+MISROUTED_MARKS_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el where has_code)," + decode_cte("p") + """
+select d.reply_id, d.pos, d.request_gtin, d.gtin as mark_gtin, g.good_id
+from dec d left join goods g on g.gtin = d.gtin where d.reason is null and d.gtin <> d.request_gtin
+"""
+REISSUED_MARKS_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el where has_code)," + decode_cte("p") + """,
+ledger as (select distinct code_id, good_id, serial, crypto from codes where good_id is not null)
+select d.reply_id, d.pos, g.good_id, d.serial, d.crypto, count(*) as n_existing
+from dec d join goods g on g.gtin = d.gtin
+join ledger l on l.good_id = g.good_id and l.serial = d.serial and l.crypto = d.crypto
+where d.reason is null
+group by all
+"""
+INGEST_ISSUE_REPLIES_SQL = "with " + replies_cte("issue_replies") + ", p as (select * from el)," + decode_cte("p") + """,
+res as (select d.reply_id, count(*) as n_marks,
+               count(*) filter (where d.reason is null and g.good_id is not null) as n_appended
+        from dec d left join goods g on g.gtin = d.gtin group by d.reply_id)
+select st.reply_id, st.cycle_id, st.request_gtin, st.status as outcome,
+       coalesce(res.n_marks, 0) as n_marks, coalesce(res.n_appended, 0) as n_appended,
+       coalesce(res.n_marks, 0) - coalesce(res.n_appended, 0) as n_rejected
+from st left join res on res.reply_id = st.reply_id
+"""
+APPEND_CODES_SQL = "with " + ISSUE_DECODED.removeprefix("with ") + """
+select reply_id, pos,
+       (select max(code_id) from codes) + row_number() over (order by reply_id, pos) as code_id,
+       good_id, serial, crypto, timestamp '2024-07-01 00:00:00' as loaded_from_gate
+from i_out where outcome = 'appended'
+"""

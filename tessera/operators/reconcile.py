@@ -18,6 +18,7 @@ from tessera.functions.replies import OK
 from tessera.operators.goods import ensure_unique_gtin, resolve_gtin
 from tessera.functions.marks import MISSING_FIELD
 from tessera.operators.intake import decode_codes, explode_marks, parse_replies, reply_elements, reply_rejects
+from tessera.operators.sql_fragments import ACCEPTED_ACKS, ALL_ACK_MATCHES, UPLOAD_DECODED, VALID_PENDING, replies_cte
 
 ACCEPTED_RESULT = "ok"
 UNMATCHED_ACK = "unmatched_ack"
@@ -251,3 +252,70 @@ def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: l
         .otherwise(F.lit("accepted"))
     )
     return joined.withColumn("outcome", outcome)
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+PARSE_ACK_REPLIES_SQL = "with " + replies_cte("upload_replies") + """
+select reply_id, cycle_id, request_gtin, pos, code, result from el where has_code and has_result
+"""
+ACK_REPLY_REJECTS_SQL = "with " + replies_cte("upload_replies") + """
+select reply_id, 0 as pos, status as reason, case when status = 'transport_error' then error end as detail
+from st where status <> 'ok'
+union all
+select reply_id, pos, 'missing_field', case when not has_code then 'code' else 'result' end
+from el where not (has_code and has_result)
+"""
+SPLIT_ACKS_SQL = "with " + replies_cte("upload_replies") + """
+select reply_id, pos, result, result = 'ok' as accepted from el where has_code and has_result
+"""
+ACK_RESULT_SUMMARY_SQL = "with " + replies_cte("upload_replies") + """
+select request_gtin, result, result = 'ok' as accepted, count(*) as n
+from el where has_code and has_result group by request_gtin, result
+"""
+MATCH_ACKS_SQL = ACCEPTED_ACKS + """
+select rd.reply_id, rd.pos, l.code_id, l.good_id
+from rd join ledger l on l.good_id = rd.good_id and l.serial = rd.serial and l.crypto = rd.crypto
+where rd.reason is null
+"""
+UNMATCHED_ACKS_SQL = ACCEPTED_ACKS + """
+select reply_id, pos, code,
+  case when reason is not null then reason when good_id is null then 'unknown_gtin' else 'unmatched_ack' end as reason
+from rd
+where reason is not null or good_id is null
+   or not exists (select 1 from ledger l where l.good_id = rd.good_id and l.serial = rd.serial and l.crypto = rd.crypto)
+"""
+STAMP_UPLOADED_SQL = MATCH_ACKS_SQL.replace(
+    "\nselect rd.reply_id, rd.pos, l.code_id, l.good_id", ", m as (select distinct l.code_id", 1
+).rstrip() + """)
+select c.code_id, c.good_id, c.serial, c.crypto, c.loaded_from_gate, c.sended_to_aw, c.prod_date, c.codetype,
+       case when m.code_id is not null then timestamp '2024-07-01 00:00:00' else c.sended_to_gate end as sended_to_gate
+from (select distinct * from codes) c left join m on m.code_id = c.code_id
+"""
+RECONCILE_ACKS_SQL = "with " + UPLOAD_DECODED + """,
+per as (select reply_id, count(*) as n_acks,
+               count(*) filter (where has_code and has_result and result = 'ok') as n_accepted,
+               count(*) filter (where has_code and has_result and result <> 'ok') as n_refused
+        from u_el group by reply_id),
+stamped as (select reply_id, count(distinct code_id) as n_stamped from u_match group by reply_id),
+rej as (select reply_id, count(*) as n_rejected from u_out
+        where outcome in ('missing_field', 'bad_base64', 'bad_utf8', 'bad_layout', 'unknown_gtin', 'unmatched_ack')
+        group by reply_id)
+select st.reply_id, st.request_gtin, st.status as outcome,
+       coalesce(per.n_acks, 0) as n_acks, coalesce(per.n_accepted, 0) as n_accepted,
+       coalesce(per.n_refused, 0) as n_refused, coalesce(stamped.n_stamped, 0) as n_stamped,
+       coalesce(rej.n_rejected, 0) as n_rejected
+from u_st st left join per on per.reply_id = st.reply_id left join stamped on stamped.reply_id = st.reply_id
+left join rej on rej.reply_id = st.reply_id
+"""
+STAMP_OVERWRITES_SQL = "with " + UPLOAD_DECODED + """
+select reply_id, pos, code_id, good_id, sended_to_gate as previous_stamp from u_match where sended_to_gate is not null
+"""
+REFUSED_CODES_SQL = "with " + ALL_ACK_MATCHES + """
+select code_id, good_id, n_refusals, last_result from refused
+"""
+STUCK_PRODUCTS_SQL = "with " + ALL_ACK_MATCHES + "," + VALID_PENDING + """
+select v.good_id, v.gtin, count(*) as n_pending
+from valid v left join refused r on r.code_id = v.code_id
+group by v.good_id, v.gtin having count(*) = count(r.code_id)
+"""

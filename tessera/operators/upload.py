@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.marks import encode_mark, is_exportable_part, is_plain_gtin
 from tessera.operators.goods import enabled
+from tessera.operators.sql_fragments import VALID_PENDING
 
 DEFAULT_LIMIT = 300
 DEFAULT_TOP = 20
@@ -245,3 +246,21 @@ def unexportable_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:
     return joined.select("code_id", "good_id", "serial", "crypto", reason.alias("reason")).where(
         F.col("reason").isNotNull()
     )
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+UPLOAD_BATCH_SQL = "with " + VALID_PENDING + """
+select code_id, good_id, gtin, serial, crypto, prod_date, codetype from (
+  select *, row_number() over (partition by good_id order by code_id) as rn from valid
+) where rn <= 300
+"""
+BUILD_PAYLOADS_SQL = "with " + VALID_PENDING + """,
+batch as (select * from (select *, row_number() over (partition by good_id order by code_id) as rn from valid) where rn <= 300)
+select good_id, gtin, count(*) as page_size,
+  to_json({'marks': list({'proddate': strftime(prod_date, '%Y%m%d'),
+                          'code': to_base64(encode('01' || gtin || '21' || serial || chr(29) || '93' || crypto)),
+                          'type': codetype} order by code_id),
+           'page_size': count(*)})::varchar as body
+from batch group by good_id, gtin
+"""

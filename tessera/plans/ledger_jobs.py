@@ -163,3 +163,13 @@ def reconcile_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Wareh
     wh.write_table(reconcile.stamp_uploaded(codes, matches, as_of), *wh.ledger_version_path(as_of))
     wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), run)
     return reconcile.reconcile_summary(outcomes)
+
+
+# Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
+
+UPLOAD_CYCLE_SQL = """
+with cyc as (select max(cycle_id) + 1 as cycle_id
+             from (select cycle_id from issue_requests union all select cycle_id from upload_replies)),
+payloads as (""" + upload.BUILD_PAYLOADS_SQL + """)
+select cyc.cycle_id, p.good_id, p.gtin, p.page_size, p.body from payloads p, cyc
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import exchange, forecast, ledger, reference_sql, stock, upload
+from tessera.operators import bulk, exchange, forecast, goods, intake, ledger, reconcile, stock, upload
 from tessera.plans import jobs
 from tessera.streaming import jobs as streaming
 
@@ -32,38 +32,38 @@ PAIRS = {
     "unexportable_codes": upload.UNEXPORTABLE_CODES_SQL,
     "unanswered_requests": exchange.UNANSWERED_REQUESTS_SQL,
     "late_replies": exchange.LATE_REPLIES_SQL,
-    "parse_issue_replies": reference_sql.PARSE_ISSUE_REPLIES_SQL,
-    "issue_reply_rejects": reference_sql.ISSUE_REPLY_REJECTS_SQL,
-    "decode_marks": reference_sql.DECODE_MARKS_SQL,
-    "decode_mark_rejects": reference_sql.DECODE_MARK_REJECTS_SQL,
-    "resolve_products": reference_sql.RESOLVE_PRODUCTS_SQL,
-    "misrouted_marks": reference_sql.MISROUTED_MARKS_SQL,
-    "reissued_marks": reference_sql.REISSUED_MARKS_SQL,
-    "ingest_issue_replies": reference_sql.INGEST_ISSUE_REPLIES_SQL,
-    "parse_ack_replies": reference_sql.PARSE_ACK_REPLIES_SQL,
-    "ack_reply_rejects": reference_sql.ACK_REPLY_REJECTS_SQL,
-    "split_acks": reference_sql.SPLIT_ACKS_SQL,
-    "ack_result_summary": reference_sql.ACK_RESULT_SUMMARY_SQL,
-    "match_acks": reference_sql.MATCH_ACKS_SQL,
-    "unmatched_acks": reference_sql.UNMATCHED_ACKS_SQL,
-    "stamp_uploaded": reference_sql.STAMP_UPLOADED_SQL,
-    "bulk_load_mark_files": reference_sql.BULK_LOAD_MARK_FILES_SQL,
-    "mark_line_rejects": reference_sql.MARK_LINE_REJECTS_SQL,
-    "mark_file_summary": reference_sql.MARK_FILE_SUMMARY_SQL,
-    "check_goods": reference_sql.CHECK_GOODS_SQL,
-    "goods_to_replenish": reference_sql.GOODS_TO_REPLENISH_SQL,
-    "goods_to_upload": reference_sql.GOODS_TO_UPLOAD_SQL,
-    "products_without_codes": reference_sql.PRODUCTS_WITHOUT_CODES_SQL,
-    "request_fulfilment": reference_sql.REQUEST_FULFILMENT_SQL,
-    "daily_exchange_volume": reference_sql.DAILY_EXCHANGE_VOLUME_SQL,
-    "exchange_log": reference_sql.EXCHANGE_LOG_SQL,
-    "reconcile_acks": reference_sql.RECONCILE_ACKS_SQL,
-    "stamp_overwrites": reference_sql.STAMP_OVERWRITES_SQL,
-    "refused_codes": reference_sql.REFUSED_CODES_SQL,
-    "stuck_products": reference_sql.STUCK_PRODUCTS_SQL,
-    "upload_batch": reference_sql.UPLOAD_BATCH_SQL,
-    "build_payloads": reference_sql.BUILD_PAYLOADS_SQL,
-    "append_codes": reference_sql.APPEND_CODES_SQL,
+    "parse_issue_replies": intake.PARSE_ISSUE_REPLIES_SQL,
+    "issue_reply_rejects": intake.ISSUE_REPLY_REJECTS_SQL,
+    "decode_marks": intake.DECODE_MARKS_SQL,
+    "decode_mark_rejects": intake.DECODE_MARK_REJECTS_SQL,
+    "resolve_products": intake.RESOLVE_PRODUCTS_SQL,
+    "misrouted_marks": intake.MISROUTED_MARKS_SQL,
+    "reissued_marks": intake.REISSUED_MARKS_SQL,
+    "ingest_issue_replies": intake.INGEST_ISSUE_REPLIES_SQL,
+    "parse_ack_replies": reconcile.PARSE_ACK_REPLIES_SQL,
+    "ack_reply_rejects": reconcile.ACK_REPLY_REJECTS_SQL,
+    "split_acks": reconcile.SPLIT_ACKS_SQL,
+    "ack_result_summary": reconcile.ACK_RESULT_SUMMARY_SQL,
+    "match_acks": reconcile.MATCH_ACKS_SQL,
+    "unmatched_acks": reconcile.UNMATCHED_ACKS_SQL,
+    "stamp_uploaded": reconcile.STAMP_UPLOADED_SQL,
+    "bulk_load_mark_files": bulk.BULK_LOAD_MARK_FILES_SQL,
+    "mark_line_rejects": bulk.MARK_LINE_REJECTS_SQL,
+    "mark_file_summary": bulk.MARK_FILE_SUMMARY_SQL,
+    "check_goods": goods.CHECK_GOODS_SQL,
+    "goods_to_replenish": goods.GOODS_TO_REPLENISH_SQL,
+    "goods_to_upload": goods.GOODS_TO_UPLOAD_SQL,
+    "products_without_codes": goods.PRODUCTS_WITHOUT_CODES_SQL,
+    "request_fulfilment": exchange.REQUEST_FULFILMENT_SQL,
+    "daily_exchange_volume": exchange.DAILY_EXCHANGE_VOLUME_SQL,
+    "exchange_log": exchange.EXCHANGE_LOG_SQL,
+    "reconcile_acks": reconcile.RECONCILE_ACKS_SQL,
+    "stamp_overwrites": reconcile.STAMP_OVERWRITES_SQL,
+    "refused_codes": reconcile.REFUSED_CODES_SQL,
+    "stuck_products": reconcile.STUCK_PRODUCTS_SQL,
+    "upload_batch": upload.UPLOAD_BATCH_SQL,
+    "build_payloads": upload.BUILD_PAYLOADS_SQL,
+    "append_codes": intake.APPEND_CODES_SQL,
     "print_demand_forecast": forecast.PRINT_DEMAND_FORECAST_SQL,
 }
 
@@ -79,9 +79,9 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
 
 
 STREAM_PAIRS = {
-    "stream_issue_ingest": (streaming.stream_issue_ingest, reference_sql.STREAM_ISSUE_INGEST_SQL),
-    "stream_ack_reconcile": (streaming.stream_ack_reconcile, reference_sql.STREAM_ACK_RECONCILE_SQL),
-    "windowed_reply_outcomes": (streaming.windowed_reply_outcomes, reference_sql.WINDOWED_REPLY_OUTCOMES_SQL),
+    "stream_issue_ingest": (streaming.stream_issue_ingest, streaming.STREAM_ISSUE_INGEST_SQL),
+    "stream_ack_reconcile": (streaming.stream_ack_reconcile, streaming.STREAM_ACK_RECONCILE_SQL),
+    "windowed_reply_outcomes": (streaming.windowed_reply_outcomes, streaming.WINDOWED_REPLY_OUTCOMES_SQL),
 }
 
 
@@ -100,4 +100,4 @@ def test_upload_cycle_matches_reference_sql(spark, data_root, folder, scratch_di
 
     base = f"{data_root}/{folder}"
     outbox = ledger_jobs.upload_cycle(spark, base, None, Warehouse(spark, scratch_dir))
-    assert_same_rows(outbox, base, reference_sql.UPLOAD_CYCLE_SQL)
+    assert_same_rows(outbox, base, ledger_jobs.UPLOAD_CYCLE_SQL)
