@@ -17,3 +17,18 @@ def where_flag(df: DataFrame, flag: str) -> DataFrame:
     marker = "_keep_row"
     flagged = df.withColumn(marker, F.explode_outer(F.array(F.when(F.col(flag), F.lit(True)))))
     return flagged.where(F.col(marker)).drop(marker, flag)
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, key: str, row_key: list[str]) -> DataFrame:
+    """``left`` left-joined to ``right`` on the numeric id ``key``, NULL keys spread over the shuffle.
+
+    A NULL key matches nothing, but all NULL-key rows would hash to one
+    shuffle partition. Each of them gets a salt of its own (a hash of
+    ``row_key``) as a second join key; ``right`` rows get 0, written as
+    ``key - key`` so Spark keeps it in the shuffle key instead of folding a
+    literal into a filter after the join.
+    """
+    salt = F.when(F.col(key).isNotNull(), F.lit(0).cast("long")).otherwise(F.xxhash64(*row_key))
+    salted_left = left.withColumn("_salt", salt)
+    salted_right = right.where(F.col(key).isNotNull()).withColumn("_salt", (F.col(key) - F.col(key)).cast("long"))
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

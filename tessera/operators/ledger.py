@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.frames import left_join_spread
 from tessera.schemas import LEDGER_COLUMNS
 
 QUANTILE_ACCURACY = 10000  # rank error of at most 1/10000 of each group's size
@@ -90,7 +91,7 @@ def duplicate_marks(codes: DataFrame) -> DataFrame:
 def orphan_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:
     """Codes whose good_id is NULL (``null_good``) or names no product (``unknown_good``)."""
     known = goods.select("good_id", F.lit(True).alias("_known"))
-    joined = codes.select("code_id", "good_id", "serial", "crypto").join(known, "good_id", "left")
+    joined = left_join_spread(codes.select("code_id", "good_id", "serial", "crypto"), known, "good_id", ["code_id"])
     reason = F.when(F.col("good_id").isNull(), "null_good").when(F.col("_known").isNull(), "unknown_good")
     return joined.select("code_id", "good_id", "serial", "crypto", reason.alias("reason")).where(
         F.col("reason").isNotNull()

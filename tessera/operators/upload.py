@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.frames import left_join_spread
 from tessera.functions.marks import encode_mark, is_exportable_part, is_plain_gtin
 from tessera.operators.goods import enabled
 from tessera.operators.sql_fragments import VALID_PENDING
@@ -236,7 +237,7 @@ def unexportable_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:
     holding a newline).
     """
     products = goods.select("good_id", F.col("gtin").alias("_gtin"), F.lit(True).alias("_known"))
-    joined = codes.select("code_id", "good_id", "serial", "crypto").join(products, "good_id", "left")
+    joined = left_join_spread(codes.select("code_id", "good_id", "serial", "crypto"), products, "good_id", ["code_id"])
     reason = (
         F.when(F.col("_known").isNull(), "unknown_product")
         .when(~is_plain_gtin(F.col("_gtin")), "bad_gtin")

@@ -59,7 +59,10 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
 
 @pytest.mark.parametrize(
     "name, marker",
-    [("unmatched_acks", "serial"), ("reconcile_acks", "serial"), ("resolve_products", "gtin"), ("bulk_load_mark_files", "gtin")],
+    [
+        ("unmatched_acks", "serial"), ("reconcile_acks", "serial"), ("resolve_products", "gtin"),
+        ("bulk_load_mark_files", "gtin"), ("orphan_codes", "good_id"), ("unexportable_codes", "good_id"),
+    ],
 )
 def test_rows_that_cannot_match_are_salted_in_the_shuffle(spark, data_root, name, marker):
     keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
