@@ -186,19 +186,25 @@ def similar_links(documents: DataFrame, prints: DataFrame, shingle_words: int, p
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the ends of links (a, b) with the smallest node they reach: (node, component).
 
-    Each round joins every node to its smallest neighbour and contracts the graph,
-    until no link is left. The graph stays distributed; only link counts reach the driver.
+    Each round draws a new order of the nodes, merges every node into its first
+    neighbour in that order, and contracts the graph, until no link is left. A random order
+    shrinks long chains by a constant share per round. The graph stays distributed; only
+    link counts reach the driver.
     """
     links = staged(links.where("a != b"))
-    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("component"))
+    labels = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().select("node", F.col("node").alias("group"))
+    turn = 0
     while not links.isEmpty():
-        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-        parents = staged(ends.groupBy(F.col("e.a").alias("component")).agg(F.least(F.col("component"), F.min("e.b")).alias("parent")))
-        labels = staged(labels.join(parents, "component", "left").select("node", F.coalesce("parent", "component").alias("component")))
+        turn += 1
+        drawn = lambda node: F.struct(F.xxhash64(F.lit(turn), F.col(node)).alias("draw"), F.col(node).alias("node"))
+        ends = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.a", "e.b")
+        parents = staged(ends.groupBy("a").agg(F.min(drawn("b")).alias("first")).select(F.col("a").alias("group"), F.least("first", drawn("a"))["node"].alias("parent")))
+        labels = staged(labels.join(parents, "group", "left").select("node", F.coalesce("parent", "group").alias("group")))
         for end in ("a", "b"):
-            links = links.join(parents.withColumnRenamed("component", end), end).drop(end).withColumnRenamed("parent", end)
+            links = links.join(parents.withColumnRenamed("group", end), end).drop(end).withColumnRenamed("parent", end)
         links = staged(links.where("a != b").distinct())
-    return labels
+    smallest = labels.groupBy("group").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "group").select("node", "component")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

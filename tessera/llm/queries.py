@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, near_duplicates
+from tessera.llm import decontamination, language, near_duplicates, quality_outliers, source_mix, url_words
 from tessera.llm.staging import prepare
 
 
@@ -31,3 +31,26 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is kept."""
+    return quality_outliers.judge_quality(_table(spark, folder, "documents")).drop("lang", "source")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix with source weights 5, 2, 1 takes of each document."""
+    return source_mix.mix_sources(_table(spark, folder, "documents")).drop("source")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its words."""
+    return url_words.judge_urls(_table(spark, folder, "pages"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out from training."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 4 = 2"
+    documents = _table(spark, folder, "documents")
+    found = language.identify_languages(documents, learns_from=f"not ({held_out})")
+    return found.withColumn("held_out", F.expr(held_out))
