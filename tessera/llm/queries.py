@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, near_duplicates, quality_outliers, source_mix, url_words
+from tessera.llm import decontamination, language, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
+from tessera.llm.spans import written
 from tessera.llm.staging import prepare
 
 
@@ -54,3 +55,18 @@ def text_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     found = language.identify_languages(documents, learns_from=f"not ({held_out})")
     return found.withColumn("held_out", F.expr(held_out))
+
+
+def _span_report(found: DataFrame, kinds: list[str]) -> DataFrame:
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, kinds), _digest(written(F.col("strict"))).alias("base_sha256"), F.array_join(written(F.col("found")), ",").alias("spans"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return _span_report(personal_data.find_personal_data(_table(spark, folder, "documents")), personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document."""
+    return _span_report(secrets.find_secrets(_table(spark, folder, "documents")), ["assign", "access", "hex"])

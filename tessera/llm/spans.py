@@ -18,8 +18,8 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     step = lambda found, value: F.concat(found, F.array(F.struct(
         F.lit(kind).alias("kind"),
-        (F.coalesce(F.element_at(found, -1)["end"], F.lit(0)) + F.length(value["gap"])).alias("start"),
-        (F.coalesce(F.element_at(found, -1)["end"], F.lit(0)) + F.length(value["gap"]) + F.length(value["value"])).alias("end"),
+        (F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(value["gap"])).alias("start"),
+        (F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(value["gap"]) + F.length(value["value"])).alias("end"),
         value["value"].alias("value"),
     )))
     pairs = F.zip_with(F.slice(between, 1, F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.staging import staged
 
@@ -41,7 +42,7 @@ def _letters(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), F.lit(0))
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _likeliest_words(part: pd.Series, known: pd.Series) -> pd.Series:
     """Split each part into words. known: (start, length, log probability) of the words found in it."""
 
