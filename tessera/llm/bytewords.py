@@ -56,11 +56,12 @@ class Words:
     """The words of some consecutive documents.
 
     ``hashes`` has one non-zero value per word; document i owns the words
-    ``first[i]`` to ``first[i + 1]``.
+    ``first[i]`` to ``first[i + 1]``. ``starts`` has the byte where each word begins.
     """
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -109,7 +110,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, fold
     values *= inside
     hashes = mix(np.add.reduceat(values, starts) * down[starts])
     hashes |= np.uint64(hashes == 0)
-    return Words(hashes, first)
+    return Words(hashes, first, starts)
 
 
 def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -153,3 +153,12 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     judged = _with_distance(rows, group_shapes(rows.where("not base_failed")))
     distance = F.col("distance") / F.col("stretch")
     return judged.select(*counted.columns, F.when(~F.col("base_failed"), distance).alias("distance"), (~F.col("base_failed") & F.coalesce(distance <= CHI2_CUTOFF, F.lit(True))).alias("kept"))
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Of rows that share a doc_id, all go if one is rejected.
+    """
+    rejected = staged(judge_quality(documents).where("not kept").select("doc_id").distinct())
+    return join_few(documents, rejected, "doc_id", rejected.count(), "left_anti")

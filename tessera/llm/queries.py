@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
+from tessera.llm import decontamination, language, language_model, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
 from tessera.llm.spans import written
 from tessera.llm.staging import prepare
 
@@ -70,3 +70,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document."""
     return _span_report(secrets.find_secrets(_table(spark, folder, "documents")), ["assign", "access", "hex"])
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document; a seventh of the documents is held out from training."""
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
+    scored = language_model.score_texts(_table(spark, folder, "documents"), learns_from=f"not ({held_out})")
+    return scored.withColumn("held_out", F.expr(held_out))

@@ -103,3 +103,12 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     part = _overlap(F.col("start"), F.col("size"), F.col("first"), F.col("rest")) + _overlap(F.col("start"), F.col("size"), F.col("first") - F.col("length"), F.col("rest"))
     taken = F.coalesce(F.col("rounds") * F.col("size") + part, F.lit(0)).cast("long")
     return lined.join(shards, ["source_no", "shard"], "left").select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+
+
+def take_mix(documents: DataFrame) -> DataFrame:
+    """The documents that ``mix_sources`` takes words of, with all their columns and ``taken_words``.
+
+    A document with twice its words is to be read twice. Rows that share a doc_id share one sum.
+    """
+    taken = mix_sources(documents).groupBy("doc_id").agg(F.sum("taken").alias("taken_words")).where("taken_words > 0")
+    return documents.drop("taken_words").join(taken, "doc_id")
