@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ STEPS_PER_DECADE = 4
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(1)
 _PACKED = {"contexts": "<u8", "runs": "<u4", "words": "<u4", "spelling": "u1", "owner": "<u4"}
+#: What a shard returns for each text of a block that has pairs there.
+_SUMS = {"owner": "<u4", "pairs": "<u4", "known": "<u4", "log_counts": "<f8", "log_chance": "<f4"}
 
 
 def _pack(values: np.ndarray, dtype: str) -> bytes:
@@ -102,13 +105,20 @@ def _count_common(texts: DataFrame, common: np.ndarray) -> np.ndarray:
 
 
 def _deal(texts: DataFrame, spelling: np.ndarray, common: np.ndarray, common_counts: np.ndarray, total: int, shards: int) -> DataFrame:
-    """The word pairs of all texts, packed by shard."""
+    """The word pairs of all texts, packed by shard and block of texts.
+
+    Pairs name their text by twice its place in the block, plus 1 if the text is learned
+    from. The ids of a block travel with one of its rows only.
+    """
     costs = -np.log10(spelling) * STEPS_PER_DECADE
     own = -np.log10(np.maximum(common_counts, 1) / max(total, 1)) * STEPS_PER_DECADE
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
+            learned = batch.column(2).to_numpy(zero_copy_only=False)
             for row, data, offsets in pieces(batch.column(0), 8 << 20):
+                block += 1
                 tokens, text, ends, starts = _tokens(data, offsets)
                 before = np.append(END, tokens[:-1])
                 before[ends[:-1] + 1] = END
@@ -124,30 +134,31 @@ def _deal(texts: DataFrame, spelling: np.ndarray, common: np.ndarray, common_cou
                 shard = (mix(before + np.where(split, mix(tokens), np.uint64(0))) % np.uint64(shards)).astype(np.int64)
                 order = np.lexsort((before, shard))
                 bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-                for number in np.flatnonzero(np.diff(bounds)):
+                rows = len(ends)
+                owner = 2 * text + learned[row : row + rows][text]
+                for number in np.union1d(np.flatnonzero(np.diff(bounds)), [block % shards]):
                     mine = order[bounds[number] : bounds[number + 1]]
                     contexts, runs = np.unique(before[mine], return_counts=True)
-                    present, owner = np.unique(text[mine], return_inverse=True)
-                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "spelling": cost[mine], "owner": owner}
-                    ids = pa.array(present + row)
+                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "spelling": cost[mine], "owner": owner[mine]}
+                    named = [0, rows if number == block % shards else 0]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([number], pa.int64()), *(pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), batch.column(c).take(ids)) for c in (1, 2)), *(pa.array([_pack(packed[k], t)], pa.binary()) for k, t in _PACKED.items())],
-                        ["shard", "ids", "learned", *_PACKED],
+                        [pa.array([number], pa.int64()), pa.array([block], pa.int64()), *(pa.ListArray.from_arrays(pa.array(named, pa.int32()), batch.column(c).slice(row, rows)) for c in (1, 2)), *(pa.array([_pack(packed[k], t)], pa.binary()) for k, t in _PACKED.items())],
+                        ["shard", "block", "ids", "learned", *_PACKED],
                     )
 
     key = texts.schema["doc_id"].dataType.simpleString()
-    return texts.select("text", "doc_id", "learned").mapInArrow(run, f"shard long, ids array<{key}>, learned array<boolean>, " + ", ".join(f"{k} binary" for k in _PACKED))
+    return texts.select("text", "doc_id", "learned").mapInArrow(run, f"shard long, block long, ids array<{key}>, learned array<boolean>, " + ", ".join(f"{k} binary" for k in _PACKED))
 
 
 def _score_shard(table: pa.Table, common: np.ndarray, common_counts: np.ndarray) -> pa.Table:
-    """Train on the learned pairs of a shard and add up the logarithms of all its pairs per text."""
+    """Train on the learned pairs of a shard and add up the logarithms of all its pairs per text and block."""
     parts = {k: [_unpack(x, t) for x in table[k].to_pylist()] for k, t in _PACKED.items()}
-    ids, learned = (table[c].combine_chunks().flatten() for c in ("ids", "learned"))
-    first = np.append(0, np.cumsum([len(x) for x in table["ids"].to_pylist()]))
-    owner = np.concatenate([x + start for x, start in zip(parts["owner"], first)])
+    rows = [len(x) for x in parts["owner"]]
+    owner = np.concatenate(parts["owner"])
     contexts = np.repeat(np.concatenate(parts["contexts"]), np.concatenate(parts["runs"]))
     words, spelling = np.concatenate(parts["words"]), np.concatenate(parts["spelling"])
-    training = learned.to_numpy(zero_copy_only=False)[owner]
+    del parts
+    training = owner % 2 == 1
     order = np.flatnonzero(training)[np.lexsort((words[training], contexts[training]))]
     heads = np.flatnonzero(np.append(True, (contexts[order][1:] != contexts[order][:-1]) | (words[order][1:] != words[order][:-1]))) if len(order) else order
     pair_contexts, pair_words, pairs = contexts[order][heads], words[order][heads], np.diff(np.append(heads, len(order)))
@@ -171,12 +182,30 @@ def _score_shard(table: pa.Table, common: np.ndarray, common_counts: np.ndarray)
     trie = PairTrie(pair_contexts, pair_words, pairs / (occurrences(pair_contexts) + OWN_WEIGHT))
     seen = occurrences(contexts)
     chance = trie.find(contexts, words) + OWN_WEIGHT / (seen + OWN_WEIGHT) * 10.0 ** (-spelling.astype(float) / STEPS_PER_DECADE)
-    add = lambda values: np.bincount(owner, values, len(ids))
-    return pa.table({
-        "doc_id": ids, "learned": learned, "pairs": pa.array(add(None).astype(np.int64)), "known": pa.array(add(seen > 0).astype(np.int64)),
-        "log_counts": pa.array(add(np.log10(seen + 1))), "log_chance": pa.array(add(np.log10(chance)).astype(np.float32)),
-        "types": pa.array(np.where(np.arange(len(ids)) == 0, types, 0)),
-    })
+    log_counts, log_chance = np.log10(seen + 1), np.log10(chance)
+    sums, begin = {k: [] for k in _SUMS}, 0
+    for size in rows:
+        mine = slice(begin, begin + size)
+        begin += size
+        present, at = np.unique(owner[mine] // 2, return_inverse=True)
+        add = lambda values: np.bincount(at, values, len(present))
+        packed = {"owner": present, "pairs": add(None), "known": add(seen[mine] > 0), "log_counts": add(log_counts[mine]), "log_chance": add(log_chance[mine])}
+        for k, t in _SUMS.items():
+            sums[k].append(_pack(packed[k], t))
+    return pa.table({"block": table["block"], "ids": table["ids"], "learned": table["learned"], "types": pa.array([types] + [0] * (len(rows) - 1), pa.int64()), **{k: pa.array(v, pa.binary()) for k, v in sums.items()}})
+
+
+def _merge_block(table: pa.Table) -> pa.Table:
+    """Add up what the shards returned for the texts of one block."""
+    ids, learned = (table[c].combine_chunks().flatten() for c in ("ids", "learned"))
+    total = {k: np.zeros(len(ids)) for k in _SUMS if k != "owner"}
+    for packed in zip(*(table[k].to_pylist() for k in _SUMS)):
+        owner, *values = (_unpack(x, t) for x, t in zip(packed, _SUMS.values()))
+        for k, v in zip(total, values):
+            total[k][owner] += v
+    types = np.zeros(len(ids), np.int64)
+    types[:1] = sum(table["types"].to_pylist())
+    return pa.table({"doc_id": ids, "learned": learned, "types": types, **{k: v.astype(np.int64) if k in ("pairs", "known") else v for k, v in total.items()}})
 
 
 def score_texts(documents: DataFrame, learns_from: str = "true") -> DataFrame:
@@ -191,10 +220,12 @@ def score_texts(documents: DataFrame, learns_from: str = "true") -> DataFrame:
     spelling, common, total = _survey(texts)
     common_counts = _count_common(texts, common)
     key = texts.schema["doc_id"].dataType.simpleString()
-    scored = _deal(texts, spelling, common, common_counts, total, 1 + total // SHARD_PAIRS).groupBy("shard").applyInArrow(
+    dealt = _deal(texts, spelling, common, common_counts, total, 1 + total // SHARD_PAIRS)
+    by_block = dealt.groupBy("shard").applyInArrow(
         lambda table: _score_shard(table, common, common_counts),
-        f"doc_id {key}, learned boolean, pairs long, known long, log_counts double, log_chance float, types long",
+        f"block long, ids array<{key}>, learned array<boolean>, types long, " + ", ".join(f"{k} binary" for k in _SUMS),
     )
+    scored = by_block.groupBy("block").applyInArrow(_merge_block, f"doc_id {key}, learned boolean, types long, pairs long, known long, log_counts double, log_chance double")
     sums = staged(scored.groupBy("doc_id").agg(
         F.sum("pairs").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum(F.when(F.col("learned"), F.col("pairs")).otherwise(0)).alias("train"),
         F.sum("log_counts").alias("log_counts"), F.sum("log_chance").alias("score"), F.sum("types").alias("types"),
