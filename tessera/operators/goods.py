@@ -68,7 +68,7 @@ def goods_to_upload(goods: DataFrame) -> DataFrame:
 
 def products_without_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:
     """Products that appear in no ledger row."""
-    used = codes.where(F.col("good_id").isNotNull()).select("good_id")
+    used = codes.where(F.col("good_id").isNotNull()).select("good_id").distinct()
     return goods.join(used, "good_id", "left_anti").select("good_id", "gtin", "get_codes", "upload_codes")
 
 

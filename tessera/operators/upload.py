@@ -125,6 +125,16 @@ def valid_pending(pending: DataFrame) -> DataFrame:
     return pending.where(F.col("gtin").isNotNull() & F.col("codetype").isNotNull())
 
 
+def next_batch(goods: DataFrame, codes: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """The upload batch of every product, cut to ``limit`` codes before products are joined.
+
+    All pending codes of a product share its gtin and switches, so cutting first
+    gives the same batch, and a large backlog never meets in one task.
+    """
+    complete = codes.where(is_pending() & F.col("good_id").isNotNull() & F.col("codetype").isNotNull())
+    return valid_pending(pending_codes(goods, upload_batch(complete, limit)))
+
+
 def upload_batch(valid: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """At most ``limit`` valid pending codes per product, lowest code_id first.
 

@@ -38,16 +38,22 @@ def via_transport(transport: gateway.Transport, slices: int | None = None) -> tu
 
 
 def ledger_before(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse) -> DataFrame:
-    """The ledger as the previous cycle left it."""
-    prev = ("ledger", "cycles", f"cycle_id={cycle_id - 1}")
-    if wh.exists(*prev):
-        return wh.read(*prev).select(*LEDGER_COLUMNS)
+    """The ledger as the last cycle before this one left it; cycle ids may have gaps."""
+    if wh.exists("ledger", "cycles"):
+        last = wh.read("ledger", "cycles").where(F.col("cycle_id") < cycle_id).agg(F.max("cycle_id")).first()[0]
+        if last is not None:
+            return wh.read("ledger", "cycles", f"cycle_id={last}").select(*LEDGER_COLUMNS)
     return Tables(spark, base).codes.select(*LEDGER_COLUMNS)
 
 
 def _record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> DataFrame:
-    """Give replies ids (dense, above earlier cycles) and write them once per cycle."""
+    """Write the replies once per cycle, then give them ids (dense, above earlier cycles).
+
+    Numbering reads its input several times, and reading an unwritten inbox calls the gateway.
+    """
     path = ("inbox", kind)
+    wh.write_partition(inbox, "cycle_id", cycle_id, "received", kind)
+    inbox = wh.read_partition("cycle_id", cycle_id, "received", kind)
     start = 1
     if wh.exists(*path):
         earlier = wh.read(*path).where(F.col("cycle_id") != cycle_id)
@@ -90,7 +96,7 @@ def run_cycle(
     grown = ledger.unionByName(intake.as_ledger_rows(appended))
 
     pending = upload.pending_codes(goods, ledger)
-    payloads = upload.build_payloads(upload.upload_batch(upload.valid_pending(pending)))
+    payloads = upload.build_payloads(upload.next_batch(goods, ledger))
     sent = wh.outbox("payloads", payloads, cycle_id)
     acks_inbox = _record_inbox(wh, "upload", fetch_upload(sent), cycle_id)
 

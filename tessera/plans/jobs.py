@@ -122,8 +122,12 @@ def null_field_rejects(spark: SparkSession, base: str) -> DataFrame:
     return upload.null_field_rejects(_pending(Tables(spark, base)))
 
 
+def _next_batch(t: Tables) -> DataFrame:
+    return upload.next_batch(t.goods, t.codes_for("good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate"))
+
+
 def upload_batch(spark: SparkSession, base: str) -> DataFrame:
-    return upload.upload_batch(_valid(Tables(spark, base)))
+    return _next_batch(Tables(spark, base))
 
 
 def encode_marks(spark: SparkSession, base: str) -> DataFrame:
@@ -131,7 +135,7 @@ def encode_marks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_payloads(spark: SparkSession, base: str) -> DataFrame:
-    return upload.build_payloads(upload.upload_batch(_valid(Tables(spark, base))))
+    return upload.build_payloads(_next_batch(Tables(spark, base)))
 
 
 def heaviest_backlogs(spark: SparkSession, base: str) -> DataFrame:

@@ -65,7 +65,7 @@ def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh
     cycle_id = next_cycle_id(t) if cycle_id is None else cycle_id
     pending = upload.pending_codes(t.goods, t.codes)
     wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
-    payloads = upload.build_payloads(upload.upload_batch(upload.valid_pending(pending)))
+    payloads = upload.build_payloads(upload.next_batch(t.goods, t.codes))
     outbox = wh.outbox("payloads", payloads, cycle_id)
     return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
 

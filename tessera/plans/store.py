@@ -19,13 +19,12 @@ before use, which also cuts lineage.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import warehouse_root
+from tessera.session import location_tag, warehouse_root
 
 
 class Warehouse:
@@ -38,8 +37,7 @@ class Warehouse:
     @classmethod
     def for_source(cls, spark: SparkSession, base: str) -> "Warehouse":
         """A warehouse of its own for one input folder, under the session's warehouse root."""
-        tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
-        return cls(spark, os.path.join(warehouse_root(spark), "sources", tag))
+        return cls(spark, os.path.join(warehouse_root(spark), "sources", location_tag(base)))
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Reply bodies may repeat a key inside a mark; the last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams remember every reply id they have seen; that state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Gateway calls must not be duplicated by speculative task copies.
     "spark.speculation": "false",
 }
@@ -38,7 +41,7 @@ def build_session(master: str = "local[*]", app: str = "tessera", **conf: str) -
 
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs depend on (idempotent)."""
-    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys"):
+    for key in ("spark.sql.session.timeZone", "spark.sql.variant.allowDuplicateKeys", "spark.sql.streaming.stateStore.providerClass"):
         spark.conf.set(key, JOB_CONF[key])
 
 
@@ -67,6 +70,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def location_tag(*locations: str) -> str:
+    """A short name for data folders: the same from any working directory, for local paths and URIs."""
+    whole = [place if ":" in place else os.path.abspath(place) for place in locations]
+    return hashlib.sha1("\n".join(whole).encode()).hexdigest()[:12]
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs write their tables: ``spark.tessera.warehouse`` or a folder under the checkpoint root."""
     explicit = spark.conf.get("spark.tessera.warehouse", None)

@@ -23,7 +23,6 @@ cycle log), so a lost driver or executor resumes from the last finished cycle.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
 
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import stock, upload
 from tessera.plans.store import Warehouse
-from tessera.session import warehouse_root
+from tessera.session import location_tag, warehouse_root
 from tessera.sources import Tables
 from tessera.streaming import jobs as streams
 
@@ -42,8 +41,7 @@ class ExchangeFolders:
 
     def __init__(self, spark: SparkSession, inbox_dir: str, base: str, root: str | None = None):
         if root is None:
-            key = f"{os.path.abspath(inbox_dir)}\n{os.path.abspath(base)}"
-            tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+            tag = location_tag(inbox_dir, base)
             root = os.path.join(warehouse_root(spark), "streams", streams.STREAM_LAYOUT, "exchange", tag)
         self.intake = streams.StreamPaths(os.path.join(root, "intake"))
         self.reconcile = streams.StreamPaths(os.path.join(root, "reconcile"))
@@ -79,8 +77,7 @@ def next_payloads(goods: DataFrame, codes: DataFrame, stamps: DataFrame, limit:
     has reached the ledger scan.
     """
     unstamped = codes.join(stamps.select("code_id"), "code_id", "left_anti")
-    pending = upload.pending_codes(goods, unstamped)
-    return upload.build_payloads(upload.upload_batch(upload.valid_pending(pending), limit))
+    return upload.build_payloads(upload.next_batch(goods, unstamped, limit))
 
 
 def run_exchange(

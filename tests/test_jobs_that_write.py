@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import datetime as dt
 import json
 import sys
@@ -112,3 +114,35 @@ def test_cycle_isolates_a_failing_product(spark, data_root, scratch_dir):
     batch = jobs.upload_batch(spark, base).select("code_id")
     stamped = after.join(batch, "code_id").where(F.col("sended_to_gate") == F.lit(AS_OF)).count()
     assert stamped == batch.count()
+
+
+class CountingGateway:
+    """A made-up gateway that answers nothing useful and leaves one file per call."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def _note(self, kind: str) -> str:
+        handle, _ = tempfile.mkstemp(prefix=kind, dir=self.folder)
+        os.close(handle)
+        return '{"marks":[]}'
+
+    def issue(self, gtin, limit, cycle_id):
+        return self._note("issue")
+
+    def upload(self, gtin, body, cycle_id):
+        return self._note("upload")
+
+
+def test_gateway_is_called_once_per_request_and_gaps_keep_the_ledger(spark, data_root, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    calls = tempfile.mkdtemp(dir=scratch_dir)
+    issue, upload = cycle.via_transport(CountingGateway(calls))
+    base = f"{data_root}/sf0.001"
+    cycle.run_cycle(spark, base, 1, AS_OF, issue, upload, wh).collect()
+    sent = {kind: wh.read("outbox", kind).count() for kind in ("requests", "payloads")}
+    noted = os.listdir(calls)
+    assert sent == {"requests": sum(x.startswith("issue") for x in noted), "payloads": sum(x.startswith("upload") for x in noted)}
+    assert min(sent.values()) > 0
+    # Cycle 2 never ran: cycle 3 goes on from cycle 1, not from the input.
+    assert cycle.ledger_before(spark, "/no/such/input", 3, wh).count() == wh.read("ledger", "cycles").count()

@@ -142,3 +142,13 @@ def test_exchange_cycles_apply_replies_and_offer_unacknowledged_codes_again(spar
     # An idle poll rewrites cycle 2 with the same rows instead of opening cycle 3.
     assert exchange.run_exchange(spark, inbox, base, folders=folders) == 2
     assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_requests + want_second)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch_dir):
+    base = os.path.join(scratch_dir, "tables")
+    for name in ("goods", "codes", "issue_replies", "upload_replies"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    for job in (streaming.stream_issue_ingest, streaming.windowed_reply_outcomes):
+        columns = [c for c in job(spark, base).columns if c != "code_id"]
+        assert sorted(job(spark, base).select(columns).collect()) == sorted(job(spark, f"{data_root}/sf0.001").select(columns).collect())
+        assert job(spark, base).count() > 0
