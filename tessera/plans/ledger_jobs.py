@@ -39,10 +39,13 @@ def publish_goods_findings(spark: SparkSession, base: str, wh: Warehouse | None
 
 
 def plan_requests(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse | None = None) -> DataFrame:
-    """Replenishment plan written as the cycle's request outbox (a rerun replaces it)."""
+    """Replenishment plan written as the cycle's request outbox (a rerun replaces it).
+
+    Codes that earlier intakes appended count as free.
+    """
     wh = wh or Warehouse.for_source(spark, base)
     t = Tables(spark, base)
-    plan = stock.replenishment_plan(t.goods, t.codes).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
+    plan = stock.replenishment_plan(t.goods, current_ledger(spark, base, wh)).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
     return wh.outbox("requests", plan, cycle_id)
 
 
@@ -63,13 +66,22 @@ def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh
     wh = wh or Warehouse.for_source(spark, base)
     t = Tables(spark, base)
     cycle_id = next_cycle_id(t) if cycle_id is None else cycle_id
-    pending = upload.pending_codes(t.goods, t.codes)
+    codes = _unreported(t.codes, wh)
+    pending = upload.pending_codes(t.goods, codes)
     wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
-    payloads = upload.build_payloads(upload.next_batch(t.goods, t.codes))
+    payloads = upload.build_payloads(upload.next_batch(t.goods, codes))
     outbox = wh.outbox("payloads", payloads, cycle_id)
     return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
 
 
+def _unreported(codes: DataFrame, wh: Warehouse) -> DataFrame:
+    """The codes that no stamped ledger version has as reported."""
+    if not wh.exists("ledger", "versions"):
+        return codes
+    reported = wh.read("ledger", "versions").where(F.col("sended_to_gate").isNotNull()).select("code_id").distinct()
+    return codes.join(reported, "code_id", "left_anti")
+
+
 def _appends(wh: Warehouse) -> DataFrame:
     return wh.read_or_empty(APPENDS_SCHEMA, "ledger", "appends")
 

@@ -146,3 +146,20 @@ def test_gateway_is_called_once_per_request_and_gaps_keep_the_ledger(spark, data
     assert min(sent.values()) > 0
     # Cycle 2 never ran: cycle 3 goes on from cycle 1, not from the input.
     assert cycle.ledger_before(spark, "/no/such/input", 3, wh).count() == wh.read("ledger", "cycles").count()
+
+
+def test_later_jobs_see_what_earlier_ones_wrote(spark, data_root, scratch_dir):
+    base = f"{data_root}/sf0.001"
+    wh = Warehouse(spark, scratch_dir)
+    asked = ledger_jobs.plan_requests(spark, base, 1, wh).agg(F.sum("free_codes")).first()[0]
+    ledger_jobs.ingest_issue_replies(spark, base, AS_OF, wh).collect()
+    ledger_jobs.reconcile_acks(spark, base, AS_OF, wh).collect()
+    ledger = ledger_jobs.current_ledger(spark, base, wh)
+    plan = ledger_jobs.plan_requests(spark, base, 2, wh)
+    free = ledger.where("sended_to_aw is null").groupBy("good_id").count()
+    assert plan.join(free, "good_id").where("free_codes != `count`").count() == 0
+    assert plan.agg(F.sum("free_codes")).first()[0] != asked
+    reported = wh.read(*wh.ledger_version_path(AS_OF)).where("sended_to_gate is not null")
+    offered = ledger_jobs.upload_cycle(spark, base, 2, wh).agg(F.sum("page_size")).first()[0]
+    left = jobs.pending_codes(spark, base).join(reported, "code_id", "left_anti").where("codetype is not null and gtin is not null")
+    assert 0 < offered == left.groupBy("good_id").count().agg(F.sum(F.least("count", F.lit(300)))).first()[0]
