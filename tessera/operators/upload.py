@@ -192,8 +192,18 @@ def build_payloads(batch: DataFrame) -> DataFrame:
     )
 
 
+def pending_by_day(goods: DataFrame, codes: DataFrame) -> DataFrame:
+    """Number ``n`` of pending codes per upload-enabled product, production date and code type.
+
+    Codes are counted before products are joined, so a product with a huge
+    backlog sends a few rows per task to the join, not its backlog.
+    """
+    counts = codes.where(is_pending() & F.col("good_id").isNotNull()).groupBy("good_id", "prod_date", "codetype").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(goods.where(enabled("upload_codes")).select("good_id", "gtin"), "good_id")
+
+
 def pending_counts(valid: DataFrame) -> DataFrame:
-    return valid.groupBy("good_id", "gtin").agg(F.count(F.lit(1)).alias("n_pending"))
+    return valid.groupBy("good_id", "gtin").agg(F.sum("n").alias("n_pending"))
 
 
 def heaviest_backlogs(valid: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
@@ -228,7 +238,7 @@ def stale_pending(pending: DataFrame, as_of: dt.datetime, days: int = DEFAULT_ST
     return (
         pending.where(F.col("prod_date") < cutoff)
         .groupBy("good_id", "gtin")
-        .agg(F.count(F.lit(1)).alias("n_stale"), F.min("prod_date").alias("oldest_prod_date"))
+        .agg(F.sum("n").alias("n_stale"), F.min("prod_date").alias("oldest_prod_date"))
     )
 
 
@@ -236,7 +246,7 @@ def backlog_age_histogram(pending: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Pending codes per product and age bucket (days from production to ``as_of``)."""
     age = F.datediff(F.to_date(F.lit(as_of)), F.col("prod_date"))
     bucket = F.when(age <= 1, "0-1").when(age <= 7, "2-7").when(age <= 30, "8-30").otherwise("31+")
-    return pending.groupBy("good_id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    return pending.groupBy("good_id", bucket.alias("bucket")).agg(F.sum("n").alias("n"))
 
 
 def unexportable_codes(goods: DataFrame, codes: DataFrame) -> DataFrame:

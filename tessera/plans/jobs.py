@@ -110,6 +110,10 @@ def _pending(t: Tables) -> DataFrame:
     return upload.pending_codes(t.goods, t.codes_for("good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate"))
 
 
+def _pending_by_day(t: Tables) -> DataFrame:
+    return upload.pending_by_day(t.goods, t.codes_for("good_id", "prod_date", "codetype", "sended_to_gate"))
+
+
 def _valid(t: Tables) -> DataFrame:
     return upload.valid_pending(_pending(t))
 
@@ -139,19 +143,19 @@ def build_payloads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def heaviest_backlogs(spark: SparkSession, base: str) -> DataFrame:
-    return upload.heaviest_backlogs(_valid(Tables(spark, base)))
+    return upload.heaviest_backlogs(upload.valid_pending(_pending_by_day(Tables(spark, base))))
 
 
 def backlog_drain_schedule(spark: SparkSession, base: str) -> DataFrame:
-    return upload.backlog_drain_schedule(_valid(Tables(spark, base)))
+    return upload.backlog_drain_schedule(upload.valid_pending(_pending_by_day(Tables(spark, base))))
 
 
 def stale_pending(spark: SparkSession, base: str) -> DataFrame:
-    return upload.stale_pending(_pending(Tables(spark, base)), DEFAULT_AS_OF)
+    return upload.stale_pending(_pending_by_day(Tables(spark, base)), DEFAULT_AS_OF)
 
 
 def backlog_age_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return upload.backlog_age_histogram(_pending(Tables(spark, base)), DEFAULT_AS_OF)
+    return upload.backlog_age_histogram(_pending_by_day(Tables(spark, base)), DEFAULT_AS_OF)
 
 
 # -- intake of issued codes ----------------------------------------------------
@@ -281,7 +285,8 @@ def reconcile_acks(spark: SparkSession, base: str) -> DataFrame:
 
 def late_replies(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return exchange.late_replies(t.issue_replies, t.upload_replies)
+    timed = [t.raw(name).select("reply_id", "cycle_id", "request_gtin", "received_at").distinct() for name in ("issue_replies", "upload_replies")]
+    return exchange.late_replies(*timed)
 
 
 def unanswered_requests(spark: SparkSession, base: str) -> DataFrame:
