@@ -95,6 +95,12 @@ def match_to_ledger(acks: DataFrame, goods: DataFrame, codes: DataFrame) -> tupl
     return matches, decoded
 
 
+def accepted_marks(split: DataFrame, goods: DataFrame) -> DataFrame:
+    """Marks of accepted acks that decode and name a known product, in the ledger or not."""
+    decoded = _decoded_resolved(split.where("accepted"), goods)
+    return decoded.where(F.col("reason").isNull() & F.col("good_id").isNotNull()).select("reply_id", "pos", *MARK_KEY)
+
+
 def match_acks(split: DataFrame, goods: DataFrame, codes: DataFrame) -> DataFrame:
     """Ledger rows each accepted ack refers to: one row per (reply_id, pos, code_id)."""
     matches, _ = match_to_ledger(split.where("accepted"), goods, codes)

@@ -13,13 +13,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import bulk, exchange, forecast, goods as goods_ops, intake, ledger, reconcile, stock, upload
+from tessera.operators import audit, bulk, exchange, forecast, goods as goods_ops, intake, ledger, reconcile, stock, upload
 from tessera.sources import Tables
 
 # Cycle time used by jobs that stamp or age codes when none is given.
 DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
+def _marks(t: Tables) -> DataFrame:
+    """The ledger's marks; gateway traffic is matched on them, so no other column is shuffled."""
+    return t.codes_for("good_id", "serial", "crypto")
+
+
 # -- product settings and stock ------------------------------------------------
 
 def check_goods(spark: SparkSession, base: str) -> DataFrame:
@@ -202,7 +207,7 @@ def misrouted_marks(spark: SparkSession, base: str) -> DataFrame:
 
 def reissued_marks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return intake.reissued_marks(_resolved(t), t.codes)
+    return intake.reissued_marks(_resolved(t), _marks(t))
 
 
 # -- bulk issue files ----------------------------------------------------------
@@ -243,22 +248,22 @@ def split_acks(spark: SparkSession, base: str) -> DataFrame:
 
 def match_acks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.match_acks(_split(t), t.goods, t.codes)
+    return reconcile.match_acks(_split(t), t.goods, _marks(t))
 
 
 def unmatched_acks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.unmatched_acks(_split(t), t.goods, t.codes)
+    return reconcile.unmatched_acks(_split(t), t.goods, _marks(t))
 
 
 def stamp_uploaded(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.stamp_uploaded(t.codes, reconcile.match_acks(_split(t), t.goods, t.codes), DEFAULT_AS_OF)
+    return reconcile.stamp_uploaded(t.codes, reconcile.match_acks(_split(t), t.goods, _marks(t)), DEFAULT_AS_OF)
 
 
 def stamp_overwrites(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.stamp_overwrites(reconcile.match_acks(_split(t), t.goods, t.codes), t.codes)
+    return reconcile.stamp_overwrites(reconcile.match_acks(_split(t), t.goods, _marks(t)), t.codes_for("sended_to_gate"))
 
 
 def ack_result_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -267,12 +272,12 @@ def ack_result_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def refused_codes(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.refused_codes(_split(t), t.goods, t.codes)
+    return reconcile.refused_codes(_split(t), t.goods, _marks(t))
 
 
 def stuck_products(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return reconcile.stuck_products(_valid(t), reconcile.refused_codes(_split(t), t.goods, t.codes))
+    return reconcile.stuck_products(_valid(t), reconcile.refused_codes(_split(t), t.goods, _marks(t)))
 
 
 def reconcile_acks(spark: SparkSession, base: str) -> DataFrame:
@@ -313,6 +318,12 @@ def daily_exchange_volume(spark: SparkSession, base: str) -> DataFrame:
     return exchange.daily_exchange_volume(t.issue_requests, resolved, acks)
 
 
+def audit_exchange(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    accepted = reconcile.accepted_marks(_split(t), t.goods)
+    return audit.audit_exchange(_resolved(t), accepted, t.raw("codes"))
+
+
 def exchange_log(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     issue = intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS)
@@ -326,6 +337,10 @@ def windowed_reply_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return exchange.hourly_reply_outcomes(exchange.reply_outcomes(t.issue_replies, t.upload_replies))
 
 
+def stock_outs(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return audit.stock_outs(t.goods, t.codes_for("good_id", "loaded_from_gate", "sended_to_aw"), DEFAULT_AS_OF)
+
 
 def print_demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)

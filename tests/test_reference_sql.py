@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import bulk, exchange, forecast, goods, intake, ledger, reconcile, stock, upload
+from tessera.operators import audit, bulk, exchange, forecast, goods, intake, ledger, reconcile, stock, upload
 from tessera.plans import jobs
 from tessera.streaming import jobs as streaming
 
@@ -64,6 +64,8 @@ PAIRS = {
     "upload_batch": upload.UPLOAD_BATCH_SQL,
     "build_payloads": upload.BUILD_PAYLOADS_SQL,
     "append_codes": intake.APPEND_CODES_SQL,
+    "audit_exchange": audit.AUDIT_EXCHANGE_SQL,
+    "stock_outs": audit.STOCK_OUTS_SQL,
     "print_demand_forecast": forecast.PRINT_DEMAND_FORECAST_SQL,
 }
 
