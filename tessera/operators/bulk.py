@@ -65,6 +65,7 @@ def bulk_ledger_rows(loaded: DataFrame, codes: DataFrame, as_of: dt.datetime) ->
     with_ids = attach_dense_ids(loaded, "code_id", next_code_id(codes), ["line_id"])
     return with_ids.select(
         "line_id",
+        "line_no",
         "code_id",
         "good_id",
         "serial",

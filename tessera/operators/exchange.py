@@ -48,6 +48,11 @@ def cycle_start(cycle_id: Column) -> Column:
     )
 
 
+def cycle_at(moment: dt.datetime) -> int:
+    """The cycle that runs at a moment."""
+    return (moment - CYCLE_EPOCH) // dt.timedelta(seconds=CYCLE_SECONDS) + 1
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, with microsecond precision."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
@@ -84,6 +89,13 @@ def unanswered_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def open_requests(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    """gtins whose latest request has no reply yet; they must not be asked for again."""
+    latest = requests.groupBy("gtin").agg(F.max_by("cycle_id", "request_id").alias("cycle_id"))
+    answered = replies.select("cycle_id", F.col("request_gtin").alias("gtin"))
+    return latest.join(answered, ["cycle_id", "gtin"], "left_anti").select("gtin")
+
+
 def reply_latency_quantiles(requests: DataFrame, replies: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per request day: answered requests and approximate p50 / p95 / p99 latency in seconds."""
     answered = requests.join(_first_reply(replies), ["cycle_id", "gtin"])

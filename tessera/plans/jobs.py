@@ -228,6 +228,16 @@ def mark_file_summary(spark: SparkSession, base: str) -> DataFrame:
     return bulk.mark_file_summary(_classified_lines(Tables(spark, base)))
 
 
+def unknown_marks(t: Tables) -> DataFrame:
+    """Decoded marks of replies and file lines whose product number no product has."""
+    marks = _resolved(t).where(F.col("outcome") == intake.UNKNOWN_GTIN)
+    lines = _classified_lines(t).where(F.col("outcome") == intake.UNKNOWN_GTIN)
+    mark = ["gtin", "serial", "crypto"]
+    return marks.select(F.lit("reply").alias("source"), F.col("reply_id").alias("source_id"), "pos", *mark).unionByName(
+        lines.select(F.lit("file").alias("source"), F.col("line_id").alias("source_id"), F.col("line_no").alias("pos"), *mark)
+    )
+
+
 # -- reconcile of upload acknowledgements --------------------------------------
 
 def _split(t: Tables) -> DataFrame:

@@ -4,6 +4,11 @@ Each job reads its input folder, runs the same operators as the read-only
 views in :mod:`tessera.plans.jobs`, writes its outputs to a
 :class:`~tessera.plans.store.Warehouse` and returns its result read back
 from what it wrote.
+
+Input is applied in batches: a run takes the replies or lines that no finished
+batch holds, so new input is added under any ``as_of`` and old input never counts
+twice. Jobs given the same warehouse build on each other's ledger; a job
+called without one keeps a warehouse of its own, so its result follows from its input alone.
 """
 
 from __future__ import annotations
@@ -13,170 +18,281 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import bulk, goods as goods_ops, intake, ledger, reconcile, stock, upload
-from tessera.plans.store import Warehouse, run_key
+from tessera.operators import bulk, exchange, intake, ledger, reconcile, repair, stock, upload
+from tessera.operators import goods as goods_ops
+from tessera.operators.sql_fragments import ISSUE_DECODED, UPLOAD_DECODED, VALID_PENDING
+from tessera.plans import jobs
+from tessera.plans.jobs import DEFAULT_AS_OF
+from tessera.plans.store import Warehouse
 from tessera.schemas import LEDGER_COLUMNS
 from tessera.sources import Tables
 
-APPENDS_SCHEMA = (
-    "source string, reply_id bigint, pos int, line_id bigint, code_id bigint, good_id bigint, "
-    "serial string, crypto string, loaded_from_gate timestamp_ntz"
-)
+# ``source`` is reply or file; source_id and pos are reply_id and position, or line_id and line number.
+ORIGIN = ["source", "source_id", "pos"]
+APPENDS = "source string, source_id bigint, pos int, code_id bigint, good_id bigint, serial string, crypto string, loaded_from_gate timestamp_ntz"
+STAMPS = "code_id bigint, stamped_at timestamp_ntz"
+REPLY_OUTCOMES = "reply_id bigint, cycle_id bigint, request_gtin string, status string, pos int, good_id bigint, serial string, crypto string, outcome string"
+ACK_OUTCOMES = REPLY_OUTCOMES + ", complete boolean, accepted boolean, n_codes bigint"
+LINE_OUTCOMES = "line_id bigint, file_name string, line_no int, good_id bigint, serial string, crypto string, outcome string"
+
 
+# -- checks and views that are published as tables ------------------------------
 
 def publish_ledger_snapshot(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
     """Schema-checked, de-duplicated ledger with state flags, written as a table."""
     wh = wh or Warehouse.for_source(spark, base)
-    wh.write_table(ledger.load_ledger(Tables(spark, base).codes), "ledger", "snapshot")
-    return wh.read("ledger", "snapshot")
+    return wh.publish(ledger.load_ledger(Tables(spark, base).codes), "ledger", "snapshot")
 
 
 def publish_goods_findings(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
     """check_goods findings as a quarantine table for product settings."""
     wh = wh or Warehouse.for_source(spark, base)
-    wh.write_table(goods_ops.check_goods(Tables(spark, base).goods), "checks", "goods")
-    return wh.read("checks", "goods")
+    return wh.publish(goods_ops.check_goods(Tables(spark, base).goods), "quarantine", "goods")
 
 
-def plan_requests(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse | None = None) -> DataFrame:
-    """Replenishment plan written as the cycle's request outbox (a rerun replaces it).
+def _quarantined(spark: SparkSession, base: str, view) -> DataFrame:
+    """Write a view of rejected rows as a new version of the quarantine table of its name."""
+    return Warehouse.for_source(spark, base).publish(view(spark, base), "quarantine", view.__name__)
 
-    Codes that earlier intakes appended count as free.
-    """
-    wh = wh or Warehouse.for_source(spark, base)
-    t = Tables(spark, base)
-    plan = stock.replenishment_plan(t.goods, current_ledger(spark, base, wh)).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
-    return wh.outbox("requests", plan, cycle_id)
 
+def quarantine_issue_replies(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.issue_reply_rejects)
 
-def next_cycle_id(t: Tables) -> int:
-    """The cycle after the last one seen in the recorded gateway traffic."""
-    seen = t.issue_requests.select("cycle_id").unionByName(t.raw("upload_replies").select("cycle_id"))
-    top = seen.agg(F.max("cycle_id")).collect()[0][0]
-    return (top or 0) + 1
 
+def quarantine_issued_marks(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.decode_mark_rejects)
 
-def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
-    """Select, validate, encode and package pending codes into the cycle's payload outbox.
 
-    Codes with a NULL required field go to quarantine and take no batch slot.
-    Rerunning a cycle_id replaces its outbox and its quarantine rows. Without
-    a cycle_id, the next cycle after the recorded traffic is used.
-    """
-    wh = wh or Warehouse.for_source(spark, base)
-    t = Tables(spark, base)
-    cycle_id = next_cycle_id(t) if cycle_id is None else cycle_id
-    codes = _unreported(t.codes, wh)
-    pending = upload.pending_codes(t.goods, codes)
-    wh.quarantine("null_field", upload.null_field_rejects(pending), f"cycle-{cycle_id}")
-    payloads = upload.build_payloads(upload.next_batch(t.goods, codes))
-    outbox = wh.outbox("payloads", payloads, cycle_id)
-    return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
+def quarantine_ack_replies(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.ack_reply_rejects)
+
+
+def quarantine_unmatched_acks(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.unmatched_acks)
+
+
+def quarantine_incomplete_codes(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.null_field_rejects)
+
+
+def quarantine_mark_lines(spark: SparkSession, base: str) -> DataFrame:
+    return _quarantined(spark, base, jobs.mark_line_rejects)
+
+
+# -- the current ledger ----------------------------------------------------------
 
+def _appended(wh: Warehouse, source: str = "") -> DataFrame:
+    batches = [batch for batch in wh.batches(source) if not batch.startswith("acks")]
+    return wh.read_batches(batches, APPENDS, "ledger", "appends")
 
-def _unreported(codes: DataFrame, wh: Warehouse) -> DataFrame:
-    """The codes that no stamped ledger version has as reported."""
-    if not wh.exists("ledger", "versions"):
-        return codes
-    reported = wh.read("ledger", "versions").where(F.col("sended_to_gate").isNotNull()).select("code_id").distinct()
-    return codes.join(reported, "code_id", "left_anti")
 
+def current_ledger(spark: SparkSession, base: str, wh: Warehouse, *columns: str) -> DataFrame:
+    """The input ledger with every appended row, stamped by the latest batch that accepted a code.
+
+    Naming ``columns`` (code_id always included) keeps the others out of every shuffle.
+    """
+    wanted = ["code_id", *[c for c in columns or LEDGER_COLUMNS if c != "code_id"]]
+    grown = Tables(spark, base).codes_for(*wanted).unionByName(intake.as_ledger_rows(_appended(wh)).select(*wanted))
+    acks = wh.batches("acks")
+    if not acks or "sended_to_gate" not in wanted:
+        return grown
+    stamps = wh.read_batches(acks, STAMPS, "ledger", "stamps").groupBy("code_id").agg(F.max_by("stamped_at", "batch").alias("_stamp"))
+    stamped = grown.join(stamps, "code_id", "left").withColumn("sended_to_gate", F.coalesce("_stamp", "sended_to_gate"))
+    return stamped.select(*wanted)
 
-def _appends(wh: Warehouse) -> DataFrame:
-    return wh.read_or_empty(APPENDS_SCHEMA, "ledger", "appends")
 
+def _known_ids(t: Tables, wh: Warehouse) -> DataFrame:
+    return t.raw("codes").select("code_id").unionByName(_appended(wh).select("code_id"))
 
-def current_ledger(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
-    """Input ledger plus every appended row (one row per code_id)."""
-    appended = intake.as_ledger_rows(_appends(wh))
-    return Tables(spark, base).codes.select(*LEDGER_COLUMNS).unionByName(appended)
 
+def ledger_version(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
+    """The current ledger as a table; a version is written once per change of the ledger."""
+    version = f"version={len(wh.batches()):06d}"
+    if version not in wh.finished("ledger", "versions"):
+        wh.write_table(current_ledger(spark, base, wh), "ledger", "versions", version)
+    return wh.read("ledger", "versions", version)
 
-def _processed(wh: Warehouse, source: str, key: str) -> DataFrame:
-    """Keys handled by earlier runs; a run whose keys are all handled writes nothing."""
-    return wh.read_or_empty(f"{key} bigint, run string", "intake", "processed", source).select(key)
 
+def _append(wh: Warehouse, batch: str, rows: DataFrame) -> None:
+    wh.write_partition(rows.select(*[field.split()[0] for field in APPENDS.split(", ")]), "batch", batch, "ledger", "appends")
 
-def _mark_processed(wh: Warehouse, rows: DataFrame, source: str, key: str, run: str) -> None:
-    wh.write_partition(rows.select(key).distinct(), "run", run, "intake", "processed", source)
 
+# -- intake ------------------------------------------------------------------------
 
-def ingest_issue_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse | None = None) -> DataFrame:
+def _take_in_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse) -> DataFrame:
+    """Apply the issue replies that no finished batch holds; returns the outcomes of all applied so far."""
+    t = Tables(spark, base)
+    goods_ops.ensure_unique_gtin(t.goods)
+    place = ("intake", "issue_outcomes")
+    todo = t.issue_replies.join(wh.read_batches(wh.batches("issue"), REPLY_OUTCOMES, *place).select("reply_id"), "reply_id", "left_anti")
+    if not todo.isEmpty():
+        batch = wh.next_batch("issue")
+        wh.write_partition(intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS), "batch", batch, *place)
+        outcomes = wh.read(*place, f"batch={batch}")
+        new = intake.append_codes(outcomes, _known_ids(t, wh), as_of)
+        _append(wh, batch, new.select(F.lit("reply").alias("source"), F.col("reply_id").alias("source_id"), "*"))
+        wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), batch)
+        wh.commit(batch, as_of=as_of.isoformat())
+    return wh.read_batches(wh.batches("issue"), REPLY_OUTCOMES, *place)
+
+
+def ingest_issue_replies(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
     """Load valid issued codes into the ledger and quarantine the rest.
 
-    Steps, each safe to repeat after a failure: (1) append ledger rows for
-    replies that have none yet, (2) write this run's quarantine, (3) record the
-    replies as processed. A rerun skips processed replies, so it adds nothing.
-    Fails on a repeated gtin in goods. Returns the per-reply summary of this run.
+    A rerun skips the replies that earlier runs applied. Fails on a repeated gtin
+    in goods. Returns the summary of every applied reply.
     """
-    wh = wh or Warehouse.for_source(spark, base)
-    t = Tables(spark, base)
-    run = run_key(as_of)
-    todo = t.issue_replies.join(_processed(wh, "issue", "reply_id"), "reply_id", "left_anti")
-    if todo.isEmpty():
-        return intake.ingest_summary(intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS))
-    outcomes = wh.stage("issue_outcomes", intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS), run)
-    appended = _appends(wh).where(F.col("source") == "issue").select("reply_id").distinct()
-    fresh = outcomes.where(F.col("outcome") == intake.RESOLVED).join(appended, "reply_id", "left_anti")
-    _append_rows(wh, intake.append_codes(fresh, current_ledger(spark, base, wh), as_of), "issue")
-    wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), run)
-    _mark_processed(wh, outcomes, "issue", "reply_id", run)
-    return intake.ingest_summary(outcomes)
-
-
-def _append_rows(wh: Warehouse, rows: DataFrame, source: str) -> None:
-    """Append provenance-tagged ledger rows (plain append; callers skip what is already there)."""
-    cols = {
-        "source": F.lit(source),
-        "reply_id": F.col("reply_id") if "reply_id" in rows.columns else F.lit(None).cast("long"),
-        "pos": F.col("pos") if "pos" in rows.columns else F.lit(None).cast("int"),
-        "line_id": F.col("line_id") if "line_id" in rows.columns else F.lit(None).cast("long"),
-    }
-    out = rows.select(
-        *[c.alias(n) for n, c in cols.items()], "code_id", "good_id", "serial", "crypto", "loaded_from_gate"
+    wh = wh or Warehouse.for_source(spark, base, "ingest_issue_replies")
+    return intake.ingest_summary(_take_in_replies(spark, base, as_of, wh))
+
+
+def append_codes(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
+    """Load valid issued codes like :func:`ingest_issue_replies`; returns the ledger rows they became."""
+    wh = wh or Warehouse.for_source(spark, base, "append_codes")
+    _take_in_replies(spark, base, as_of, wh)
+    return _appended(wh, "issue").select(
+        F.col("source_id").alias("reply_id"), "pos", "code_id", "good_id", "serial", "crypto", "loaded_from_gate"
     )
-    out.write.mode("append").parquet(wh.path("ledger", "appends"))
 
 
-def bulk_load_mark_files(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse | None = None) -> DataFrame:
+def bulk_load_mark_files(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
     """Load bulk-file lines into the ledger; quarantine bad lines.
 
-    A line read twice (same line_id) loads once, and lines processed by an
-    earlier run are skipped, so a file picked up again loads nothing new.
+    A line read twice (same line_id) loads once, and a rerun skips the lines that
+    earlier runs applied. Returns every loaded line.
     """
-    wh = wh or Warehouse.for_source(spark, base)
+    wh = wh or Warehouse.for_source(spark, base, "bulk_load_mark_files")
+    t = Tables(spark, base)
+    place = ("intake", "line_outcomes")
+    todo = t.mark_lines.join(wh.read_batches(wh.batches("lines"), LINE_OUTCOMES, *place).select("line_id"), "line_id", "left_anti")
+    if not todo.isEmpty():
+        batch = wh.next_batch("lines")
+        wh.write_partition(bulk.classify_lines(todo, t.goods), "batch", batch, *place)
+        classified = wh.read(*place, f"batch={batch}")
+        new = bulk.bulk_ledger_rows(bulk.bulk_load_mark_files(classified), _known_ids(t, wh), as_of)
+        _append(wh, batch, new.select(F.lit("file").alias("source"), F.col("line_id").alias("source_id"), F.col("line_no").alias("pos"), "*"))
+        wh.quarantine("mark_lines", bulk.mark_line_rejects(classified), batch)
+        wh.commit(batch, as_of=as_of.isoformat())
+    return bulk.bulk_load_mark_files(wh.read_batches(wh.batches("lines"), LINE_OUTCOMES, *place))
+
+
+def reload_unknown_marks(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
+    """Repair damaged product numbers, then load the marks that were rejected only because of them.
+
+    Writes the repaired products as a new table version. A mark loads once,
+    however often the job runs. Returns every mark loaded this way.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "reload_unknown_marks")
     t = Tables(spark, base)
-    run = run_key(as_of)
-    todo = t.mark_lines.join(_processed(wh, "bulk", "line_id"), "line_id", "left_anti")
-    if todo.isEmpty():
-        return bulk.bulk_load_mark_files(bulk.classify_lines(todo, t.goods))
-    classified = bulk.classify_lines(todo, t.goods)
-    loaded = bulk.bulk_load_mark_files(classified)
-    appended = _appends(wh).where(F.col("source") == "bulk").select("line_id").distinct()
-    fresh = loaded.join(appended, "line_id", "left_anti")
-    _append_rows(wh, bulk.bulk_ledger_rows(fresh, current_ledger(spark, base, wh), as_of), "bulk")
-    wh.quarantine("mark_lines", bulk.mark_line_rejects(classified), run)
-    _mark_processed(wh, todo, "bulk", "line_id", run)
-    return loaded
-
-
-def reconcile_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse | None = None) -> DataFrame:
+    goods_ops.ensure_unique_gtin(t.goods)
+    repairs = wh.publish(repair.repaired_gtins(t.goods), "repairs")
+    wh.publish(repair.repaired_goods(t.goods, repairs), "goods")
+    marks = repair.reloadable_marks(jobs.unknown_marks(t), repairs).join(_appended(wh).select(*ORIGIN), ORIGIN, "left_anti")
+    batch = wh.next_batch("repair")
+    new = repair.reloaded_rows(marks, _known_ids(t, wh), as_of)
+    if not new.isEmpty():
+        _append(wh, batch, new)
+        wh.commit(batch, as_of=as_of.isoformat())
+    return _appended(wh, "repair").select(*ORIGIN, "good_id", "serial", "crypto")
+
+
+# -- reconcile -----------------------------------------------------------------------
+
+def _apply_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse) -> DataFrame:
+    """Apply the acknowledgements that no finished batch holds; returns the outcomes of all applied so far."""
+    t = Tables(spark, base)
+    goods_ops.ensure_unique_gtin(t.goods)
+    place = ("intake", "ack_outcomes")
+    todo = t.upload_replies.join(wh.read_batches(wh.batches("acks"), ACK_OUTCOMES, *place).select("reply_id"), "reply_id", "left_anti")
+    if not todo.isEmpty():
+        batch = wh.next_batch("acks")
+        marks = current_ledger(spark, base, wh, *reconcile.MARK_KEY)
+        wh.write_partition(reconcile.ack_outcomes(todo, t.goods, marks), "batch", batch, *place)
+        outcomes = wh.read(*place, f"batch={batch}")
+        accepted = reconcile.matched_codes(outcomes, marks).select("code_id").distinct()
+        wh.write_partition(accepted.withColumn("stamped_at", F.lit(as_of).cast("timestamp_ntz")), "batch", batch, "ledger", "stamps")
+        wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), batch)
+        wh.commit(batch, as_of=as_of.isoformat())
+    return wh.read_batches(wh.batches("acks"), ACK_OUTCOMES, *place)
+
+
+def reconcile_acks(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
     """Stamp accepted codes into a new ledger version, quarantine bad replies and marks.
 
-    The version is keyed by ``as_of``: a rerun with the same ``as_of``
-    rewrites the same rows. Returns the per-reply summary.
+    Only acknowledgements that no earlier run applied stamp codes, so older
+    stamps keep their time. Returns the summary of every applied reply.
     """
-    wh = wh or Warehouse.for_source(spark, base)
-    t = Tables(spark, base)
-    codes = current_ledger(spark, base, wh)
-    run = run_key(as_of)
-    outcomes = wh.stage("ack_outcomes", reconcile.ack_outcomes(t.upload_replies, t.goods, codes), run)
-    matches = reconcile.matched_codes(outcomes, codes)
-    wh.write_table(reconcile.stamp_uploaded(codes, matches, as_of), *wh.ledger_version_path(as_of))
-    wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), run)
+    wh = wh or Warehouse.for_source(spark, base, "reconcile_acks")
+    outcomes = _apply_acks(spark, base, as_of, wh)
+    ledger_version(spark, base, wh)
     return reconcile.reconcile_summary(outcomes)
 
 
+def stamp_uploaded(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
+    """Stamp accepted codes like :func:`reconcile_acks`; returns the ledger version they gave."""
+    wh = wh or Warehouse.for_source(spark, base, "stamp_uploaded")
+    _apply_acks(spark, base, as_of, wh)
+    return ledger_version(spark, base, wh)
+
+
+# -- outboxes --------------------------------------------------------------------------
+
+def plan_requests(spark: SparkSession, base: str, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Replenishment plan written as the cycle's request outbox (a rerun replaces it).
+
+    Codes that earlier intakes appended count as free.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "plan_requests")
+    cycle_id = exchange.cycle_at(DEFAULT_AS_OF) if cycle_id is None else cycle_id
+    plan = stock.replenishment_plan(Tables(spark, base).goods, current_ledger(spark, base, wh, "good_id", "sended_to_aw"))
+    return wh.outbox("requests", plan, cycle_id).drop("cycle_id")
+
+
+def next_cycle_id(t: Tables) -> int:
+    """The cycle after the last one seen in the recorded gateway traffic."""
+    seen = t.issue_requests.select("cycle_id").unionByName(t.raw("upload_replies").select("cycle_id"))
+    top = seen.agg(F.max("cycle_id")).collect()[0][0]
+    return (top or 0) + 1
+
+
+def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Select, validate, encode and package pending codes into the cycle's payload outbox.
+
+    Codes with a NULL required field go to quarantine and take no batch slot.
+    Rerunning a cycle_id replaces its outbox and its quarantine rows. Without
+    a cycle_id, the next cycle after the recorded traffic is used.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "upload_cycle")
+    t = Tables(spark, base)
+    cycle_id = next_cycle_id(t) if cycle_id is None else cycle_id
+    codes = current_ledger(spark, base, wh, "good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate")
+    wh.quarantine("null_field", upload.null_field_rejects(upload.pending_codes(t.goods, codes)), f"cycle-{cycle_id}")
+    outbox = wh.outbox("payloads", upload.build_payloads(upload.next_batch(t.goods, codes)), cycle_id)
+    return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
+
+
+def resume_exchange(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
+    """Catch up after a stop: apply every recorded reply, then write the next requests and payloads.
+
+    Products whose last request is still unanswered, or that have no gtin, are
+    not asked for. Returns one row per request and payload.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "resume_exchange")
+    t = Tables(spark, base)
+    _take_in_replies(spark, base, as_of, wh)
+    _apply_acks(spark, base, as_of, wh)
+    codes = ledger_version(spark, base, wh)
+    cycle_id = exchange.cycle_at(as_of)
+    waiting = exchange.open_requests(t.issue_requests, t.raw("issue_replies"))
+    plan = stock.replenishment_plan(t.goods, codes).where(F.col("gtin").isNotNull()).join(waiting, "gtin", "left_anti")
+    requests = wh.outbox("requests", plan, cycle_id)
+    wh.quarantine("null_field", upload.null_field_rejects(upload.pending_codes(t.goods, codes)), f"cycle-{cycle_id}")
+    payloads = wh.outbox("payloads", upload.build_payloads(upload.next_batch(t.goods, codes)), cycle_id)
+    return requests.select(F.lit("issue").alias("phase"), "good_id", "gtin", F.col("request_qty").alias("quantity")).unionByName(
+        payloads.select(F.lit("upload").alias("phase"), "good_id", "gtin", F.col("page_size").alias("quantity"))
+    )
+
+
 # Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.
 
 UPLOAD_CYCLE_SQL = """
@@ -185,3 +301,20 @@ with cyc as (select max(cycle_id) + 1 as cycle_id
 payloads as (""" + upload.BUILD_PAYLOADS_SQL + """)
 select cyc.cycle_id, p.good_id, p.gtin, p.page_size, p.body from payloads p, cyc
 """
+
+RESUME_EXCHANGE_SQL = ISSUE_DECODED + "," + UPLOAD_DECODED + "," + VALID_PENDING + """,
+free as (select good_id, count(*) as n from (
+           select good_id from (select distinct code_id, good_id, sended_to_aw from codes) where sended_to_aw is null
+           union all select good_id from i_out where outcome = 'appended') group by good_id),
+last_request as (select gtin, max(request_id) as request_id from issue_requests group by gtin),
+waiting as (select r.gtin from issue_requests r join last_request using (gtin, request_id)
+            where not exists (select 1 from issue_replies p where p.cycle_id = r.cycle_id and p.request_gtin = r.gtin))
+select 'issue' as phase, g.good_id, g.gtin,
+       cast(least(g.how_many_code_store - coalesce(free.n, 0), 10) as bigint) as quantity
+from goods g left join free on free.good_id = g.good_id
+where g.get_codes and g.gtin is not null and g.how_many_code_store > coalesce(free.n, 0)
+  and not exists (select 1 from waiting where waiting.gtin = g.gtin)
+union all
+select 'upload', good_id, gtin, least(count(*), 300)
+from valid where code_id not in (select code_id from u_match) group by good_id, gtin
+"""

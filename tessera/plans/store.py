@@ -1,4 +1,4 @@
-"""Tables the jobs write: quarantine, outbox, ledger appends and ledger versions.
+"""Tables the jobs write: quarantine, outbox, ledger appends, stamps and versions.
 
 Layout under one warehouse folder (``spark.tessera.warehouse``, else a folder under
 the session's ``spark.checkpoint.dir``; both must be shared storage on a
@@ -6,19 +6,18 @@ cluster):
 
 * ``quarantine/<kind>/run=<run>/`` - rejected rows with a reason;
 * ``outbox/<kind>/cycle_id=<n>/`` - requests and upload payloads per cycle;
-* ``ledger/appends/`` - new ledger rows with their provenance (reply or line);
-* ``ledger/versions/as_of=<t>/`` - whole stamped ledgers, one per cycle time;
-* ``ledger/snapshot/`` and ``checks/goods/`` - published clean tables.
-
-Every write replaces exactly the partition folder it owns (``key=value``), so
-rerunning a job with the same cycle id, run or ``as_of`` rewrites the same
-rows instead of adding a copy, and an empty rerun leaves an empty partition. Written tables are read back
-before use, which also cuts lineage.
+* ``ledger/appends/batch=<b>/``, ``ledger/stamps/batch=<b>/`` - new ledger rows and
+  accepted codes of each batch of input;
+* ``ledger/versions/version=<n>/`` - whole ledgers;
+* ``commits/batch=<b>/`` - one row per finished batch, written last.
+
+A batch counts once its commit is written: readers skip the tables of a batch
+that stopped half-way, and the next run writes that batch anew. One job at a time
+writes to a warehouse. Written tables are read back before use, which also cuts lineage.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +27,36 @@ from tessera.session import location_tag, warehouse_root
 
 
 class Warehouse:
-    """Paths and idempotent writers for one warehouse folder."""
+    """Paths and repeatable writers for one warehouse folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or warehouse_root(spark)
 
     @classmethod
-    def for_source(cls, spark: SparkSession, base: str) -> "Warehouse":
-        """A warehouse of its own for one input folder, under the session's warehouse root."""
-        return cls(spark, os.path.join(warehouse_root(spark), "sources", location_tag(base)))
+    def for_source(cls, spark: SparkSession, base: str, job: str = "shared") -> "Warehouse":
+        """The warehouse of one input folder, under the session's warehouse root.
+
+        A ``job`` that names itself gets one of its own, which no other job's writes change.
+        """
+        return cls(spark, os.path.join(warehouse_root(spark), "sources", location_tag(base), job))
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
+    def _on_disk(self, *parts: str):
+        place = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        return place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), place
+
     def exists(self, *parts: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        files, place = self._on_disk(*parts)
+        return files.exists(place)
+
+    def finished(self, *parts: str) -> list[str]:
+        """Names of the folders in a table that were written to their end, in order."""
+        files, place = self._on_disk(*parts)
+        names = [status.getPath().getName() for status in files.listStatus(place)] if files.exists(place) else []
+        return sorted(name for name in names if "=" in name and self.exists(*parts, name, "_SUCCESS"))
 
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
@@ -69,6 +79,34 @@ class Warehouse:
     def write_table(self, df: DataFrame, *parts: str) -> None:
         df.write.mode("overwrite").parquet(self.path(*parts))
 
+    def publish(self, df: DataFrame, *parts: str) -> DataFrame:
+        """Write a new version of a table and read it back; earlier versions stay readable."""
+        version = f"version={len(self.finished(*parts)) + 1:06d}"
+        df.write.mode("overwrite").parquet(self.path(*parts, version))
+        return self.read(*parts, version)
+
+    # -- batches of input ----------------------------------------------------
+
+    def batches(self, source: str = "") -> list[str]:
+        """Finished batches, of one source of input or of all."""
+        names = [name.removeprefix("batch=") for name in self.finished("commits")]
+        return [name for name in names if name.startswith(source)]
+
+    def next_batch(self, source: str) -> str:
+        return f"{source}-{len(self.batches(source)) + 1:06d}"
+
+    def commit(self, batch: str, **notes) -> None:
+        """Make a batch count; everything else of it must be written by now."""
+        row = self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in notes.items()])
+        self.write_partition(row, "batch", batch, "commits")
+
+    def read_batches(self, batches: list[str], schema: str, *parts: str) -> DataFrame:
+        """A table's rows of the given batches, with their ``batch``."""
+        if not batches:
+            return self.spark.createDataFrame([], f"{schema}, batch string")
+        folders = [self.path(*parts, f"batch={batch}") for batch in batches]
+        return self.spark.read.schema(f"{schema}, batch string").option("basePath", self.path(*parts)).parquet(*folders)
+
     # -- named tables ------------------------------------------------------
 
     def quarantine(self, kind: str, rejects: DataFrame, run: str) -> None:
@@ -89,10 +127,3 @@ class Warehouse:
         """
         self.write_partition(df, "run", run, "staging", kind)
         return self.read("staging", kind, f"run={run}")
-
-    def ledger_version_path(self, as_of: dt.datetime) -> tuple[str, ...]:
-        return ("ledger", "versions", f"as_of={as_of:%Y%m%dT%H%M%S}")
-
-
-def run_key(as_of: dt.datetime) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}"

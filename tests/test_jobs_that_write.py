@@ -2,61 +2,96 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
+import base64
 import datetime as dt
 import json
+import os
 import sys
+import tempfile
 
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from tessera import schemas
+from tessera.operators import repair
 from tessera.plans import cycle, jobs, ledger_jobs
 from tessera.plans.store import Warehouse
 
 AS_OF = dt.datetime(2024, 7, 1)
 
 
-def test_ingest_appends_once_and_quarantines(spark, data_root, scratch_dir):
-    base = f"{data_root}/odd"
-    wh = Warehouse(spark, scratch_dir)
-    first = ledger_jobs.ingest_issue_replies(spark, base, AS_OF, wh)
-    expected = jobs.append_codes(spark, base).count()
-    assert first.agg(F.sum("n_appended")).collect()[0][0] == expected
+def test_new_input_under_the_same_time_is_added_and_old_input_is_not_repeated(spark, data_root, scratch_dir):
+    odd, base = f"{data_root}/odd", os.path.join(scratch_dir, "tables")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+
+    def deliver(part):
+        for name, key in (("issue_replies", "reply_id"), ("mark_lines", "line_id"), ("upload_replies", "reply_id")):
+            spark.read.parquet(f"{odd}/{name}.parquet").where(F.col(key) % 2 == part).write.mode("append").parquet(f"{base}/{name}.parquet")
+
+    for name in ("goods", "codes"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    for part in (0, 1):
+        deliver(part)
+        replies = ledger_jobs.ingest_issue_replies(spark, base, AS_OF, wh)
+        lines = ledger_jobs.bulk_load_mark_files(spark, base, AS_OF, wh)
+        acks = ledger_jobs.reconcile_acks(spark, base, AS_OF, wh)
+    assert sorted(replies.collect()) == sorted(jobs.ingest_issue_replies(spark, odd).collect())
+    assert sorted(lines.collect(), key=str) == sorted(jobs.bulk_load_mark_files(spark, odd).collect(), key=str)
+    assert acks.count() == jobs.reconcile_acks(spark, odd).count()
     appends = wh.read("ledger", "appends")
-    assert appends.count() == expected
-    assert appends.select("code_id").distinct().count() == expected
-    top = jobs.load_ledger(spark, base).agg(F.max("code_id")).collect()[0][0]
-    assert appends.agg(F.min("code_id")).collect()[0][0] > top
-    quarantined = wh.read("quarantine", "issue_replies").count()
-    assert quarantined > 0
-    # A rerun skips the replies already ingested: no new ledger rows.
-    second = ledger_jobs.ingest_issue_replies(spark, base, AS_OF, wh)
-    assert second.count() == 0
-    assert wh.read("ledger", "appends").count() == expected
-
-
-def test_bulk_load_counts_and_rerun(spark, data_root, scratch_dir):
+    loaded = lines.count() + replies.agg(F.sum("n_appended")).first()[0]
+    assert appends.count() == appends.select("code_id").distinct().count() == loaded
+    assert appends.agg(F.min("code_id")).first()[0] > jobs.load_ledger(spark, odd).agg(F.max("code_id")).first()[0]
+    rejected = replies.where("outcome != 'ok'").count() + replies.agg(F.sum("n_rejected")).first()[0]
+    assert wh.read("quarantine", "issue_replies").count() == rejected > 0
+    assert wh.read("quarantine", "mark_lines").count() == jobs.mark_line_rejects(spark, odd).count() > 0
+
+
+def test_a_batch_that_stopped_half_way_is_written_anew(spark, data_root, scratch_dir):
+    base, wh = f"{data_root}/odd", Warehouse(spark, scratch_dir)
+    # A run that failed after a first part of its appends; the row is made up.
+    half = spark.createDataFrame([("reply", 1, 1, 5, 1, "serial", "code", AS_OF)], ledger_jobs.APPENDS)
+    wh.write_partition(half, "batch", wh.next_batch("issue"), "ledger", "appends")
+    assert ledger_jobs.current_ledger(spark, base, wh).count() == jobs.load_ledger(spark, base).count()
+    want = jobs.append_codes(spark, base)
+    assert sorted(ledger_jobs.append_codes(spark, base, AS_OF, wh).collect()) == sorted(want.collect())
+    assert wh.read("ledger", "appends").count() == want.count()
+
+
+def test_older_stamps_keep_their_time(spark, data_root, scratch_dir):
+    base, wh = f"{data_root}/sf0.001", Warehouse(spark, scratch_dir)
+    once = sorted(ledger_jobs.stamp_uploaded(spark, base, AS_OF, wh).collect(), key=str)
+    later = ledger_jobs.stamp_uploaded(spark, base, AS_OF + dt.timedelta(days=1), wh)
+    assert sorted(later.collect(), key=str) == once
+    assert once == sorted(jobs.stamp_uploaded(spark, base).collect(), key=str)
+
+
+def test_rejected_rows_are_published(spark, data_root):
     base = f"{data_root}/odd"
-    wh = Warehouse(spark, scratch_dir)
-    loaded = ledger_jobs.bulk_load_mark_files(spark, base, AS_OF, wh).count()
-    rejected = wh.read("quarantine", "mark_lines").count()
-    lines = spark.read.parquet(f"{base}/mark_lines.parquet").select("line_id").distinct().count()
-    assert loaded + rejected == lines
-    ledger_jobs.bulk_load_mark_files(spark, base, AS_OF, wh)
-    assert wh.read("ledger", "appends").count() == loaded
-
-
-def test_reconcile_rerun_gives_same_ledger(spark, data_root, scratch_dir):
-    base = f"{data_root}/sf0.001"
-    wh = Warehouse(spark, scratch_dir)
-    ledger_jobs.reconcile_acks(spark, base, AS_OF, wh).collect()
-    path = wh.ledger_version_path(AS_OF)
-    once = sorted(wh.read(*path).collect())
-    ledger_jobs.reconcile_acks(spark, base, AS_OF, wh).collect()
-    twice = sorted(wh.read(*path).collect())
-    assert once == twice
-    assert len(once) == jobs.load_ledger(spark, base).count()
+    written = ledger_jobs.quarantine_unmatched_acks(spark, base)
+    assert sorted(written.collect(), key=str) == sorted(jobs.unmatched_acks(spark, base).collect(), key=str)
+    assert all("quarantine/unmatched_acks/version=" in name for name in written.inputFiles())
+
+
+def test_marks_of_repaired_products_load_once(spark, scratch_dir):
+    # Products and marks are made up: 2 lost a zero, 3 and 4 would repair to the same number.
+    goods = [(1, "00000000000001"), (2, "1000000000002 "), (3, "1000000000003"), (4, " 1000000000003"), (5, None), (6, "12345")]
+    readings = repair.repaired_gtins(spark.createDataFrame(goods, "good_id long, gtin string"))
+    assert [tuple(r) for r in readings.collect()] == [(2, "01000000000002")]
+    mark = base64.b64encode("0101000000000002" "21serial\u001d93code".encode()).decode()
+    frames = {
+        "goods": spark.createDataFrame([(*g, None, 1, True, True) for g in goods], schemas.GOODS),
+        "codes": spark.createDataFrame([], schemas.CODES),
+        "issue_replies": spark.createDataFrame([(1, 1, "x", json.dumps({"marks": [{"code": mark}] * 2}), None, AS_OF)], schemas.REPLIES),
+        "mark_lines": spark.createDataFrame([(7, "file", 3, mark, AS_OF), (8, "file", 4, None, AS_OF)], schemas.MARK_LINES),
+    }
+    for name, frame in frames.items():
+        frame.write.parquet(f"{scratch_dir}/in/{name}.parquet")
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    for _ in range(2):
+        loaded = ledger_jobs.reload_unknown_marks(spark, f"{scratch_dir}/in", AS_OF, wh)
+        assert sorted(tuple(r) for r in loaded.collect()) == [("file", 7, 3, 2, "serial", "code"), ("reply", 1, 1, 2, "serial", "code"), ("reply", 1, 2, 2, "serial", "code")]
+        assert wh.read("ledger", "appends").count() == 3
 
 
 def test_upload_cycle_rerun_replaces_outbox(spark, data_root, scratch_dir):
@@ -78,8 +113,6 @@ class EchoGateway:
         self.broken_gtin = broken_gtin
 
     def issue(self, gtin, limit, cycle_id):
-        import base64
-
         if gtin == self.broken_gtin:
             raise ConnectionError("gateway unreachable")
         marks = []
@@ -159,7 +192,7 @@ def test_later_jobs_see_what_earlier_ones_wrote(spark, data_root, scratch_dir):
     free = ledger.where("sended_to_aw is null").groupBy("good_id").count()
     assert plan.join(free, "good_id").where("free_codes != `count`").count() == 0
     assert plan.agg(F.sum("free_codes")).first()[0] != asked
-    reported = wh.read(*wh.ledger_version_path(AS_OF)).where("sended_to_gate is not null")
+    reported = ledger_jobs.ledger_version(spark, base, wh).where("sended_to_gate is not null")
     offered = ledger_jobs.upload_cycle(spark, base, 2, wh).agg(F.sum("page_size")).first()[0]
     left = jobs.pending_codes(spark, base).join(reported, "code_id", "left_anti").where("codetype is not null and gtin is not null")
     assert 0 < offered == left.groupBy("good_id").count().agg(F.sum(F.least("count", F.lit(300)))).first()[0]

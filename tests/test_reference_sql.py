@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import audit, bulk, exchange, forecast, goods, intake, ledger, reconcile, stock, upload
-from tessera.plans import jobs
+from tessera.operators import audit, bulk, exchange, forecast, goods, intake, ledger, reconcile, repair, stock, upload
+from tessera.plans import jobs, ledger_jobs
 from tessera.streaming import jobs as streaming
 
 from conftest import assert_same_rows
@@ -95,11 +95,17 @@ def test_stream_matches_reference_sql(spark, data_root, folder, name):
     assert_same_rows(job(spark, base), base, sql)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_upload_cycle_matches_reference_sql(spark, data_root, folder, scratch_dir):
-    from tessera.plans import ledger_jobs
-    from tessera.plans.store import Warehouse
+WRITING_PAIRS = {
+    "upload_cycle": (ledger_jobs.upload_cycle, ledger_jobs.UPLOAD_CYCLE_SQL),
+    "resume_exchange": (ledger_jobs.resume_exchange, ledger_jobs.RESUME_EXCHANGE_SQL),
+    "reload_unknown_marks": (ledger_jobs.reload_unknown_marks, repair.RELOAD_UNKNOWN_MARKS_SQL),
+    "plan_requests": (ledger_jobs.plan_requests, stock.REPLENISHMENT_PLAN_SQL),
+}
+
 
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(WRITING_PAIRS))
+def test_writing_job_matches_reference_sql(spark, data_root, folder, name):
     base = f"{data_root}/{folder}"
-    outbox = ledger_jobs.upload_cycle(spark, base, None, Warehouse(spark, scratch_dir))
-    assert_same_rows(outbox, base, ledger_jobs.UPLOAD_CYCLE_SQL)
+    job, sql = WRITING_PAIRS[name]
+    assert_same_rows(job(spark, base), base, sql)
