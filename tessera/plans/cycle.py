@@ -46,7 +46,7 @@ def ledger_before(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse)
     return Tables(spark, base).codes.select(*LEDGER_COLUMNS)
 
 
-def _record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> DataFrame:
+def record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> DataFrame:
     """Write the replies once per cycle, then give them ids (dense, above earlier cycles).
 
     Numbering reads its input several times, and reading an unwritten inbox calls the gateway.
@@ -65,9 +65,12 @@ def _record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) ->
 
 def replenish(spark: SparkSession, goods: DataFrame, ledger: DataFrame, cycle_id: int, as_of: dt.datetime, fetch_issue: Fetch, wh: Warehouse):
     """Plan, request and decode issued codes; returns (staged intake outcomes, appended rows)."""
-    plan = stock.replenishment_plan(goods, ledger).withColumn("cycle_id", F.lit(cycle_id).cast("long"))
-    requests = wh.outbox("requests", plan, cycle_id)
-    inbox = _record_inbox(wh, "issue", fetch_issue(requests), cycle_id)
+    # The gateway knows products by their gtin, so one without is never asked for.
+    plan = stock.replenishment_plan(goods, ledger)
+    requests = wh.outbox("requests", plan.where(F.col("gtin").isNotNull()), cycle_id)
+    unasked = plan.where(F.col("gtin").isNull()).select("good_id", F.lit("gtin").alias("field"), F.lit("null_field").alias("reason"))
+    wh.quarantine("requests", unasked, f"cycle-{cycle_id}")
+    inbox = record_inbox(wh, "issue", fetch_issue(requests), cycle_id)
     outcomes = wh.stage("cycle_issue_outcomes", intake.issue_outcomes(inbox, goods, intake.REPLY_COLUMNS), f"cycle-{cycle_id}")
     appended = intake.append_codes(outcomes.where(F.col("outcome") == intake.RESOLVED), ledger, as_of)
     return outcomes, appended
@@ -98,7 +101,7 @@ def run_cycle(
     pending = upload.pending_codes(goods, ledger)
     payloads = upload.build_payloads(upload.next_batch(goods, ledger))
     sent = wh.outbox("payloads", payloads, cycle_id)
-    acks_inbox = _record_inbox(wh, "upload", fetch_upload(sent), cycle_id)
+    acks_inbox = record_inbox(wh, "upload", fetch_upload(sent), cycle_id)
 
     ack_outcomes = wh.stage("cycle_ack_outcomes", reconcile.ack_outcomes(acks_inbox, goods, grown), run)
     matches = reconcile.matched_codes(ack_outcomes, grown)

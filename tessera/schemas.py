@@ -43,6 +43,13 @@ REPLIES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+# Answers of a gateway that is reached through a table; ``phase`` is issue or upload.
+GATE_ANSWERS = T.StructType([
+    T.StructField("answer_id", T.LongType()),
+    T.StructField("phase", T.StringType()),
+    *REPLIES.fields[1:],
+])
+
 MARK_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file_name", T.StringType()),
@@ -57,6 +64,7 @@ TABLES = {
     "issue_requests": ISSUE_REQUESTS,
     "issue_replies": REPLIES,
     "upload_replies": REPLIES,
+    "gate_answers": GATE_ANSWERS,
     "mark_lines": MARK_LINES,
 }
 
@@ -65,6 +73,7 @@ COPY_KEYS = {
     "codes": "code_id",
     "issue_replies": "reply_id",
     "upload_replies": "reply_id",
+    "gate_answers": "answer_id",
     "mark_lines": "line_id",
 }
 

@@ -75,3 +75,17 @@ def send_payloads(payloads: DataFrame, transport: Transport, slices: int | None
         return _call_all(batches, lambda r: transport.upload(r.gtin, r.body, int(r.cycle_id)))
 
     return rows.mapInPandas(run, INBOX_SCHEMA)
+
+
+def from_answers(answers: DataFrame, phase: str):
+    """A gateway function over a table of answers: the inbox rows for the requests or payloads given to it.
+
+    An answer belongs to the request of its phase, cycle and product number. Requests without one give no row.
+    """
+    replies = answers.where(F.col("phase") == phase).select("cycle_id", "request_gtin", "body", "error", "received_at")
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        asked = requests.select(F.col("cycle_id").cast("long"), F.col("gtin").alias("request_gtin"))
+        return replies.join(asked, ["cycle_id", "request_gtin"], "left_semi")
+
+    return fetch

@@ -40,9 +40,9 @@ def without_copies(df: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The six tables of one data folder, read lazily.
+    """The tables of one data folder, read lazily.
 
-    ``codes``, ``issue_replies``, ``upload_replies`` and ``mark_lines`` return
+    ``codes``, ``issue_replies``, ``upload_replies``, ``gate_answers`` and ``mark_lines`` return
     one row per key; ``raw(name)`` keeps repeated deliveries. ``codes_for``
     de-duplicates only the ledger columns a job reads.
     """
@@ -83,6 +83,10 @@ class Tables:
     def upload_replies(self) -> DataFrame:
         return self._distinct("upload_replies")
 
+    @cached_property
+    def gate_answers(self) -> DataFrame:
+        return self._distinct("gate_answers")
+
     @cached_property
     def mark_lines(self) -> DataFrame:
         return self._distinct("mark_lines")

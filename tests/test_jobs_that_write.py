@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.operators import repair
-from tessera.plans import cycle, jobs, ledger_jobs
+from tessera.plans import answered, cycle, jobs, ledger_jobs
 from tessera.plans.store import Warehouse
 
 AS_OF = dt.datetime(2024, 7, 1)
@@ -196,3 +196,16 @@ def test_later_jobs_see_what_earlier_ones_wrote(spark, data_root, scratch_dir):
     offered = ledger_jobs.upload_cycle(spark, base, 2, wh).agg(F.sum("page_size")).first()[0]
     left = jobs.pending_codes(spark, base).join(reported, "code_id", "left_anti").where("codetype is not null and gtin is not null")
     assert 0 < offered == left.groupBy("good_id").count().agg(F.sum(F.least("count", F.lit(300)))).first()[0]
+
+
+def test_a_table_of_answers_plays_the_gateway(spark, data_root):
+    base = f"{data_root}/odd"
+    answers = spark.read.parquet(f"{base}/gate_answers.parquet").where("cycle_id = 9452161")
+    asked = jobs.replenishment_plan(spark, base).select(F.col("gtin").alias("request_gtin"), "request_qty")
+    want = answers.where("phase = 'issue'").drop("answer_id", "phase").distinct().join(asked, "request_gtin")
+    got = answered.fetch_marks(spark, base)
+    columns = ["cycle_id", "request_gtin", "request_qty", "body", "error", "received_at"]
+    assert sorted(got.select(columns).collect(), key=str) == sorted(want.select(columns).collect(), key=str)
+    assert got.count() > 0
+    log = answered.run_cycle(spark, base)
+    assert {row["phase"] for row in log.select("phase").distinct().collect()} == {"issue", "upload"}
