@@ -77,15 +77,15 @@ def send_payloads(payloads: DataFrame, transport: Transport, slices: int | None
     return rows.mapInPandas(run, INBOX_SCHEMA)
 
 
-def from_answers(answers: DataFrame, phase: str):
-    """A gateway function over a table of answers: the inbox rows for the requests or payloads given to it.
+def answers_to(requests: DataFrame, answers: DataFrame, phase: str) -> DataFrame:
+    """The answers that a table holds for requests or payloads, by phase, cycle and product number."""
+    asked = requests.select(F.col("cycle_id").cast("long"), F.col("gtin").alias("request_gtin"))
+    return answers.where(F.col("phase") == phase).drop("phase").join(asked, ["cycle_id", "request_gtin"], "left_semi")
 
-    An answer belongs to the request of its phase, cycle and product number. Requests without one give no row.
-    """
-    replies = answers.where(F.col("phase") == phase).select("cycle_id", "request_gtin", "body", "error", "received_at")
 
-    def fetch(requests: DataFrame) -> DataFrame:
-        asked = requests.select(F.col("cycle_id").cast("long"), F.col("gtin").alias("request_gtin"))
-        return replies.join(asked, ["cycle_id", "request_gtin"], "left_semi")
+def from_answers(answers: DataFrame, phase: str):
+    """A gateway function over a table of answers: requests or payloads in, inbox rows out.
 
-    return fetch
+    Requests without an answer give no row.
+    """
+    return lambda requests: answers_to(requests, answers, phase).drop("answer_id")

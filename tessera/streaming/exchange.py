@@ -15,26 +15,33 @@ files. Every cycle then:
    product that no acknowledgement has stamped yet, so unacknowledged codes
    (refused, lost or unanswered) are offered again.
 
-A cycle that reads no new reply rows rewrites the outbox of the cycle before
-it instead of opening a new one, so polling an idle inbox changes nothing.
+A product is not asked for again while its last request is open: neither answered
+nor ``patience`` cycles old. Every pass is a cycle of its own, whether or not
+replies arrived, so a silent gateway holds nothing up.
 All state lives in shared folders (stream checkpoints and sinks, outboxes, a
 cycle log), so a lost driver or executor resumes from the last finished cycle.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import stock, upload
+from tessera.operators import exchange, stock, upload
+from tessera.plans.jobs import DEFAULT_AS_OF
 from tessera.plans.store import Warehouse
 from tessera.session import location_tag, warehouse_root
-from tessera.sources import Tables
+from tessera.sources import Tables, gateway
 from tessera.streaming import jobs as streams
 
+# Cycles after which an unanswered request counts as lost: an hour of 5-second cycles.
+PATIENCE = 720
+
 
 class ExchangeFolders:
     """Checkpoints, sinks and tables of one exchange (one inbox over one ledger)."""
@@ -54,9 +61,20 @@ def _rows_read(queries) -> int:
     return sum(int(getattr(p, "numInputRows", None) or p["numInputRows"]) for p in progress)
 
 
-def _last_cycle(wh: Warehouse) -> int:
-    log = wh.read_or_empty("applied_rows bigint, cycle_id bigint", "cycles")
-    return log.agg(F.max("cycle_id")).collect()[0][0] or 0
+def _last_cycle(wh: Warehouse) -> int | None:
+    """The last cycle whose log was written to its end."""
+    return max((int(name.removeprefix("cycle_id=")) for name in wh.finished("cycles")), default=None)
+
+
+def _open_requests(spark: SparkSession, wh: Warehouse, inbox_dir: str, since: int, before: int) -> DataFrame:
+    """gtins whose last request, in the cycles from ``since`` to ``before``, has no reply in the inbox."""
+    if not wh.exists("outbox", "requests"):
+        return spark.createDataFrame([], "gtin string")
+    sent = wh.read("outbox", "requests").where(F.col("cycle_id").between(since, before - 1))
+    latest = sent.groupBy("gtin").agg(F.max("cycle_id").cast("long").alias("cycle_id"))
+    replies = streams.read_replies(spark, inbox_dir, "issue_replies").where(F.col("cycle_id") >= since)
+    answered = replies.select("cycle_id", F.col("request_gtin").alias("gtin"))
+    return latest.join(answered, ["cycle_id", "gtin"], "left_anti").select("gtin")
 
 
 def next_requests(goods: DataFrame, codes: DataFrame, appended: DataFrame, cap: int = stock.DEFAULT_CAP) -> DataFrame:
@@ -89,54 +107,72 @@ def run_exchange(
     folders: ExchangeFolders | None = None,
     cap: int = stock.DEFAULT_CAP,
     limit: int = upload.DEFAULT_LIMIT,
+    first_cycle: int = 1,
+    patience: int = PATIENCE,
+    deliver: Callable[[DataFrame, DataFrame, int], None] | None = None,
 ) -> int:
     """Run ``cycles`` exchange cycles (forever when None), ``interval_s`` apart.
 
-    Returns the id of the last cycle written; its rows are read with
-    :func:`emitted`.
+    ``deliver(requests, payloads, cycle_id)`` is called once a cycle's outboxes are
+    written; without it, something else carries them to the gateway. Returns the id
+    of the last cycle written; its rows are read with :func:`emitted`.
     """
     folders = folders or ExchangeFolders(spark, inbox_dir, base)
     wh = folders.tables
     t = Tables(spark, base)
     done = 0
-    cycle_id = _last_cycle(wh)
+    last = _last_cycle(wh)
+    cycle_id = first_cycle - 1 if last is None else last
     while cycles is None or done < cycles:
         if done:
             time.sleep(interval_s)
+        cycle_id += 1
+        # Read before the inbox is drained: a reply that arrives meanwhile is applied in the next cycle.
+        waiting = wh.stage("open_requests", _open_requests(spark, wh, inbox_dir, cycle_id - patience, cycle_id), f"cycle-{cycle_id}")
         intake = streams.run_issue_ingest(spark, inbox_dir, base, folders.intake)
         acks = streams.run_ack_reconcile(spark, inbox_dir, base, folders.reconcile)
         streams.await_all(intake + acks)
         applied = _rows_read(intake) + _rows_read(acks)
-        if applied or cycle_id == 0:
-            cycle_id += 1
         appended = streams.appended_rows(spark, folders.intake)
         stamps = streams.stamp_rows(spark, folders.reconcile)
         free = t.codes_for("good_id", "sended_to_aw")
         produced = t.codes_for("good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate")
-        wh.outbox("requests", next_requests(t.goods, free, appended, cap), cycle_id)
-        wh.outbox("payloads", next_payloads(t.goods, produced, stamps, limit), cycle_id)
-        log = spark.createDataFrame([(applied,)], "applied_rows bigint")
+        short = next_requests(t.goods, free, appended, cap).where(F.col("gtin").isNotNull())
+        requests = wh.outbox("requests", short.join(waiting, "gtin", "left_anti"), cycle_id)
+        payloads = wh.outbox("payloads", next_payloads(t.goods, produced, stamps, limit), cycle_id)
+        if deliver:
+            deliver(requests, payloads, cycle_id)
+        log = spark.range(1).select(F.lit(applied).cast("long").alias("applied_rows"))
         wh.write_partition(log, "cycle_id", cycle_id, "cycles")
         done += 1
     return cycle_id
 
 
-def emitted(folders: ExchangeFolders, cycle_id: int) -> DataFrame:
-    """The requests and payloads one cycle wrote: (cycle_id, kind, good_id, gtin, quantity).
+def emitted(folders: ExchangeFolders, *cycle_ids: int) -> DataFrame:
+    """The requests and payloads that cycles wrote: (cycle_id, kind, good_id, gtin, quantity).
 
     ``quantity`` is the number of codes requested, or the page size of a payload.
     """
-    wh = folders.tables
-    requests = wh.read_partition("cycle_id", cycle_id, "outbox", "requests").select(
-        "cycle_id", F.lit("request").alias("kind"), "good_id", "gtin", F.col("request_qty").alias("quantity")
-    )
-    payloads = wh.read_partition("cycle_id", cycle_id, "outbox", "payloads").select(
-        "cycle_id", F.lit("payload").alias("kind"), "good_id", "gtin", F.col("page_size").alias("quantity")
-    )
-    return requests.unionByName(payloads)
-
-
-def stream_exchange(spark: SparkSession, base: str) -> DataFrame:
-    """One exchange cycle over a folder whose recorded replies form the inbox."""
-    folders = ExchangeFolders(spark, base, base)
-    return emitted(folders, run_exchange(spark, base, base, cycles=1, folders=folders))
+
+    def rows(table: str, kind: str, quantity: str) -> DataFrame:
+        written = folders.tables.read("outbox", table).where(F.col("cycle_id").isin(*cycle_ids))
+        return written.select(F.col("cycle_id").cast("long"), F.lit(kind).alias("kind"), "good_id", "gtin", F.col(quantity).alias("quantity"))
+
+    return rows("requests", "request", "request_qty").unionByName(rows("payloads", "payload", "page_size"))
+
+
+def stream_exchange(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, cycles: int = 4) -> DataFrame:
+    """The first ``cycles`` cycles from ``as_of``, with a gateway that answers through the ``gate_answers`` table."""
+    answers = Tables(spark, base).gate_answers.withColumnRenamed("answer_id", "reply_id")
+    inbox = os.path.join(warehouse_root(spark), "streams", streams.STREAM_LAYOUT, "inbox", location_tag(base))
+    folders = ExchangeFolders(spark, inbox, base)
+
+    def deliver(requests: DataFrame, payloads: DataFrame, cycle_id: int) -> None:
+        for sent, phase in ((requests, "issue"), (payloads, "upload")):
+            replies = gateway.answers_to(sent, answers, phase)
+            replies.write.mode("overwrite").parquet(os.path.join(inbox, f"{phase}_replies-{cycle_id}.parquet"))
+
+    first = exchange.cycle_at(as_of)
+    left = first + cycles - 1 - (_last_cycle(folders.tables) or first - 1)
+    run_exchange(spark, inbox, base, cycles=left, interval_s=0, folders=folders, first_cycle=first, deliver=deliver)
+    return emitted(folders, *range(first, first + cycles))

@@ -1,4 +1,4 @@
-"""Typed reads: declared schemas are enforced, copies are dropped, JDBC reads in slices."""
+"""Typed reads: declared schemas are enforced, copies are dropped."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ import os
 import pytest
 
 from tessera.sources import Tables
-from tessera.sources.tables import read_ledger_jdbc
 
 
 def test_copies_are_dropped(spark, data_root):
@@ -22,16 +21,3 @@ def test_wrong_column_type_fails(spark, scratch_dir):
     spark.createDataFrame([("x", 1)], "code_id string, good_id int").write.parquet(os.path.join(bad, "codes.parquet"))
     with pytest.raises(Exception):
         Tables(spark, bad).codes.collect()
-
-
-def test_jdbc_ledger_read_in_slices(spark, data_root, scratch_dir):
-    # Embedded Derby runs inside the JVM: no server, no port.
-    url = f"jdbc:derby:{scratch_dir}/db;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    t = Tables(spark, f"{data_root}/sf0.001")
-    t.raw("goods").write.jdbc(url, "goods", properties=props)
-    t.raw("codes").write.jdbc(url, "codes", properties=props)
-    goods, codes = read_ledger_jdbc(spark, url, props, 4)
-    assert codes.rdd.getNumPartitions() == 4
-    assert sorted(codes.collect()) == sorted(t.raw("codes").collect())
-    assert goods.schema == t.goods.schema

@@ -110,7 +110,7 @@ def _emitted_rows(df):
     return sorted(tuple(r) for r in df.select("kind", "good_id", "gtin", "quantity").collect())
 
 
-def test_exchange_cycles_apply_replies_and_offer_unacknowledged_codes_again(spark, data_root, scratch_dir):
+def test_exchange_asks_once_and_offers_unacknowledged_codes_again(spark, data_root, scratch_dir):
     base = f"{data_root}/odd"
     t = Tables(spark, base)
     inbox = os.path.join(scratch_dir, "inbox")
@@ -122,7 +122,7 @@ def test_exchange_cycles_apply_replies_and_offer_unacknowledged_codes_again(spar
     assert exchange.run_exchange(spark, inbox, base, folders=folders) == 1
     appended = intake.as_ledger_rows(jobs.append_codes(spark, base))
     plan = stock.replenishment_plan(t.goods, t.codes.unionByName(appended))
-    want_requests = [("request", r.good_id, r.gtin, r.request_qty) for r in plan.collect()]
+    want_requests = [("request", r.good_id, r.gtin, r.request_qty) for r in plan.where("gtin is not null").collect()]
     payloads = jobs.build_payloads(spark, base)
     want_first = [("payload", r.good_id, r.gtin, r.page_size) for r in payloads.collect()]
     assert _emitted_rows(exchange.emitted(folders, 1)) == sorted(want_requests + want_first)
@@ -135,13 +135,27 @@ def test_exchange_cycles_apply_replies_and_offer_unacknowledged_codes_again(spar
     left = upload.pending_codes(t.goods, t.codes.join(matched, "code_id", "left_anti"))
     again = upload.build_payloads(upload.upload_batch(upload.valid_pending(left)))
     want_second = [("payload", r.good_id, r.gtin, r.page_size) for r in again.collect()]
-    assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_requests + want_second)
+    # No request was answered: the recorded replies belong to earlier cycles.
+    assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_second)
     bodies = exchange.emitted(folders, 2)
     assert bodies.where(F.col("quantity") > upload.DEFAULT_LIMIT).count() == 0
 
-    # An idle poll rewrites cycle 2 with the same rows instead of opening cycle 3.
-    assert exchange.run_exchange(spark, inbox, base, folders=folders) == 2
-    assert _emitted_rows(exchange.emitted(folders, 2)) == sorted(want_requests + want_second)
+    # A silent gateway holds nothing up; requests that were lost are made again.
+    assert exchange.run_exchange(spark, inbox, base, folders=folders, patience=0) == 3
+    assert _emitted_rows(exchange.emitted(folders, 3)) == sorted(want_requests + want_second)
+
+
+def test_exchange_applies_the_answers_to_its_own_requests(spark, data_root):
+    base = f"{data_root}/odd"
+    rows = exchange.stream_exchange(spark, base, cycles=2)
+    first, second = (rows.where(F.col("cycle_id") == cycle) for cycle in (9452161, 9452162))
+    asked = first.where("kind = 'request'").select("gtin")
+    answers = spark.read.parquet(f"{base}/gate_answers.parquet").where("cycle_id = 9452161 and phase = 'issue'")
+    unanswered = asked.join(answers.select(F.col("request_gtin").alias("gtin")), "gtin", "left_anti")
+    assert asked.count() > 0
+    assert second.where("kind = 'request'").join(unanswered, "gtin").count() == 0
+    # Running again goes on where the exchange stopped: nothing is left of these two cycles.
+    assert sorted(exchange.stream_exchange(spark, base, cycles=2).collect(), key=str) == sorted(rows.collect(), key=str)
 
 
 def test_streams_read_a_table_stored_as_a_folder(spark, data_root, scratch_dir):
