@@ -1,8 +1,8 @@
 """Score texts with a word-pair language model that is trained on the same corpus.
 
 The chance of a word after another mixes their counted frequency with the word's own:
-its share of all words if it is common, else the chance of its spelling (letters drawn
-one by one), so unseen words have a probability too. Word pairs are dealt to shards by their first word; each shard
+its share of all words if it is common, else that of a word which occurs once. Unseen
+words count as one such word. Word pairs are dealt to shards by their first word; each shard
 builds a compact trie from the training pairs and looks up the pairs of all texts.
 Common first words, which could overfill a shard, are dealt out by both words.
 """
@@ -25,13 +25,14 @@ from tessera.llm.staging import staged
 SHARD_PAIRS = 2_000_000
 #: Words with this share of all tokens or twice as much are common.
 COMMON_SHARE = 1 / 50_000
-#: Pairs after a word that the next word's own chance counts for.
-OWN_WEIGHT = 2.0
+#: A word that occurs n times is followed by about n to this power different words (Heaps' law).
+#: The next word's own chance counts for as many pairs.
+FOLLOWERS = 0.75
 #: Words' own chances travel as whole steps of this many per decade.
 STEPS_PER_DECADE = 4
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(1)
-_PACKED = {"contexts": "<u8", "runs": "<u4", "words": "<u4", "spelling": "u1", "owner": "<u4"}
+_PACKED = {"contexts": "<u8", "runs": "<u4", "words": "<u4", "own": "u1", "owner": "<u4"}
 #: What a shard returns for each text of a block that has pairs there.
 _SUMS = {"owner": "<u4", "pairs": "<u4", "known": "<u4", "log_counts": "<f8", "log_chance": "<f4"}
 
@@ -45,22 +46,20 @@ def _unpack(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), dtype)
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens of a piece, each text closed by an END: (tokens, texts, positions of the ENDs, word starts)."""
+def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of a piece, each text closed by an END: (tokens, texts, positions of the ENDs)."""
     words = split_words(data, offsets, NOT_SPACE)
     tokens = np.insert(words.hashes, words.first[1:], END)
     ends = words.first[1:] + np.arange(len(offsets) - 1)
-    return tokens, np.repeat(np.arange(len(offsets) - 1), words.counts + 1), ends, words.starts if words.starts is not None else np.zeros(0, np.int64)
+    return tokens, np.repeat(np.arange(len(offsets) - 1), words.counts + 1), ends
 
 
-def _letters(data: np.ndarray) -> np.ndarray:
-    """Each byte with A-Z lower-cased, white space as 0."""
-    folded = np.where((data >= 65) & (data <= 90), data + 32, data)
-    return np.where(NOT_SPACE[data], folded, 0)
+def _own_weight(seen: np.ndarray) -> np.ndarray:
+    return np.maximum(seen, 1.0) ** FOLLOWERS
 
 
-def _survey(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """Letter frequencies, common words, and the number of tokens."""
+def _survey(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """Common words, and the number of tokens."""
     total = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     share = max(round(1 / COMMON_SHARE), total // SHARD_PAIRS)
 
@@ -70,19 +69,14 @@ def _survey(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
                 tokens, *_ = _tokens(data, offsets)
                 values, counts = np.unique(tokens, return_counts=True)
                 common = counts * share >= len(tokens)
-                letters = np.bincount(_letters(data), minlength=256)
-                letters[0] = len(tokens)
-                yield pa.RecordBatch.from_arrays([pa.array(np.append(np.arange(256), values[common].view(np.int64))), pa.array(np.append(letters, counts[common])), pa.array(np.arange(256 + common.sum()) < 256)], ["what", "n", "letter"])
-
-    counted = texts.select("text").mapInArrow(run, "what long, n long, letter boolean").groupBy("what", "letter").agg(F.sum("n").alias("n"))
-    counted = staged(counted)
-    letters = np.ones(256)
-    for row in counted.where("letter").collect():
-        letters[row["what"]] += row["n"]
-    tokens = int(letters[0])
+                # The row without a word holds the number of tokens.
+                yield pa.RecordBatch.from_arrays([pa.array([None, *values[common].view(np.int64).tolist()], pa.int64()), pa.array(np.append(len(tokens), counts[common]))], ["word", "n"])
+
+    counted = staged(texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    tokens = counted.where("word is null").agg(F.sum("n")).first()[0] or 0
     # A word with twice this share of all tokens is sure to be here, and at most ``share`` words are.
-    common = [row["what"] for row in counted.where(~F.col("letter") & (F.col("n") * share >= tokens)).collect()]
-    return letters / letters.sum(), np.sort(np.array(common, np.int64).view(np.uint64)), tokens
+    common = [row["word"] for row in counted.where(F.col("word").isNotNull() & (F.col("n") * share >= tokens)).collect()]
+    return np.sort(np.array(common, np.int64).view(np.uint64)), tokens
 
 
 def _count_common(texts: DataFrame, common: np.ndarray) -> np.ndarray:
@@ -104,13 +98,13 @@ def _count_common(texts: DataFrame, common: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _deal(texts: DataFrame, spelling: np.ndarray, common: np.ndarray, common_counts: np.ndarray, total: int, shards: int) -> DataFrame:
+def _deal(texts: DataFrame, common: np.ndarray, common_counts: np.ndarray, total: int, shards: int) -> DataFrame:
     """The word pairs of all texts, packed by shard and block of texts.
 
     Pairs name their text by twice its place in the block, plus 1 if the text is learned
     from. The ids of a block travel with one of its rows only.
     """
-    costs = -np.log10(spelling) * STEPS_PER_DECADE
+    once = np.log10(total + 1) * STEPS_PER_DECADE
     own = -np.log10(np.maximum(common_counts, 1) / max(total, 1)) * STEPS_PER_DECADE
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,12 +113,10 @@ def _deal(texts: DataFrame, spelling: np.ndarray, common: np.ndarray, common_cou
             learned = batch.column(2).to_numpy(zero_copy_only=False)
             for row, data, offsets in pieces(batch.column(0), 8 << 20):
                 block += 1
-                tokens, text, ends, starts = _tokens(data, offsets)
+                tokens, text, ends = _tokens(data, offsets)
                 before = np.append(END, tokens[:-1])
                 before[ends[:-1] + 1] = END
-                letters = _letters(data)
-                cost = np.add.reduceat(np.where(letters > 0, costs[letters], 0.0), starts) if len(starts) else np.zeros(0)
-                cost = np.insert(cost, ends - np.arange(len(ends)), 0.0) + costs[0]
+                cost = np.full(len(tokens), once)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
                     cost = np.where((common[at] == tokens) & (common_counts[at] > 0), own[at], cost)
@@ -139,7 +131,7 @@ def _deal(texts: DataFrame, spelling: np.ndarray, common: np.ndarray, common_cou
                 for number in np.union1d(np.flatnonzero(np.diff(bounds)), [block % shards]):
                     mine = order[bounds[number] : bounds[number + 1]]
                     contexts, runs = np.unique(before[mine], return_counts=True)
-                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "spelling": cost[mine], "owner": owner[mine]}
+                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "own": cost[mine], "owner": owner[mine]}
                     named = [0, rows if number == block % shards else 0]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number], pa.int64()), pa.array([block], pa.int64()), *(pa.ListArray.from_arrays(pa.array(named, pa.int32()), batch.column(c).slice(row, rows)) for c in (1, 2)), *(pa.array([_pack(packed[k], t)], pa.binary()) for k, t in _PACKED.items())],
@@ -156,7 +148,7 @@ def _score_shard(table: pa.Table, common: np.ndarray, common_counts: np.ndarray)
     rows = [len(x) for x in parts["owner"]]
     owner = np.concatenate(parts["owner"])
     contexts = np.repeat(np.concatenate(parts["contexts"]), np.concatenate(parts["runs"]))
-    words, spelling = np.concatenate(parts["words"]), np.concatenate(parts["spelling"])
+    words, own = np.concatenate(parts["words"]), np.concatenate(parts["own"])
     del parts
     training = owner % 2 == 1
     order = np.flatnonzero(training)[np.lexsort((words[training], contexts[training]))]
@@ -179,9 +171,11 @@ def _score_shard(table: pa.Table, common: np.ndarray, common_counts: np.ndarray)
                 found = np.where(values[at] == sought, n[at], found)
         return found
 
-    trie = PairTrie(pair_contexts, pair_words, pairs / (occurrences(pair_contexts) + OWN_WEIGHT))
+    before = occurrences(pair_contexts)
+    trie = PairTrie(pair_contexts, pair_words, pairs / (before + _own_weight(before)))
     seen = occurrences(contexts)
-    chance = trie.find(contexts, words) + OWN_WEIGHT / (seen + OWN_WEIGHT) * 10.0 ** (-spelling.astype(float) / STEPS_PER_DECADE)
+    weight = _own_weight(seen)
+    chance = trie.find(contexts, words) + weight / (seen + weight) * 10.0 ** (-own.astype(float) / STEPS_PER_DECADE)
     log_counts, log_chance = np.log10(seen + 1), np.log10(chance)
     sums, begin = {k: [] for k in _SUMS}, 0
     for size in rows:
@@ -217,10 +211,10 @@ def score_texts(documents: DataFrame, learns_from: str = "true") -> DataFrame:
     ``score`` that under the pair model. Rows that share a doc_id are added up.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.expr(learns_from), F.lit(False)).alias("learned"))
-    spelling, common, total = _survey(texts)
+    common, total = _survey(texts)
     common_counts = _count_common(texts, common)
     key = texts.schema["doc_id"].dataType.simpleString()
-    dealt = _deal(texts, spelling, common, common_counts, total, 1 + total // SHARD_PAIRS)
+    dealt = _deal(texts, common, common_counts, total, 1 + total // SHARD_PAIRS)
     by_block = dealt.groupBy("shard").applyInArrow(
         lambda table: _score_shard(table, common, common_counts),
         f"block long, ids array<{key}>, learned array<boolean>, types long, " + ", ".join(f"{k} binary" for k in _SUMS),

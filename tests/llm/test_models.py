@@ -79,3 +79,18 @@ def test_token_counts_and_better_scores_for_seen_order(spark, documents):
         assert abs(got[i].base_score - want) < 1e-6 and math.isfinite(got[i].score)
     assert got[103].score > got[102].score > got[104].score * 10
     assert score_texts(documents([])).count() == 0
+
+
+def test_word_pairs_predict_held_out_texts_better_than_single_words(spark, documents):
+    rng = random.Random(5)
+    follows = {a: rng.sample("abcdefghijklmnopqrst", 2) for a in "abcdefghijklmnopqrst"}
+
+    def text() -> str:
+        words = [rng.choice("abcdefghijklmnopqrst")]
+        while len(words) < 50:
+            words.append(rng.choice(follows[words[-1]]))
+        return " ".join([*words, f"new{rng.random()}"])
+
+    scored = score_texts(documents([(i, text(), "en", "s") for i in range(100)]), "doc_id % 7 != 2")
+    held_out = [r for r in scored.collect() if r.doc_id % 7 == 2]
+    assert held_out and all(r.score > r.base_score for r in held_out)
