@@ -228,8 +228,9 @@ def mark_file_summary(spark: SparkSession, base: str) -> DataFrame:
     return bulk.mark_file_summary(_classified_lines(Tables(spark, base)))
 
 
-def unknown_marks(t: Tables) -> DataFrame:
+def unknown_marks(spark: SparkSession, base: str) -> DataFrame:
     """Decoded marks of replies and file lines whose product number no product has."""
+    t = Tables(spark, base)
     marks = _resolved(t).where(F.col("outcome") == intake.UNKNOWN_GTIN)
     lines = _classified_lines(t).where(F.col("outcome") == intake.UNKNOWN_GTIN)
     mark = ["gtin", "serial", "crypto"]

@@ -187,7 +187,7 @@ def reload_unknown_marks(spark: SparkSession, base: str, as_of: dt.datetime = DE
     goods_ops.ensure_unique_gtin(t.goods)
     repairs = wh.publish(repair.repaired_gtins(t.goods), "repairs")
     wh.publish(repair.repaired_goods(t.goods, repairs), "goods")
-    marks = repair.reloadable_marks(jobs.unknown_marks(t), repairs).join(_appended(wh).select(*ORIGIN), ORIGIN, "left_anti")
+    marks = repair.reloadable_marks(jobs.unknown_marks(spark, base), repairs).join(_appended(wh).select(*ORIGIN), ORIGIN, "left_anti")
     batch = wh.next_batch("repair")
     new = repair.reloaded_rows(marks, _known_ids(t, wh), as_of)
     if not new.isEmpty():
