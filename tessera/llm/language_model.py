@@ -1,10 +1,11 @@
 """Score texts with a word-pair language model that is trained on the same corpus.
 
-The chance of a word after another mixes their counted frequency with the word's own:
-its share of all words if it is common, else that of a word which occurs once. Unseen
-words count as one such word. Word pairs are dealt to shards by their first word; each shard
-builds a compact trie from the training pairs and looks up the pairs of all texts.
-Common first words, which could overfill a shard, are dealt out by both words.
+The chance of a word after another mixes their counted frequency with the word's own
+share of all words. Unseen words count as one word that occurs once. Word pairs are dealt
+to shards by their first word; each shard builds a compact trie from the training pairs and
+looks up the pairs of all texts. Common first words, which could overfill a shard, are dealt
+out by both words. The other words are counted in shards of their own, which send each
+count to the pair shards where the word comes second.
 """
 
 from __future__ import annotations
@@ -32,7 +33,11 @@ FOLLOWERS = 0.75
 STEPS_PER_DECADE = 4
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(1)
-_PACKED = {"contexts": "<u8", "runs": "<u4", "words": "<u4", "own": "u1", "owner": "<u4"}
+_PACKED = {"contexts": "<u8", "runs": "<u4", "words": "<u4", "owner": "<u4"}
+#: The words of a block, how often each is learned from, and the pair shards that need its count.
+_ASKED = {"words": "<u8", "learned": "<u4", "runs": "<u4", "shards": "<u4"}
+#: Words as pairs name them, and their own chances in steps.
+_OWN = {"words": "<u4", "own": "u1"}
 #: What a shard returns for each text of a block that has pairs there.
 _SUMS = {"owner": "<u4", "pairs": "<u4", "known": "<u4", "log_counts": "<f8", "log_chance": "<f4"}
 
@@ -98,14 +103,73 @@ def _count_common(texts: DataFrame, common: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _deal(texts: DataFrame, common: np.ndarray, common_counts: np.ndarray, total: int, shards: int) -> DataFrame:
+def _own_cost(counts: np.ndarray, total: int) -> np.ndarray:
+    """The chance of words with these counts, as steps below 1; unseen words count as one seen once."""
+    chance = np.where(counts > 0, counts / max(total, 1), 1 / (total + 1))
+    return np.clip(np.rint(-np.log10(chance) * STEPS_PER_DECADE), 0, 255).astype(np.uint8)
+
+
+def _is_common(common: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    if not len(common):
+        return np.zeros(len(tokens), bool)
+    return common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+
+
+def _pairs(tokens: np.ndarray, ends: np.ndarray, common: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """What comes before each token, and the shard of the pair."""
+    before = np.append(END, tokens[:-1])
+    before[ends[:-1] + 1] = END
+    split = _is_common(common, before)
+    return before, (mix(before + np.where(split, mix(tokens), np.uint64(0))) % np.uint64(shards)).astype(np.int64)
+
+
+def _own_chances(texts: DataFrame, common: np.ndarray, total: int, shards: int) -> DataFrame:
+    """For each pair shard, the chances of the words that come second there and are not common."""
+    counters = 1 + total // (4 * SHARD_PAIRS)
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            learned = batch.column(1).to_numpy(zero_copy_only=False)
+            for row, data, offsets in pieces(batch.column(0), 8 << 20):
+                tokens, text, ends = _tokens(data, offsets)
+                _, shard = _pairs(tokens, ends, common, shards)
+                rare = ~_is_common(common, tokens)
+                words, at = np.unique(tokens[rare], return_inverse=True)
+                counts = np.bincount(at, learned[row : row + len(ends)][text[rare]], len(words))
+                needed = np.unique(at * shards + shard[rare])
+                runs = np.bincount(needed // shards, minlength=len(words))
+                counter = (mix(words) % np.uint64(counters)).astype(np.int64)
+                order = np.argsort(counter, kind="stable")
+                bounds = np.searchsorted(counter[order], np.arange(counters + 1))
+                by_counter = needed[np.argsort(counter[needed // shards], kind="stable")] % shards
+                ends_of_runs = np.append(0, np.cumsum(runs[order]))
+                for number in np.flatnonzero(np.diff(bounds)):
+                    low, high = bounds[number], bounds[number + 1]
+                    mine = order[low:high]
+                    packed = {"words": words[mine], "learned": counts[mine], "runs": runs[mine], "shards": by_counter[ends_of_runs[low] : ends_of_runs[high]]}
+                    yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *(pa.array([_pack(packed[k], t)], pa.binary()) for k, t in _ASKED.items())], ["counter", *_ASKED])
+
+    def answer(table: pa.Table) -> pa.Table:
+        asked = {k: np.concatenate([_unpack(x, t) for x in table[k].to_pylist()]) for k, t in _ASKED.items()}
+        words, at = np.unique(asked["words"], return_inverse=True)
+        own = _own_cost(np.bincount(at, asked["learned"], len(words)), total)
+        needed = np.unique(asked["shards"].astype(np.int64) * len(words) + np.repeat(at, asked["runs"]))
+        shard, at = needed // len(words), needed % len(words)
+        numbers, first = np.unique(shard, return_index=True)
+        parts = np.split(at, first[1:])
+        packed = {"words": [_pack(words[x] >> np.uint64(32), _OWN["words"]) for x in parts], "own": [_pack(own[x], _OWN["own"]) for x in parts]}
+        return pa.table({"shard": pa.array(numbers, pa.int64()), **{k: pa.array(v, pa.binary()) for k, v in packed.items()}})
+
+    asked = texts.select("text", "learned").mapInArrow(ask, "counter long, " + ", ".join(f"{k} binary" for k in _ASKED))
+    return asked.groupBy("counter").applyInArrow(answer, "shard long, " + ", ".join(f"{k} binary" for k in _OWN))
+
+
+def _deal(texts: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
     """The word pairs of all texts, packed by shard and block of texts.
 
     Pairs name their text by twice its place in the block, plus 1 if the text is learned
     from. The ids of a block travel with one of its rows only.
     """
-    once = np.log10(total + 1) * STEPS_PER_DECADE
-    own = -np.log10(np.maximum(common_counts, 1) / max(total, 1)) * STEPS_PER_DECADE
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -114,16 +178,7 @@ def _deal(texts: DataFrame, common: np.ndarray, common_counts: np.ndarray, total
             for row, data, offsets in pieces(batch.column(0), 8 << 20):
                 block += 1
                 tokens, text, ends = _tokens(data, offsets)
-                before = np.append(END, tokens[:-1])
-                before[ends[:-1] + 1] = END
-                cost = np.full(len(tokens), once)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                    cost = np.where((common[at] == tokens) & (common_counts[at] > 0), own[at], cost)
-                cost = np.clip(np.rint(cost), 0, 255)
-                at = np.minimum(np.searchsorted(common, before), max(len(common) - 1, 0))
-                split = common[at] == before if len(common) else np.zeros(len(before), bool)
-                shard = (mix(before + np.where(split, mix(tokens), np.uint64(0))) % np.uint64(shards)).astype(np.int64)
+                before, shard = _pairs(tokens, ends, common, shards)
                 order = np.lexsort((before, shard))
                 bounds = np.searchsorted(shard[order], np.arange(shards + 1))
                 rows = len(ends)
@@ -131,7 +186,7 @@ def _deal(texts: DataFrame, common: np.ndarray, common_counts: np.ndarray, total
                 for number in np.union1d(np.flatnonzero(np.diff(bounds)), [block % shards]):
                     mine = order[bounds[number] : bounds[number + 1]]
                     contexts, runs = np.unique(before[mine], return_counts=True)
-                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "own": cost[mine], "owner": owner[mine]}
+                    packed = {"contexts": contexts, "runs": runs, "words": tokens[mine] >> np.uint64(32), "owner": owner[mine]}
                     named = [0, rows if number == block % shards else 0]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([number], pa.int64()), pa.array([block], pa.int64()), *(pa.ListArray.from_arrays(pa.array(named, pa.int32()), batch.column(c).slice(row, rows)) for c in (1, 2)), *(pa.array([_pack(packed[k], t)], pa.binary()) for k, t in _PACKED.items())],
@@ -142,14 +197,20 @@ def _deal(texts: DataFrame, common: np.ndarray, common_counts: np.ndarray, total
     return texts.select("text", "doc_id", "learned").mapInArrow(run, f"shard long, block long, ids array<{key}>, learned array<boolean>, " + ", ".join(f"{k} binary" for k in _PACKED))
 
 
-def _score_shard(table: pa.Table, common: np.ndarray, common_counts: np.ndarray) -> pa.Table:
-    """Train on the learned pairs of a shard and add up the logarithms of all its pairs per text and block."""
+def _score_shard(table: pa.Table, chances: pa.Table, common: np.ndarray, common_counts: np.ndarray, total: int) -> pa.Table:
+    """Train on the learned pairs of a shard and add up the logarithms of all its pairs per text and block.
+
+    ``chances`` has the own chances of the words that are not common.
+    """
     parts = {k: [_unpack(x, t) for x in table[k].to_pylist()] for k, t in _PACKED.items()}
     rows = [len(x) for x in parts["owner"]]
     owner = np.concatenate(parts["owner"])
     contexts = np.repeat(np.concatenate(parts["contexts"]), np.concatenate(parts["runs"]))
-    words, own = np.concatenate(parts["words"]), np.concatenate(parts["own"])
+    words = np.concatenate(parts["words"])
     del parts
+    named, own = (np.concatenate([first, *(_unpack(x, _OWN[k]) for x in chances[k].to_pylist())]) for k, first in (("words", (common >> np.uint64(32)).astype("<u4")), ("own", _own_cost(common_counts, total))))
+    by_word = np.lexsort((own, named))
+    own = own[by_word][np.searchsorted(named[by_word], words)]
     training = owner % 2 == 1
     order = np.flatnonzero(training)[np.lexsort((words[training], contexts[training]))]
     heads = np.flatnonzero(np.append(True, (contexts[order][1:] != contexts[order][:-1]) | (words[order][1:] != words[order][:-1]))) if len(order) else order
@@ -214,9 +275,10 @@ def score_texts(documents: DataFrame, learns_from: str = "true") -> DataFrame:
     common, total = _survey(texts)
     common_counts = _count_common(texts, common)
     key = texts.schema["doc_id"].dataType.simpleString()
-    dealt = _deal(texts, common, common_counts, total, 1 + total // SHARD_PAIRS)
-    by_block = dealt.groupBy("shard").applyInArrow(
-        lambda table: _score_shard(table, common, common_counts),
+    shards = 1 + total // SHARD_PAIRS
+    chances = _own_chances(texts, common, total, shards)
+    by_block = _deal(texts, common, shards).groupBy("shard").cogroup(chances.groupBy("shard")).applyInArrow(
+        lambda pairs, chances: _score_shard(pairs, chances, common, common_counts, total),
         f"block long, ids array<{key}>, learned array<boolean>, types long, " + ", ".join(f"{k} binary" for k in _SUMS),
     )
     scored = by_block.groupBy("block").applyInArrow(_merge_block, f"doc_id {key}, learned boolean, types long, pairs long, known long, log_counts double, log_chance double")

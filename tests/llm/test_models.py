@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 
+from tessera.llm import language_model
 from tessera.llm.language import identify_languages
 from tessera.llm.language_model import score_texts
 from tessera.llm.ngram_trie import EliasFano, PairTrie
@@ -94,3 +95,16 @@ def test_word_pairs_predict_held_out_texts_better_than_single_words(spark, docum
     scored = score_texts(documents([(i, text(), "en", "s") for i in range(100)]), "doc_id % 7 != 2")
     held_out = [r for r in scored.collect() if r.doc_id % 7 == 2]
     assert held_out and all(r.score > r.base_score for r in held_out)
+
+
+def test_words_that_are_not_common_keep_their_own_chance(spark, documents, monkeypatch):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(60) for _ in range(1 + i % 12)]
+    rows = [(i, " ".join(rng.choices(words, k=40))) for i in range(60)] + [(100, "new w11"), (101, "new w0"), (102, "new unseen")]
+    scores = lambda: {r.doc_id: r.score for r in score_texts(documents(rows), "doc_id < 60").collect()}
+    all_common = scores()
+    monkeypatch.setattr(language_model, "COMMON_SHARE", 0.02)
+    monkeypatch.setattr(language_model, "SHARD_PAIRS", 500)
+    some_common = scores()
+    assert all(abs(some_common[i] - score) < 1e-3 for i, score in all_common.items())
+    assert some_common[100] > some_common[101] > some_common[102]
