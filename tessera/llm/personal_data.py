@@ -1,8 +1,9 @@
 """Find and redact personal data: strict patterns, plus look-alikes that boosted trees accept.
 
-Wide generators propose overlapping candidate spans. Gradient-boosted trees learn
-from format and context how candidates that hold strictly valid data look, and
-accept others like them above a threshold calibrated on held-out candidates. The
+Wide generators propose overlapping candidate spans. Checks that do not need the
+strict form tell for most of them whether they are personal data. Gradient-boosted
+trees learn from these how such data look in format and context, and accept others like
+them above a threshold calibrated on held-out candidates. The
 trees become column expressions, so texts are redacted in one pass without a join.
 """
 
@@ -36,6 +37,8 @@ CANDIDATES = {
     "phone": r"(?<![0-9])[+(]?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+",
 }
 CONTEXT = {"email": "mail|contact|write", "ip": r"\bip\b|host|server|address", "card": "card|visa|pay|account", "phone": "phone|tel|call|fax|mobile"}
+#: Before numbers that are no phone numbers.
+OTHER_NUMBERS = r"order|invoice|isbn|serial|version|date|\bid\b|\bno\b|[#=]"
 CONTEXT_CHARS = 24
 #: Candidates that the trees are fitted on, drawn in a seeded order from all documents.
 SAMPLE_ROWS = 20_000
@@ -86,6 +89,20 @@ def _candidates(text: Column) -> Column:
     return F.transform(found, lambda s: F.struct(s.alias("span"), F.lower(F.substr(text, start(s) + 1, s["start"] - start(s))).alias("before")))
 
 
+def _check(candidate: Column) -> Column:
+    """Whether a candidate is personal data, however it is written; null if that cannot be told."""
+    kind, value, before = candidate["span"]["kind"], candidate["span"]["value"], candidate["before"]
+    address = F.regexp_replace(F.regexp_replace(value, r"\x20?[(\[{]at[)\]}]\x20?", "@"), r"^[^A-Za-z0-9]++|[^A-Za-z0-9]{1,9}$", "")
+    name = r"^[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"
+    email = F.when(address.rlike(name + r"(?:\.[A-Za-z0-9-]++)++$"), True).when(~address.rlike(name + "$"), False)
+    ip = F.when(~_valid("ip", F.struct(F.translate(value, ",:", "..").alias("value"))), False).when(~value.rlike("[,:]"), True)
+    phone = (
+        F.when(~F.length(_digits(value)).between(9, 15) | value.rlike(r"^(?:19|20)[0-9]{2}[.-][01]?[0-9][.-][0-3]?[0-9]"), False)
+        .when(before.rlike(CONTEXT["phone"]), True).when(before.rlike("|".join([OTHER_NUMBERS, CONTEXT["ip"], CONTEXT["card"]])), False)
+    )
+    return F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "card", _valid("card", candidate["span"])).otherwise(phone)
+
+
 def _features(candidate: Column) -> dict[str, Column]:
     """Format and context of a candidate. Exact checks, such as check digits, are left out."""
     value, before = candidate["span"]["value"], candidate["before"]
@@ -111,7 +128,7 @@ def _tree(lines: list[str], features: list[Column]) -> Column:
 
 
 class PersonalDataFinder:
-    """Strict spans, plus candidates that the fitted trees accept."""
+    """Strict spans, plus candidates that the fitted trees accept and no check refutes."""
 
     def __init__(self, trees: list[str], weights: list[float], thresholds: dict[str, float]):
         self.trees, self.weights, self.thresholds = trees, weights, thresholds
@@ -126,19 +143,22 @@ class PersonalDataFinder:
         if not self.thresholds:
             return strict
         enough = lambda s: reduce(lambda rest, kind: F.when(s["span"]["kind"] == kind, s["score"] >= self.thresholds[kind]).otherwise(rest), self.thresholds, F.lit(False))
-        free = F.filter(_candidates(text), lambda c: ~F.exists(strict, lambda s: _overlap(s, c["span"])))
+        # Digits alone, without a word that tells what they are, could be anything.
+        possible = lambda c: F.coalesce(_check(c), c["span"]["value"].rlike("[^0-9]"))
+        free = F.filter(_candidates(text), lambda c: ~F.exists(strict, lambda s: _overlap(s, c["span"])) & possible(c))
         scored = F.filter(F.transform(free, lambda c: F.struct(self.score(c).alias("score"), c["span"].alias("span"))), enough)
         beaten = lambda c: F.exists(scored, lambda other: _overlap(other["span"], c["span"]) & (other > c))
         return F.concat(strict, F.transform(F.filter(scored, lambda c: ~beaten(c)), lambda c: c["span"]))
 
 
 def fit(documents: DataFrame) -> PersonalDataFinder:
-    """Learn from the candidates of all texts; those that overlap a strict span of their kind are the positives."""
+    """Learn from the candidates of all texts that overlap a strict span or can be checked."""
     rows = documents.select(F.coalesce("text", F.lit("")).alias("text")).select(strict_spans(F.col("text")).alias("strict"), F.explode(_candidates(F.col("text"))).alias("c"))
-    label = F.exists("strict", lambda s: _overlap(s, F.col("c.span")) & (s["kind"] == F.col("c.span.kind"))).cast("double")
+    touched = F.filter("strict", lambda s: _overlap(s, F.col("c.span")))
+    label = F.when(F.size(touched) > 0, F.exists(touched, lambda s: s["kind"] == F.col("c.span.kind"))).otherwise(_check(F.col("c"))).cast("double")
     features = _features(F.col("c"))
     draw = F.xxhash64("c.span", "c.before")
-    rows = staged(rows.select(F.struct(F.col("c.span"), F.col("c.before")).alias("c"), label.alias("label"), draw.alias("draw"), *(x.cast("double").alias(name) for name, x in features.items())))
+    rows = staged(rows.select(F.struct(F.col("c.span"), F.col("c.before")).alias("c"), label.alias("label"), draw.alias("draw"), *(x.cast("double").alias(name) for name, x in features.items())).where("label is not null"))
     sample = staged(rows.where("draw % 5 != 0").orderBy("draw", "label").limit(SAMPLE_ROWS))
     if sample.select("label").distinct().count() < 2:
         return PersonalDataFinder([], [], {})

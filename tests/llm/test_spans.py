@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from tessera.llm.personal_data import PersonalDataFinder, find_personal_data, redact
@@ -56,3 +57,21 @@ def test_secrets(spark, documents):
     assert got[5] == got[6] == got[7] == ([], [])
     assert randomness("thisisquiteanordinarylongword") < 1e-6 < randomness(mixed)
     assert find_secrets(documents([])).count() == 0
+
+
+def test_fitted_finder_adds_loosely_written_data(spark, documents):
+    rng = random.Random(8)
+    number = lambda n: "".join(rng.choices("123456789", k=n))
+
+    def card(separator):
+        digits = next(d for d in iter(lambda: "4" + number(15), None) if _luhn(d))
+        return separator.join(digits[i : i + 4] for i in range(0, 16, 4))
+
+    rows, loose = [], {}
+    for i in range(0, 1200, 4):
+        loose |= {i: f"{number(3)} {number(3)} {number(4)}", i + 1: f"ann{number(2)} [at] site.example", i + 2: card(".")}
+        rows += [(i, f"please call {loose[i]} today or +1 ({number(3)}) 555-{number(4)}"), (i + 1, f"see {loose[i + 1]} or bob@site.example"), (i + 2, f"paid {loose[i + 2]} and {card(' ')}")]
+        rows += [(i + 3, f"order {number(12)} of 2024-05-{10 + i % 20} 10:30, item {number(5)} @ {number(2)}")]
+    found = {r.doc_id: {s.value for s in r.found} for r in find_personal_data(documents(rows)).collect()}
+    assert all(value in found[i] for i, value in loose.items())
+    assert not any(found[i] for i in range(3, 1200, 4))
