@@ -1,8 +1,9 @@
 """Reject documents whose text statistics are multivariate outliers for their language and source.
 
 Each (lang, source) group gets a robust centre and covariance by the minimum
-covariance determinant: starting from medians and quartiles, concentration steps
-re-estimate both from the three quarters of the group that lie nearest. Distances
+covariance determinant: starting from medians and median deviations, concentration steps
+re-estimate both from the half of the group that lies nearest, so that junk of one kind
+does not shape the estimate while it is the smaller part. Distances
 are counted in narrow bins, so a step is one aggregation, however large a group is.
 """
 
@@ -25,10 +26,10 @@ PRIOR_WORDS = 100
 FEATURES = {"word_length": 0.02, "symbols": 0.03, "repeated_lines": 0.03, "repeated_words": 0.08}
 #: A group starts with the spread of this many made-up rows, so that small groups reject little.
 PRIOR_ROWS, PRIOR_DEVIATION = 20, 0.1
-NEAREST = 0.75
+NEAREST = 0.5
 STEPS = 6
 #: Chi-squared quantiles for four statistics: at NEAREST, and at 1 in 1,000,000.
-CHI2_NEAREST, CHI2_CUTOFF = 5.385, 33.38
+CHI2_NEAREST, CHI2_CUTOFF = 3.357, 33.38
 BINS_PER_DOUBLING = 16
 
 
@@ -133,9 +134,14 @@ def _concentrate(rows: DataFrame, shape: DataFrame) -> DataFrame:
 
 def group_shapes(rows: DataFrame) -> DataFrame:
     """The robust centre and covariance factor of each group of feature rows."""
-    quartiles = rows.groupBy(*GROUP).agg(*(F.percentile_approx(a, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(a) for a in FEATURES))
-    spread = lambda a: F.greatest((F.get(a, F.lit(2)) - F.get(a, F.lit(0))) / 1.349, F.lit(FEATURES[a]))
-    shape = staged(_root(quartiles.select(*GROUP, F.lit(1.0).alias("stretch"), *(F.get(a, F.lit(1)).alias(f"mid_{a}") for a in FEATURES), *((spread(a) ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for a, b in _pairs()))))
+    middle = staged(rows.groupBy(*GROUP).agg(*(F.percentile_approx(a, 0.5).alias(f"mid_{a}") for a in FEATURES)))
+    its = middle.withColumnsRenamed({name: f"its_{name}" for name in GROUP})
+    same = F.col("lang").eqNullSafe(F.col("its_lang")) & F.col("source").eqNullSafe(F.col("its_source"))
+    deviations = join_few(rows, its, same, middle.count()).groupBy(*GROUP).agg(
+        *(F.first(f"mid_{a}").alias(f"mid_{a}") for a in FEATURES), *(F.percentile_approx(F.abs(F.col(a) - F.col(f"mid_{a}")), 0.5).alias(a) for a in FEATURES)
+    )
+    spread = lambda a: F.greatest(F.col(a) * 1.4826, F.lit(FEATURES[a]))
+    shape = staged(_root(deviations.select(*GROUP, F.lit(1.0).alias("stretch"), *(f"mid_{a}" for a in FEATURES), *((spread(a) ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for a, b in _pairs()))))
     for _ in range(STEPS):
         shape = staged(_concentrate(rows, shape))
     return shape

@@ -68,3 +68,10 @@ def test_mix_meets_targets_and_repeats(spark, documents):
         assert abs(target[s] - (2 * size[s] if s in full else weight[s] * level)) < 1e-6
         assert abs(taken[s] - target[s]) <= 130
     assert take_mix(documents([])).count() == 0 and mix_sources(documents([(1, None), (2, "")])).count() == 2
+
+
+def test_junk_of_one_kind_is_rejected_up_to_two_fifths_of_a_group(spark, documents):
+    rng = random.Random(3)
+    rows = [(i, _prose(rng, 150), "en", "a") for i in range(180)]
+    rows += [(1000 + i, _prose(rng, 150).replace(" ", " %% ", rng.randint(60, 90)), "en", "a") for i in range(120)]
+    assert {r.doc_id for r in judge_quality(documents(rows)).collect() if r.kept} == set(range(180))
