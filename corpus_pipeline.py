@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the source mix takes words from, with how many."""
+    """The texts of the source mix: a row for each reading of a document, cut to the words taken."""
     return take_mix(docs)
 
 

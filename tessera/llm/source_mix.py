@@ -78,8 +78,13 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     empty texts have size 0 and give nothing. Rows that repeat a doc_id count as
     documents of their own. The same rows and seed give the same mix.
     """
+    return _mix(documents, [], block_words, seed, weights, share).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def _mix(documents: DataFrame, keys: list[Column], block_words: int = BLOCK_WORDS, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:
+    """``mix_sources`` with the columns ``keys`` and ``readings``: the words (begin, end) that each reading takes."""
     repeats = 2
-    sizes = staged(documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")))
+    sizes = staged(documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"), *keys))
     sources = source_targets(sizes, weights, share, repeats).withColumns({
         "all": F.lit(0), "blocks": F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long"),
         "most": F.ceil(repeats * F.col("source_size") / block_words),
@@ -102,13 +107,26 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS, seed: int
     lined = placed.withColumn("start", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     part = _overlap(F.col("start"), F.col("size"), F.col("first"), F.col("rest")) + _overlap(F.col("start"), F.col("size"), F.col("first") - F.col("length"), F.col("rest"))
     taken = F.coalesce(F.col("rounds") * F.col("size") + part, F.lit(0)).cast("long")
-    return lined.join(shards, ["source_no", "shard"], "left").select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+    reading = lambda begin, end: F.struct(begin.cast("long").alias("begin"), end.cast("long").alias("end"))
+    piece = lambda first: reading(F.greatest(first - F.col("start"), F.lit(0)), F.least(first + F.col("rest") - F.col("start"), F.col("size")))
+    readings = F.concat(F.array_repeat(reading(F.lit(0), F.col("size")), F.col("rounds").cast("int")), F.array(piece(F.col("first")), piece(F.col("first") - F.col("length"))))
+    return lined.join(shards, ["source_no", "shard"], "left").withColumns({"taken": taken, "readings": F.filter(readings, lambda r: r["end"] > r["begin"])})
 
 
 def take_mix(documents: DataFrame) -> DataFrame:
-    """The documents that ``mix_sources`` takes words of, with all their columns and ``taken_words``.
+    """The texts of the mix: a row for each reading of a document, with ``taken_words``.
 
-    A document with twice its words is to be read twice. Rows that share a doc_id share one sum.
+    ``text`` is cut to the words that the reading takes; other columns stay as they are.
+    Rows are told apart by all their columns, so doc_id may be null or repeat.
     """
-    taken = mix_sources(documents).groupBy("doc_id").agg(F.sum("taken").alias("taken_words")).where("taken_words > 0")
-    return documents.drop("taken_words").join(taken, "doc_id")
+    documents = documents.drop("taken_words")
+    # Rows with equal keys are copies of each other; the n-th takes the n-th list of readings.
+    key = F.struct(F.xxhash64(*documents.columns).alias("a"), F.xxhash64(F.lit(1), *documents.columns).alias("b"))
+    taken = _mix(documents, [key.alias("_key")]).where("taken > 0").groupBy("_key").agg(F.collect_list("readings").alias("_readings"))
+    copies = documents.withColumn("_key", key).withColumn("_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    read = copies.join(taken, "_key").withColumn("_reading", F.explode(F.get("_readings", F.col("_copy") - 1)))
+    begin, count = F.col("_reading.begin"), F.col("_reading.end") - F.col("_reading.begin")
+    apart = F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+"), F.lit(0))
+    cut = F.array_join(F.slice(apart, (begin + 1).cast("int"), count.cast("int")), "")
+    whole = (begin == 0) & (count == F.size(words(F.col("text"))))
+    return read.withColumn("text", F.when(whole, F.col("text")).otherwise(cut)).withColumn("taken_words", count).select(*documents.columns, "taken_words")

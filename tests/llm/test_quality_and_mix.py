@@ -75,3 +75,17 @@ def test_junk_of_one_kind_is_rejected_up_to_two_fifths_of_a_group(spark, documen
     rows = [(i, _prose(rng, 150), "en", "a") for i in range(180)]
     rows += [(1000 + i, _prose(rng, 150).replace(" ", " %% ", rng.randint(60, 90)), "en", "a") for i in range(120)]
     assert {r.doc_id for r in judge_quality(documents(rows)).collect() if r.kept} == set(range(180))
+
+
+def test_mixed_texts_hold_the_words_that_sources_owe(spark, documents):
+    rng = random.Random(9)
+    rows = [(i if i % 5 else None, "\n" + _prose(rng, rng.randint(1, 300)), "en", "abc"[i % 3]) for i in range(150)]
+    rows += [rows[1]] * 3
+    got, want, words = take_mix(documents(rows)).collect(), Counter(), Counter()
+    for r in mix_sources(documents(rows)).collect():
+        want[r.source] += r.taken
+    texts = {text for _, text, *_ in rows}
+    for r in got:
+        assert len(r.text.split()) == r.taken_words > 0 and any(r.text in text for text in texts)
+        words[r.source] += r.taken_words
+    assert words == want and len(got) > len(rows)
