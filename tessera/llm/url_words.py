@@ -2,11 +2,14 @@
 
 Hosts often run words together. A unigram model splits each host part into its
 likeliest words (Viterbi); multinomial naive Bayes then scores the words of host
-and path.
+and path. Its examples to block are pages with unwanted words in URL, title or text;
+all words in their URLs are counted, so that others than the unwanted ones can block.
 """
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +19,10 @@ from tessera.llm.staging import staged
 
 #: Host (with all its subdomains), start of the path, verdict. The longest rule that fits wins.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-#: Words that speak for blocking a site.
+#: Words that mark a page as an example to block: one in its URL or title, or UNWANTED_IN_TEXT different ones in its text.
 UNWANTED = "adult ads bet bets betting casino cheap drugs farm free loans pills poker porn spam track viagra win xxx".split()
+UNWANTED_IN_TEXT = 4
 LONGEST_WORD = 20
-#: Occurrences that the background of all URLs counts for in either class.
-BACKGROUND = 1000.0
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -93,17 +95,22 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, unwa
     """Judge every page's URL: page_id, host, path, rule, verdict, block_score.
 
     ``verdict`` is the rule's or, where none fits, ``block`` if the words' log odds
-    ``block_score`` are above 0. Words are counted over all URLs; URLs that a rule
-    allows are the examples to keep, and ``unwanted`` words stand for the others.
+    ``block_score`` are above 0. Words are counted over all URLs. ``unwanted`` words
+    mark the examples to block; all other pages, and those that a rule allows, are examples to keep.
     The lexicon for splitting hosts comes from page titles, paths and hyphenated
     hosts. Null and malformed URLs have no words and are allowed. Repeated rows are
     judged one by one.
     """
     host, path = split_url(F.col("url"))
-    read = staged(pages.select(F.col("page_id"), host.alias("host"), path.alias("path"), F.regexp_extract(F.coalesce("html", F.lit("")), r"<title>([^<]*)", 1).alias("title")).withColumn("found", matching_rule(rules)))
+    html, listed_words = F.coalesce("html", F.lit("")), F.array(*map(F.lit, unwanted)).cast("array<string>")
+    title = F.regexp_extract(html, r"<title>([^<]*)", 1)
+    shown = F.regexp_replace(html, r"(?i)<(?:script|style)\b[^>]*+>[^<]*+(?:<(?!/(?:script|style)\b)[^<]*+)*+|<[^>]*+>", " ")
+    unwanted_in = lambda text: F.size(F.array_intersect(_letters(text), listed_words))
+    marked = (unwanted_in(title) > 0) | (unwanted_in(path) > 0) | (unwanted_in(shown) >= UNWANTED_IN_TEXT)
+    read = staged(pages.select(F.col("page_id"), host.alias("host"), path.alias("path"), title.alias("title"), marked.alias("marked")).withColumn("found", matching_rule(rules)))
     # The last label of a host is its registry, which says nothing about the site.
     own_host = F.regexp_replace("host", r"(^|\.)[^.]*$", "")
-    sites = read.groupBy(own_host.alias("site"), F.col("found.verdict").alias("ruled")).agg(F.count(F.lit(1)).alias("n"))
+    sites = read.groupBy(own_host.alias("site")).agg(F.count(F.lit(1)).alias("n"))
     parts = F.explode(_letters(F.col("site"))).alias("part")
     apart = sites.where("site like '%-%'").select(F.explode(_letters(F.col("site"))).alias("word"), "n")
     worded = read.select(F.explode(F.concat(_letters(F.col("title")), _letters(F.col("path")))).alias("word"), F.lit(1).alias("n"))
@@ -111,27 +118,30 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, unwa
     lexicon = staged(worded.unionByName(apart).unionByName(listed).where(f"length(word) between 2 and {LONGEST_WORD}").groupBy("word").agg(F.sum("n").alias("count")))
     split = staged(segment(sites.select(parts).distinct(), lexicon))
 
-    site_words = sites.select("site", "ruled", "n", F.posexplode_outer(_letters(F.col("site"))).alias("at", "part")).join(split, "part").select("site", "ruled", "n", F.explode("words").alias("word"))
-    path_words = read.select(F.col("found.verdict").alias("ruled"), F.explode(_letters(F.col("path"))).alias("word"), F.lit(1).alias("n"))
-    counts = (
-        site_words.select("ruled", "word", "n").unionByName(path_words).where("length(word) > 2").groupBy("word")
-        .agg(F.sum("n").alias("all"), F.sum(F.when(F.col("ruled") == "allow", F.col("n")).otherwise(0)).alias("good"))
+    site_words = staged(sites.select("site", F.explode(_letters(F.col("site"))).alias("part")).join(split, "part").select("site", F.explode("words").alias("word")))
+    unwanted_sites = site_words.where(F.array_contains(listed_words, F.col("word"))).select("site", F.lit(True).alias("unwanted_site")).distinct()
+    bad = (F.col("marked") | F.col("unwanted_site").isNotNull()) & ~F.coalesce(F.col("found.verdict") == "allow", F.lit(False))
+    examples = staged(read.withColumn("site", own_host).join(unwanted_sites, "site", "left").groupBy("site", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(bad.cast("long")).alias("bad")))
+    by_class = examples.groupBy("site").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    path_words = examples.select(F.explode(_letters(F.col("path"))).alias("word"), "n", "bad")
+    counts = staged(
+        site_words.join(by_class, "site").select("word", "n", "bad").unionByName(path_words).where("length(word) > 2")
+        .groupBy("word").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     )
-    everything = counts.agg(F.sum("all").alias("all"), F.sum("good").alias("good"), F.count(F.lit(1)).alias("words")).first()
-    seen, good = (everything["all"] or 0), (everything["good"] or 0)
-    common = BACKGROUND * (F.col("all") + 1) / float(seen + everything["words"] + 1)
-    bad = F.when(F.col("word").isin(unwanted), BACKGROUND / len(unwanted)).otherwise(0.0) if unwanted else F.lit(0.0)
-    odds = F.log((bad + common) / (2 * BACKGROUND)) - F.log((BACKGROUND * F.col("good") / max(good, 1) + common) / (2 * BACKGROUND))
+    shares = [(row["bad"] or 0, row["n"] or 0) for row in (x.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first() for x in (counts, by_class))]
+    word_share, page_share = ((bad + 1) / (n + 2) for bad, n in shares)
+    # Each word starts with one occurrence, divided like all words, so that rare words say little.
+    odds = F.log((F.col("bad") + word_share) / (F.col("n") - F.col("bad") + 1 - word_share)) - math.log(word_share / (1 - word_share))
     weights = staged(counts.select("word", odds.alias("odds")))
-    by_site = site_words.select("site", "word", "ruled").join(weights, "word").groupBy("site", "ruled").agg(F.sum("odds").alias("host_odds"))
-    by_site = by_site.groupBy("site").agg(F.max("host_odds").alias("host_odds"))
+    by_site = site_words.join(weights, "word").groupBy("site").agg(F.sum("odds").alias("host_odds"))
     by_path = (
         read.select("path").distinct().select("path", F.explode(_letters(F.col("path"))).alias("word"))
         .join(weights, "word").groupBy("path").agg(F.sum("odds").alias("path_odds"))
     )
-    score = F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0))
+    # URLs without words are allowed, however many pages are examples to block.
+    score = F.coalesce("host_odds", F.lit(0.0)) + F.coalesce("path_odds", F.lit(0.0)) + min(0.0, math.log(page_share / (1 - page_share)))
     return (
-        read.drop("title").withColumn("site", own_host).join(by_site, "site", "left").join(by_path, "path", "left")
+        read.withColumn("site", own_host).join(by_site, "site", "left").join(by_path, "path", "left")
         .select(
             "page_id", "host", "path", F.col("found.rule").alias("rule"),
             F.coalesce("found.verdict", F.when(score > 0, "block").otherwise("allow")).alias("verdict"), score.alias("block_score"),

@@ -41,6 +41,14 @@ def test_url_rules_and_words(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_words_of_example_pages_block_other_urls(spark):
+    rows = [(i, f"http://gambling-slots{i}.example.net/x", "<title>Casino bets</title>") for i in range(10)]
+    rows += [(i, f"http://garden-news{i}.example.net/x", "<title>Roses</title><script>track('free win ads bet')</script>") for i in range(10, 60)]
+    rows += [(100, "http://gambling.slots.example.net/", None), (101, "http://garden.example.net/", "<title>Tulips</title>")]
+    got = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i for i, verdict in got.items() if verdict == "block"} == {*range(10), 100}
+
+
 def test_documents_of_flat_token_files(spark, scratch_dir):
     rng = random.Random(6)
     want = []
