@@ -1,20 +1,14 @@
-"""Shared fixtures: one local Spark session, data folders and a DuckDB comparer."""
+"""Shared fixtures: one local Spark session and data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 
 from tessera.session import build_session
 
-TABLES = ["goods", "codes", "issue_requests", "issue_replies", "upload_replies", "mark_lines"]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -42,40 +36,3 @@ def spark():
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tessera-case-")
-
-
-def _norm_value(v):
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, (bool, np.bool_)):
-        return bool(v)
-    if isinstance(v, (int, np.integer)):
-        return int(v)
-    if isinstance(v, (float, np.floating)):
-        if math.isnan(v):
-            return None
-        return int(v) if float(v).is_integer() else round(float(v), 6)
-    if isinstance(v, pd.Timestamp) or hasattr(v, "isoformat"):
-        text = str(pd.Timestamp(v))
-        return text[:10] if text.endswith(" 00:00:00") and len(text) == 19 else text
-    return str(v)
-
-
-def normalise(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_norm_value(v) for v in row) for row in df.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("set TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).df()
-
-
-def assert_same_rows(spark_df, folder: str, sql: str) -> None:
-    got = spark_df.toPandas()
-    want = duckdb_rows(folder, sql)[list(got.columns)]
-    assert len(got) == len(want)
-    assert normalise(got) == normalise(want)

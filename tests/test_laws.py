@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import jobs
 
-from conftest import duckdb_rows
+from duckdb_rows import duckdb_rows
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from tessera.operators import audit, bulk, exchange, forecast, goods, intake, le
 from tessera.plans import jobs, ledger_jobs
 from tessera.streaming import jobs as streaming
 
-from conftest import assert_same_rows
+from duckdb_rows import assert_same_rows
 
 PAIRS = {
     "free_stock": stock.FREE_STOCK_SQL,
