@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language, language_model, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
+from tessera.llm import decontamination, fill_in_middle, language, language_model, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
 from tessera.llm.spans import written
 from tessera.llm.staging import prepare
 
@@ -77,3 +77,11 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     held_out = "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2"
     scored = language_model.score_texts(_table(spark, folder, "documents"), learns_from=f"not ({held_out})")
     return scored.withColumn("held_out", F.expr(held_out))
+
+
+def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is reordered to train the filling in of its middle."""
+    found = fill_in_middle.fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output"), "output_sha256"), digest(back, "restored_sha256"))
