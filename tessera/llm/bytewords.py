@@ -131,3 +131,13 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
         total[at] = mix(own + np.arange(1, len(own) + 1, dtype=np.uint64)).sum()
         whole[at] = True
     return mix(total[whole]), owner[whole]
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """Hash the bytes from each start to each stop; equal bytes give equal hashes wherever they lie."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _powers(max(PIECE_BYTES, 1 << int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_letters(fold_case)[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[stops] - sums[starts]) * down[starts])

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fill_in_middle, language, language_model, near_duplicates, personal_data, quality_outliers, secrets, source_mix, url_words
+from tessera.llm import decontamination, fill_in_middle, language, language_model, near_duplicates, personal_data, quality_outliers, repeated_lines, secrets, source_mix, url_words, whitening
 from tessera.llm.spans import written
 from tessera.llm.staging import prepare
 
@@ -85,3 +85,15 @@ def middle_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
     digest = lambda text, name: F.sha2(text.cast("binary"), 256).alias(name)
     back = fill_in_middle.restored(F.col("output"), F.col("form"))
     return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output"), "output_sha256"), digest(back, "restored_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to earlier documents, and what is left of it."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 32 whitened components of each usable embedding, on a scale of 1/64."""
+    embeddings = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return whitening.whiten(embeddings, scale=64, components=32)
