@@ -26,6 +26,7 @@ from tessera.plans.jobs import DEFAULT_AS_OF
 from tessera.plans.store import Warehouse
 from tessera.schemas import LEDGER_COLUMNS
 from tessera.sources import Tables
+from tessera.sources.tables import table_path
 
 # ``source`` is reply or file; source_id and pos are reply_id and position, or line_id and line number.
 ORIGIN = ["source", "source_id", "pos"]
@@ -106,8 +107,8 @@ def _known_ids(t: Tables, wh: Warehouse) -> DataFrame:
 
 
 def ledger_version(spark: SparkSession, base: str, wh: Warehouse) -> DataFrame:
-    """The current ledger as a table; a version is written once per change of the ledger."""
-    version = f"version={len(wh.batches()):06d}"
+    """The current ledger as a table; a version is written once per change of the ledger or its input."""
+    version = f"version={len(wh.batches()):06d}-{wh.state_of(table_path(base, 'codes'))}"
     if version not in wh.finished("ledger", "versions"):
         wh.write_table(current_ledger(spark, base, wh), "ledger", "versions", version)
     return wh.read("ledger", "versions", version)
@@ -199,20 +200,32 @@ def reload_unknown_marks(spark: SparkSession, base: str, as_of: dt.datetime = DE
 # -- reconcile -----------------------------------------------------------------------
 
 def _apply_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse) -> DataFrame:
-    """Apply the acknowledgements that no finished batch holds; returns the outcomes of all applied so far."""
+    """Apply the acknowledgements that no finished batch holds; returns the outcomes of all applied so far.
+
+    If the input ledger has changed since the last batch, codes that entered it after their mark
+    was accepted are stamped too.
+    """
     t = Tables(spark, base)
     goods_ops.ensure_unique_gtin(t.goods)
     place = ("intake", "ack_outcomes")
-    todo = t.upload_replies.join(wh.read_batches(wh.batches("acks"), ACK_OUTCOMES, *place).select("reply_id"), "reply_id", "left_anti")
-    if not todo.isEmpty():
+    applied, codes_state = wh.batches("acks"), wh.state_of(table_path(base, "codes"))
+    earlier = wh.read_batches(applied, ACK_OUTCOMES, *place)
+    changed = bool(applied) and wh.note_of(applied[-1], "codes") != codes_state
+    todo = t.upload_replies.join(earlier.select("reply_id"), "reply_id", "left_anti")
+    if changed or not todo.isEmpty():
         batch = wh.next_batch("acks")
         marks = current_ledger(spark, base, wh, *reconcile.MARK_KEY)
         wh.write_partition(reconcile.ack_outcomes(todo, t.goods, marks), "batch", batch, *place)
         outcomes = wh.read(*place, f"batch={batch}")
         accepted = reconcile.matched_codes(outcomes, marks).select("code_id").distinct()
+        if changed:
+            stamped = wh.read_batches(applied, STAMPS, "ledger", "stamps").select("code_id")
+            known = earlier.where(F.col("outcome").isin("accepted", reconcile.UNMATCHED_ACK)).withColumn("outcome", F.lit("accepted"))
+            late = reconcile.matched_codes(known, marks).select("code_id").join(stamped, "code_id", "left_anti")
+            accepted = accepted.union(late).distinct()
         wh.write_partition(accepted.withColumn("stamped_at", F.lit(as_of).cast("timestamp_ntz")), "batch", batch, "ledger", "stamps")
         wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), batch)
-        wh.commit(batch, as_of=as_of.isoformat())
+        wh.commit(batch, as_of=as_of.isoformat(), codes=codes_state)
     return wh.read_batches(wh.batches("acks"), ACK_OUTCOMES, *place)
 
 

@@ -61,10 +61,11 @@ class Warehouse:
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
 
-    def read_or_empty(self, schema: str, *parts: str) -> DataFrame:
-        if self.exists(*parts):
-            return self.read(*parts)
-        return self.spark.createDataFrame([], schema)
+    def state_of(self, *inputs: str) -> str:
+        """A short name for the present files of input tables; it changes when any of them does."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+        state = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        return state or "empty"
 
     def write_partition(self, df: DataFrame, key: str, value, *parts: str) -> None:
         """Replace the single partition ``key=value`` of a table with ``df`` (even when empty)."""
@@ -92,6 +93,11 @@ class Warehouse:
         names = [name.removeprefix("batch=") for name in self.finished("commits")]
         return [name for name in names if name.startswith(source)]
 
+    def note_of(self, batch: str, name: str):
+        """What the commit of a batch noted under ``name``, or None."""
+        row = self.read("commits", f"batch={batch}").first()
+        return row[name] if name in row else None
+
     def next_batch(self, source: str) -> str:
         return f"{source}-{len(self.batches(source)) + 1:06d}"
 

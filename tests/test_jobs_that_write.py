@@ -66,6 +66,22 @@ def test_older_stamps_keep_their_time(spark, data_root, scratch_dir):
     assert once == sorted(jobs.stamp_uploaded(spark, base).collect(), key=str)
 
 
+def test_codes_added_between_runs_are_seen(spark, data_root, scratch_dir):
+    source, base = f"{data_root}/sf0.001", os.path.join(scratch_dir, "tables")
+    codes = spark.read.parquet(f"{source}/codes.parquet")
+    for name in ("goods", "issue_requests", "issue_replies", "upload_replies"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    codes.where("code_id % 3 != 0").write.parquet(f"{base}/codes.parquet")
+    stamps, resumed = Warehouse(spark, f"{scratch_dir}/stamps"), Warehouse(spark, f"{scratch_dir}/resumed")
+    ledger_jobs.stamp_uploaded(spark, base, AS_OF, stamps).collect()
+    before = ledger_jobs.resume_exchange(spark, base, AS_OF, resumed).collect()
+    codes.where("code_id % 3 = 0").write.mode("append").parquet(f"{base}/codes.parquet")
+    after = ledger_jobs.stamp_uploaded(spark, base, AS_OF, stamps)
+    assert sorted(after.collect(), key=str) == sorted(jobs.stamp_uploaded(spark, source).collect(), key=str)
+    again = ledger_jobs.resume_exchange(spark, base, AS_OF, resumed).collect()
+    assert sum(r.quantity for r in again if r.phase == "upload") > sum(r.quantity for r in before if r.phase == "upload")
+
+
 def test_rejected_rows_are_published(spark, data_root):
     base = f"{data_root}/odd"
     written = ledger_jobs.quarantine_unmatched_acks(spark, base)
