@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.spans import SPAN, spans
+from tessera.llm.spans import SPAN, bounded, in_blocks, let, spans, spans_in_context, touches
 from tessera.llm.staging import staged
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -78,15 +78,11 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*map(of, KINDS))
 
 
-def _overlap(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
-
-
 def _candidates(text: Column) -> Column:
     """Loose spans with the text before each: array of (span, before)."""
-    found = F.concat(*(F.when(text.rlike("[0-9@]|at[)\\]}]"), spans(text, kind, CANDIDATES[kind])).otherwise(F.array().cast(SPAN)) for kind in KINDS))
-    start = lambda s: F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-    return F.transform(found, lambda s: F.struct(s.alias("span"), F.lower(F.substr(text, start(s) + 1, s["start"] - start(s))).alias("before")))
+    possible = text.rlike("[0-9@]|at[)\\]}]")
+    found = F.concat(*(spans_in_context(text, kind, CANDIDATES[kind], CONTEXT_CHARS) for kind in KINDS))
+    return F.when(possible, found).otherwise(F.slice(found, 1, 0))
 
 
 def _check(candidate: Column) -> Column:
@@ -145,20 +141,26 @@ class PersonalDataFinder:
         enough = lambda s: reduce(lambda rest, kind: F.when(s["span"]["kind"] == kind, s["score"] >= self.thresholds[kind]).otherwise(rest), self.thresholds, F.lit(False))
         # Digits alone, without a word that tells what they are, could be anything.
         possible = lambda c: F.coalesce(_check(c), c["span"]["value"].rlike("[^0-9]"))
-        free = F.filter(_candidates(text), lambda c: ~F.exists(strict, lambda s: _overlap(s, c["span"])) & possible(c))
-        scored = F.filter(F.transform(free, lambda c: F.struct(self.score(c).alias("score"), c["span"].alias("span"))), enough)
-        beaten = lambda c: F.exists(scored, lambda other: _overlap(other["span"], c["span"]) & (other > c))
-        return F.concat(strict, F.transform(F.filter(scored, lambda c: ~beaten(c)), lambda c: c["span"]))
+        free = let(bounded(strict), lambda known: F.filter(_candidates(text), lambda c: F.when(possible(c), ~touches(c["span"], known)).otherwise(False)))
+        scored = F.filter(F.transform(free, lambda c: F.struct(c["span"]["start"].alias("start"), c["span"]["end"].alias("end"), self.score(c).alias("score"), c["span"].alias("span"))), enough)
+        better = lambda c: lambda other: F.struct(other["score"], other["span"]) > F.struct(c["score"], c["span"])
+        best = let(scored, lambda all_: let(bounded(all_), lambda rivals: F.filter(all_, lambda c: ~touches(c, rivals, better(c)))))
+        return F.concat(strict, F.transform(best, lambda c: c["span"]))
 
 
 def fit(documents: DataFrame) -> PersonalDataFinder:
     """Learn from the candidates of all texts that overlap a strict span or can be checked."""
-    rows = documents.select(F.coalesce("text", F.lit("")).alias("text")).select(strict_spans(F.col("text")).alias("strict"), F.explode(_candidates(F.col("text"))).alias("c"))
-    touched = F.filter("strict", lambda s: _overlap(s, F.col("c.span")))
-    label = F.when(F.size(touched) > 0, F.exists(touched, lambda s: s["kind"] == F.col("c.span.kind"))).otherwise(_check(F.col("c"))).cast("double")
+    texts = documents.select(F.coalesce("text", F.lit("")).alias("text")).select("text", strict_spans(F.col("text")).alias("strict"))
+
+    def labelled(known: Column) -> Column:
+        same = lambda c: touches(c["span"], known, lambda s: s["kind"] == c["span"]["kind"])
+        label = lambda c: F.when(same(c), True).when(touches(c["span"], known), False).otherwise(_check(c)).cast("double")
+        return F.transform(_candidates(F.col("text")), lambda c: F.struct(c.alias("c"), label(c).alias("label")))
+
+    rows = texts.select(F.inline(let(bounded(F.col("strict")), labelled)))
     features = _features(F.col("c"))
     draw = F.xxhash64("c.span", "c.before")
-    rows = staged(rows.select(F.struct(F.col("c.span"), F.col("c.before")).alias("c"), label.alias("label"), draw.alias("draw"), *(x.cast("double").alias(name) for name, x in features.items())).where("label is not null"))
+    rows = staged(rows.select("c", "label", draw.alias("draw"), *(x.cast("double").alias(name) for name, x in features.items())).where("label is not null"))
     sample = staged(rows.where("draw % 5 != 0").orderBy("draw", "label").limit(SAMPLE_ROWS))
     if sample.select("label").distinct().count() < 2:
         return PersonalDataFinder([], [], {})
@@ -197,10 +199,21 @@ def redact(documents: DataFrame, finder: PersonalDataFinder | None = None) -> Da
     finder = finder or fit(documents)
     strict, found = "_strict_spans", "_found_spans"
     marked = documents.withColumn(strict, strict_spans(F.col("text"))).withColumn(found, F.sort_array(F.transform(finder.spans(F.col("text"), F.col(strict)), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    step = lambda acc, s: F.struct(
-        F.when(s["start"] < acc["end"], acc["text"]).otherwise(F.concat(acc["text"], F.substr(F.col("text"), acc["end"] + 1, s["start"] - acc["end"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("text"),
-        F.greatest(acc["end"], s["end"]).alias("end"),
-    )
-    clean = F.aggregate(found, start, step, lambda acc: F.concat(acc["text"], F.substr(F.col("text"), acc["end"] + 1, F.length("text"))))
+    cut = lambda whole, start, end: F.substr(whole, start + 1, end - start)
+
+    def clean_block(block: Column, start: Column) -> Column:
+        """The clean text from ``start`` to the last end in a block of spans: (text, end)."""
+        def step(part: Column):
+            return lambda acc, s: F.struct(
+                F.when(s["start"] < acc["end"], acc["text"]).otherwise(F.concat(acc["text"], cut(part, acc["end"] - start, s["start"] - start), F.lit("["), F.upper(s["kind"]), F.lit("]"))).alias("text"),
+                F.greatest(acc["end"], s["end"]).alias("end"),
+            )
+
+        part = cut(F.col("text"), start, F.array_max(F.transform(block, lambda s: s["end"])))
+        return let(part, lambda p: F.aggregate(block, F.struct(F.lit("").alias("text"), start.alias("end")), step(p)))
+
+    first = F.array(F.struct(F.lit("").alias("text"), F.lit(0).alias("end")))
+    last = lambda done: F.element_at(done, -1)["end"]
+    blocks = F.aggregate(in_blocks(F.col(found)), first, lambda done, block: F.concat(done, F.array(clean_block(block, last(done)))))
+    clean = let(blocks, lambda done: F.concat(F.array_join(F.transform(done, lambda d: d["text"]), ""), cut(F.col("text"), last(done), F.length("text"))))
     return marked.withColumn("text", F.when(F.size(found) > 0, clean).otherwise(F.col("text"))).drop(strict, found)

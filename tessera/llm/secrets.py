@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.spans import SPAN, spans
+from tessera.llm.spans import SPAN, bounded, let, spans, touches
 from tessera.llm.staging import staged
 
 KINDS = ["assign", "access", "hex", "random"]
@@ -122,6 +122,6 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     tested = staged(found.withColumn("chances", chances).withColumn("tokens", F.zip_with("tokens", "chances", lambda s, c: F.struct(s.alias("span"), c.alias("chance")))).drop("chances"))
     limits = F.array(*map(F.lit, _ordinary_below(tested)))
     random = lambda t: t["chance"] > F.get(limits, _band(t["span"]["end"] - t["span"]["start"]))
-    apart = lambda t: ~F.exists("strict", lambda s: (s["start"] < t["span"]["end"]) & (t["span"]["start"] < s["end"]))
-    extra = F.transform(F.filter("tokens", lambda t: random(t) & apart(t)), lambda t: t["span"])
+    free = let(bounded(F.col("strict")), lambda known: F.filter("tokens", lambda t: F.when(random(t), ~touches(t["span"], known)).otherwise(False)))
+    extra = F.transform(free, lambda t: t["span"])
     return tested.select("doc_id", "strict", ordered(F.concat("strict", extra)).cast(SPAN).alias("found"))

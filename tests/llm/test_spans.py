@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from tessera.llm.personal_data import PersonalDataFinder, find_personal_data, redact
 from tessera.llm.secrets import find_secrets, randomness
@@ -47,6 +48,19 @@ def test_strict_personal_data_and_redaction(spark, documents):
     assert redact(documents([])).count() == 0  # nothing to learn from either
 
 
+def test_texts_with_very_many_matches(spark, documents):
+    """Work grows with the length of the text, not with the square of its matches."""
+    text = " ".join(f"10.0.{i % 256}.{i // 256 % 256} é" for i in range(100_000))
+    begun = time.monotonic()
+    row = find_personal_data(documents([(1, text)]), STRICT).first()
+    assert _plain(row.strict) == [("ip", m.start(), m.end()) for m in re.finditer(BASE["ip"][0], text)]
+    assert redact(documents([(1, text)]), STRICT).first().text == re.sub(BASE["ip"][0], "[IP]", text)
+    keys = " ".join(f"token={i:040x}" for i in range(20_000))
+    found = find_secrets(documents([(1, keys)])).first()
+    assert len(found.strict) == 40_000
+    assert time.monotonic() - begun < 60
+
+
 def test_secrets(spark, documents):
     token, mixed = "9f" + "0a1b2c3d4e5f6789" * 2, "wJalrXUtnFEMIK7MDENGbPxRfiCYzG9aQ"
     texts = [f'é Token = "{token}" end', "AKIA" + "Q7" * 8 + " AKIAQ", "password: short", "password=abc", f"see {mixed} here", "an-ordinary-hyphenated-compound-word", None, ""]
