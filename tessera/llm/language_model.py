@@ -84,23 +84,24 @@ def _survey(texts: DataFrame) -> tuple[np.ndarray, int]:
     return np.sort(np.array(common, np.int64).view(np.uint64)), tokens
 
 
-def _count_common(texts: DataFrame, common: np.ndarray) -> np.ndarray:
-    """How often each common word occurs in the training texts."""
+def _count_learned(texts: DataFrame, common: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often each common word occurs in the training texts, and how many tokens those have."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(common), np.int64)
+        total = np.zeros(len(common) + 1, np.int64)
         for batch in batches:
             for _, data, offsets in pieces(batch.column(0)):
                 tokens, *_ = _tokens(data, offsets)
-                at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-                total += np.bincount(at[common[at] == tokens], minlength=len(common))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(common))), pa.array(total)], ["at", "n"])
+                total[-1] += len(tokens)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
+                    total[:-1] += np.bincount(at[common[at] == tokens], minlength=len(common))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "n"])
 
-    counts = np.zeros(len(common), np.int64)
-    if len(common):
-        for row in texts.where("learned").select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
-            counts[row["at"]] = row["n"]
-    return counts
+    counts = np.zeros(len(common) + 1, np.int64)
+    for row in texts.where("learned").select("text").mapInArrow(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        counts[row["at"]] = row["n"]
+    return counts[:-1], int(counts[-1])
 
 
 def _own_cost(counts: np.ndarray, total: int) -> np.ndarray:
@@ -123,8 +124,11 @@ def _pairs(tokens: np.ndarray, ends: np.ndarray, common: np.ndarray, shards: int
     return before, (mix(before + np.where(split, mix(tokens), np.uint64(0))) % np.uint64(shards)).astype(np.int64)
 
 
-def _own_chances(texts: DataFrame, common: np.ndarray, total: int, shards: int) -> DataFrame:
-    """For each pair shard, the chances of the words that come second there and are not common."""
+def _own_chances(texts: DataFrame, common: np.ndarray, total: int, tokens_learned: int, shards: int) -> DataFrame:
+    """For each pair shard, the chances of the words that come second there and are not common.
+
+    ``total`` counts all tokens, ``tokens_learned`` those of the training texts.
+    """
     counters = 1 + total // (4 * SHARD_PAIRS)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +156,7 @@ def _own_chances(texts: DataFrame, common: np.ndarray, total: int, shards: int)
     def answer(table: pa.Table) -> pa.Table:
         asked = {k: np.concatenate([_unpack(x, t) for x in table[k].to_pylist()]) for k, t in _ASKED.items()}
         words, at = np.unique(asked["words"], return_inverse=True)
-        own = _own_cost(np.bincount(at, asked["learned"], len(words)), total)
+        own = _own_cost(np.bincount(at, asked["learned"], len(words)), tokens_learned)
         needed = np.unique(asked["shards"].astype(np.int64) * len(words) + np.repeat(at, asked["runs"]))
         shard, at = needed // len(words), needed % len(words)
         numbers, first = np.unique(shard, return_index=True)
@@ -197,7 +201,7 @@ def _deal(texts: DataFrame, common: np.ndarray, shards: int) -> DataFrame:
     return texts.select("text", "doc_id", "learned").mapInArrow(run, f"shard long, block long, ids array<{key}>, learned array<boolean>, " + ", ".join(f"{k} binary" for k in _PACKED))
 
 
-def _score_shard(table: pa.Table, chances: pa.Table, common: np.ndarray, common_counts: np.ndarray, total: int) -> pa.Table:
+def _score_shard(table: pa.Table, chances: pa.Table, common: np.ndarray, common_counts: np.ndarray, tokens_learned: int) -> pa.Table:
     """Train on the learned pairs of a shard and add up the logarithms of all its pairs per text and block.
 
     ``chances`` has the own chances of the words that are not common.
@@ -208,7 +212,7 @@ def _score_shard(table: pa.Table, chances: pa.Table, common: np.ndarray, common_
     contexts = np.repeat(np.concatenate(parts["contexts"]), np.concatenate(parts["runs"]))
     words = np.concatenate(parts["words"])
     del parts
-    named, own = (np.concatenate([first, *(_unpack(x, _OWN[k]) for x in chances[k].to_pylist())]) for k, first in (("words", (common >> np.uint64(32)).astype("<u4")), ("own", _own_cost(common_counts, total))))
+    named, own = (np.concatenate([first, *(_unpack(x, _OWN[k]) for x in chances[k].to_pylist())]) for k, first in (("words", (common >> np.uint64(32)).astype("<u4")), ("own", _own_cost(common_counts, tokens_learned))))
     by_word = np.lexsort((own, named))
     own = own[by_word][np.searchsorted(named[by_word], words)]
     training = owner % 2 == 1
@@ -273,12 +277,12 @@ def score_texts(documents: DataFrame, learns_from: str = "true") -> DataFrame:
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.expr(learns_from), F.lit(False)).alias("learned"))
     common, total = _survey(texts)
-    common_counts = _count_common(texts, common)
+    common_counts, tokens_learned = _count_learned(texts, common)
     key = texts.schema["doc_id"].dataType.simpleString()
     shards = 1 + total // SHARD_PAIRS
-    chances = _own_chances(texts, common, total, shards)
+    chances = _own_chances(texts, common, total, tokens_learned, shards)
     by_block = _deal(texts, common, shards).groupBy("shard").cogroup(chances.groupBy("shard")).applyInArrow(
-        lambda pairs, chances: _score_shard(pairs, chances, common, common_counts, total),
+        lambda pairs, chances: _score_shard(pairs, chances, common, common_counts, tokens_learned),
         f"block long, ids array<{key}>, learned array<boolean>, types long, " + ", ".join(f"{k} binary" for k in _SUMS),
     )
     scored = by_block.groupBy("block").applyInArrow(_merge_block, f"doc_id {key}, learned boolean, types long, pairs long, known long, log_counts double, log_chance double")

@@ -105,6 +105,13 @@ def test_word_pairs_predict_held_out_texts_better_than_single_words(spark, docum
     assert held_out and all(r.score > r.base_score for r in held_out)
 
 
+def test_held_out_texts_do_not_change_other_scores(spark, documents):
+    rows = [(i, f"alpha beta {i % 7} gamma") for i in range(30)] + [(100, "alpha gamma new")]
+    more = rows + [(200 + i, f"beta gamma held out text {i} " * 20) for i in range(50)]
+    alone, among = ({r.doc_id: r.score for r in score_texts(documents(x), "doc_id < 30").collect()} for x in (rows, more))
+    assert all(abs(among[i] - alone[i]) < 1e-4 for i, _ in rows)
+
+
 def test_words_that_are_not_common_keep_their_own_chance(spark, documents, monkeypatch):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(60) for _ in range(1 + i % 12)]
