@@ -61,10 +61,14 @@ class Warehouse:
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
 
+    def files_of(self, *inputs: str) -> DataFrame:
+        """(path, length, modificationTime) of the data files of input tables."""
+        found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
+        return found.select("path", "length", "modificationTime")
+
     def state_of(self, *inputs: str) -> str:
         """A short name for the present files of input tables; it changes when any of them does."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
-        state = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        state = self.files_of(*inputs).agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
         return state or "empty"
 
     def write_partition(self, df: DataFrame, key: str, value, *parts: str) -> None:
@@ -103,7 +107,7 @@ class Warehouse:
 
     def commit(self, batch: str, **notes) -> None:
         """Make a batch count; everything else of it must be written by now."""
-        row = self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in notes.items()])
+        row = self.spark.range(1).select(F.lit(batch).alias("name"), *[F.lit(value).alias(name) for name, value in notes.items()])
         self.write_partition(row, "batch", batch, "commits")
 
     def read_batches(self, batches: list[str], schema: str, *parts: str) -> DataFrame:
