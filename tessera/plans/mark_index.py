@@ -22,7 +22,6 @@ from tessera.sources.tables import table_path
 MARK = ["good_id", "serial", "crypto"]
 #: Ledger rows per bucket when the index is first built.
 BUCKET_ROWS = 5_000_000
-FILES = "path string, length bigint, modificationTime timestamp"
 MATCHES = "reply_id bigint, pos int, code_id bigint, good_id bigint"
 
 
@@ -53,23 +52,24 @@ class MarkIndex:
 
     def refresh(self, *ledger: str) -> int:
         """Index what is new in the ledger tables at these locations; returns the number of files read."""
-        files = self.wh.files_of(*ledger)
-        present = {tuple(row) for row in files.collect()}
         parts = self._parts()
-        indexed = {tuple(row)[:3] for row in self.wh.read_batches(parts, FILES, "ledger", "mark_files").collect()}
-        whole = not indexed <= present
-        new = sorted(present if whole else present - indexed)
+        new, unchanged = self.wh.unread_files(parts, *ledger)
+        if not unchanged:
+            parts = []
+            new, _ = self.wh.unread_files(parts, *ledger)
         if not new:
             return 0
         codes = self.spark.read.schema(CODES).parquet(*[path for path, *_ in new]).where("good_id is not null").select(*MARK, "code_id")
-        buckets = self.wh.note_of(parts[-1], "buckets") if parts else 1 + codes.count() // self.bucket_rows
+        # The table keeps the buckets it was created with.
+        earlier = self.wh.batches("marks")
+        buckets = self.wh.note_of(earlier[-1], "buckets") if earlier else 1 + codes.count() // self.bucket_rows
         part = self.wh.next_batch("marks")
         self._register(buckets)
         # One writer per bucket gives one sorted file for each. A part that failed half-way is replaced.
         rows = codes.repartition(buckets, *MARK)
         self.spark.sql(f"insert overwrite table {self.table} partition (part = '{part}') select * from {{rows}}", rows=rows)
-        self.wh.write_partition(self.spark.createDataFrame(new, FILES), "batch", part, "ledger", "mark_files")
-        self.wh.commit(part, since=part if whole or not parts else parts[0], buckets=buckets)
+        self.wh.note_files(new, part)
+        self.wh.commit(part, since=parts[0] if parts else part, buckets=buckets)
         return len(new)
 
     def codes_of(self, marks: DataFrame) -> DataFrame:

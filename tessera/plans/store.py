@@ -9,6 +9,7 @@ cluster):
 * ``ledger/appends/batch=<b>/``, ``ledger/stamps/batch=<b>/`` - new ledger rows and
   accepted codes of each batch of input;
 * ``ledger/versions/version=<n>/`` - whole ledgers;
+* ``files/batch=<b>/`` - the input files that a batch read, for jobs that take in new files only;
 * ``commits/batch=<b>/`` - one row per finished batch, written last.
 
 A batch counts once its commit is written: readers skip the tables of a batch
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from tessera.session import location_tag, warehouse_root
 
 
+FILES = "path string, length bigint, modificationTime timestamp"
+
+
 class Warehouse:
     """Paths and repeatable writers for one warehouse folder."""
 
@@ -66,6 +70,16 @@ class Warehouse:
         found = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(inputs))
         return found.select("path", "length", "modificationTime")
 
+    def unread_files(self, batches: list[str], *inputs: str) -> tuple[list[tuple], bool]:
+        """Files of input tables that none of these batches noted, and whether all noted ones are still there unchanged."""
+        present = {tuple(row) for row in self.files_of(*inputs).collect()}
+        noted = {tuple(row)[:3] for row in self.read_batches(batches, FILES, "files").collect()}
+        return sorted(present - noted), noted <= present
+
+    def note_files(self, files: list[tuple], batch: str) -> None:
+        """Remember which input files a batch read."""
+        self.write_partition(self.spark.createDataFrame(files, FILES), "batch", batch, "files")
+
     def state_of(self, *inputs: str) -> str:
         """A short name for the present files of input tables; it changes when any of them does."""
         state = self.files_of(*inputs).agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
