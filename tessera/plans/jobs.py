@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audit, bulk, exchange, forecast, goods as goods_ops, intake, ledger, reconcile, stock, upload
+from tessera.operators import audit, bulk, exchange, forecast, goods as goods_ops, intake, ledger, near_miss, outages, reconcile, stock, upload
 from tessera.sources import Tables
 
 # Cycle time used by jobs that stamp or age codes when none is given.
@@ -267,6 +267,12 @@ def unmatched_acks(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.unmatched_acks(_split(t), t.goods, _marks(t))
 
 
+def near_miss_acks(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    marks = t.raw("codes").select("code_id", "good_id", "serial", "crypto")
+    return near_miss.near_miss_acks(reconcile.unmatched_acks(_split(t), t.goods, marks), t.goods, marks)
+
+
 def stamp_uploaded(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return reconcile.stamp_uploaded(t.codes, reconcile.match_acks(_split(t), t.goods, _marks(t)), DEFAULT_AS_OF)
@@ -335,6 +341,11 @@ def audit_exchange(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_exchange(_resolved(t), accepted, t.raw("codes"))
 
 
+def gateway_outages(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return outages.gateway_outages(t.issue_replies, t.upload_replies)
+
+
 def exchange_log(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     issue = intake.issue_outcomes(t.issue_replies, t.goods, intake.REPLY_COLUMNS)

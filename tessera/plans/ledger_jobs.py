@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import bulk, exchange, intake, ledger, reconcile, repair, stock, upload
+from tessera.operators import budget, bulk, exchange, intake, ledger, reconcile, repair, retries, stock, upload
 from tessera.operators import goods as goods_ops
 from tessera.operators.sql_fragments import ISSUE_DECODED, UPLOAD_DECODED, VALID_PENDING
 from tessera.plans import jobs
@@ -284,6 +284,41 @@ def upload_cycle(spark: SparkSession, base: str, cycle_id: int | None = None, wh
     return outbox.select("cycle_id", "good_id", "gtin", "page_size", "body")
 
 
+def upload_retries(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
+    """Each product's next upload, chosen so that refused codes wait longer each time and block no others.
+
+    Writes the payloads to the outbox of the cycle at ``as_of``. Fails on a repeated gtin in goods.
+    Returns one row per code uploaded.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "upload_retries")
+    t = Tables(spark, base)
+    goods_ops.ensure_unique_gtin(t.goods)
+    codes = current_ledger(spark, base, wh, "good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate")
+    refused = retries.refusals(reconcile.split_acks(reconcile.parse_ack_replies(t.upload_replies)), t.goods, t.raw("codes"))
+    cycle_id = exchange.cycle_at(as_of)
+    valid = upload.valid_pending(upload.pending_codes(t.goods, codes))
+    batch = wh.outbox("retries", retries.retry_batch(valid, refused, as_of), cycle_id)
+    wh.outbox("payloads", upload.build_payloads(batch), cycle_id)
+    return batch.select("code_id", "good_id", "n_refusals")
+
+
+def budgeted_requests(spark: SparkSession, base: str, codes_available: int | None = None, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:
+    """Share a limited number of codes among all short products, emptiest stocks first.
+
+    Without ``codes_available``, half of all codes wanted can be had. Writes the granted requests as
+    the cycle's request outbox. Returns every short product with what it is granted.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "budgeted_requests")
+    cycle_id = exchange.cycle_at(DEFAULT_AS_OF) if cycle_id is None else cycle_id
+    plan = stock.replenishment_plan(Tables(spark, base).goods, current_ledger(spark, base, wh, "good_id", "sended_to_aw"))
+    plan = wh.stage("wanted", plan, f"cycle-{cycle_id}")
+    if codes_available is None:
+        codes_available = (plan.agg(F.sum("request_qty")).first()[0] or 0) // 2
+    shared = wh.stage("shared", budget.budgeted_requests(plan, codes_available), f"cycle-{cycle_id}")
+    wh.outbox("requests", shared.where("granted > 0").withColumn("request_qty", F.col("granted")).drop("granted"), cycle_id)
+    return shared.select("good_id", "gtin", "request_qty", "granted")
+
+
 def resume_exchange(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF, wh: Warehouse | None = None) -> DataFrame:
     """Catch up after a stop: apply every recorded reply, then write the next requests and payloads.
 

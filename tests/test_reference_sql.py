@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import audit, bulk, exchange, forecast, goods, intake, ledger, reconcile, repair, stock, upload
+from tessera.operators import audit, budget, bulk, exchange, forecast, goods, intake, ledger, near_miss, outages, reconcile, repair, retries, stock, upload
 from tessera.plans import jobs, ledger_jobs
 from tessera.streaming import jobs as streaming
 
@@ -67,6 +67,8 @@ PAIRS = {
     "audit_exchange": audit.AUDIT_EXCHANGE_SQL,
     "stock_outs": audit.STOCK_OUTS_SQL,
     "print_demand_forecast": forecast.PRINT_DEMAND_FORECAST_SQL,
+    "near_miss_acks": near_miss.NEAR_MISS_ACKS_SQL,
+    "gateway_outages": outages.GATEWAY_OUTAGES_SQL,
 }
 
 # The odd folder repeats gtins on purpose only through NULLs, so every job runs there too.
@@ -99,6 +101,8 @@ WRITING_PAIRS = {
     "upload_cycle": (ledger_jobs.upload_cycle, ledger_jobs.UPLOAD_CYCLE_SQL),
     "resume_exchange": (ledger_jobs.resume_exchange, ledger_jobs.RESUME_EXCHANGE_SQL),
     "reload_unknown_marks": (ledger_jobs.reload_unknown_marks, repair.RELOAD_UNKNOWN_MARKS_SQL),
+    "upload_retries": (ledger_jobs.upload_retries, retries.UPLOAD_RETRIES_SQL),
+    "budgeted_requests": (ledger_jobs.budgeted_requests, budget.BUDGETED_REQUESTS_SQL),
     "plan_requests": (ledger_jobs.plan_requests, stock.REPLENISHMENT_PLAN_SQL),
 }
 
