@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import audit, bulk, exchange, forecast, goods as goods_ops, intake, ledger, near_miss, outages, reconcile, stock, upload
+from tessera.operators import alarms, audit, bulk, exchange, forecast, goods as goods_ops, intake, ledger, near_miss, outages, reconcile, stock, upload
 from tessera.sources import Tables
 
 # Cycle time used by jobs that stamp or age codes when none is given.
@@ -341,6 +341,11 @@ def audit_exchange(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_exchange(_resolved(t), accepted, t.raw("codes"))
 
 
+def refusal_alarms(spark: SparkSession, base: str) -> DataFrame:
+    acks = reconcile.split_acks(reconcile.parse_ack_replies(Tables(spark, base).upload_replies))
+    return alarms.refusal_alarms(acks)
+
+
 def gateway_outages(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return outages.gateway_outages(t.issue_replies, t.upload_replies)

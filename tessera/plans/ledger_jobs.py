@@ -18,13 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import budget, bulk, exchange, intake, ledger, reconcile, repair, retries, stock, upload
+from tessera.operators import budget, bulk, distinct, exchange, intake, ledger, reconcile, repair, retries, stock, upload
 from tessera.operators import goods as goods_ops
 from tessera.operators.sql_fragments import ISSUE_DECODED, UPLOAD_DECODED, VALID_PENDING
 from tessera.plans import jobs
 from tessera.plans.jobs import DEFAULT_AS_OF
 from tessera.plans.store import Warehouse
-from tessera.schemas import LEDGER_COLUMNS
+from tessera.schemas import LEDGER_COLUMNS, REPLIES
 from tessera.sources import Tables
 from tessera.sources.tables import table_path
 
@@ -248,6 +248,23 @@ def stamp_uploaded(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_
     return ledger_version(spark, base, wh)
 
 
+def distinct_marks(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
+    """Estimate for each day how many different marks were acknowledged in the 30 days up to it.
+
+    Sums up the acknowledgements of files that no earlier run read, one summary per day, and
+    answers from the summaries alone.
+    """
+    wh = wh or Warehouse.for_source(spark, base, "distinct_marks")
+    files, _ = wh.unread_files(wh.batches("marks-seen"), table_path(base, "upload_replies"))
+    if files:
+        batch = wh.next_batch("marks-seen")
+        replies = spark.read.schema(REPLIES).parquet(*[path for path, *_ in files])
+        wh.write_partition(distinct.daily_summaries(reconcile.parse_ack_replies(replies)), "batch", batch, "exchange", "daily_marks")
+        wh.note_files(files, batch)
+        wh.commit(batch)
+    return distinct.distinct_marks(wh.read_batches(wh.batches("marks-seen"), "day date, marks binary", "exchange", "daily_marks"))
+
+
 # -- outboxes --------------------------------------------------------------------------
 
 def plan_requests(spark: SparkSession, base: str, cycle_id: int | None = None, wh: Warehouse | None = None) -> DataFrame:

@@ -8,10 +8,12 @@ import pytest
 
 from tessera.plans import jobs
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
+# Alarms depend on each score before them, which column expressions cannot follow.
+PYTHON_JOBS = {"refusal_alarms"}
 READ_ONLY_JOBS = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == jobs.__name__ and not name.startswith("_")
+    if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in PYTHON_JOBS
 )
 
 

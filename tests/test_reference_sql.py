@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.operators import audit, budget, bulk, exchange, forecast, goods, intake, ledger, near_miss, outages, reconcile, repair, retries, stock, upload
-from tessera.plans import jobs, ledger_jobs
+from tessera.plans import jobs, ledger_jobs, ledger_versions
 from tessera.streaming import jobs as streaming
 
 from duckdb_rows import assert_same_rows
@@ -103,6 +103,7 @@ WRITING_PAIRS = {
     "reload_unknown_marks": (ledger_jobs.reload_unknown_marks, repair.RELOAD_UNKNOWN_MARKS_SQL),
     "upload_retries": (ledger_jobs.upload_retries, retries.UPLOAD_RETRIES_SQL),
     "budgeted_requests": (ledger_jobs.budgeted_requests, budget.BUDGETED_REQUESTS_SQL),
+    "ledger_changes": (ledger_versions.ledger_changes, ledger_versions.LEDGER_CHANGES_SQL),
     "plan_requests": (ledger_jobs.plan_requests, stock.REPLENISHMENT_PLAN_SQL),
 }
 
