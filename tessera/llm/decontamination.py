@@ -10,19 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bytewords import ALPHANUMERIC, Words, mix, pieces, split_words
+from tessera.llm.spans import bounded, let, touches
+from tessera.llm.staging import staged
 
 WINDOW = 13
 #: A document is contaminated if at least this share of its words is hit.
 HIT_SHARE = 0.05
 #: Benchmark text searched at once. A larger benchmark is searched in several such blocks.
 BLOCK_CHARS = 16_000_000
+#: Benchmark windows whose sort keys are in memory at once.
+SEARCHED = 200_000
 
 MATCH = "struct<start:long,length:long,item:string,item_start:long>"
 FOUND = f"n_words long, items array<string>, matches array<{MATCH}>"
@@ -32,16 +37,15 @@ _ANCHOR_BITS = 22
 
 @dataclass
 class Passages:
-    """The distinct windows of a block of benchmark items, as sort keys."""
+    """The distinct windows of a block of benchmark items, and where each occurs."""
 
-    low: np.ndarray  # sort key of each window, padded with the least bytes
-    high: np.ndarray  # the same, padded with the greatest
+    hashes: np.ndarray  # the words of all items
+    starts: np.ndarray  # one occurrence of each window
     length: np.ndarray
-    following: np.ndarray  # the window one word later in the same item, else -1
-    item: np.ndarray  # the first item that holds the window, and where
-    place: np.ndarray
-    holders: np.ndarray  # all items that hold window i: holders[bounds[i]:bounds[i + 1]]
+    places: np.ndarray  # all occurrences of window i: places[bounds[i]:bounds[i + 1]]
     bounds: np.ndarray
+    first: np.ndarray  # the first word of each row of the benchmark, and the end
+    item: np.ndarray  # the item of each row
     names: np.ndarray
     anchors: np.ndarray  # a table of bits: may a window start with these words?
     anchor_words: int
@@ -80,22 +84,16 @@ def index_passages(items: list[tuple[str, str]], width: int = WINDOW) -> Passage
     whole = (starts + width <= stops) | ((starts == words.first[:-1][owner]) & (stops - starts < width))
     starts, stops, owner = starts[whole], stops[whole], owner[whole]
     length = np.minimum(width, stops - starts)
-    low = _sort_keys(words.hashes, starts, starts + length, width, 0)
-    high = _sort_keys(words.hashes, starts, starts + length, width, 2**64 - 1)
-    # The low key of a short window cannot equal that of a longer one: word hashes are never zero.
-    _, first, group = np.unique(low, return_index=True, return_inverse=True)
-    following = np.full(len(first), -1)
-    chained = np.flatnonzero((starts[first] + 1 < stops[first] - width + 1) & (length[first] == width))
-    following[chained] = group[first[chained] + 1]
-    item = np.array([rank[name] for name, _ in items])[owner]
-    held = np.unique(group.astype(np.int64) * len(names) + item)
+    # The key of a short window cannot equal that of a longer one: word hashes are never zero.
+    keys = _sort_keys(words.hashes, starts, starts + length, width, 0)
+    order = np.argsort(keys, kind="stable")
+    bounds = np.append(np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])), len(order))
+    once = order[bounds[:-1]]
     anchor_words = int(min(3, length.min()))
     anchors = np.zeros(1 << _ANCHOR_BITS, bool)
     anchors[_anchor(words.hashes, anchor_words)[starts]] = True
-    return Passages(
-        low[first], high[first], length[first], following, item[first], (starts - words.first[:-1][owner])[first],
-        held % len(names), np.searchsorted(held // len(names), np.arange(len(first) + 1)), names, anchors, anchor_words,
-    )
+    item = np.array([rank[name] for name, _ in items])
+    return Passages(words.hashes, starts[once], length[once], starts[order], bounds, words.first, item, names, anchors, anchor_words)
 
 
 def search(words: Words, passages: Passages, width: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -108,25 +106,48 @@ def search(words: Words, passages: Passages, width: int = WINDOW) -> tuple[np.nd
     keys = _sort_keys(words.hashes, candidates, stops, width, 0)
     order = np.argsort(keys, kind="stable")
     suffixes = keys[order]
-    begin = np.searchsorted(suffixes, passages.low, "left")
-    count = np.searchsorted(suffixes, passages.high, "right") - begin
-    found = np.flatnonzero(count > 0)
-    count = count[found]
-    window = np.repeat(found, count)
-    within = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-    position = candidates[order[np.repeat(begin[found], count) + within]]
+    positions, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low in range(0, len(passages.starts), SEARCHED):
+        starts, length = passages.starts[low : low + SEARCHED], passages.length[low : low + SEARCHED]
+        key = lambda pad: _sort_keys(passages.hashes, starts, starts + length, width, pad)
+        begin = np.searchsorted(suffixes, key(0), "left")
+        count = np.searchsorted(suffixes, key(2**64 - 1), "right") - begin
+        found = np.flatnonzero(count > 0)
+        positions.append(candidates[order[_ranges(begin[found], count[found])]])
+        windows.append(np.repeat(low + found, count[found]))
+    position, window = np.concatenate(positions), np.concatenate(windows)
     by_position = np.lexsort((window, position))
     return position[by_position], window[by_position]
 
 
+def _ranges(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers from each ``begin``, ``count`` of them, one range after the other."""
+    return np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 def _matches(position: np.ndarray, window: np.ndarray, words: Words, passages: Passages) -> tuple[np.ndarray, ...]:
-    """Join hits that continue one another into the longest verbatim matches."""
-    goes_on = np.zeros(len(position), bool)
-    goes_on[1:] = (position[1:] == position[:-1] + 1) & (passages.following[window[:-1]] == window[1:])
-    heads = np.flatnonzero(~goes_on)
-    runs = np.diff(np.append(heads, len(position)))
-    document = np.searchsorted(words.first, position[heads], "right") - 1
-    return document, position[heads] - words.first[document], passages.length[window[heads]] + runs - 1, passages.item[window[heads]], passages.place[window[heads]]
+    """The longest verbatim matches: (document, start, length, item, start in the item).
+
+    Hits that follow one another in the document and in a row of the benchmark are one match. Matches
+    inside another are left out; of equal ones, the first item's first stays.
+    """
+    count = passages.bounds[window + 1] - passages.bounds[window]
+    place = passages.places[_ranges(passages.bounds[window], count)]
+    position, length = np.repeat(position, count), np.repeat(passages.length[window], count)
+    row = np.searchsorted(passages.first, place, "right") - 1
+    document = np.searchsorted(words.first, position, "right") - 1
+    order = np.lexsort((position, place - position, row, document))
+    document, row, position, place, length = (x[order] for x in (document, row, position, place, length))
+    follows = (document[1:] == document[:-1]) & (row[1:] == row[:-1]) & (position[1:] == position[:-1] + 1) & (place[1:] == place[:-1] + 1)
+    heads = np.flatnonzero(np.append(True, ~follows)[: len(position)])
+    length = length[heads] + np.diff(np.append(heads, len(position))) - 1
+    document, row, position, place = (x[heads] for x in (document, row, position, place))
+    item = passages.item[row]
+    order = np.lexsort((place - passages.first[row], item, -length, position))
+    end = (position + length)[order]
+    outside = order[np.append(True, end[1:] > np.maximum.accumulate(end)[:-1])[: len(end)]]
+    document, row, position, place, length, item = (x[outside] for x in (document, row, position, place, length, item))
+    return document, position - words.first[document], length, item, place - passages.first[row]
 
 
 def _lists(values: pa.Array, owner: np.ndarray, rows: int) -> pa.Array:
@@ -143,68 +164,76 @@ def _found_in(texts: pa.Array, passages: Passages | None) -> Iterator[tuple[int,
         position, window = search(words, passages)
         document, start, length, item, place = _matches(position, window, words, passages)
         matches = pa.StructArray.from_arrays([pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(passages.names[item], pa.string()), pa.array(place, pa.int64())], fields=list(_MATCHES.value_type))
-        of_hit = np.searchsorted(words.first, position, "right") - 1
-        pairs = np.unique(of_hit * len(passages.bounds) + window)
+        pairs = np.unique((np.searchsorted(words.first, position, "right") - 1) * len(passages.bounds) + window)
         in_document, held = pairs // len(passages.bounds), pairs % len(passages.bounds)
         count = passages.bounds[held + 1] - passages.bounds[held]
-        at = np.repeat(passages.bounds[held] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        named = np.unique(np.repeat(in_document, count) * len(passages.names) + passages.holders[at])
+        holder = passages.item[np.searchsorted(passages.first, passages.places[_ranges(passages.bounds[held], count)], "right") - 1]
+        named = np.unique(np.repeat(in_document, count) * len(passages.names) + holder)
         yield rows, pa.array(words.counts, pa.int64()), _lists(pa.array(passages.names[named % len(passages.names)], pa.string()), named // len(passages.names), rows), _lists(matches, document, rows)
 
 
-def _search_block(documents: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
-    passages = documents.sparkSession.sparkContext.broadcast(index_passages(items))
-    key = documents.schema["doc_id"]
+def _search_block(rows: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+    """``rows`` has two columns, row and text; each row's ``row`` comes back with what was found."""
+    passages = rows.sparkSession.sparkContext.broadcast(index_passages(items))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for rows, n_words, names, matches in _found_in(batch.column(1), passages.value):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, rows), n_words, names, matches], ["doc_id", "n_words", "items", "matches"])
-                done += rows
+            for size, n_words, names, matches in _found_in(batch.column(1), passages.value):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, size), n_words, names, matches], ["row", "n_words", "items", "matches"])
+                done += size
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {key.dataType.simpleString()}, {FOUND}")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, {FOUND}")
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The longest verbatim benchmark matches of every document, with their locations.
+def _outside(matches: Column) -> Column:
+    """Matches that lie in no other; of equal ones, the first item's first stays."""
+    spans = F.transform(matches, lambda m: F.struct(m["start"].alias("start"), (m["start"] + m["length"]).alias("end"), m.alias("match")))
+    rank = lambda s: F.struct(-s["match"]["length"], s["match"]["item"], s["match"]["item_start"])
+    holds = lambda s: lambda other: (other["start"] <= s["start"]) & (other["end"] >= s["end"]) & (rank(other) < rank(s))
+    apart = let(spans, lambda all_: let(bounded(all_), lambda blocks: F.filter(all_, lambda s: ~touches(s, blocks, holds(s)))))
+    return F.array_sort(F.transform(apart, lambda s: s["match"]))
 
-    ``documents`` has doc_id and text, ``benchmark`` has item_id and text; other
-    columns are ignored. Returns doc_id, n_words, items (the items with a window
-    in the document, by name) and matches (start and length in words, the first
-    item that holds the match, and where). A match has at least 13 words, or is a
-    whole shorter item. A null or empty text has no words and no match; repeated
-    rows each get a row. A benchmark item without an id goes by the name ''.
 
-    The benchmark is broadcast in blocks of at most ``block_chars`` characters
-    (or one item). With several blocks, rows are merged by doc_id.
-    """
+def _search(rows: DataFrame, benchmark: DataFrame, block_chars: int) -> DataFrame:
+    """What the benchmark has in common with each of ``rows`` (row, text): one row for each, repeated or not."""
     # A generous size per row keeps empty texts from making blocks of endless rows.
     sized = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.coalesce("text", F.lit("")).alias("text"))
     total = sized.agg(F.sum(F.length("text") + 50)).first()[0] or 0
     blocks = 1 + total // block_chars
-    found = []
-    for block in range(blocks):
-        rows = sized.where(F.pmod(F.xxhash64("name"), F.lit(blocks)) == block).collect()
-        found.append(_search_block(documents, [(r["name"], r["text"]) for r in rows]))
+    of_block = lambda block: [(r["name"], r["text"]) for r in sized.where(F.pmod(F.xxhash64("name"), F.lit(blocks)) == block).collect()]
     if blocks == 1:
-        return found[0]
-    merged = found[0]
-    for part in found[1:]:
-        merged = merged.unionByName(part)
-    return merged.groupBy("doc_id").agg(
+        return _search_block(rows, of_block(0))
+    numbered = staged(rows.withColumn("number", F.monotonically_increasing_id()))
+    texts = numbered.select(F.col("number").alias("row"), "text")
+    found = reduce(DataFrame.unionByName, (_search_block(texts, of_block(block)) for block in range(blocks)))
+    merged = found.groupBy(F.col("row").alias("number")).agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches"),
+        F.flatten(F.collect_list("matches")).alias("matches"),
     )
+    return numbered.select("number", "row").join(merged, "number").select("row", "n_words", "items", _outside(F.col("matches")).alias("matches"))
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Adds to ``find_passages``: n_hit, the words inside any match, and contaminated.
+def find_passages(documents: DataFrame, benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The longest verbatim benchmark matches of every document, with their locations.
 
-    A document is contaminated if it has a hit and at least ``hit_share`` of its
-    words are hit.
+    ``documents`` has doc_id and text, ``benchmark`` has item_id and text; other
+    columns are ignored. Returns doc_id, n_words, items (the items with a window
+    in the document, by name) and matches (start and length in words, the first
+    item that holds the match, and where). A match has at least 13 words, or is a
+    whole shorter item, and lies in no longer one. A null or empty text has no words and no match;
+    repeated rows each get a row. A benchmark item without an id goes by the name ''.
+
+    The benchmark is broadcast in blocks of at most ``block_chars`` characters
+    (or one item); their number does not change the result.
     """
+    found = _search(documents.select(F.col("doc_id").alias("row"), "text"), benchmark, block_chars)
+    return found.withColumnRenamed("row", "doc_id")
+
+
+def _judged(found: DataFrame, hit_share: float) -> DataFrame:
+    """Adds n_hit, the words inside any match, and contaminated."""
     covered = F.aggregate(
         F.array_sort("matches"),
         F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("end")),
@@ -215,14 +244,20 @@ def contamination(documents: DataFrame, benchmark: DataFrame, hit_share: float =
         lambda acc: acc["hit"],
     )
     per_hit = round(1 / hit_share)
-    return (
-        find_passages(documents, benchmark, block_chars)
-        .withColumn("n_hit", covered)
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * per_hit >= F.col("n_words")))
-    )
+    return found.withColumn("n_hit", covered).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * per_hit >= F.col("n_words")))
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Adds to ``find_passages``: n_hit, the words inside any match, and contaminated.
+
+    A document is contaminated if it has a hit and at least ``hit_share`` of its
+    words are hit.
+    """
+    return _judged(find_passages(documents, benchmark, block_chars), hit_share)
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that benchmark passages contaminate."""
-    tainted = contamination(documents, benchmark).where("contaminated").select("doc_id").distinct()
-    return documents.join(tainted, "doc_id", "left_anti")
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents without those that benchmark passages contaminate. Each row is judged by itself, with or without a doc_id."""
+    # Whole rows travel with their text through the search, so that nothing is joined.
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return _judged(_search(rows, benchmark, block_chars), hit_share).where("not contaminated").select("row.*")

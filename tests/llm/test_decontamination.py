@@ -52,6 +52,29 @@ def test_locations_are_the_longest_verbatim_matches(spark, documents):
     assert [tuple(m) for m in row.matches] == [(1, 20, "7", 5)]
 
 
+def test_matches_are_whole_where_items_share_words(spark, documents):
+    w = lambda a, b: " ".join(f"w{i}" for i in range(a, b))
+    items = [("A", w(0, 13) + " other words"), ("B", w(0, 30)), ("C", "w20"), ("D", w(0, 30))]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    text = f"before {w(0, 30)} after w20 {w(3, 18)}"
+    for block_chars in (1_000_000, 100):
+        row = contamination(documents([(1, text)]), benchmark, block_chars=block_chars).first()
+        assert [tuple(m) for m in row.matches] == [(1, 30, "B", 0), (32, 1, "C", 0), (33, 15, "B", 3)]
+        assert row["items"] == ["A", "B", "C", "D"] and row.n_hit == 46
+
+
+def test_rows_are_judged_one_by_one_in_any_number_of_blocks(spark, documents):
+    items, docs = _cases()
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    table = documents([(None if i % 3 else 7, text) for i, text in docs] * 2).selectExpr("*", "1 as row", "2 as number", "3 as n_words")
+    one, many = (sorted(contamination(table, benchmark, block_chars=size).collect(), key=str) for size in (1_000_000, 150))
+    assert one == many and len(one) == 2 * len(docs)
+    clean = sorted(str(text) for _, text in docs * 2 if not _expected(text, items)[3])
+    for size in (1_000_000, 150):
+        kept = remove_contaminated(table, benchmark, block_chars=size)
+        assert sorted(str(r.text) for r in kept.collect()) == clean and kept.columns == table.columns
+
+
 def test_empty_tables_repeated_rows_and_removal(spark, documents):
     items, docs = _cases()
     benchmark = spark.createDataFrame(items, "item_id long, text string")
