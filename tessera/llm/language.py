@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.bytewords import pieces
+from tessera.llm.staging import drawn_early, join_few, staged
 
 UNKNOWN = "und"
 #: The training sample: rows per language, and characters of a passage drawn from each.
@@ -129,9 +130,11 @@ def identify_languages(documents: DataFrame, learns_from: str = "true") -> DataF
     draw = F.xxhash64(F.lit(7), F.col("doc_id"))
     start = (F.pmod(draw, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1).cast("int")
     passage = F.substring("text", start, F.lit(SAMPLE_CHARS))
+    known = documents.where(learns_from).where("lang is not null and text is not null")
+    sizes = staged(known.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")))
     sample = (
-        documents.where(learns_from).where("lang is not null and text is not null")
-        .select("lang", passage.alias("text"), draw.alias("draw"), "doc_id")
+        join_few(known.select("lang", passage.alias("text"), draw.alias("draw"), "doc_id"), sizes, "lang", sizes.count())
+        .where(drawn_early(F.col("draw"), SAMPLE_ROWS, F.col("rows")))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id", "text")))
         .where(f"place <= {SAMPLE_ROWS}").orderBy("lang", "place").select("lang", "text")
     )

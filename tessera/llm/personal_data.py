@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.spans import SPAN, bounded, in_blocks, let, spans, spans_in_context, touches
-from tessera.llm.staging import staged
+from tessera.llm.staging import drawn_early, staged
 
 KINDS = ["email", "ip", "card", "phone"]
 #: Leftmost matches of each kind. Lookbehinds stop a search from restarting inside a run that
@@ -161,7 +161,8 @@ def fit(documents: DataFrame) -> PersonalDataFinder:
     features = _features(F.col("c"))
     draw = F.xxhash64("c.span", "c.before")
     rows = staged(rows.select("c", "label", draw.alias("draw"), *(x.cast("double").alias(name) for name, x in features.items())).where("label is not null"))
-    sample = staged(rows.where("draw % 5 != 0").orderBy("draw", "label").limit(SAMPLE_ROWS))
+    fitted = rows.where("draw % 5 != 0")
+    sample = staged(fitted.where(drawn_early(F.col("draw"), SAMPLE_ROWS, fitted.count())).orderBy("draw", "label").limit(SAMPLE_ROWS))
     if sample.select("label").distinct().count() < 2:
         return PersonalDataFinder([], [], {})
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(sample)

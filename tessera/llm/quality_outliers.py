@@ -1,14 +1,17 @@
 """Reject documents whose text statistics are multivariate outliers for their language and source.
 
 Each (lang, source) group gets a robust centre and covariance by the minimum
-covariance determinant: starting from medians and median deviations, concentration steps
-re-estimate both from the half of the group that lies nearest, so that junk of one kind
-does not shape the estimate while it is the smaller part. Distances
+covariance determinant: from several starts, concentration steps re-estimate both from the half
+of the group that lies nearest, and the start that ends with the smallest determinant counts. So
+junk of one kind does not shape the estimate while it is the smaller part. Distances
 are counted in narrow bins, so a step is one aggregation, however large a group is.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ FEATURES = {"word_length": 0.02, "symbols": 0.03, "repeated_lines": 0.03, "repea
 PRIOR_ROWS, PRIOR_DEVIATION = 20, 0.1
 NEAREST = 0.5
 STEPS = 6
+#: Quantiles of the statistics that the estimates start around.
+STARTS = [0.5, 0.25]
 #: Chi-squared quantiles for four statistics: at NEAREST, and at 1 in 1,000,000.
 CHI2_NEAREST, CHI2_CUTOFF = 3.357, 33.38
 BINS_PER_DOUBLING = 16
@@ -105,20 +110,20 @@ def _with_distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
 
 
 def _concentrate(rows: DataFrame, shape: DataFrame) -> DataFrame:
-    """Estimate each group's centre and covariance from its nearest rows under ``shape``."""
+    """Estimate each group's centre and covariance from its nearest rows under ``shape``, for each start."""
     near = _with_distance(rows, shape)
     # Sums are taken around the old centre, which keeps them exact for tight groups.
     moved = {a: F.col(a) - F.col(f"mid_{a}") for a in FEATURES}
-    binned = near.groupBy(*GROUP, F.ceil(F.log2(F.greatest("distance", F.lit(1e-6))) * BINS_PER_DOUBLING).alias("bin")).agg(
+    binned = near.groupBy(*GROUP, "start", F.ceil(F.log2(F.greatest("distance", F.lit(1e-6))) * BINS_PER_DOUBLING).alias("bin")).agg(
         F.count(F.lit(1)).alias("n"),
         *(F.first(f"mid_{a}").alias(f"mid_{a}") for a in FEATURES),
         *(F.sum(moved[a]).alias(f"sum_{a}") for a in FEATURES),
         *(F.sum(moved[a] * moved[b]).alias(f"sum_{a}_{b}") for a, b in _pairs()),
     )
-    outward = Window.partitionBy(*GROUP).orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*GROUP)
+    outward = Window.partitionBy(*GROUP, "start").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*GROUP, "start")
     sums = ["n", *(f"sum_{a}" for a in FEATURES), *(f"sum_{a}_{b}" for a, b in _pairs())]
-    filled = binned.select(*GROUP, "bin", *(f"mid_{a}" for a in FEATURES), F.sum("n").over(whole).alias("all"), *(F.sum(x).over(outward).alias(x) for x in sums))
+    filled = binned.select(*GROUP, "start", "bin", *(f"mid_{a}" for a in FEATURES), F.sum("n").over(whole).alias("all"), *(F.sum(x).over(outward).alias(x) for x in sums))
     edge = filled.where(F.col("n") >= NEAREST * F.col("all")).withColumn("place", F.row_number().over(whole.orderBy("bin"))).where("place = 1")
     mean = {a: F.col(f"sum_{a}") / F.col("n") for a in FEATURES}
     prior = lambda a, b: PRIOR_ROWS * PRIOR_DEVIATION**2 if a == b else 0.0
@@ -126,7 +131,7 @@ def _concentrate(rows: DataFrame, shape: DataFrame) -> DataFrame:
     # The nearest rows spread less than the whole group; stretch them as a normal distribution would need.
     stretch = F.greatest(F.pow(F.lit(2.0), F.col("bin") / BINS_PER_DOUBLING) / CHI2_NEAREST, F.lit(1.0))
     return _root(edge.select(
-        *GROUP, stretch.alias("stretch"),
+        *GROUP, "start", stretch.alias("stretch"),
         *((F.col(f"mid_{a}") + mean[a]).alias(f"mid_{a}") for a in FEATURES),
         *(((F.col(f"sum_{a}_{b}") - F.col("n") * mean[a] * mean[b] + prior(a, b)) / (F.col("n") + PRIOR_ROWS) + floor(a, b)).alias(f"cov_{a}_{b}") for a, b in _pairs()),
     ))
@@ -134,17 +139,21 @@ def _concentrate(rows: DataFrame, shape: DataFrame) -> DataFrame:
 
 def group_shapes(rows: DataFrame) -> DataFrame:
     """The robust centre and covariance factor of each group of feature rows."""
-    middle = staged(rows.groupBy(*GROUP).agg(*(F.percentile_approx(a, 0.5).alias(f"mid_{a}") for a in FEATURES)))
+    quantiles = rows.groupBy(*GROUP).agg(*(F.percentile_approx(a, STARTS).alias(a) for a in FEATURES))
+    middle = staged(quantiles.select(*GROUP, F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start"), *FEATURES).select(*GROUP, "start", *(F.get(a, "start").alias(f"mid_{a}") for a in FEATURES)))
     its = middle.withColumnsRenamed({name: f"its_{name}" for name in GROUP})
     same = F.col("lang").eqNullSafe(F.col("its_lang")) & F.col("source").eqNullSafe(F.col("its_source"))
-    deviations = join_few(rows, its, same, middle.count()).groupBy(*GROUP).agg(
+    deviations = join_few(rows, its, same, middle.count()).groupBy(*GROUP, "start").agg(
         *(F.first(f"mid_{a}").alias(f"mid_{a}") for a in FEATURES), *(F.percentile_approx(F.abs(F.col(a) - F.col(f"mid_{a}")), 0.5).alias(a) for a in FEATURES)
     )
     spread = lambda a: F.greatest(F.col(a) * 1.4826, F.lit(FEATURES[a]))
-    shape = staged(_root(deviations.select(*GROUP, F.lit(1.0).alias("stretch"), *(f"mid_{a}" for a in FEATURES), *((spread(a) ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for a, b in _pairs()))))
+    shape = staged(_root(deviations.select(*GROUP, "start", F.lit(1.0).alias("stretch"), *(f"mid_{a}" for a in FEATURES), *((spread(a) ** 2 if a == b else F.lit(0.0)).alias(f"cov_{a}_{b}") for a, b in _pairs()))))
     for _ in range(STEPS):
         shape = staged(_concentrate(rows, shape))
-    return shape
+    names = [name for name in shape.columns if name not in (*GROUP, "start")]
+    determinant = reduce(mul, (F.col(f"root_{a}_{a}") for a in FEATURES))
+    best = shape.groupBy(*GROUP).agg(F.min_by(F.struct(*names), F.struct(determinant, "start")).alias("best"))
+    return staged(best.select(*GROUP, "best.*"))
 
 
 def judge_quality(documents: DataFrame) -> DataFrame:
@@ -164,7 +173,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns.
 
-    Of rows that share a doc_id, all go if one is rejected.
+    Rows are known by what is judged, so they need no doc_id, and equal rows stay or go together.
     """
-    rejected = staged(judge_quality(documents).where("not kept").select("doc_id").distinct())
-    return join_few(documents, rejected, "doc_id", rejected.count(), "left_anti")
+    key = F.struct(*(F.xxhash64(F.lit(seed), "text", *GROUP).alias(f"part{seed}") for seed in (0, 1)))
+    keyed = documents.withColumn("_judged", key)
+    judged = judge_quality(keyed.select(F.col("_judged").alias("doc_id"), "text", *GROUP))
+    rejected = staged(judged.where("not kept").select(F.col("doc_id").alias("_judged")).distinct())
+    return join_few(keyed, rejected, "_judged", rejected.count(), "left_anti").drop("_judged")

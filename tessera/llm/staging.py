@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import ensure_checkpoint_dir
@@ -30,3 +30,12 @@ def staged(df: DataFrame) -> DataFrame:
 def join_few(left: DataFrame, right: DataFrame, on, rows: int, how: str = "inner", limit: int = 100_000) -> DataFrame:
     """Join with a side of ``rows`` counted short rows: broadcast up to ``limit``, else shuffle."""
     return left.join(F.broadcast(right) if rows <= limit else right, on, how)
+
+
+def drawn_early(draw: Column, wanted: Column | int, rows: Column | int) -> Column:
+    """True for the first ``wanted`` of ``rows`` in the order of a 64-bit hash, and for about as many after them.
+
+    Dropping the others first keeps a later ranking small, however many rows there are.
+    """
+    share = F.least(F.lit(1.0), (2.0 * F.lit(wanted) + 100) / F.greatest(F.lit(rows), F.lit(1)))
+    return draw.cast("double") <= (share - 0.5) * 2.0**64
