@@ -28,16 +28,48 @@ class EliasFano:
         self.low_bytes = min(7, -(-spread.bit_length() // 8))
         low = values.view(np.uint8).reshape(-1, 8)[:, : self.low_bytes]
         ones = (values >> np.uint64(8 * self.low_bytes)).astype(np.int64) + np.arange(self.size)
-        bits = np.zeros(int(ones[-1]) + 1 if self.size else 0, bool)
+        bits = np.zeros(64 * (1 + int(ones[-1]) // 64) if self.size else 0, bool)
         bits[ones] = True
-        self.low, self.high = to_file(np.ascontiguousarray(low), np.packbits(bits))
+        words = np.packbits(bits, bitorder="little").view("<u8")
+        before = np.append(0, np.cumsum(np.bitwise_count(words), dtype="<i8"))
+        # Where the search for every 64th value begins.
+        hints = np.searchsorted(before, np.arange(0, self.size + 64, 64), "right") - 1
+        self.low, self.words, self.before, self.hints = to_file(np.ascontiguousarray(low), words, before, hints)
 
-    def values(self) -> np.ndarray:
-        """All values, decoded."""
-        whole = np.zeros((self.size, 8), np.uint8)
-        whole[:, : self.low_bytes] = self.low
-        high = np.flatnonzero(np.unpackbits(self.high))[: self.size] - np.arange(self.size)
-        return whole.view("<u8").ravel() + (high.astype(np.uint64) << np.uint64(8 * self.low_bytes))
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The values at these places; nothing else is decoded."""
+        word = self.hints[places >> 6]
+        behind = self.before[word + 1] <= places
+        while behind.any():
+            word = word + behind
+            behind = self.before[word + 1] <= places
+        left = places - self.before[word]
+        bits, place = self.words[word], np.zeros(len(places), np.uint64)
+        for width in (32, 16, 8, 4, 2, 1):
+            ones = np.bitwise_count(bits & np.uint64((1 << width) - 1))
+            past = left >= ones
+            left = left - ones * past
+            moved = past * np.uint64(width)
+            bits = bits >> moved
+            place += moved
+        value = (word * 64 + place.astype(np.int64) - places).astype(np.uint64) << np.uint64(8 * self.low_bytes)
+        for byte in range(self.low_bytes):
+            value |= self.low[places, byte].astype(np.uint64) << np.uint64(8 * byte)
+        return value
+
+    def search(self, sought: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Binary search: the place of each value between its own bounds, or -1."""
+        found = np.full(len(sought), -1)
+        open_, low, high = np.flatnonzero(begin < end), begin.copy(), end.copy()
+        while len(open_):
+            middle = (low[open_] + high[open_]) >> 1
+            value, target = self.at(middle), sought[open_]
+            hit, above = value == target, value < target
+            found[open_[hit]] = middle[hit]
+            low[open_[above]] = middle[above] + 1
+            high[open_[~above]] = middle[~above]
+            open_ = open_[~hit & (low[open_] < high[open_])]
+        return found
 
 
 class PairTrie:
@@ -59,14 +91,25 @@ class PairTrie:
         (self.chances,) = to_file(np.clip(np.rint(-np.log10(chances) * self.STEPS_PER_DECADE), 0, 255).astype(np.uint8))
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability stored for each (context, word), 0 where there is none."""
-        known, pointers, successors = self.contexts.values(), self.pointers.values().astype(np.int64), self.successors.values()
-        if not len(known):
-            return np.zeros(len(contexts))
-        number = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
-        sought = (number.astype(np.uint64) << np.uint64(32)) | words.astype(np.uint64)
-        place = np.searchsorted(successors, sought)
-        inside = (known[number] == contexts) & (place < pointers[number + 1])
-        place = np.where(inside, place, 0)
-        inside &= successors[place] == sought
-        return np.where(inside, 10.0 ** (-self.chances[place].astype(np.float64) / self.STEPS_PER_DECADE), 0.0)
+        """The probability stored for each (context, word), 0 where there is none.
+
+        Each context is searched once; its pointers bound the successors among which its words are searched.
+        """
+        whole = np.zeros(len(contexts))
+        if not len(contexts):
+            return whole
+        order = np.lexsort((words, contexts))
+        contexts, words = contexts[order], words[order]
+        new_context = np.append(True, contexts[1:] != contexts[:-1])
+        new = np.flatnonzero(new_context | np.append(True, words[1:] != words[:-1]))
+        sought = contexts[new_context]
+        number = self.contexts.search(sought, np.zeros(len(sought), np.int64), np.full(len(sought), self.contexts.size))
+        known = number >= 0
+        begin, end = np.zeros(len(number), np.int64), np.zeros(len(number), np.int64)
+        begin[known], end[known] = self.pointers.at(number[known]), self.pointers.at(number[known] + 1)
+        of_pair = (np.cumsum(new_context) - 1)[new]
+        relative = (np.maximum(number, 0)[of_pair].astype(np.uint64) << np.uint64(32)) | words[new].astype(np.uint64)
+        place = self.successors.search(relative, begin[of_pair], end[of_pair])
+        chance = np.where(place >= 0, 10.0 ** (-self.chances[np.maximum(place, 0)].astype(float) / self.STEPS_PER_DECADE), 0.0) if self.successors.size else np.zeros(len(new))
+        whole[order] = np.repeat(chance, np.diff(np.append(new, len(order))))
+        return whole

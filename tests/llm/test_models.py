@@ -66,7 +66,7 @@ def test_documents_of_flat_token_files(spark, scratch_dir):
 def test_trie_round_trip():
     rng = np.random.default_rng(3)
     for values in ([], [0], [5, 5, 5], np.sort(rng.integers(0, 1 << 63, 500))):
-        assert (EliasFano(np.array(values, np.uint64)).values() == np.array(values, np.uint64)).all()
+        assert (EliasFano(np.array(values, np.uint64)).at(np.arange(len(values))) == np.array(values, np.uint64)).all()
     pairs = np.unique(rng.integers(0, 60, (400, 2)), axis=0).astype(np.uint64)
     chances = rng.uniform(1e-6, 1, len(pairs))
     trie = PairTrie(pairs[:, 0], pairs[:, 1], chances)
