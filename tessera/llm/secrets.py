@@ -1,9 +1,9 @@
 """Find credentials in texts: known formats, plus strings that pass tests of randomness.
 
-Each long token is tested in its likeliest encoding: letter counts (chi-squared),
-classes of letters, runs, and serial correlation. A token is ordinary if the tests refute randomness,
-with false discoveries controlled per length over all tokens; what is left is
-reported as a secret.
+Each long token is tested in its likeliest encoding: letter counts (chi-squared), classes of
+letters and how often they change, runs, and serial correlation. Tokens that pass are reported
+as secrets. For each range of lengths, the level of the tests is set so that at most a
+small share of the secrets found over all texts is expected to be ordinary.
 """
 
 from __future__ import annotations
@@ -32,15 +32,37 @@ PATTERNS = {
 ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": string.ascii_uppercase + "234567", "base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"}
 #: Lower length of each band that false discoveries are controlled in.
 BANDS = [20, 24, 32, 48, 96]
-FALSE_DISCOVERIES = 0.01
+#: Ordinary tokens among the secrets found, at most, and the least level of the tests.
+FALSE_DISCOVERIES, LEAST_LEVEL = 0.01, 0.01
+TESTS = 5
+#: The commonest letters of names and words; random strings have no more of them than of others.
+COMMON_LETTERS = "etaoinsrETAOINSR"
+#: Random tokens drawn for each band of lengths to see how the tests judge them.
+DRAWN = 2000
 
 
 def _tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
+def _unlike_names(token: str, classes: list[str], alphabet: str) -> float:
+    """The chance that a random string is as much like a name: few changes between classes of letters, and common letters."""
+    n = len(token)
+    shares = [len(group) / len(alphabet) for group in classes]
+    change = 1 - sum(x * x for x in shares)
+    twice = sum(x * (1 - x) ** 2 for x in shares)
+    variance = (n - 1) * change * (1 - change) + 2 * (n - 2) * (twice - change**2)
+    kinds = [next(i for i, group in enumerate(classes) if c in group) for c in token]
+    steady = ((n - 1) * change - sum(a != b for a, b in zip(kinds, kinds[1:]))) / math.sqrt(variance)
+    share = sum(c in COMMON_LETTERS for c in alphabet) / len(alphabet)
+    common = (sum(c in COMMON_LETTERS for c in token) - n * share) / math.sqrt(n * share * (1 - share))
+    return _tail((steady + common) / math.sqrt(2))
+
+
 def randomness(token: str) -> float:
-    """The chance that a random string of the token's encoding and length looks less random (0: ordinary text)."""
+    """The chance that a random string of the token's encoding and length looks less random (0: ordinary text or a number)."""
+    if token.isdigit():
+        return 0.0
     token = token.replace("-", "+").replace("_", "/")
     fits = [a for name, a in ALPHABETS.items() if set(token) <= set(a) and (name == "base64" or any(c.isdigit() for c in token))]
     alphabet = fits[0]
@@ -59,9 +81,19 @@ def randomness(token: str) -> float:
     moved = values - values.mean()
     serial = 2 * _tail(abs(float((moved[1:] * moved[:-1]).sum()) / max(float((moved**2).sum()), 1e-9)) * math.sqrt(n))
     # Counts per letter say little about short tokens; whole classes of letters that are missing say more.
-    classes = [string.ascii_uppercase, string.ascii_lowercase, string.digits + "+/"] if size == 64 else [alphabet]
+    classes = [group for group in (string.ascii_uppercase, string.ascii_lowercase, string.digits + "+/") if set(group) & set(alphabet)]
+    classes = ["".join(c for c in group if c in alphabet) for group in classes]
     present = sum(len(group) for group in classes if set(group) & set(token))
-    return min(1.0, 4 * min(uniform, runs_fit, serial, (present / size) ** n))
+    return min(1.0, TESTS * min(uniform, runs_fit, serial, (present / size) ** n, _unlike_names(token, classes, alphabet)))
+
+
+def _random_chances(band: int) -> np.ndarray:
+    """How the tests judge random tokens of a band of lengths, in rising order."""
+    rng = np.random.default_rng(band)
+    longest = (BANDS + [2 * BANDS[-1]])[band + 1]
+    alphabets = [np.array(list(ALPHABETS[name])) for name in ("hex", "base64")]
+    tokens = ("".join(rng.choice(alphabets[i % 2], rng.integers(BANDS[band], longest))) for i in range(DRAWN))
+    return np.sort([randomness(token) for token in tokens])
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -88,8 +120,10 @@ def _band(length: Column) -> Column:
 
 
 def _ordinary_below(tested: DataFrame) -> list[float]:
-    """Per band, the chance up to which tokens are ordinary (Benjamini-Hochberg over all tokens).
+    """Per band of lengths, the chance up to which tokens count as ordinary.
 
+    Ordinary tokens hardly reach high chances, so those above a half show how many random ones there
+    are, and how many of these to expect above any level. What exceeds them must be ordinary.
     Chances are counted in narrow logarithmic steps, so the driver gets a bounded table.
     """
     token = F.col("token")
@@ -97,12 +131,18 @@ def _ordinary_below(tested: DataFrame) -> list[float]:
     rows = tested.select(F.explode("tokens").alias("token")).groupBy(_band(token["span"]["end"] - token["span"]["start"]).alias("band"), step).count().collect()
     limits = []
     for band in range(len(BANDS)):
-        steps = sorted((r["step"], r["count"]) for r in rows if r["band"] == band)
-        total, seen, limit = sum(n for _, n in steps), 0, 0.0
+        steps = sorted(((r["step"], r["count"]) for r in rows if r["band"] == band), reverse=True)
+        judged = _random_chances(band)
+        above = lambda level: 1 - np.searchsorted(judged, level) / DRAWN
+        random = sum(n for at, n in steps if 10 ** ((at - 1) / 20) >= 0.5) / above(0.5)
+        found, limit = 0, LEAST_LEVEL
         for at, n in steps:
-            seen += n
-            if 10 ** (at / 20) <= FALSE_DISCOVERIES * seen / total:
+            level = 10 ** ((at - 1) / 20)
+            found += n
+            # Some standard deviations of leeway keep few tokens from deciding.
+            if LEAST_LEVEL < level < 0.5 and found - random * above(level) > FALSE_DISCOVERIES * found + 1.5 * math.sqrt(found):
                 limit = 10 ** (at / 20)
+                break
         limits.append(limit)
     return limits
 

@@ -73,6 +73,21 @@ def test_secrets(spark, documents):
     assert find_secrets(documents([])).count() == 0
 
 
+def test_few_ordinary_tokens_pass_as_secrets(spark, documents):
+    """Made-up names, paths and numbers against made-up random keys, in equal numbers."""
+    rng = random.Random(12)
+    parts = "user String builder Factory UTF8 Impl v2 Http request Handler index Table order Payment async Stream node Config Default Test 2024 Parser".split()
+    names = ["".join(rng.choice(parts).capitalize() for _ in range(rng.randint(4, 7))) for _ in range(500)]
+    names += [rng.choice("-_/").join(rng.choice(parts) for _ in range(rng.randint(4, 8))) for _ in range(500)]
+    names += ["".join(rng.choices("0123456789", k=rng.randint(20, 40))) for _ in range(100)]
+    keys = ["".join(rng.choices(alphabet, k=rng.randint(24, 60))) for alphabet in ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "0123456789ABCDEF") for _ in range(550)]
+    rows = list(enumerate([f"see {token} here" for token in names + keys]))
+    found = {r.doc_id for r in find_secrets(documents(rows)).collect() if any(s.kind == "random" for s in r.found)}
+    false, right = len([i for i in found if i < len(names)]), len([i for i in found if i >= len(names)])
+    assert right > 0.9 * len(keys) and false < 0.03 * right
+    assert randomness("UTF8StringBuilderFactoryV2Impl") < 0.01 and randomness("1234567890123456789012") == 0
+
+
 def test_fitted_finder_adds_loosely_written_data(spark, documents):
     rng = random.Random(8)
     number = lambda n: "".join(rng.choices("123456789", k=n))
