@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.bytewords import ALPHANUMERIC, Words, mix, pieces, split_words
 from tessera.llm.spans import bounded, let, touches
-from tessera.llm.staging import staged
+from tessera.llm.staging import drop_rejected, staged
 
 WINDOW = 13
 #: A document is contaminated if at least this share of its words is hit.
@@ -232,8 +232,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, block_chars: int =
     return found.withColumnRenamed("row", "doc_id")
 
 
-def _judged(found: DataFrame, hit_share: float) -> DataFrame:
-    """Adds n_hit, the words inside any match, and contaminated."""
+def contamination(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """Adds to ``find_passages``: n_hit, the words inside any match, and contaminated.
+
+    A document is contaminated if it has a hit and at least ``hit_share`` of its
+    words are hit.
+    """
     covered = F.aggregate(
         F.array_sort("matches"),
         F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("end")),
@@ -244,20 +248,9 @@ def _judged(found: DataFrame, hit_share: float) -> DataFrame:
         lambda acc: acc["hit"],
     )
     per_hit = round(1 / hit_share)
-    return found.withColumn("n_hit", covered).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * per_hit >= F.col("n_words")))
-
-
-def contamination(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """Adds to ``find_passages``: n_hit, the words inside any match, and contaminated.
-
-    A document is contaminated if it has a hit and at least ``hit_share`` of its
-    words are hit.
-    """
-    return _judged(find_passages(documents, benchmark, block_chars), hit_share)
+    return find_passages(documents, benchmark, block_chars).withColumn("n_hit", covered).withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * per_hit >= F.col("n_words")))
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, hit_share: float = HIT_SHARE, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents without those that benchmark passages contaminate. Each row is judged by itself, with or without a doc_id."""
-    # Whole rows travel with their text through the search, so that nothing is joined.
-    rows = documents.select(F.struct("*").alias("row"), "text")
-    return _judged(_search(rows, benchmark, block_chars), hit_share).where("not contaminated").select("row.*")
+    """The documents without those that benchmark passages contaminate. Rows with equal texts stay or go together."""
+    return drop_rejected(documents, ["text"], lambda rows: contamination(rows, benchmark, hit_share, block_chars).where("contaminated"))

@@ -15,7 +15,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import join_few, staged
+from tessera.llm.staging import drop_rejected, join_few, staged
 from tessera.llm.words import SPACES, total, words
 
 WINDOW = 8
@@ -171,12 +171,5 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns.
-
-    Rows are known by what is judged, so they need no doc_id, and equal rows stay or go together.
-    """
-    key = F.struct(*(F.xxhash64(F.lit(seed), "text", *GROUP).alias(f"part{seed}") for seed in (0, 1)))
-    keyed = documents.withColumn("_judged", key)
-    judged = judge_quality(keyed.select(F.col("_judged").alias("doc_id"), "text", *GROUP))
-    rejected = staged(judged.where("not kept").select(F.col("doc_id").alias("_judged")).distinct())
-    return join_few(keyed, rejected, "_judged", rejected.count(), "left_anti").drop("_judged")
+    """The documents that ``judge_quality`` keeps, with all their columns. Equal rows stay or go together."""
+    return drop_rejected(documents, ["text", *GROUP], lambda rows: judge_quality(rows).where("not kept"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,14 @@ def drawn_early(draw: Column, wanted: Column | int, rows: Column | int) -> Colum
     """
     share = F.least(F.lit(1.0), (2.0 * F.lit(wanted) + 100) / F.greatest(F.lit(rows), F.lit(1)))
     return draw.cast("double") <= (share - 0.5) * 2.0**64
+
+
+def drop_rejected(documents: DataFrame, judged_by: list[str], rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents without those that ``rejected`` returns, given the columns ``judged_by`` and their hash as doc_id.
+
+    Rows are known by what is judged, so they need no doc_id, and equal rows stay or go together.
+    """
+    key = F.struct(*(F.xxhash64(F.lit(seed), *judged_by).alias(f"part{seed}") for seed in (0, 1)))
+    keyed = documents.withColumn("_judged", key)
+    gone = staged(rejected(keyed.select(F.col("_judged").alias("doc_id"), *judged_by)).select(F.col("doc_id").alias("_judged")).distinct())
+    return join_few(keyed, gone, "_judged", gone.count(), "left_anti").drop("_judged")
