@@ -86,13 +86,14 @@ def match_to_ledger(acks: DataFrame, goods: DataFrame, codes: DataFrame) -> tupl
     """(matches, all decoded acks): matches hold one row per (ack, ledger code_id).
 
     The join key is (good_id, serial, crypto), so a busy product spreads over
-    many keys; a key repeated in the ledger matches each of its code_ids.
+    many keys; a key repeated in the ledger matches each of its code_ids. ``codes`` may
+    hold copies: they are dropped among the few rows that match, not from the whole ledger.
     """
     decoded = _decoded_resolved(acks, goods)
     matches = decoded.where(F.col("reason").isNull() & F.col("good_id").isNotNull()).join(
         _ledger_keys(codes), ["good_id", "serial", "crypto"]
     )
-    return matches, decoded
+    return matches.distinct(), decoded
 
 
 def accepted_marks(split: DataFrame, goods: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
 def _marks(t: Tables) -> DataFrame:
-    """The ledger's marks; gateway traffic is matched on them, so no other column is shuffled."""
-    return t.codes_for("good_id", "serial", "crypto")
+    """The ledger's marks, copies included; gateway traffic is matched on them, so no other column is shuffled."""
+    return t.raw("codes").select("code_id", "good_id", "serial", "crypto")
 
 
 # -- product settings and stock ------------------------------------------------
@@ -207,7 +207,7 @@ def misrouted_marks(spark: SparkSession, base: str) -> DataFrame:
 
 def reissued_marks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return intake.reissued_marks(_resolved(t), _marks(t))
+    return intake.reissued_marks(_resolved(t), t.codes_for("good_id", "serial", "crypto"))
 
 
 # -- bulk issue files ----------------------------------------------------------
@@ -269,8 +269,7 @@ def unmatched_acks(spark: SparkSession, base: str) -> DataFrame:
 
 def near_miss_acks(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    marks = t.raw("codes").select("code_id", "good_id", "serial", "crypto")
-    return near_miss.near_miss_acks(reconcile.unmatched_acks(_split(t), t.goods, marks), t.goods, marks)
+    return near_miss.near_miss_acks(reconcile.unmatched_acks(_split(t), t.goods, _marks(t)), t.goods, _marks(t))
 
 
 def stamp_uploaded(spark: SparkSession, base: str) -> DataFrame:
