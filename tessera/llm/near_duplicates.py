@@ -75,7 +75,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """The shingle set of each document as bytes, beside its other columns ``doc_id`` and ``meets``."""
+    """The shingle set of each document as bytes, beside ``doc_id`` and ``meets``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +90,8 @@ def _sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return chosen.mapInArrow(run, f"doc_id long, meets {chosen.schema['meets'].dataType.simpleString()}, shingles binary")
 
 
-def _linked(group: np.ndarray, side: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
-    """Links that connect the similar rows of each group, as pairs of row numbers.
+def _linked(group: np.ndarray, side: np.ndarray, sets: list[bytes], percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect the similar rows of each group, as pairs of row numbers, and a label for all that they connect.
 
     Rows of one group that share an index key are compared, unless earlier links
     connect them already. With two sides, only rows of different sides are.
@@ -127,19 +127,30 @@ def _linked(group: np.ndarray, side: np.ndarray, sets: list[bytes], percent: int
             if label[other] != label[row]:
                 links.append((row, other))
                 label[label == label[other]] = label[row]
-    return links
+    return links, label
 
 
 def _compare(sets: DataFrame, percent: int) -> DataFrame:
-    """Link the rows of each meeting place; all its rows are in one task, in order."""
+    """Link the rows of each meeting place; all its rows are in one task, in order.
+
+    Rows that name a ``pivot`` and stay unconnected to it are returned with a null ``b``.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
         def links(table: pa.Table) -> pa.RecordBatch:
-            ids = table["doc_id"].to_numpy()
-            pairs = np.array(_linked(table["place"].to_numpy(), table["side"].to_numpy(), table["shingles"].to_pylist(), percent), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], ["a", "b"])
+            ids, place = table["doc_id"].to_numpy(), table["place"].to_numpy()
+            pairs, label = _linked(place, table["side"].to_numpy(), table["shingles"].to_pylist(), percent)
+            pairs = np.array(pairs, np.int64).reshape(-1, 2)
+            named = table["pivot"].is_valid().to_numpy()
+            pivots = table["pivot"].fill_null(0).to_numpy()
+            of_place = dict(zip(place[named & (ids == pivots)], label[named & (ids == pivots)]))
+            left = np.array([i for i in np.flatnonzero(named) if of_place[place[i]] != label[i]], np.int64)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.append(ids[pairs[:, 0]], ids[left])), pa.array([*ids[pairs[:, 1]].tolist(), *[None] * len(left)], pa.int64()), pa.array([*[None] * len(pairs), *pivots[left].tolist()], pa.int64())],
+                ["a", "b", "pivot"],
+            )
 
         for batch in batches:
             waiting.append(batch)
@@ -152,35 +163,45 @@ def _compare(sets: DataFrame, percent: int) -> DataFrame:
         if waiting:
             yield links(pa.Table.from_batches(waiting))
 
-    return sets.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long")
+    return sets.repartition("place").sortWithinPartitions("place").mapInArrow(run, "a long, b long, pivot long")
+
+
+def _meet(documents: DataFrame, places: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Compare documents at their ``places``: rows of doc_id and an array of (place, side, pivot)."""
+    meets = staged(places.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("meets")))
+    sets = _sets(join_few(documents.select("doc_id", "text"), meets, "doc_id", meets.count()), shingle_words)
+    return staged(_compare(sets.select("doc_id", "shingles", F.inline("meets")), percent))
 
 
 def similar_links(documents: DataFrame, prints: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents with different shingle sets.
 
     ``prints`` has one row per different set. Documents that share an index key
-    meet at the smallest doc_id of that key. A meeting place with many shingles
-    is split into blocks, and every two blocks are compared in a task of their own.
+    meet at the smallest doc_id of that key, the pivot. A large group is split into blocks. The
+    pivot visits all of them first; then only documents that are not connected to it by
+    then visit the other blocks. A group of near copies is thus compared in about linear time.
     """
     keyed = prints.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).where("pivot < last")
     members = staged(keyed.join(shared, "key").select("pivot", "doc_id", "n_shingles").distinct())
-    blocks = members.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    meets = members.join(blocks, "pivot").groupBy("doc_id").agg(F.collect_list(F.struct("pivot", "blocks")).alias("meets"))
-    meets = staged(meets)
-    sets = _sets(join_few(documents.select("doc_id", "text"), meets, "doc_id", meets.count()), shingle_words)
-    other = F.explode(F.sequence(F.lit(0), F.col("meet.blocks") - 1)).alias("other")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("meet.blocks")).cast("int")
-    placed = (
-        sets.select("doc_id", "shingles", F.explode("meets").alias("meet"))
-        .select("doc_id", "shingles", "meet", own.alias("own"), other)
-        .select(
-            "doc_id", "shingles",
-            F.xxhash64("meet.pivot", F.least("own", "other"), F.greatest("own", "other")).alias("place"),
-            F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("side"),
-        )
+    number = lambda name: F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias(name)
+    sized = members.join(members.groupBy("pivot").agg(number("blocks")), "pivot")
+    numbers = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    place = lambda block, other, side, pivot=F.lit(None): F.struct(
+        F.xxhash64("pivot", F.lit(block) if isinstance(block, int) else block, F.lit(other) if isinstance(other, int) else other).alias("place"), F.lit(side).alias("side"), pivot.cast("long").alias("pivot")
     )
-    return _compare(placed, percent)
+    visited = F.when(F.col("doc_id") == F.col("pivot"), numbers("blocks")).otherwise(F.array(own("blocks")))
+    split = F.when(F.col("blocks") > 1, F.col("pivot"))
+    first = _meet(documents, sized.select("doc_id", F.transform(visited, lambda block: place(block, -1, -1, split)).alias("places")), shingle_words, percent)
+    links = first.where("b is not null").select("a", "b")
+    apart = staged(first.where("b is null").select("pivot", F.col("a").alias("doc_id")).distinct().join(sized, ["pivot", "doc_id"]))
+    if apart.isEmpty():
+        return links
+    groups = apart.groupBy("pivot").agg(number("others"))
+    visitors = apart.join(groups, "pivot").select("doc_id", F.transform(numbers("blocks"), lambda block: place(block, own("others"), 1)).alias("places"))
+    hosts = sized.join(groups, "pivot").select("doc_id", F.transform(numbers("others"), lambda other: place(own("blocks"), other, 0)).alias("places"))
+    return links.union(_meet(documents, visitors.union(hosts), shingle_words, percent).where("b is not null").select("a", "b"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
