@@ -26,7 +26,7 @@ from tessera.llm.staging import join_few, staged
 
 CHUNKS, CHUNK = 8, 4
 #: Shingles of one block of a group that are compared in one task.
-BLOCK_SHINGLES = 200_000
+BLOCK_SHINGLES = 1_000_000
 _SEEDS = mix(np.arange(1, 2 * CHUNKS * CHUNK + 1, dtype=np.uint64)).reshape(2, -1) | np.uint64(1)
 
 
@@ -195,9 +195,10 @@ def similar_links(documents: DataFrame, prints: DataFrame, shingle_words: int, p
     split = F.when(F.col("blocks") > 1, F.col("pivot"))
     first = _meet(documents, sized.select("doc_id", F.transform(visited, lambda block: place(block, -1, -1, split)).alias("places")), shingle_words, percent)
     links = first.where("b is not null").select("a", "b")
-    apart = staged(first.where("b is null").select("pivot", F.col("a").alias("doc_id")).distinct().join(sized, ["pivot", "doc_id"]))
-    if apart.isEmpty():
+    unconnected = first.where("b is null").select("pivot", F.col("a").alias("doc_id")).distinct()
+    if unconnected.isEmpty():
         return links
+    apart = staged(unconnected.join(sized, ["pivot", "doc_id"]))
     groups = apart.groupBy("pivot").agg(number("others"))
     visitors = apart.join(groups, "pivot").select("doc_id", F.transform(numbers("blocks"), lambda block: place(block, own("others"), 1)).alias("places"))
     hosts = sized.join(groups, "pivot").select("doc_id", F.transform(numbers("others"), lambda other: place(own("blocks"), other, 0)).alias("places"))
