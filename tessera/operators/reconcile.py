@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.replies import OK
@@ -221,16 +221,8 @@ def reconcile_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Every ack reply as rows of one pass: one per element, or one with NULL ``pos``.
-
-    ``outcome`` per element: missing_field, refused, a decode reason,
-    unknown_gtin, unmatched_ack, or accepted (matched at least one ledger
-    row); for a reply without elements it is its failure status (NULL when
-    valid). ``n_codes`` is the number of ledger rows holding the mark. The
-    ledger side is reduced to one row per mark key with its count before the
-    join, so no ack row is multiplied.
-    """
+def decoded_acks(replies: DataFrame, goods: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every ack reply as rows of one pass, decoded: one per element, or one with NULL ``pos``."""
     keep = keep or ["reply_id", "cycle_id", "request_gtin", "received_at", "error"]
     rows = reply_elements(replies, keep)
     complete = F.coalesce(F.map_contains_key("mark", "code") & F.map_contains_key("mark", "result"), F.lit(False))
@@ -245,20 +237,55 @@ def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: l
         .alias("missing_key"),
     )
     ensure_unique_gtin(goods)
-    resolved = resolve_gtin(decode_codes(acks), goods)
-    key_counts = _ledger_keys(codes).groupBy(*MARK_KEY).agg(F.count(F.lit(1)).alias("n_codes"))
-    matchable = F.col("accepted") & F.col("reason").isNull() & F.col("good_id").isNotNull()
-    joined = left_join_marks(resolved, key_counts, matchable)
+    return resolve_gtin(decode_codes(acks), goods)
+
+
+def _names_a_mark() -> Column:
+    return F.col("accepted") & F.col("reason").isNull() & F.col("good_id").isNotNull()
+
+
+def named_codes(acks: DataFrame, codes: DataFrame) -> DataFrame:
+    """Ledger codes (code_id and mark) whose mark one of the :func:`decoded_acks` accepts.
+
+    The marks of a few acks are broadcast to the ledger, which is then not shuffled. ``codes``
+    may hold copies: they are dropped among the rows found.
+    """
+    marks = acks.where(_names_a_mark()).select(*MARK_KEY).distinct()
+    return _ledger_keys(codes).join(marks, MARK_KEY, "left_semi").select("code_id", *MARK_KEY).distinct()
+
+
+def codes_per_mark(codes: DataFrame) -> DataFrame:
+    """How many ledger codes hold each mark."""
+    return _ledger_keys(codes).groupBy(*MARK_KEY).agg(F.count(F.lit(1)).alias("n_codes"))
+
+
+def judged_acks(acks: DataFrame, holders: DataFrame) -> DataFrame:
+    """The :func:`decoded_acks` with an ``outcome``, given the ledger's rows by mark.
+
+    ``outcome`` per element: missing_field, refused, a decode reason,
+    unknown_gtin, unmatched_ack, or accepted (``holders`` has its mark); for a
+    reply without elements it is its failure status (NULL when valid). An
+    ack is repeated for each of the ``holders`` of its mark.
+    """
+    joined = left_join_marks(acks, holders.withColumn("_held", F.lit(True)), _names_a_mark())
     outcome = (
         F.when(F.col("pos").isNull(), F.when(F.col("status") != "ok", F.col("status")))
         .when(~F.col("complete"), F.lit(MISSING_FIELD))
         .when(~F.col("accepted"), F.lit("refused"))
         .when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("good_id").isNull(), F.lit(UNKNOWN_GTIN))
-        .when(F.col("n_codes").isNull(), F.lit(UNMATCHED_ACK))
+        .when(F.col("_held").isNull(), F.lit(UNMATCHED_ACK))
         .otherwise(F.lit("accepted"))
     )
-    return joined.withColumn("outcome", outcome)
+    return joined.withColumn("outcome", outcome).drop("_held")
+
+
+def ack_outcomes(replies: DataFrame, goods: DataFrame, codes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Every ack reply decoded and judged in one pass over replies and ledger, with ``n_codes`` for each mark.
+
+    To apply a few replies to a large ledger, write their :func:`decoded_acks` and judge those by their :func:`named_codes`.
+    """
+    return judged_acks(decoded_acks(replies, goods, keep), codes_per_mark(codes))
 
 
 # Reference SQL (DuckDB) over views named like the tables; tests compare the jobs with it.

@@ -1,9 +1,9 @@
 """One exchange cycle over all products: replenish, upload and reconcile.
 
-The ledger of cycle n is written whole to ``ledger/cycles/cycle_id=n`` from
-the ledger of cycle n - 1 (or the input folder's ``codes`` for the first
-cycle), so rerunning cycle n rewrites the same partition instead of stacking
-changes. Gateway traffic is data: the request and payload outboxes and both
+A cycle writes only what it changes: the codes it loaded to ``ledger/cycle_appends``
+and the codes it found accepted to ``ledger/cycle_stamps``. The ledger before cycle n is the
+input folder's ``codes`` with the changes of all cycles below n, so rerunning cycle n
+replaces its changes instead of stacking them. Gateway traffic is data: the request and payload outboxes and both
 inboxes are written per cycle and read back before use, so gateway calls are
 made once even if later stages are recomputed.
 
@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 
 from tessera.functions.ids import attach_dense_ids
 from tessera.operators import exchange, intake, reconcile, stock, upload
+from tessera.plans.ledger_jobs import STAMPS, changed_ledger
 from tessera.plans.store import Warehouse
-from tessera.schemas import LEDGER_COLUMNS
 from tessera.sources import Tables, gateway
 
 Fetch = Callable[[DataFrame], DataFrame]
+APPENDS = "code_id bigint, good_id bigint, serial string, crypto string, loaded_from_gate timestamp_ntz"
+STOCK = ["good_id", "sended_to_aw"]
+PENDING = ["good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate"]
 
 
 def via_transport(transport: gateway.Transport, slices: int | None = None) -> tuple[Fetch, Fetch]:
@@ -37,13 +40,20 @@ def via_transport(transport: gateway.Transport, slices: int | None = None) -> tu
     )
 
 
-def ledger_before(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse) -> DataFrame:
-    """The ledger as the last cycle before this one left it; cycle ids may have gaps."""
-    if wh.exists("ledger", "cycles"):
-        last = wh.read("ledger", "cycles").where(F.col("cycle_id") < cycle_id).agg(F.max("cycle_id")).first()[0]
-        if last is not None:
-            return wh.read("ledger", "cycles", f"cycle_id={last}").select(*LEDGER_COLUMNS)
-    return Tables(spark, base).codes.select(*LEDGER_COLUMNS)
+def _batch(cycle_id: int) -> str:
+    return f"cycle-{cycle_id:012d}"
+
+
+def _changes(wh: Warehouse, table: str, schema: str, cycle_id: int) -> DataFrame:
+    """What the cycles before this one wrote to a table of changes; cycle ids may have gaps."""
+    batches = [name.removeprefix("batch=") for name in wh.finished("ledger", table)]
+    return wh.read_batches([batch for batch in batches if batch < _batch(cycle_id)], schema, "ledger", table)
+
+
+def ledger_before(spark: SparkSession, base: str, cycle_id: int, wh: Warehouse, *columns: str) -> DataFrame:
+    """The ledger as the cycles before this one left it, reduced to ``columns`` if any are named."""
+    appended = _changes(wh, "cycle_appends", APPENDS, cycle_id)
+    return changed_ledger(Tables(spark, base), appended, _changes(wh, "cycle_stamps", STAMPS, cycle_id), *columns)
 
 
 def record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> DataFrame:
@@ -63,17 +73,21 @@ def record_inbox(wh: Warehouse, kind: str, inbox: DataFrame, cycle_id: int) -> D
     return wh.read_partition("cycle_id", cycle_id, *path)
 
 
-def replenish(spark: SparkSession, goods: DataFrame, ledger: DataFrame, cycle_id: int, as_of: dt.datetime, fetch_issue: Fetch, wh: Warehouse):
-    """Plan, request and decode issued codes; returns (staged intake outcomes, appended rows)."""
+def replenish(spark: SparkSession, base: str, cycle_id: int, as_of: dt.datetime, fetch_issue: Fetch, wh: Warehouse) -> DataFrame:
+    """Plan, request, decode and load issued codes; returns the staged intake outcomes."""
+    goods = Tables(spark, base).goods
     # The gateway knows products by their gtin, so one without is never asked for.
-    plan = stock.replenishment_plan(goods, ledger)
+    plan = stock.replenishment_plan(goods, ledger_before(spark, base, cycle_id, wh, *STOCK))
     requests = wh.outbox("requests", plan.where(F.col("gtin").isNotNull()), cycle_id)
     unasked = plan.where(F.col("gtin").isNull()).select("good_id", F.lit("gtin").alias("field"), F.lit("null_field").alias("reason"))
     wh.quarantine("requests", unasked, f"cycle-{cycle_id}")
     inbox = record_inbox(wh, "issue", fetch_issue(requests), cycle_id)
     outcomes = wh.stage("cycle_issue_outcomes", intake.issue_outcomes(inbox, goods, intake.REPLY_COLUMNS), f"cycle-{cycle_id}")
-    appended = intake.append_codes(outcomes.where(F.col("outcome") == intake.RESOLVED), ledger, as_of)
-    return outcomes, appended
+    known = Tables(spark, base).raw("codes").select("code_id").unionByName(_changes(wh, "cycle_appends", APPENDS, cycle_id).select("code_id"))
+    appended = intake.append_codes(outcomes.where(F.col("outcome") == intake.RESOLVED), known, as_of)
+    wh.write_partition(appended.drop("reply_id", "pos"), "batch", _batch(cycle_id), "ledger", "cycle_appends")
+    wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), f"cycle-{cycle_id}")
+    return outcomes
 
 
 def run_cycle(
@@ -87,27 +101,26 @@ def run_cycle(
 ) -> DataFrame:
     """Replenish short products, upload pending codes and reconcile the acknowledgements.
 
-    Writes the outboxes, inboxes, quarantine and the cycle's ledger; returns
+    Writes the outboxes, inboxes, quarantine and the cycle's changes of the ledger; returns
     the cycle's exchange log (per phase, product and outcome).
     """
     wh = wh or Warehouse.for_source(spark, base)
     goods = Tables(spark, base).goods
-    ledger = ledger_before(spark, base, cycle_id, wh)
     run = f"cycle-{cycle_id}"
+    issue_outcomes = replenish(spark, base, cycle_id, as_of, fetch_issue, wh)
 
-    issue_outcomes, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
-    grown = ledger.unionByName(intake.as_ledger_rows(appended))
-
-    pending = upload.pending_codes(goods, ledger)
-    payloads = upload.build_payloads(upload.next_batch(goods, ledger))
-    sent = wh.outbox("payloads", payloads, cycle_id)
+    produced = ledger_before(spark, base, cycle_id, wh, *PENDING)
+    sent = wh.outbox("payloads", upload.build_payloads(upload.next_batch(goods, produced)), cycle_id)
+    wh.quarantine("null_field", upload.null_field_rejects(upload.pending_codes(goods, produced)), run)
     acks_inbox = record_inbox(wh, "upload", fetch_upload(sent), cycle_id)
 
-    ack_outcomes = wh.stage("cycle_ack_outcomes", reconcile.ack_outcomes(acks_inbox, goods, grown), run)
-    matches = reconcile.matched_codes(ack_outcomes, grown)
-    wh.write_partition(reconcile.stamp_uploaded(grown, matches, as_of), "cycle_id", cycle_id, "ledger", "cycles")
-    wh.quarantine("null_field", upload.null_field_rejects(pending), run)
-    wh.quarantine("issue_replies", intake.outcome_rejects(issue_outcomes), run)
+    marks = ["code_id", *reconcile.MARK_KEY]
+    grown = Tables(spark, base).raw("codes").select(marks).unionByName(_changes(wh, "cycle_appends", APPENDS, cycle_id + 1).select(marks))
+    acks = wh.stage("cycle_acks", reconcile.decoded_acks(acks_inbox, goods), run)
+    named = wh.stage("cycle_acknowledged_codes", reconcile.named_codes(acks, grown), run)
+    ack_outcomes = wh.stage("cycle_ack_outcomes", reconcile.judged_acks(acks, reconcile.codes_per_mark(named)), run)
+    stamps = named.select("code_id", F.lit(as_of).cast("timestamp_ntz").alias("stamped_at"))
+    wh.write_partition(stamps, "batch", _batch(cycle_id), "ledger", "cycle_stamps")
     wh.quarantine("upload_replies", intake.outcome_rejects(ack_outcomes), run)
     return exchange.exchange_log(issue_outcomes, ack_outcomes)
 
@@ -120,14 +133,9 @@ def replenish_cycle(
     fetch_issue: Fetch,
     wh: Warehouse | None = None,
 ) -> DataFrame:
-    """Replenish only: plan, request, load issued codes into the cycle's ledger.
+    """Replenish only: plan, request and load issued codes into the ledger.
 
     Returns the per-reply intake summary.
     """
     wh = wh or Warehouse.for_source(spark, base)
-    goods = Tables(spark, base).goods
-    ledger = ledger_before(spark, base, cycle_id, wh)
-    outcomes, appended = replenish(spark, goods, ledger, cycle_id, as_of, fetch_issue, wh)
-    wh.write_partition(ledger.unionByName(intake.as_ledger_rows(appended)), "cycle_id", cycle_id, "ledger", "cycles")
-    wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), f"cycle-{cycle_id}")
-    return intake.ingest_summary(outcomes)
+    return intake.ingest_summary(replenish(spark, base, cycle_id, as_of, fetch_issue, wh))

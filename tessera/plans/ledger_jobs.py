@@ -87,21 +87,27 @@ def _appended(wh: Warehouse, source: str = "") -> DataFrame:
     return wh.read_batches(batches, APPENDS, "ledger", "appends")
 
 
-def current_ledger(spark: SparkSession, base: str, wh: Warehouse, *columns: str) -> DataFrame:
-    """The input ledger with every appended row, stamped by the latest batch that accepted a code.
+def changed_ledger(t: Tables, appended: DataFrame, stamps: DataFrame | None, *columns: str) -> DataFrame:
+    """The input ledger with ``appended`` rows, each code stamped by its latest batch in ``stamps``.
 
     Naming ``columns`` (code_id always included) keeps the others out of every shuffle.
     """
     wanted = ["code_id", *[c for c in columns or LEDGER_COLUMNS if c != "code_id"]]
-    grown = Tables(spark, base).codes_for(*wanted).unionByName(intake.as_ledger_rows(_appended(wh)).select(*wanted))
-    acks = wh.batches("acks")
-    if not acks or "sended_to_gate" not in wanted:
+    grown = t.codes_for(*wanted).unionByName(intake.as_ledger_rows(appended).select(*wanted))
+    if stamps is None or "sended_to_gate" not in wanted:
         return grown
-    stamps = wh.read_batches(acks, STAMPS, "ledger", "stamps").groupBy("code_id").agg(F.max_by("stamped_at", "batch").alias("_stamp"))
-    stamped = grown.join(stamps, "code_id", "left").withColumn("sended_to_gate", F.coalesce("_stamp", "sended_to_gate"))
+    latest = stamps.groupBy("code_id").agg(F.max_by("stamped_at", "batch").alias("_stamp"))
+    stamped = grown.join(latest, "code_id", "left").withColumn("sended_to_gate", F.coalesce("_stamp", "sended_to_gate"))
     return stamped.select(*wanted)
 
 
+def current_ledger(spark: SparkSession, base: str, wh: Warehouse, *columns: str) -> DataFrame:
+    """The input ledger with every appended row, stamped by the latest batch that accepted a code."""
+    acks = wh.batches("acks")
+    stamps = wh.read_batches(acks, STAMPS, "ledger", "stamps") if acks else None
+    return changed_ledger(Tables(spark, base), _appended(wh), stamps, *columns)
+
+
 def _known_ids(t: Tables, wh: Warehouse) -> DataFrame:
     return t.raw("codes").select("code_id").unionByName(_appended(wh).select("code_id"))
 
@@ -214,10 +220,12 @@ def _apply_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehous
     todo = t.upload_replies.join(earlier.select("reply_id"), "reply_id", "left_anti")
     if changed or not todo.isEmpty():
         batch = wh.next_batch("acks")
-        marks = current_ledger(spark, base, wh, *reconcile.MARK_KEY)
-        wh.write_partition(reconcile.ack_outcomes(todo, t.goods, marks), "batch", batch, *place)
+        marks = t.raw("codes").select("code_id", *reconcile.MARK_KEY).unionByName(_appended(wh).select("code_id", *reconcile.MARK_KEY))
+        acks = wh.stage("acks", reconcile.decoded_acks(todo, t.goods), batch)
+        named = wh.stage("acknowledged_codes", reconcile.named_codes(acks, marks), batch)
+        wh.write_partition(reconcile.judged_acks(acks, reconcile.codes_per_mark(named)), "batch", batch, *place)
         outcomes = wh.read(*place, f"batch={batch}")
-        accepted = reconcile.matched_codes(outcomes, marks).select("code_id").distinct()
+        accepted = named.select("code_id").distinct()
         if changed:
             stamped = wh.read_batches(applied, STAMPS, "ledger", "stamps").select("code_id")
             known = earlier.where(F.col("outcome").isin("accepted", reconcile.UNMATCHED_ACK)).withColumn("outcome", F.lit("accepted"))

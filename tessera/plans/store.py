@@ -8,6 +8,8 @@ cluster):
 * ``outbox/<kind>/cycle_id=<n>/`` - requests and upload payloads per cycle;
 * ``ledger/appends/batch=<b>/``, ``ledger/stamps/batch=<b>/`` - new ledger rows and
   accepted codes of each batch of input;
+* ``ledger/cycle_appends/batch=<b>/``, ``ledger/cycle_stamps/batch=<b>/`` - the same for each
+  exchange cycle;
 * ``ledger/versions/version=<n>/`` - whole ledgers;
 * ``files/batch=<b>/`` - the input files that a batch read, for jobs that take in new files only;
 * ``commits/batch=<b>/`` - one row per finished batch, written last.

@@ -8,7 +8,7 @@ files. Every cycle then:
 1. drains the inbox with the intake and reconcile streams (``availableNow``
    triggers; their checkpoints apply each reply exactly once across cycles,
    stops and restarts);
-2. rebuilds the current ledger from the input ledger, the codes the intake
+2. rebuilds the current ledger from the input ledger (cleaned of copies once for each change of it), the codes the intake
    stream appended and the codes the reconcile stream stamped;
 3. writes the cycle's outboxes: a request for every product still short of
    its target, and an upload payload of up to ``limit`` produced codes per
@@ -37,6 +37,7 @@ from tessera.plans.jobs import DEFAULT_AS_OF
 from tessera.plans.store import Warehouse
 from tessera.session import location_tag, warehouse_root
 from tessera.sources import Tables, gateway
+from tessera.sources.tables import table_path
 from tessera.streaming import jobs as streams
 
 # Cycles after which an unanswered request counts as lost: an hour of 5-second cycles.
@@ -66,6 +67,14 @@ def _last_cycle(wh: Warehouse) -> int | None:
     return max((int(name.removeprefix("cycle_id=")) for name in wh.finished("cycles")), default=None)
 
 
+def _clean_ledger(t: Tables, wh: Warehouse) -> DataFrame:
+    """The input ledger without copies, written once per change of the input."""
+    version = f"version={wh.state_of(table_path(t.base, 'codes'))}"
+    if version not in wh.finished("ledger"):
+        wh.write_table(t.codes, "ledger", version)
+    return wh.read("ledger", version)
+
+
 def _open_requests(spark: SparkSession, wh: Warehouse, inbox_dir: str, since: int, before: int) -> DataFrame:
     """gtins whose last request, in the cycles from ``since`` to ``before``, has no reply in the inbox."""
     if not wh.exists("outbox", "requests"):
@@ -129,17 +138,16 @@ def run_exchange(
         cycle_id += 1
         # Read before the inbox is drained: a reply that arrives meanwhile is applied in the next cycle.
         waiting = wh.stage("open_requests", _open_requests(spark, wh, inbox_dir, cycle_id - patience, cycle_id), f"cycle-{cycle_id}")
+        ledger = _clean_ledger(t, wh)
         intake = streams.run_issue_ingest(spark, inbox_dir, base, folders.intake)
-        acks = streams.run_ack_reconcile(spark, inbox_dir, base, folders.reconcile)
+        acks = streams.run_ack_reconcile(spark, inbox_dir, base, folders.reconcile, codes=ledger)
         streams.await_all(intake + acks)
         applied = _rows_read(intake) + _rows_read(acks)
         appended = streams.appended_rows(spark, folders.intake)
         stamps = streams.stamp_rows(spark, folders.reconcile)
-        free = t.codes_for("good_id", "sended_to_aw")
-        produced = t.codes_for("good_id", "serial", "crypto", "prod_date", "codetype", "sended_to_gate")
-        short = next_requests(t.goods, free, appended, cap).where(F.col("gtin").isNotNull())
+        short = next_requests(t.goods, ledger, appended, cap).where(F.col("gtin").isNotNull())
         requests = wh.outbox("requests", short.join(waiting, "gtin", "left_anti"), cycle_id)
-        payloads = wh.outbox("payloads", next_payloads(t.goods, produced, stamps, limit), cycle_id)
+        payloads = wh.outbox("payloads", next_payloads(t.goods, ledger, stamps, limit), cycle_id)
         if deliver:
             deliver(requests, payloads, cycle_id)
         log = spark.range(1).select(F.lit(applied).cast("long").alias("applied_rows"))

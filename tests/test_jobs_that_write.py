@@ -159,10 +159,18 @@ def test_cycle_isolates_a_failing_product(spark, data_root, scratch_dir):
     expected = sum(r["request_qty"] for r in plan[1:] if r["gtin"] and len(r["gtin"]) == 14 and r["gtin"].isdigit())
     assert resolved == expected
     # Every uploaded code was accepted and is now reported in the cycle's ledger.
-    after = wh.read("ledger", "cycles", "cycle_id=1")
+    after = cycle.ledger_before(spark, base, 2, wh)
     batch = jobs.upload_batch(spark, base).select("code_id")
     stamped = after.join(batch, "code_id").where(F.col("sended_to_gate") == F.lit(AS_OF)).count()
     assert stamped == batch.count()
+    assert after.count() == jobs.load_ledger(spark, base).count() + resolved
+    assert after.select("code_id").distinct().count() == after.count()
+    # Cycle 2 never ran: cycle 3 goes on from cycle 1, not from the input.
+    ledger = sorted(after.collect(), key=str)
+    assert sorted(cycle.ledger_before(spark, base, 3, wh).collect(), key=str) == ledger
+    # A rerun replaces the cycle's changes.
+    cycle.run_cycle(spark, base, 1, AS_OF, fetch_issue, fetch_upload, wh)
+    assert sorted(cycle.ledger_before(spark, base, 2, wh).collect(), key=str) == ledger
 
 
 class CountingGateway:
@@ -193,8 +201,6 @@ def test_gateway_is_called_once_per_request_and_gaps_keep_the_ledger(spark, data
     noted = os.listdir(calls)
     assert sent == {"requests": sum(x.startswith("issue") for x in noted), "payloads": sum(x.startswith("upload") for x in noted)}
     assert min(sent.values()) > 0
-    # Cycle 2 never ran: cycle 3 goes on from cycle 1, not from the input.
-    assert cycle.ledger_before(spark, "/no/such/input", 3, wh).count() == wh.read("ledger", "cycles").count()
 
 
 def test_later_jobs_see_what_earlier_ones_wrote(spark, data_root, scratch_dir):

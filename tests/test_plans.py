@@ -6,7 +6,9 @@ import inspect
 
 import pytest
 
+from tessera.operators import reconcile
 from tessera.plans import jobs
+from tessera.sources import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas", "PythonUDF")
 # Alarms depend on each score before them, which column expressions cannot follow.
@@ -78,3 +80,14 @@ def test_rows_that_cannot_match_are_salted_in_the_shuffle(spark, data_root, name
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     join = [line for line in text.splitlines() if "SortMergeJoin" in line and marker in line]
     assert join and all("_salt" in line.split("]")[0] for line in join)
+
+
+def test_a_few_acks_do_not_shuffle_the_ledger(spark, data_root, scratch_dir):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    reconcile.decoded_acks(t.upload_replies, t.goods).limit(50).write.parquet(f"{scratch_dir}/acks")
+    found = reconcile.named_codes(spark.read.parquet(f"{scratch_dir}/acks"), t.raw("codes"))
+    lines = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    assert "BroadcastHashJoin" in lines[join] and "LeftSemi" in lines[join]
+    scan = next(i for i, line in enumerate(lines) if "codes.parquet" in line)
+    assert not any("Aggregate" in line or "Exchange" in line for line in lines[join:scan])
