@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.staging import staged
+from tessera.llm.staging import join_few, staged
 
 #: Host (with all its subdomains), start of the path, verdict. The longest rule that fits wins.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -119,9 +119,14 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, unwa
     split = staged(segment(sites.select(parts).distinct(), lexicon))
 
     site_words = staged(sites.select("site", F.explode(_letters(F.col("site"))).alias("part")).join(split, "part").select("site", F.explode("words").alias("word")))
-    unwanted_sites = site_words.where(F.array_contains(listed_words, F.col("word"))).select("site", F.lit(True).alias("unwanted_site")).distinct()
-    bad = (F.col("marked") | F.col("unwanted_site").isNotNull()) & ~F.coalesce(F.col("found.verdict") == "allow", F.lit(False))
-    examples = staged(read.withColumn("site", own_host).join(unwanted_sites, "site", "left").groupBy("site", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(bad.cast("long")).alias("bad")))
+    unwanted_sites = staged(site_words.where(F.array_contains(listed_words, F.col("word"))).select("site", F.lit(True).alias("unwanted_site")).distinct())
+    kept = F.coalesce(F.col("found.verdict") == "allow", F.lit(False))
+    # Counted before the join, so that the pages of a large site do not meet in one task.
+    urls = read.groupBy(own_host.alias("site"), "path").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~kept).alias("open"), F.count_if(~kept & F.col("marked")).alias("marked")
+    )
+    bad = F.when(F.col("unwanted_site"), F.col("open")).otherwise(F.col("marked")).alias("bad")
+    examples = staged(join_few(urls, unwanted_sites, "site", unwanted_sites.count(), "left").select("site", "path", "n", bad))
     by_class = examples.groupBy("site").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     path_words = examples.select(F.explode(_letters(F.col("path"))).alias("word"), "n", "bad")
     counts = staged(
