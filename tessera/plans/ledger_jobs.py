@@ -126,12 +126,22 @@ def _append(wh: Warehouse, batch: str, rows: DataFrame) -> None:
 
 # -- intake ------------------------------------------------------------------------
 
+def _not_applied(replies: DataFrame, wh: Warehouse, source: str) -> DataFrame:
+    """The replies that no finished batch of this source holds."""
+    return replies.join(wh.read_batches(wh.batches(source), "reply_id bigint", "intake", "applied").select("reply_id"), "reply_id", "left_anti")
+
+
+def _note_applied(outcomes: DataFrame, wh: Warehouse, batch: str) -> None:
+    """Keep one row per reply, so that later runs need not read the outcome of every mark."""
+    wh.write_partition(outcomes.select("reply_id").distinct(), "batch", batch, "intake", "applied")
+
+
 def _take_in_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehouse) -> DataFrame:
     """Apply the issue replies that no finished batch holds; returns the outcomes of all applied so far."""
     t = Tables(spark, base)
     goods_ops.ensure_unique_gtin(t.goods)
     place = ("intake", "issue_outcomes")
-    todo = t.issue_replies.join(wh.read_batches(wh.batches("issue"), REPLY_OUTCOMES, *place).select("reply_id"), "reply_id", "left_anti")
+    todo = _not_applied(t.issue_replies, wh, "issue")
     if not todo.isEmpty():
         batch = wh.next_batch("issue")
         wh.write_partition(intake.issue_outcomes(todo, t.goods, intake.REPLY_COLUMNS), "batch", batch, *place)
@@ -139,6 +149,7 @@ def _take_in_replies(spark: SparkSession, base: str, as_of: dt.datetime, wh: War
         new = intake.append_codes(outcomes, _known_ids(t, wh), as_of)
         _append(wh, batch, new.select(F.lit("reply").alias("source"), F.col("reply_id").alias("source_id"), "*"))
         wh.quarantine("issue_replies", intake.outcome_rejects(outcomes), batch)
+        _note_applied(outcomes, wh, batch)
         wh.commit(batch, as_of=as_of.isoformat())
     return wh.read_batches(wh.batches("issue"), REPLY_OUTCOMES, *place)
 
@@ -217,7 +228,7 @@ def _apply_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehous
     applied, codes_state = wh.batches("acks"), wh.state_of(table_path(base, "codes"))
     earlier = wh.read_batches(applied, ACK_OUTCOMES, *place)
     changed = bool(applied) and wh.note_of(applied[-1], "codes") != codes_state
-    todo = t.upload_replies.join(earlier.select("reply_id"), "reply_id", "left_anti")
+    todo = _not_applied(t.upload_replies, wh, "acks")
     if changed or not todo.isEmpty():
         batch = wh.next_batch("acks")
         marks = t.raw("codes").select("code_id", *reconcile.MARK_KEY).unionByName(_appended(wh).select("code_id", *reconcile.MARK_KEY))
@@ -233,6 +244,7 @@ def _apply_acks(spark: SparkSession, base: str, as_of: dt.datetime, wh: Warehous
             accepted = accepted.union(late).distinct()
         wh.write_partition(accepted.withColumn("stamped_at", F.lit(as_of).cast("timestamp_ntz")), "batch", batch, "ledger", "stamps")
         wh.quarantine("upload_replies", intake.outcome_rejects(outcomes), batch)
+        _note_applied(outcomes, wh, batch)
         wh.commit(batch, as_of=as_of.isoformat(), codes=codes_state)
     return wh.read_batches(wh.batches("acks"), ACK_OUTCOMES, *place)
 

@@ -11,6 +11,7 @@ cluster):
 * ``ledger/cycle_appends/batch=<b>/``, ``ledger/cycle_stamps/batch=<b>/`` - the same for each
   exchange cycle;
 * ``ledger/versions/version=<n>/`` - whole ledgers;
+* ``intake/applied/batch=<b>/`` - the ids of the replies that a batch applied;
 * ``files/batch=<b>/`` - the input files that a batch read, for jobs that take in new files only;
 * ``commits/batch=<b>/`` - one row per finished batch, written last.
 
