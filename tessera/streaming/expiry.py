@@ -1,6 +1,7 @@
 """Expire code requests that the gateway did not answer in time, as their time runs out.
 
-Requests and replies are streams of events, kept per cycle and product in keyed state. A request
+Requests and replies are streams of events. Each event belongs to one of ``GROUPS`` groups by its cycle
+and product, and keyed state holds what a group waits for: one call then follows many products. A request
 expires once event time has passed its deadline by ``lateness`` without a reply in time;
 until then, rows may arrive in any order. Quiet streams do not move event time, so a third
 stream, the clock, holds times up to which all events have arrived.
@@ -24,8 +25,13 @@ TIMEOUT_SECONDS = 60
 LATENESS_SECONDS = 86_400
 CLOCK = "known_until timestamp"
 EXPIRED = "request_id bigint, cycle_id bigint, gtin string, expired_at timestamp_ntz"
-#: Per cycle and product: requests without an answer in time so far, and the first reply (microseconds).
-STATE = "requests array<bigint>, deadlines array<bigint>, first_reply bigint"
+#: Groups of cycles and products that share a state. A stream's checkpoint depends on it.
+GROUPS = 1024
+#: Of a group: requests without an answer in time so far, and each product's first reply, with how long to remember it (microseconds).
+STATE = (
+    "request_ids array<bigint>, cycles array<bigint>, gtins array<string>, deadlines array<bigint>, "
+    "reply_cycles array<bigint>, reply_gtins array<string>, first_replies array<bigint>, remembered array<bigint>"
+)
 
 STREAM_REQUEST_EXPIRY_SQL = """
 select request_id, cycle_id, gtin, requested_at + interval 60 second as expired_at
@@ -46,6 +52,11 @@ def _events(requests: DataFrame, replies: DataFrame, clock: DataFrame) -> DataFr
     )
 
 
+def _passed(micros: int) -> int:
+    """The first millisecond after a time."""
+    return micros // 1000 + 1
+
+
 def expired_requests(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS, lateness_seconds: int = LATENESS_SECONDS) -> DataFrame:
     """Requests without a reply up to ``timeout_seconds`` after them, each once.
 
@@ -54,30 +65,43 @@ def expired_requests(events: DataFrame, timeout_seconds: int = TIMEOUT_SECONDS,
     timeout, kept = timeout_seconds * 1_000_000, lateness_seconds * 1_000_000
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        requests, deadlines, first = (list(state.get[0]), list(state.get[1]), state.get[2]) if state.exists else ([], [], None)
-        if state.hasTimedOut:
+        held = state.get if state.exists else [[]] * 8
+        waiting = list(zip(*held[:4]))
+        replies = {(cycle, gtin): (first, until) for cycle, gtin, first, until in zip(*held[4:])}
+        for rows in () if state.hasTimedOut else batches:
+            for kind, request, cycle, gtin, at in zip(*(rows[c].tolist() for c in ("kind", "request_id", "cycle_id", "gtin", "micros"))):
+                if kind == "request":
+                    waiting.append((request, cycle, gtin, at + timeout))
+                elif kind == "reply":
+                    first, until = replies.get((cycle, gtin), (at, at))
+                    replies[cycle, gtin] = min(first, at), max(until, at + kept)
+
+        now, unanswered, over = state.getCurrentWatermarkMs(), [], []
+        for request in waiting:
+            _, cycle, gtin, deadline = request
+            if reply := replies.get((cycle, gtin)):
+                replies[cycle, gtin] = reply[0], max(reply[1], deadline - timeout + kept)
+            if reply is None or reply[0] > deadline:
+                (over if _passed(deadline) < now else unanswered).append(request)
+        replies = {product: reply for product, reply in replies.items() if _passed(reply[1]) >= now}
+
+        if unanswered or replies:
+            columns = lambda rows: [list(c) for c in zip(*rows)] or [[]] * 4
+            state.update((*columns(unanswered), *columns((*product, *reply) for product, reply in replies.items())))
+            wake = min(r[3] for r in unanswered) if unanswered else max(until for _, until in replies.values())
+            state.setTimeoutTimestamp(max(_passed(wake), now + 1))
+        elif state.exists:
             state.remove()
-            if requests:
-                yield pd.DataFrame({"request_id": requests, "cycle_id": key[0], "gtin": key[1], "deadline": deadlines})
-            return
-        if pd.isna(key[0]):
-            return
-        latest = 0
-        for rows in batches:
-            asked = rows["request_id"].notna()
-            requests += rows.loc[asked, "request_id"].astype("int64").tolist()
-            deadlines += (rows.loc[asked, "micros"] + timeout).tolist()
-            latest = max(latest, int(rows["micros"].max()))
-            if not asked.all():
-                reply = int(rows.loc[~asked, "micros"].min())
-                first = reply if first is None else min(first, reply)
-        waiting = [(r, d) for r, d in zip(requests, deadlines) if first is None or first > d]
-        requests, deadlines = [r for r, _ in waiting], [d for _, d in waiting]
-        state.update((requests, deadlines, first))
-        until = max(deadlines) if deadlines else latest + kept
-        state.setTimeoutTimestamp(max(until // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-
-    keyed = events.withWatermark("at", f"{lateness_seconds} seconds").withColumn("micros", F.unix_micros("at")).groupBy("cycle_id", "gtin")
+        if over:
+            yield pd.DataFrame(over, columns=["request_id", "cycle_id", "gtin", "deadline"])
+
+    # Ids are filled in where an event has none, as pandas would turn a column with nulls into floats.
+    known = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    kind = F.when(F.col("cycle_id").isNull(), "clock").when(F.col("request_id").isNull(), "reply").otherwise("request")
+    group = F.pmod(F.xxhash64("cycle_id", "gtin"), F.lit(GROUPS))
+    keyed = events.withWatermark("at", f"{lateness_seconds} seconds").select(
+        group.alias("group"), kind.alias("kind"), known("request_id"), known("cycle_id"), "gtin", F.unix_micros("at").alias("micros"), "at"
+    ).groupBy("group")
     found = keyed.applyInPandasWithState(follow, "request_id bigint, cycle_id bigint, gtin string, deadline bigint", STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("request_id", "cycle_id", "gtin", F.timestamp_micros("deadline").cast("timestamp_ntz").alias("expired_at"))
 

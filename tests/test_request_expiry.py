@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tessera.streaming import expiry
 from tessera.streaming.jobs import StreamPaths, await_all
 
@@ -47,3 +49,23 @@ def test_requests_expire_once_whatever_the_order_and_restarts(spark, scratch_dir
     expiry.set_clock(spark, paths, at(10_000))
     assert drain() == drain() == [2, 3, 4, 7]
     assert {r.expired_at for r in expiry.expired(spark, paths).where("request_id = 7").collect()} == {at(5060)}
+
+
+def test_many_products_share_a_state(spark, scratch_dir):
+    """Made-up requests, each of its own cycle; every third is answered in time, and every third too late."""
+    n, start = 3 * expiry.GROUPS, dt.datetime(2024, 1, 1)
+    source, paths = os.path.join(scratch_dir, "in"), StreamPaths(os.path.join(scratch_dir, "stream"))
+    big = 2**53 + 1  # ids that a double cannot hold
+    at = lambda seconds: F.lit(start) + F.make_dt_interval(secs=F.lit(seconds))
+    asked = spark.range(n).select((F.col("id") + big).alias("request_id"), (F.col("id") + big).alias("cycle_id"), F.lit("x").alias("gtin"), F.lit(1).cast("long").alias("qty"), at(0).cast("timestamp_ntz").alias("requested_at"))
+    asked.write.parquet(f"{source}/issue_requests.parquet")
+    late = F.when((F.col("request_id") - big) % 3 == 1, at(61)).otherwise(at(60)).cast("timestamp_ntz")
+    replies = asked.where((F.col("request_id") - big) % 3 < 2).select(F.col("request_id").alias("reply_id"), "cycle_id", F.col("gtin").alias("request_gtin"), F.lit(None).cast("string").alias("body"), F.lit("made-up error").alias("error"), late.alias("received_at"))
+    replies.write.parquet(f"{source}/issue_replies.parquet")
+
+    stream = expiry.run_request_expiry(spark, source, paths)
+    await_all(stream)
+    assert 0 < max(p["stateOperators"][0]["numRowsTotal"] for p in stream[0].recentProgress) <= expiry.GROUPS
+    expiry.set_clock(spark, paths, start + dt.timedelta(days=3))
+    await_all(expiry.run_request_expiry(spark, source, paths))
+    assert sorted(r.request_id - big for r in expiry.expired(spark, paths).collect()) == [i for i in range(n) if i % 3]
