@@ -46,12 +46,16 @@ def ledger_at(codes: DataFrame, time: dt.datetime) -> DataFrame:
 
 
 def save_version(wh: Warehouse, codes: DataFrame, name: str) -> None:
-    """Write a ledger (one row per code_id) as the version ``name``, replacing an earlier one."""
+    """Write a ledger as the version ``name``, replacing an earlier one; copies of a row count once.
+
+    All copies of a row belong to the same part, so dealing the rows out by part is the only shuffle.
+    """
     top = codes.agg(F.max("code_id")).first()[0] or 0
     ranges_per_part = 1 + top // (RANGE_IDS * PARTS)
     in_range = F.floor(F.col("code_id") / RANGE_IDS)
     parts = codes.withColumn("part", F.floor(in_range / ranges_per_part))
-    parts.repartition("part").write.partitionBy("part").mode("overwrite").parquet(wh.path("ledger", "saved", name, "codes"))
+    once = parts.repartition("part").distinct().sortWithinPartitions("part", "code_id")
+    once.write.partitionBy("part").mode("overwrite").option("compression", "zstd").parquet(wh.path("ledger", "saved", name, "codes"))
     written = _codes_of(wh, name)
     sums = written.groupBy(in_range.alias("range")).agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*LEDGER_COLUMNS)).alias("checksum"))
     wh.write_table(sums.withColumn("part", F.floor(F.col("range") / ranges_per_part)), "ledger", "saved", name, "sums")
@@ -86,5 +90,5 @@ def ledger_changes(spark: SparkSession, base: str, old: dt.datetime = EARLIER, n
     wh = wh or Warehouse.for_source(spark, base, "ledger_changes")
     names = [f"at-{time:%Y%m%dT%H%M%S}" for time in (old, new)]
     for name, time in zip(names, (old, new)):
-        save_version(wh, ledger_at(Tables(spark, base).codes, time), name)
+        save_version(wh, ledger_at(Tables(spark, base).raw("codes"), time), name)
     return compare_versions(wh, *names)

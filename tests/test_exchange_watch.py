@@ -129,3 +129,12 @@ def test_equal_parts_of_versions_are_not_read(spark, data_root, scratch_dir):
     ledger_versions.save_version(wh, spread.where(F.col("code_id") > one), "c")
     assert [r.change for r in ledger_versions.compare_versions(wh, "a", "c").collect()] == ["removed"]
     assert [r.change for r in ledger_versions.compare_versions(wh, "c", "a").collect()] == ["added"]
+
+
+def test_copies_of_a_code_are_saved_once(spark, data_root, scratch_dir):
+    wh, codes = Warehouse(spark, scratch_dir), spark.read.parquet(f"{data_root}/sf0.001/codes.parquet").select(*ledger_versions.LEDGER_COLUMNS).distinct()
+    ledger_versions.save_version(wh, codes, "once")
+    ledger_versions.save_version(wh, codes.union(codes), "twice")
+    saved = wh.read("ledger", "saved", "twice", "codes").select(*ledger_versions.LEDGER_COLUMNS)
+    assert saved.count() == codes.count() and saved.exceptAll(codes).count() == 0
+    assert ledger_versions.compare_versions(wh, "once", "twice").count() == 0
